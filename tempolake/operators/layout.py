@@ -1,0 +1,23 @@
+"""Arranging rows for a partitioned write."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def cluster_for_write(
+    rows: DataFrame, partition_column: str, sort_by: Sequence[str], writers: int = 8
+) -> DataFrame:
+    """Shuffle rows so that each partition value gets a few well-filled, sorted files.
+
+    A value is shared among up to `writers` tasks to begin with. Adaptive execution then splits
+    those that are too large and joins those that are too small.
+    """
+    writer = F.pmod(F.xxhash64(*sort_by), F.lit(writers))
+    return (
+        rows.withColumn("_writer", writer)
+        .hint("rebalance", partition_column, "_writer")
+        .drop("_writer")
+        .sortWithinPartitions(partition_column, *sort_by)
+    )

@@ -1,0 +1,19 @@
+"""Putting the results for several tables into one report."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all parts, with each part's name in a first column called `label`."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """The `row_count` of each table, empty ones included."""
+    count = F.count("*").alias("row_count")
+    return stack({name: rows.agg(count) for name, rows in tables.items()}, label)
