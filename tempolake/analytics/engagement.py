@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import week_start
 from tempolake.functions.listening import duration_flag
+from tempolake.lake.scratch import materialize
 from tempolake.operators.joins import lookup
 
 # The lengths of the trailing periods that active users are counted over, in days.
@@ -49,9 +50,7 @@ def weekly_cohorts(plays: DataFrame) -> DataFrame:
     first_week = F.min("week").over(Window.partitionBy("user_id"))
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
-        _with_user(plays)
-        .select("user_id", week_start("stream_timestamp").alias("week"))
-        .distinct()
+        _active_weeks(plays)
         .withColumn("cohort_week", first_week)
         .groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("active_users"))
@@ -61,6 +60,31 @@ def weekly_cohorts(plays: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(plays: DataFrame) -> DataFrame:
+    """Each week's active users as new, retained or returning, and those lost since the last."""
+    week_before = F.lag("week").over(Window.partitionBy("user_id").orderBy("week"))
+    gap = F.col("gap")
+    weekly = (
+        _active_weeks(plays)
+        .withColumn("gap", F.datediff("week", week_before))
+        .groupBy(F.col("week").alias("week_start"))
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(gap.isNull()).alias("new_users"),
+            F.count_if(gap == 7).alias("retained_users"),
+            F.count_if(gap > 7).alias("returning_users"),
+        )
+        .transform(materialize)
+    )
+    last_week = weekly.select(
+        F.date_add("week_start", 7).alias("week_start"), F.col("active_users").alias("last_week")
+    )
+    lost = F.coalesce("last_week", F.lit(0)) - F.col("retained_users")
+    return lookup(weekly, last_week, "week_start", "left").select(
+        *weekly.columns, lost.alias("lost_users")
+    )
+
+
 def listener_summaries(plays: DataFrame) -> DataFrame:
     """Each listener's volume, variety, active days and favorite track, from one pass."""
     per_track_or_day = (
@@ -142,6 +166,11 @@ def dashboard_cube(plays: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _active_weeks(plays: DataFrame) -> DataFrame:
+    week = week_start("stream_timestamp").alias("week")
+    return _with_user(plays).select("user_id", week).distinct()
+
+
 def _totalled(column: str) -> Column:
     return F.grouping(column) == 1
 

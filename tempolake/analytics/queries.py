@@ -53,6 +53,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.weekly_cohorts(Dataset(spark, data_dir).plays())
 
 
+def weekly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each change in weekly active users by new, retained, returning and lost listeners."""
+    return engagement.growth_accounting(Dataset(spark, data_dir).plays())
+
+
 def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each listener's whole history: volume, variety, active days and favorite track."""
     return engagement.listener_summaries(Dataset(spark, data_dir).plays())

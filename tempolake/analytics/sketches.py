@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tempolake.functions.calendar import month_start, week_start
 from tempolake.lake.scratch import materialize
 from tempolake.operators.joins import lookup
-from tempolake.operators.numbering import with_position
+from tempolake.operators.numbering import count_up, with_position
 
 # 2**14 HyperLogLog buckets have a standard error of about 0.8%.
 HLL_LOG_BUCKETS = 14
@@ -90,8 +90,7 @@ def genre_overlap(plays: DataFrame, genres: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("user_id", THETA_LOG_ENTRIES).alias("audience"))
     )
     numbered = with_position(audiences, ["genre"], "number")
-    earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    second = numbered.where(F.col("number") > 1).withColumn("number", earlier_numbers)
+    second = count_up(numbered, F.col("number") - 1, "earlier").drop("number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_LOG_ENTRIES))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return lookup(

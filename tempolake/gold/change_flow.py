@@ -10,6 +10,7 @@ from tempolake.lake import BatchLog, KeyedTable, Lake, Table
 from tempolake.operators import scd
 from tempolake.operators.expectations import Rules, expect_or_drop
 from tempolake.operators.joins import matching
+from tempolake.parallel import run_together
 from tempolake.streaming.runner import run_batches
 
 
@@ -66,9 +67,12 @@ class ChangeFlow:
         """Apply one batch. Applying it again, wholly or after a failure, gives the same tables."""
         staged = self.staging.append(batch, batch_id)
         unsequenced = F.col(self.spec.changes.sequence_by).isNull()
-        self.unsequenced.append_batch(batch_id, staged.where(unsequenced))
         changes = self._with_hidden_changes(staged.where(~unsequenced), batch_id)
-        self.target.merge(batch_id, changes, self._combine, self.staging.table.read)
+        run_together(
+            self.lake.spark,
+            lambda: self.target.merge(batch_id, changes, self._combine, self.staging.table.read),
+            lambda: self.unsequenced.append_batch(batch_id, staged.where(unsequenced)),
+        )
 
     def read(self) -> DataFrame:
         """The target table, without the columns that it keeps only to break ties."""

@@ -1,6 +1,6 @@
 """The service's gold layer: four dimension histories, the upserted fact and four KPI tables."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -44,7 +44,7 @@ def refresh_gold(lake: Lake) -> None:
     refresh_reports(lake, REPORTS)
 
 
-def refresh_reports(lake: Lake, reports: Iterable[Report]) -> None:
+def refresh_reports(lake: Lake, reports: Sequence[Report]) -> None:
     """Replace KPI tables. They read staging, where a play that was sent twice counts twice."""
 
     def staged(table: StarTable) -> DataFrame:

@@ -4,6 +4,7 @@ The source is shown to each job as it stood after every delivery in turn, and th
 a scratch lake.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.ingest.incremental import Ingestion, IngestSpec, ingest_tables
-from tempolake.ingest.reconcile import missed_rows
+from tempolake.ingest.reconcile import lookback_yield, missed_rows
 from tempolake.ingest.tables import DEVICE_TYPE_LENGTH, INGESTION
 from tempolake.ingest.typed_copy import typed_copy
 from tempolake.lake import Lake, Table
@@ -105,6 +106,13 @@ def ingest_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_rows(Dataset(spark, data_dir).read(PLAYS), PLAYS.key, PLAYS.change_column)
 
 
+def lookback_sizing(
+    spark: SparkSession, data_dir: str, hours: Sequence[int] = (1, 6, 24, 72, 168, 720)
+) -> DataFrame:
+    """Weigh lengths of lookback: the late plays that each catches, and the rows it reads again."""
+    return lookback_yield(Dataset(spark, data_dir).read(PLAYS), PLAYS.change_column, hours)
+
+
 def bronze_typed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the loosely typed landing feed into the schema of plays, and return what converted."""
     feed = Dataset(spark, data_dir).read(LANDING)

@@ -1,18 +1,20 @@
-"""Finding the rows that a strict high-water mark passes over."""
+"""What a strict high-water mark passes over, when a table is extracted after each delivery."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.model import LOAD
 from tempolake.operators.joins import keyed_join, matching
-from tempolake.sources.literal import literal_frame
+from tempolake.sources.changes import bound
 
 
 def missed_rows(changes: DataFrame, key: str, change_column: str) -> DataFrame:
-    """The rows that are never copied when a table is extracted after each of its deliveries.
+    """The rows that are never copied, each with the `mark` that it met and a `reason`.
 
-    Each comes with the `mark` that it met and a `reason`. It is `lost` if no row of its key is
-    ever copied.
+    A row is `lost` if no other row of its key is copied either.
     """
     changed, mark = F.col(change_column), F.col("mark")
     reason = (
@@ -20,20 +22,45 @@ def missed_rows(changes: DataFrame, key: str, change_column: str) -> DataFrame:
         .when(changed == mark, "at_mark")
         .when(changed < mark, "below_mark")
     )
-    judged = changes.join(_marks_before_each_load(changes, change_column), LOAD).select(
-        key, LOAD, change_column, "mark", reason.alias("reason")
-    )
+    own_mark = _own_mark(_marks_before_each_load(changes, change_column))
+    judged = changes.select(key, LOAD, changed, own_mark.alias("mark")).withColumn("reason", reason)
     missed = judged.where(F.col("reason").isNotNull()).distinct()
     copied = matching(judged.where(F.col("reason").isNull()), missed, [key])
     found = copied.select(key, F.lit(False).alias("lost")).distinct()
     return keyed_join(missed, found, [key], "left").fillna({"lost": True})
 
 
-def _marks_before_each_load(changes: DataFrame, change_column: str) -> DataFrame:
-    """One row per delivery, with the greatest change value of those before it."""
-    marks, mark = [], None
-    for load_no, newest in sorted(changes.groupBy(LOAD).agg(F.max(change_column)).collect()):
-        marks.append((load_no, mark))
-        mark = max((value for value in (mark, newest) if value is not None), default=None)
-    mark_type = changes.schema[change_column].dataType.simpleString()
-    return literal_frame(changes.sparkSession, marks, f"{LOAD} INT, mark {mark_type}")
+def lookback_yield(changes: DataFrame, change_column: str, hours: Sequence[int]) -> DataFrame:
+    """For each length of lookback, the late rows that it would catch and the rows it would re-read.
+
+    A row is late if it lies at or below its delivery's mark. It is re-read by every later run
+    whose lookback reaches it. Repeats count on both sides.
+    """
+    marks = _marks_before_each_load(changes, change_column)
+    changed, own_mark = F.col(change_column), _own_mark(marks)
+
+    def figures(length: int) -> Column:
+        reach = changed + F.lit(timedelta(hours=length))
+        rereads = [F.count_if((F.col(LOAD) < run) & (reach > mark)) for run, mark in marks.items()]
+        return F.struct(
+            F.lit(length).alias("lookback_hours"),
+            F.count_if(changed <= own_mark).alias("late_rows"),
+            F.count_if((changed <= own_mark) & (reach > own_mark)).alias("caught_rows"),
+            sum(rereads).alias("reread_rows"),
+        )
+
+    return changes.agg(F.array(*map(figures, hours)).alias("all")).select(F.inline("all"))
+
+
+def _marks_before_each_load(changes: DataFrame, change_column: str) -> dict[int, Column]:
+    """For each delivery, the greatest change value of those before it, as a literal."""
+    newest = changes.groupBy(LOAD).agg(F.max(change_column).cast("string")).collect()
+    marks, mark = {}, bound(changes, change_column, None)
+    for load_no, text in sorted(newest) or [(0, None)]:
+        marks[load_no] = mark
+        mark = F.greatest(mark, bound(changes, change_column, text))
+    return marks
+
+
+def _own_mark(marks: dict[int, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col(LOAD) == load_no, mark) for load_no, mark in marks.items()))

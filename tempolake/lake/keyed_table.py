@@ -80,9 +80,10 @@ class KeyedTable(Table):
     def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
         if not self.data.children():
             return combine(changes)
-        affected = matching(stored, changes, self.keys).select(changes.columns)
-        unaffected = not_matching(stored, changes, self.keys)
-        return unaffected.unionByName(combine(affected.unionByName(changes)))
+        affected = matching(stored, changes, self.keys)
+        old_and_new = changes.unionByName(affected, allowMissingColumns=True)
+        recomputed = combine(old_and_new.select(changes.columns))
+        return not_matching(stored, changes, self.keys).unionByName(recomputed)
 
     def _read_ranges(self, ranges: list[int]) -> DataFrame:
         return super().read().where(F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)

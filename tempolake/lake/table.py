@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -97,14 +98,13 @@ class Table:
         # The array keeps a null value, which the set would otherwise leave out.
         observed = rows.observe(written, F.collect_set(F.array(column)).alias("values"))
         observed.write.insertInto(self.name, overwrite=True)
-        # Spark leaves a partition as it was if it gets no rows, so those are emptied by name.
-        filled = {_literal(value) for (value,) in written.get["values"]}
-        for value in set(map(_literal, values)) - filled:
-            nulls = ", ".join("NULL" for _ in rows.drop(column).columns)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION (`{column}` = {value}) "
-                f"SELECT {nulls} WHERE false"
-            )
+        # Spark leaves a partition as it was if it gets no rows, so those are written one by one.
+        filled = {_partition_name(column, value) for (value,) in written.get["values"]}
+        emptied = {_partition_name(column, value) for value in values} - filled
+        for partition in self.data.children() if emptied else ():
+            if unquote(partition.name) in emptied:
+                nothing = empty_frame(self.spark, rows.drop(column).schema)
+                nothing.write.parquet(partition.uri, mode="overwrite")
 
     def switch_to(self, files: Location, schema: StructType, partition_by: Sequence[str]) -> None:
         """Make a finished folder of Parquet files the table's content. The old files stay."""
@@ -226,8 +226,10 @@ def _describe(schema: StructType, partition_by: Sequence[str]) -> dict[str, Any]
     return {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
 
 
-def _literal(value: Any) -> str:
-    """A value as SQL text, for the statements that take no parameters."""
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _partition_name(column: str, value: Any) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _literal(text: str) -> str:
+    """Text as an SQL literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,0 +1 @@
+"""Scores learned from plays. Each model is trained before a cutoff, and judged on what follows."""

@@ -1,0 +1,69 @@
+"""Which listeners are about to go silent."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tempolake.functions.calendar import SECONDS_PER_DAY, midnight
+from tempolake.lake.scratch import materialize
+from tempolake.model import USERS
+from tempolake.models.logistic import LogisticModel, fit_logistic
+from tempolake.operators.joins import lookup
+from tempolake.operators.scd import current_rows
+
+HORIZON = timedelta(days=28)
+
+# Added to the days that a habit was observed over, so that a single visit isn't a daily habit.
+_HABIT_PRIOR_DAYS = 7
+# With too little history to learn from, the odds of leaving are even after a week of silence.
+_PRIOR = LogisticModel(
+    -2.0, {"silence": 1.0, "overdue": 0.0, "recent_days": 0.0, "habit": 0.0, "has_end_date": 0.0}
+)
+
+
+def score_churn(plays: DataFrame, user_changes: DataFrame, cutoff: date) -> DataFrame:
+    """Each earlier listener's chance of not playing from `cutoff` on, and whether they `churned`.
+
+    The model is trained one horizon earlier, where all outcomes are known before the cutoff.
+    """
+    active_days = materialize(
+        plays.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.to_date("stream_timestamp").alias("day"))
+        .agg(F.max("stream_timestamp").alias("last_play"))
+    )
+    known = active_days.where(F.col("day") < cutoff)
+    model = fit_logistic(_listeners_at(known, user_changes, cutoff - HORIZON), "churned", _PRIOR)
+    listeners = _listeners_at(active_days, user_changes, cutoff)
+    return listeners.select("user_id", "churned", model.probability().alias("score"))
+
+
+def _listeners_at(active_days: DataFrame, user_changes: DataFrame, cutoff: date) -> DataFrame:
+    """The features of everyone who played before `cutoff`, with what they did afterwards."""
+    day, moment = F.col("day"), midnight(F.lit(cutoff))
+    before = day < cutoff
+    listeners = (
+        active_days.groupBy("user_id")
+        .agg(
+            F.bool_and(before).alias("churned"),
+            F.count_if(before).alias("days"),
+            F.count_if(before & (day >= cutoff - HORIZON)).alias("days_in_horizon"),
+            F.datediff(F.lit(cutoff), F.min(day)).alias("tenure"),
+            F.max(F.when(before, F.col("last_play"))).alias("last_play"),
+        )
+        .where(F.col("days") > 0)
+    )
+    accounts = current_rows(user_changes.where(F.col("updated_at") < moment), USERS.changes)
+
+    days, observed_days = F.col("days"), F.col("tenure") + _HABIT_PRIOR_DAYS
+    silent_days = (moment - F.col("last_play")).cast("long") / SECONDS_PER_DAY
+    usual_gap = (observed_days - silent_days) / days
+    return lookup(listeners, accounts.select("user_id", "end_date"), "user_id", "left").select(
+        "user_id",
+        "churned",
+        F.log1p(silent_days).alias("silence"),
+        F.log1p(silent_days / usual_gap).alias("overdue"),
+        F.log1p("days_in_horizon").alias("recent_days"),
+        F.log(days / observed_days).alias("habit"),
+        F.col("end_date").isNotNull().cast("double").alias("has_end_date"),
+    )

@@ -1,0 +1,72 @@
+"""Daily plays per device, forecast as a weekly level times a weekday profile.
+
+Both parts are medians over weeks, so that one outage or one burst doesn't carry into the future.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tempolake.lake.scratch import materialize
+from tempolake.operators.joins import keyed_join
+
+# A device's level comes from this many latest weeks. The profile comes from all weeks.
+LEVEL_WEEKS = 5
+
+
+def forecast_daily_plays(plays: DataFrame, cutoff: date, days: int) -> DataFrame:
+    """Forecast and actual plays for `days` dates from `cutoff`, per device seen before it."""
+    daily = materialize(
+        plays.groupBy(F.to_date("stream_timestamp").alias("play_date"), "device_type").agg(
+            F.count("*").alias("streams")
+        )
+    )
+    days_back = F.datediff(F.lit(cutoff), "play_date")
+    past = daily.where(days_back > 0).withColumns(
+        {
+            "days_back": days_back,
+            "weeks_back": F.ceil(days_back / 7),
+            "weekday": F.weekday("play_date"),
+        }
+    )
+    profile = _weekday_profile(past)
+    dates = [cutoff + timedelta(ahead) for ahead in range(days)]
+    forecasts = [
+        F.struct(
+            F.lit(day).alias("play_date"),
+            (F.col("level") * profile[day.weekday()]).alias("forecast_streams"),
+        )
+        for day in dates
+    ]
+    expected = _weekly_levels(past).select("device_type", F.inline(F.array(forecasts)))
+    return keyed_join(expected, daily, ["play_date", "device_type"], "left").select(
+        "play_date",
+        "device_type",
+        F.coalesce("streams", F.lit(0)).alias("actual_streams"),
+        "forecast_streams",
+    )
+
+
+def _weekly_levels(past: DataFrame) -> DataFrame:
+    """Each device's median plays per week, over the latest whole weeks since it appeared."""
+    totals = [
+        F.sum(F.when(F.col("weeks_back") == week, F.col("streams")).otherwise(0))
+        for week in range(1, LEVEL_WEEKS + 1)
+    ]
+    whole_weeks = F.greatest(F.floor(F.max("days_back") / 7), F.lit(1)).cast("int")
+    ordered = F.array_sort(F.slice(F.array(totals), 1, whole_weeks))
+    middles = [F.get(ordered, ((F.size(ordered) - back) / 2).cast("int")) for back in (0, 1)]
+    return past.groupBy("device_type").agg(((middles[0] + middles[1]) / 2).alias("level"))
+
+
+def _weekday_profile(past: DataFrame) -> list[float]:
+    """The share of a week's plays that falls on each weekday from Monday, over all devices."""
+    shares = [
+        F.sum(F.when(F.col("weekday") == day, F.col("streams")).otherwise(0)) / F.sum("streams")
+        for day in range(7)
+    ]
+    weeks = past.groupBy("weeks_back").agg(F.array(shares).alias("shares"))
+    medians = weeks.agg(*(F.median(F.col("shares")[day]) for day in range(7))).first()
+    total = sum(share or 0 for share in medians)
+    return [share / total if total else 1 / 7 for share in medians]

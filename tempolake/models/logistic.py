@@ -1,0 +1,43 @@
+"""Logistic regression on a few numeric features of very many rows."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tempolake.lake.scratch import materialize
+
+# Features are logarithms or flags, for which one decimal is precise enough to fit on.
+FEATURE_DECIMALS = 1
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """An intercept, and a weight for each feature column."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def probability(self) -> Column:
+        """The chance of the outcome, as an expression over the feature columns."""
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
+
+def fit_logistic(examples: DataFrame, label: str, prior: LogisticModel) -> LogisticModel:
+    """Fit the features that `prior` names. Where the examples teach nothing, it is the answer.
+
+    Examples are first counted per cell of a grid over the features. The table is thus read once,
+    and the optimizer iterates over the weighted cells.
+    """
+    features = list(prior.weights)
+    grid = [F.round(name, FEATURE_DECIMALS).alias(name) for name in features]
+    cells = materialize(examples.groupBy(*grid, F.col(label).cast("double").alias(label)).count())
+    if min(cells.agg(F.count_distinct(label), F.count_distinct(*features)).first()) < 2:
+        return prior
+    learner = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-3, maxIter=50)
+    fitted = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cells))
+    return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

@@ -1,0 +1,50 @@
+"""Learned scores over a folder of delivered tables.
+
+Each cutoff is counted back from the date of the latest play, and never from the clock.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tempolake.model import PLAYS, USERS
+from tempolake.models import churn, forecast, recommendations, segments, skips
+from tempolake.sources.dataset import Dataset
+
+HOLDOUT = timedelta(days=14)
+
+
+def track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend ten unheard tracks to each listener, from the plays before the last two weeks."""
+    data = Dataset(spark, data_dir)
+    return recommendations.recommend(data.plays(), _cutoff(data, HOLDOUT))
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score who will be silent for the last four weeks, beside whether they were."""
+    data = Dataset(spark, data_dir)
+    return churn.score_churn(data.plays(), data.keyed(USERS), _cutoff(data, churn.HORIZON))
+
+
+def skip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the chance of a skip for each play of the last two weeks, beside what happened."""
+    data = Dataset(spark, data_dir)
+    return skips.score_skips(data.plays(), _cutoff(data, HOLDOUT))
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide listeners into five segments by how much, when and how patiently they listen."""
+    return segments.assign_segments(segments.listening_habits(Dataset(spark, data_dir).plays()))
+
+
+def daily_streams_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the plays per device for the last two weeks of whole days, beside the actual."""
+    data = Dataset(spark, data_dir)
+    return forecast.forecast_daily_plays(data.plays(), _cutoff(data, HOLDOUT), HOLDOUT.days)
+
+
+def _cutoff(data: Dataset, holdout: timedelta) -> date:
+    """The first date that is held out. Without any dated play, every date serves equally."""
+    (latest,) = data.read(PLAYS).agg(F.to_date(F.max(PLAYS.change_column))).first()
+    return (latest or date(2000, 1, 1)) - holdout

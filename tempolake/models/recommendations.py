@@ -1,0 +1,89 @@
+"""Tracks that a listener hasn't heard yet, but is likely to play.
+
+The model is a Markov chain over tracks with absolute discounting: every transition's chance is
+lowered by a constant, which leaves those that are more than coincidence, and the rest backs off
+to recent popularity. A track's score for a listener is its popularity plus its chance of
+following one of the listener's own plays. Every track has a score, and the top of each listener's
+ranking is exact, though listeners are never paired with the whole catalog.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tempolake.analytics.transitions import track_transitions
+from tempolake.lake.scratch import materialize
+from tempolake.operators.joins import keyed_join, lookup
+from tempolake.operators.numbering import count_up, with_position
+from tempolake.operators.ranking import top_k_per_group
+
+# Every transition is discounted by this many occurrences, and then by this much chance.
+COUNT_DISCOUNT = 0.75
+CHANCE_DISCOUNT = 0.02
+# A listener counts half towards a track's popularity this many days after last playing it.
+HALF_LIFE_DAYS = 7
+
+
+def recommend(plays: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
+    """The `size` best unheard tracks for everyone who played before `cutoff`, from those plays."""
+    day = F.to_date("stream_timestamp")
+    needed = ["user_id", "track_id", "stream_timestamp", "stream_id"]
+    training = materialize(plays.select(needed).dropna().where(day < cutoff))
+    heard = materialize(
+        training.groupBy("user_id", "track_id").agg(
+            F.count("*").alias("plays"),
+            F.pow(0.5, F.datediff(F.lit(cutoff), F.max(day)) / HALF_LIFE_DAYS).alias("freshness"),
+        )
+    )
+    listeners = heard.groupBy("user_id").agg(
+        F.sum("plays").alias("all_plays"), F.count("*").alias("tracks_heard")
+    )
+    popular = _popularity_ranking(heard)
+
+    # Among tracks without a personal score, popularity alone decides. The best unheard ones lie
+    # no deeper in its ranking than `size` plus the number of tracks heard.
+    positions = count_up(listeners, F.col("tracks_heard") + size, "position")
+    backed_off = lookup(positions, popular, "position").select("user_id", "track_id", F.lit(0.0))
+    followers = lookup(heard, _follow_chances(training), "track_id").select(
+        "user_id",
+        F.col("next_track_id").alias("track_id"),
+        (F.col("plays") * F.col("chance")).alias("pull"),
+    )
+    candidates = followers.union(backed_off).groupBy("user_id", "track_id").agg(_exact_sum("pull"))
+    scored = (
+        keyed_join(candidates, heard, ["user_id", "track_id"], "left_anti")
+        .transform(lookup, listeners, "user_id")
+        .transform(lookup, popular, "track_id")
+        .withColumn("score", F.col("popularity") + F.col("pull") / F.col("all_plays"))
+    )
+    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "position"], size)
+    return best.select("user_id", "rank", "track_id", "score")
+
+
+def _popularity_ranking(heard: DataFrame) -> DataFrame:
+    """Every track's share of recent listeners, and its `position` by that."""
+    (total,) = heard.agg(_exact_sum("freshness")).first()
+    shares = (
+        heard.groupBy("track_id")
+        .agg(_exact_sum("freshness"))
+        .select("track_id", (F.col("freshness") / (total or 1.0)).alias("popularity"))
+    )
+    return with_position(shares, [F.desc("popularity"), "track_id"], "position")
+
+
+def _follow_chances(training: DataFrame) -> DataFrame:
+    """The discounted chance that one track follows another, where it isn't zero."""
+    pairs = materialize(track_transitions(training).groupBy("track_id", "next_track_id").count())
+    departures = pairs.groupBy("track_id").agg(F.sum("count").alias("departures"))
+    chance = (F.col("count") - COUNT_DISCOUNT) / F.col("departures") - CHANCE_DISCOUNT
+    return (
+        lookup(pairs, departures, "track_id")
+        .where(chance > 0)
+        .select("track_id", "next_track_id", chance.alias("chance"))
+    )
+
+
+def _exact_sum(name: str) -> Column:
+    """A sum that doesn't depend on the order of the rows, so that ties always fall the same way."""
+    return F.sum(F.col(name).cast("decimal(27, 12)")).cast("double").alias(name)

@@ -1,0 +1,47 @@
+"""Segments of listeners with similar habits."""
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tempolake.functions.listening import is_skip
+from tempolake.lake.scratch import materialize
+from tempolake.parallel import run_each
+
+EVENING_HOUR = 18
+SATURDAY = 5
+# k-means can settle in a poor optimum, so it starts from several seeds and the tightest fit wins.
+SEEDS = (1, 2, 3)
+
+_FEATURES = ["log_streams", "skip_share", "weekend_share", "evening_share"]
+
+
+def listening_habits(plays: DataFrame) -> DataFrame:
+    """Each listener's plays, and the shares of them that are skipped, at weekends, or evenings."""
+    traits = {
+        "skip_share": is_skip(F.col("listen_duration")),
+        "weekend_share": F.weekday(F.to_date("stream_timestamp")) >= SATURDAY,
+        "evening_share": F.hour("stream_timestamp") >= EVENING_HOUR,
+    }
+    shares = [(F.count_if(holds) / F.count("*")).alias(name) for name, holds in traits.items()]
+    listeners = plays.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    return listeners.agg(F.count("*").alias("total_streams"), *shares)
+
+
+def assign_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
+    """Add a `segment` by k-means on the standardized habits, taking plays on a log scale."""
+    habits = materialize(habits)
+    if habits.isEmpty():
+        return habits.withColumn("segment", F.lit(0))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="raw")
+    raw = assembler.transform(habits.withColumn("log_streams", F.log("total_streams")))
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    points = scaler.fit(raw).transform(raw)
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment")
+        return learner.fit(points)
+
+    best = min(run_each(habits.sparkSession, fit, SEEDS), key=lambda m: m.summary.trainingCost)
+    return best.transform(points).select(*habits.columns, "segment")

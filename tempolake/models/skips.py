@@ -1,0 +1,59 @@
+"""How likely a play is to be skipped."""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tempolake.functions.listening import is_skip
+from tempolake.lake.scratch import materialize
+from tempolake.models.logistic import LogisticModel, fit_logistic
+from tempolake.operators.joins import lookup
+
+FACTORS = ("user_id", "track_id", "device_type")
+# The skip rate of a listener, track or device starts from this many plays at the overall rate.
+PRIOR_PLAYS = 10
+# The weights of the factors are fitted on this last part of the training period.
+CALIBRATION = timedelta(days=14)
+
+
+def score_skips(plays: DataFrame, cutoff: date) -> DataFrame:
+    """The chance of a skip for each play from `cutoff` on, and whether it was `skipped`.
+
+    Listener, track and device each shift the odds by their own smoothed skip rate. The weights of
+    those shifts are fitted on plays that are later than the rates, as the scored ones will be.
+    """
+    day = F.col("day")
+    outcomes = materialize(
+        plays.where(F.col("listen_duration") >= 0).select(
+            "stream_id",
+            *FACTORS,
+            F.to_date("stream_timestamp").alias("day"),
+            is_skip(F.col("listen_duration")).alias("skipped"),
+        )
+    )
+    training = outcomes.where(day < cutoff)
+    total, skips = training.agg(F.count("*"), F.count_if("skipped")).first()
+    overall = (skips + 1) / (total + 2)
+
+    is_early = day < cutoff - CALIBRATION
+    examples = _with_shifts(training.where(~is_early), training.where(is_early), overall)
+    unweighted = LogisticModel(_log_odds(overall), {f"{name}_shift": 1.0 for name in FACTORS})
+    model = fit_logistic(examples, "skipped", unweighted)
+    scored = _with_shifts(outcomes.where(day >= cutoff), training, overall)
+    return scored.select("stream_id", "skipped", model.probability().alias("score"))
+
+
+def _with_shifts(plays: DataFrame, earlier: DataFrame, overall: float) -> DataFrame:
+    """Add how far each factor's earlier log-odds lie from the overall ones: 0 if never seen."""
+    rate = (F.count_if("skipped") + PRIOR_PLAYS * overall) / (F.count("*") + PRIOR_PLAYS)
+    shift = F.log(rate / (1 - rate)) - _log_odds(overall)
+    for name in FACTORS:
+        shifts = earlier.groupBy(name).agg(shift.alias(f"{name}_shift"))
+        plays = lookup(plays, shifts, name, "left").fillna({f"{name}_shift": 0.0})
+    return plays
+
+
+def _log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance))

@@ -34,9 +34,7 @@ def convert_or_rescue(rows: DataFrame, declared: StructType) -> DataFrame:
     columns, into the JSON object `_rescued_data`, and `rescued_columns` lists their names. Both
     are null for a row that fits.
     """
-    declared_names = {name.lower() for name in declared.names}
-    extras = [name for name in rows.columns if name.lower() not in declared_names]
-    misfits = _failures(rows, declared) | {name: _column(name).isNotNull() for name in extras}
+    misfits = _failures(rows, declared) | _extras(rows, declared)
     names = [F.when(misfits[name], name) for name in sorted(misfits)]
     members = [F.when(misfits[name], _json_member(name)) for name in sorted(misfits)]
     any_misfit = reduce(or_, misfits.values(), F.lit(False))
@@ -48,6 +46,23 @@ def convert_or_rescue(rows: DataFrame, declared: StructType) -> DataFrame:
     )
 
 
+def misfit_counts(rows: DataFrame, declared: StructType, by: str) -> DataFrame:
+    """Per value of `by` and column, the values that are `unconvertible` or `undeclared`, if any."""
+    problems = {"unconvertible": _failures(rows, declared), "undeclared": _extras(rows, declared)}
+    counts = [
+        F.struct(F.lit(name), F.lit(problem), F.count_if(misfit), F.count("*"))
+        for problem, misfits in problems.items()
+        for name, misfit in misfits.items()
+    ]
+    layout = "array<struct<column_name:string,problem:string,misfits:bigint,row_count:bigint>>"
+    return (
+        rows.groupBy(by)
+        .agg(F.array(counts).cast(layout).alias("all"))
+        .select(by, F.inline("all"))
+        .where(F.col("misfits") > 0)
+    )
+
+
 def _converted(rows: DataFrame, declared: StructType) -> list[Column]:
     """The declared columns, null where the value doesn't convert or the column is absent."""
     values = {target.name: F.lit(None).cast(target.dataType) for target in declared}
@@ -64,6 +79,12 @@ def _failures(rows: DataFrame, declared: StructType) -> dict[str, Column]:
     }
 
 
+def _extras(rows: DataFrame, declared: StructType) -> dict[str, Column]:
+    """For each undeclared column, whether it has a value."""
+    known = {name.lower() for name in declared.names}
+    return {name: _column(name).isNotNull() for name in rows.columns if name.lower() not in known}
+
+
 def _pairs(rows: DataFrame, declared: StructType) -> list[tuple[StructField, StructField]]:
     present = {field.name.lower(): field for field in rows.schema}
     return [(present[name], field) for field in declared if (name := field.name.lower()) in present]

@@ -1,4 +1,4 @@
-"""Numbering all rows of a table without sending them through one task."""
+"""Numbering rows without sending them through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -28,3 +28,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return ordered.join(F.broadcast(shifts), "_part").select(
         *rows.columns, (F.col("_local") + F.col("_shift")).alias(name)
     )
+
+
+def count_up(rows: DataFrame, limit: Column, name: str, block: int = 10_000) -> DataFrame:
+    """Repeat each row `limit` times, numbered from 1. Long runs are dealt out in blocks."""
+    starts = F.explode(F.sequence(F.lit(1).cast("long"), limit, F.lit(block)))
+    numbers = F.explode(F.sequence("_start", F.least(F.col("_start") + block - 1, limit)))
+    blocks = rows.where(limit > 0).withColumn("_start", starts).hint("rebalance")
+    return blocks.withColumn(name, numbers).drop("_start")

@@ -140,7 +140,8 @@ def join_as_of(
 
 
 def _sequenced(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    return changes.where(F.col(spec.sequence_by).isNotNull())
+    dated = changes.where(F.col(spec.sequence_by).isNotNull())
+    return dated.fillna({DELETED: False}) if DELETED in changes.columns else dated
 
 
 def _in_sequence(spec: ChangeSpec) -> WindowSpec:

@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that small tables don't queue behind large ones."""
+"""Submitting independent Spark jobs side by side, so that small ones don't wait for large ones."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -27,3 +27,8 @@ def run_each(
         summary = f"{len(failures)} of {len(futures)} jobs failed, the first with: {failures[0]}"
         raise ExceptionGroup(summary, failures)
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like `run_each`, for different jobs."""
+    return run_each(spark, lambda job: job(), jobs)

@@ -11,7 +11,7 @@ from tempolake.lake import Lake
 from tempolake.model import PLAYS, STAR, USERS, StarTable
 from tempolake.operators.numbering import with_position
 from tempolake.operators.reports import stack
-from tempolake.plans.refresh import PLANS, count_layers, refresh_lake
+from tempolake.plans.refresh import PLANS, LakePlan, count_layers, refresh_lake
 from tempolake.sources.changes import FrameSource
 from tempolake.sources.dataset import Dataset
 
@@ -35,8 +35,8 @@ def _refresh_after_each_delivery(
     data: Dataset, tables: Sequence[StarTable], reports: Sequence[Report]
 ) -> Lake:
     lake = Lake.scratch(data.spark)
-    plans = [PLANS[table] for table in tables]
+    plan = LakePlan([PLANS[table] for table in tables], reports)
     for load_no in data.load_numbers(*tables):
         sources = {PLANS[t].ingest: FrameSource(data.through(t, load_no)) for t in tables}
-        refresh_lake(lake, sources.get, plans, reports)
+        refresh_lake(lake, sources.get, plan)
     return lake

@@ -33,14 +33,20 @@ class TablePlan:
     gold: FlowSpec
 
 
+@dataclass(frozen=True)
+class LakePlan:
+    """The tables of a lake, and the reports that are built on them."""
+
+    tables: Sequence[TablePlan]
+    reports: Sequence[Report] = ()
+
+
 PLANS = {table: TablePlan(INGESTION[table], SILVER[table], GOLD[table]) for table in STAR}
+STAR_PLAN = LakePlan(tuple(PLANS.values()), REPORTS)
 
 
 def refresh_lake(
-    lake: Lake,
-    open_source: Callable[[IngestSpec], ChangeSource],
-    plans: Sequence[TablePlan] = tuple(PLANS.values()),
-    reports: Sequence[Report] = REPORTS,
+    lake: Lake, open_source: Callable[[IngestSpec], ChangeSource], plan: LakePlan = STAR_PLAN
 ) -> list[IngestRun]:
     """Carry each table's new rows to gold, the tables side by side, then replace the reports.
 
@@ -48,14 +54,16 @@ def refresh_lake(
     The reports are replaced only if all tables came through.
     """
 
-    def carry(plan: TablePlan) -> IngestRun:
-        run = Ingestion(lake, plan.ingest).run(open_source(plan.ingest))
-        SilverStream(lake, plan.silver).refresh()
-        ChangeFlow(lake, plan.gold).refresh()
+    def carry(table: TablePlan) -> IngestRun:
+        run = Ingestion(lake, table.ingest).run(open_source(table.ingest))
+        silver = SilverStream(lake, table.silver)
+        if table.silver.declared or silver.bronze.extracts():
+            silver.refresh()
+            ChangeFlow(lake, table.gold).refresh()
         return run
 
-    runs = run_each(lake.spark, carry, plans)
-    refresh_reports(lake, reports)
+    runs = run_each(lake.spark, carry, plan.tables)
+    refresh_reports(lake, plan.reports)
     return runs
 
 

@@ -1,4 +1,6 @@
-"""Accounts of what became of the delivered plays."""
+"""Accounts of what became of the delivered rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,22 @@ def merge_audit(changes: DataFrame, key: str, sequence_by: str) -> DataFrame:
     )
 
 
+def stale_attributes(
+    kept: DataFrame, current: DataFrame, key: str, attributes: Sequence[str]
+) -> DataFrame:
+    """Per attribute, how many of the `keys` that both tables have differ between them."""
+    newest = current.select(key, F.struct(*attributes).alias("current"))
+    figures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("keys"),
+            F.count_if(~F.col(name).eqNullSafe(F.col("current")[name])).alias("stale_keys"),
+        )
+        for name in attributes
+    ]
+    return lookup(kept, newest, key).agg(F.array(figures).alias("all")).select(F.inline("all"))
+
+
 def double_counting(staged: DataFrame, upserted: DataFrame) -> DataFrame:
     """Per week, the plays and listening time in staging beside those in the upserted fact."""
 

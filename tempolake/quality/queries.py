@@ -7,7 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tempolake.functions.text import is_valid_email
 from tempolake.gold.staging import Staging
 from tempolake.lake import Lake, Table
-from tempolake.model import ARTISTS, CONTACTS, DATES, LOAD, PLAYS, STAR, TRACKS, USERS, Feed
+from tempolake.model import (
+    ARTISTS,
+    CONTACTS,
+    DATES,
+    LANDING,
+    LOAD,
+    PLAYS,
+    STAR,
+    TRACKS,
+    USERS,
+    Feed,
+    StarTable,
+)
+from tempolake.operators.conform import misfit_counts
 from tempolake.operators.expectations import Rules
 from tempolake.operators.profile import profile_columns
 from tempolake.operators.reports import stack
@@ -87,6 +100,23 @@ def kpi_double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_counting(data.read(PLAYS), data.plays())
 
 
+def silver_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the users and artists whose first row, which silver keeps, is outdated."""
+    data = Dataset(spark, data_dir)
+
+    def audit(table: StarTable) -> DataFrame:
+        current = data.current(table)
+        attributes = current.drop(table.key, table.change_column).columns
+        return audits.stale_attributes(data.first_delivered(table), current, table.key, attributes)
+
+    return stack({table.name: audit(table) for table in (USERS, ARTISTS)}, "table_name")
+
+
+def landing_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per delivery and column the landing values that don't fit the schema of plays."""
+    return misfit_counts(Dataset(spark, data_dir).read(LANDING), PLAYS.schema, LOAD)
+
+
 def date_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how often a play's date key disagrees with its timestamp."""
     data = Dataset(spark, data_dir)

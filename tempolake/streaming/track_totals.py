@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tempolake.lake import BatchLog, KeyedTable, Lake
 from tempolake.model import LOAD, PLAYS
 from tempolake.operators import scd
+from tempolake.parallel import run_together
 from tempolake.streaming.live_table import LiveTable
 
 _TOTALS = ("total_streams", "total_listen_duration")
@@ -38,8 +39,11 @@ class TrackTotals(LiveTable):
         # The adjustments are stored before the counted rows change, so a repeat finds them again.
         difference = _add_up(_contributions(after, 1).union(_contributions(before, -1)))
         adjustments = self._adjustments.append_batch(batch_id, difference)
-        self._counted.merge(batch_id, plays, _newest, self._plays.read)
-        self.table.merge(batch_id, adjustments, _totals, self._adjustments.read)
+        run_together(
+            self.lake.spark,
+            lambda: self._counted.merge(batch_id, plays, _newest, self._plays.read),
+            lambda: self.table.merge(batch_id, adjustments, _totals, self._adjustments.read),
+        )
 
 
 def _newest(plays: DataFrame) -> DataFrame:

@@ -1,0 +1,194 @@
+"""Each model against a simple rule on held-out plays, and for leaks from those plays."""
+
+import math
+from collections import Counter, defaultdict
+from datetime import date, timedelta
+from itertools import islice, pairwise
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tempolake.model import USERS
+from tempolake.models import churn, forecast, queries, recommendations, skips
+from tempolake.sources.dataset import Dataset
+from tempolake.sources.literal import literal_frame
+from tests.helpers import at, bag, upserted_plays
+
+
+@pytest.fixture(scope="module")
+def plays(folders):
+    return upserted_plays(folders["medium"])
+
+
+def day_of(play):
+    return play["stream_timestamp"].date()
+
+
+def split(plays, days, *needed):
+    cutoff = day_of(plays[-1]) - timedelta(days)
+    usable = [play for play in plays if all(play[name] is not None for name in needed)]
+    return [p for p in usable if day_of(p) < cutoff], [p for p in usable if day_of(p) >= cutoff]
+
+
+def per_user(plays, value):
+    values = defaultdict(list)
+    for play in plays:
+        values[play["user_id"]].append(value(play))
+    return values
+
+
+def area_under_curve(outcomes, scores):
+    outcomes, ranks = np.array(outcomes), pd.Series(scores).rank().to_numpy()
+    positives = outcomes.sum()
+    return (ranks[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
+
+
+def test_recommendations_beat_the_most_popular_tracks(spark, folders, plays):
+    earlier, later = split(plays, 14, "user_id", "track_id")
+    heard, heard_later = (per_user(part, lambda play: play["track_id"]) for part in (earlier, later))
+    listeners = Counter(track for tracks in heard.values() for track in set(tracks))
+    popular = sorted(listeners, key=lambda track: (-listeners[track], track))
+    baseline = {user: list(islice((t for t in popular if t not in heard[user]), 10)) for user in heard}
+
+    rows = queries.track_recommendations(spark, folders["medium"]).collect()
+    chosen = per_user(rows, lambda row: row.track_id)
+    assert chosen.keys() == heard.keys()
+    assert all(len(set(tracks) - set(heard[user])) == 10 for user, tracks in chosen.items())
+
+    def hits(lists):
+        return sum(bool(set(tracks) & set(heard_later[user])) for user, tracks in lists.items())
+
+    assert hits(chosen) > 1.2 * hits(baseline)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_recommendations_equal_scoring_the_whole_catalog(spark, folders, tables):
+    everything = upserted_plays(folders[tables])
+    cutoff = day_of(everything[-1]) - timedelta(14)
+    history = per_user(split(everything, 14, "user_id", "track_id")[0], lambda play: play)
+    freshness, follows = Counter(), defaultdict(Counter)
+    for own in history.values():
+        for track, day in {play["track_id"]: day_of(play) for play in own}.items():
+            freshness[track] += 0.5 ** ((cutoff - day).days / recommendations.HALF_LIFE_DAYS)
+        for a, b in pairwise(own):
+            close = b["stream_timestamp"] - a["stream_timestamp"] <= timedelta(minutes=30)
+            if close and a["track_id"] != b["track_id"]:
+                follows[a["track_id"]][b["track_id"]] += 1
+
+    expected = {}
+    for user, own in history.items():
+        scores = {track: value / freshness.total() for track, value in freshness.items()}
+        for successors in (follows[play["track_id"]] for play in own):
+            for track, count in successors.items():
+                chance = (count - recommendations.COUNT_DISCOUNT) / successors.total()
+                scores[track] += max(chance - recommendations.CHANCE_DISCOUNT, 0) / len(own)
+        unheard = scores.keys() - {play["track_id"] for play in own}
+        best = sorted((scores[track] for track in unheard), reverse=True)[:10]
+        expected |= {(user, rank): score for rank, score in enumerate(best, 1)}
+
+    rows = queries.track_recommendations(spark, folders[tables]).collect()
+    assert {row[:2]: row.score for row in rows} == pytest.approx(expected, abs=1e-9)
+
+
+def test_churn_scores_rank_better_than_silence_alone(spark, folders, plays):
+    earlier, later = split(plays, 28, "user_id")
+    last_play = {play["user_id"]: position for position, play in enumerate(earlier)}
+    returned = {play["user_id"] for play in later}
+
+    users, churned, scores = zip(*queries.churn_scores(spark, folders["medium"]).collect())
+    assert bag(zip(users, churned)) == bag((user, user not in returned) for user in last_play)
+    silence = [-last_play[user] for user in users]
+    assert area_under_curve(churned, scores) > area_under_curve(churned, silence)
+
+
+def test_skip_scores_rank_better_than_the_listeners_own_rate(spark, folders, plays):
+    earlier, later = (
+        [play for play in part if play["listen_duration"] >= 0]
+        for part in split(plays, 14, "listen_duration")
+    )
+    outcomes = per_user(earlier, lambda play: play["listen_duration"] < 30)
+    rates = {user: np.mean(own) for user, own in outcomes.items() if user is not None}
+    overall = np.mean([play["listen_duration"] < 30 for play in earlier])
+
+    rows = {row.stream_id: row for row in queries.skip_scores(spark, folders["medium"]).collect()}
+    _, skipped, scores = zip(*(rows.pop(play["stream_id"]) for play in later))
+    assert not rows and list(skipped) == [play["listen_duration"] < 30 for play in later]
+    own_rate = [rates.get(play["user_id"], overall) for play in later]
+    assert area_under_curve(skipped, scores) > area_under_curve(skipped, own_rate) + 0.02
+
+
+def test_segments_are_tight(spark, folders, plays):
+    table = queries.listener_segments(spark, folders["medium"]).orderBy("user_id").toPandas()
+    frame = pd.DataFrame(plays)
+    times = frame.stream_timestamp.dt
+    traits = pd.concat([frame.listen_duration < 30, times.weekday >= 5, times.hour >= 18], axis=1)
+    grouped = traits.groupby(frame.user_id)
+    habits = np.column_stack([grouped.size(), grouped.mean()])
+    assert np.allclose(table.iloc[:, 1:5], habits)
+
+    habits[:, 0] = np.log(habits[:, 0])
+    points, labels = (habits - habits.mean(0)) / habits.std(0), table.segment.to_numpy()
+    means = np.array([points[labels == segment].mean(0) for segment in range(5)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(1) == labels).mean() > 0.98
+    assert ((points - means[labels]) ** 2).sum() < 0.52 * (points**2).sum()
+
+
+def test_the_forecast_beats_repeating_last_week(spark, folders, plays):
+    counts = Counter((day_of(play), play["device_type"]) for play in plays)
+    rows = queries.daily_streams_forecast(spark, folders["medium"]).collect()
+    cutoff = day_of(plays[-1]) - timedelta(14)
+    assert len(rows) == 14 * len({device for day, device in counts if day < cutoff})
+
+    error = naive_error = 0
+    for day, device, actual, expected in rows:
+        assert actual == counts[day, device]
+        error += abs(expected - actual)
+        naive_error += abs(counts[cutoff + timedelta((day - cutoff).days % 7 - 7), device] - actual)
+    assert error < 0.95 * naive_error
+
+
+def test_the_forecast_repeats_a_steady_week_and_ignores_a_burst(spark):
+    start, pattern = at("2026-01-05"), [1, 2, 3, 0, 5, 6, 7]
+    volumes = pattern * 5
+    volumes[17] += 500
+    rows = [(start + timedelta(day), None) for day, n in enumerate(volumes) for _ in range(n)]
+    history = literal_frame(spark, rows, "stream_timestamp TIMESTAMP_NTZ, device_type STRING")
+    ahead = forecast.forecast_daily_plays(history, date(2026, 2, 9), 7).orderBy("play_date")
+    assert [row.forecast_streams for row in ahead.collect()] == pytest.approx(pattern)
+
+
+def test_nothing_from_the_cutoff_on_leaks_into_scores(spark, folders):
+    data, cutoff = Dataset(spark, folders["small"]), date(2025, 12, 20)
+    plays, users = data.plays(), data.keyed(USERS)
+    is_earlier = F.to_date("stream_timestamp") < cutoff
+
+    def scores(rows):
+        return {row[0]: row.score for row in rows.collect()}
+
+    known = plays.where(is_earlier), users.where(F.to_date("updated_at") < cutoff)
+    assert scores(churn.score_churn(*known, cutoff)) == pytest.approx(
+        scores(churn.score_churn(plays, users, cutoff))
+    )
+    duration = F.col("listen_duration")
+    all_skipped = plays.withColumn("listen_duration", F.when(is_earlier, duration).otherwise(0))
+    changed = scores(skips.score_skips(all_skipped, cutoff))
+    original = scores(skips.score_skips(plays, cutoff))
+    assert {key: changed[key] for key in original} == pytest.approx(original)
+
+
+@pytest.mark.parametrize(
+    "query, limit",
+    [
+        (queries.churn_scores, 1),
+        (queries.skip_scores, 1),
+        (queries.listener_segments, 4),
+        (queries.daily_streams_forecast, math.inf),
+        (queries.track_recommendations, 2),
+    ],
+)
+def test_models_cope_with_odd_rows_and_with_none(spark, folders, query, limit):
+    values = [row[-1] for row in query(spark, folders["odd"]).collect()]
+    assert values and all(math.isfinite(value) and 0 <= value <= limit for value in values)
+    assert not query(spark, folders["empty"]).collect()
