@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.text import is_valid_email, normalize_email
 from tempolake.operators.graph import connected_components
-from tempolake.operators.joins import lookup
+from tempolake.operators.joins import skewed_join
+from tempolake.scratch import materialize
 
 
 def account_groups(contacts: DataFrame) -> DataFrame:
@@ -17,16 +18,20 @@ def account_groups(contacts: DataFrame) -> DataFrame:
     contacts = contacts.where(F.col("user_id").isNotNull())
     holders = contacts.select(
         F.col("user_id").alias("source"), normalize_email("email").alias("address")
-    ).where(is_valid_email("address"))
-    lowest_holders = holders.groupBy("address").agg(F.min("source").alias("target"))
-    members = connected_components(lookup(holders, lowest_holders, "address")).select(
-        F.col("node").alias("user_id"), F.col("component").alias("group_id")
     )
+    holders = materialize(holders.where(is_valid_email("address")))
+    lowest_holders = holders.groupBy("address").agg(F.min("source").alias("target"))
+    members = connected_components(skewed_join(holders, lowest_holders, "address"))
+    members = members.toDF("user_id", "group_id")
     # A group's lowest user isn't listed among its members.
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = skewed_join(members, sizes, "group_id").unionByName(
+        sizes.withColumn("user_id", F.col("group_id"))
+    )
     return (
-        lookup(contacts.select("user_id").distinct(), members, "user_id", "left")
+        contacts.select("user_id")
+        .distinct()
+        .join(grouped, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
-        .transform(lookup, sizes, "group_id", "left")
         .fillna({"group_size": 1})
     )

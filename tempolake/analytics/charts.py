@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import week_start
 from tempolake.gold.kpis import chart
-from tempolake.lake.scratch import materialize
-from tempolake.operators.joins import keyed_join, lookup
+from tempolake.scratch import materialize
+from tempolake.operators.joins import lookup
 
 
 def track_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def top_artists_by_country(
         .groupBy("country", "artist_id")
         .agg(F.sum("count").alias("total_streams"), F.count("*").alias("listeners"))
     )
-    named = lookup(counts, artists.select("artist_id", "artist_name"), "artist_id")
+    named = counts.join(artists.select("artist_id", "artist_name"), "artist_id")
     return chart(named, ["country"], "artist_id").select(
         "country", "artist_id", "artist_name", "total_streams", "listeners", "rank"
     )
@@ -55,9 +55,8 @@ def chart_movement(plays: DataFrame) -> DataFrame:
     )
     entries = chart(counts, ["week_start"])
     weeks_so_far = F.row_number().over(Window.partitionBy("track_id").orderBy("week_start"))
-    return keyed_join(
-        entries, _previous_ranks(entries, counts), ["week_start", "track_id"], "left"
-    ).withColumn("weeks_on_chart", weeks_so_far)
+    ranked = entries.join(_previous_ranks(entries, counts), ["week_start", "track_id"], "left")
+    return ranked.withColumn("weeks_on_chart", weeks_so_far)
 
 
 def _previous_ranks(entries: DataFrame, counts: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def _previous_ranks(entries: DataFrame, counts: DataFrame) -> DataFrame:
     week_before = counts.select(
         F.date_add("week_start", 7).alias("week_start"), "track_id", standing.alias("standing")
     )
-    own = keyed_join(week_before, entries, ["week_start", "track_id"], "left_semi")
+    own = week_before.join(entries, ["week_start", "track_id"], "left_semi")
     rivals = week_before.select("week_start", F.col("standing").alias("rival"))
     return (
         lookup(rivals, own, "week_start", condition=F.col("rival") <= F.col("standing"))

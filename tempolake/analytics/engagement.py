@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import week_start
 from tempolake.functions.listening import duration_flag
-from tempolake.lake.scratch import materialize
+from tempolake.scratch import materialize
 from tempolake.operators.joins import lookup
 
 # The lengths of the trailing periods that active users are counted over, in days.
@@ -80,7 +80,7 @@ def growth_accounting(plays: DataFrame) -> DataFrame:
         F.date_add("week_start", 7).alias("week_start"), F.col("active_users").alias("last_week")
     )
     lost = F.coalesce("last_week", F.lit(0)) - F.col("retained_users")
-    return lookup(weekly, last_week, "week_start", "left").select(
+    return weekly.join(last_week, "week_start", "left").select(
         *weekly.columns, lost.alias("lost_users")
     )
 
@@ -145,7 +145,7 @@ def dashboard_cube(plays: DataFrame, users: DataFrame) -> DataFrame:
     account, device = ["country", "subscription_type"], ["device_type", "all_devices"]
     subsets = [subset + device for subset in (account, account[:1], account[1:], [])]
     return (
-        lookup(per_user, users.select("user_id", *account), "user_id")
+        per_user.join(users.select("user_id", *account), "user_id")
         .groupingSets(subsets, *account, *device)
         .agg(
             _totalled("country").alias("all_countries"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import month_start, week_start
-from tempolake.lake.scratch import materialize
+from tempolake.scratch import materialize
 from tempolake.operators.joins import lookup
 from tempolake.operators.numbering import count_up, with_position
 
@@ -93,9 +93,8 @@ def genre_overlap(plays: DataFrame, genres: DataFrame) -> DataFrame:
     second = count_up(numbered, F.col("number") - 1, "earlier").drop("number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_LOG_ENTRIES))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return lookup(
-        second.toDF("genre_b", "b", "number"), numbered.toDF("genre_a", "a", "number"), "number"
-    ).select(
+    pairs = second.toDF("genre_b", "b", "n").join(numbered.toDF("genre_a", "a", "n"), "n")
+    return pairs.select(
         "genre_a",
         "genre_b",
         either.alias("either_listeners"),

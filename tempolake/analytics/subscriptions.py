@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import month_start
 from tempolake.model import USERS
-from tempolake.operators.joins import matching
 from tempolake.operators.scd import END_AT, START_AT, with_previous
 
 _PLAN = "subscription_type"
@@ -44,7 +43,7 @@ def subscribers_by_day(user_history: DataFrame, calendar: DataFrame) -> DataFram
     daily = levels.where((F.col("subscribers") > 0) & (F.col("since") <= F.col("until"))).select(
         F.explode(F.sequence("since", "until")).alias("calendar_date"), _PLAN, "subscribers"
     )
-    return matching(daily, calendar, ["calendar_date"])
+    return daily.join(calendar.select("calendar_date").distinct(), "calendar_date")
 
 
 def _daily_steps(user_history: DataFrame) -> DataFrame:

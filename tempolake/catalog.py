@@ -17,7 +17,7 @@ PACKAGES = (
     "maintenance",
     "analytics",
     "streaming",
-    "models",
+    "learning",
 )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tempolake.gold.staging import Staging
 from tempolake.lake import BatchLog, KeyedTable, Lake, Table
+from tempolake.lake.keyed_table import KEY_RANGE
 from tempolake.operators import scd
 from tempolake.operators.expectations import Rules, expect_or_drop
-from tempolake.operators.joins import matching
 from tempolake.parallel import run_together
 from tempolake.streaming.runner import run_batches
 
@@ -39,18 +39,23 @@ class FlowSpec:
 
 
 class ChangeFlow:
-    """Stages the rows newly appended to silver and merges them into the target table.
+    """Stages the rows newly appended to silver and merges them into the target.
 
     Changes may come late, repeatedly or in any order: the target always equals what the whole
-    log would give at once. Rows without a sequence value are kept in `<target>_unsequenced`.
+    log would give at once. For that, the table `<target>_merged` also remembers deletes and
+    absorbed changes, and `<target>` is the view without them. Rows without a sequence value are
+    kept in `<target>_unsequenced`.
     """
 
     def __init__(self, lake: Lake, spec: FlowSpec):
         self.lake = lake
         self.spec = spec
-        self.staging = Staging(lake, spec.target, self._staging_rules())
+        self.staging = Staging(lake, spec.target, _rules_of(spec))
         self.unsequenced = BatchLog(lake, "gold", f"{spec.target}_unsequenced")
-        self.target = KeyedTable(lake, "gold", spec.target, spec.changes.keys)
+        self.merged = KeyedTable(
+            lake, "gold", f"{spec.target}_merged", spec.changes.keys, self._combine
+        )
+        self.name = f"{self.merged.database}.{spec.target}"
 
     def refresh(self) -> None:
         """Apply what has arrived since the last run."""
@@ -58,45 +63,44 @@ class ChangeFlow:
         if deletes := self.spec.deletes:
             notices = Table(self.lake, "silver", deletes.table).stream()
             changes = scd.with_deletes(changes, notices, self.spec.changes, deletes.deleted_at)
-        run_batches(changes, self.target.checkpoint, self.apply)
-        if not self.target.exists():
+        run_batches(changes, self.merged.checkpoint, self.apply)
+        if not self.merged.exists():
             self.staging.table.declare(changes.schema)
-            self.target.declare(self._combine(self.staging.table.read()).schema)
+            self.merged.declare(self._combine(self.staging.table.read()).schema)
+        self._create_view()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, wholly or after a failure, gives the same tables."""
         staged = self.staging.append(batch, batch_id)
         unsequenced = F.col(self.spec.changes.sequence_by).isNull()
-        changes = self._with_hidden_changes(staged.where(~unsequenced), batch_id)
         run_together(
             self.lake.spark,
-            lambda: self.target.merge(batch_id, changes, self._combine, self.staging.table.read),
+            lambda: self.merged.merge(batch_id, staged.where(~unsequenced), self.staging.table.read),
             lambda: self.unsequenced.append_batch(batch_id, staged.where(unsequenced)),
+            lambda: self.staging.record_counts(batch_id),
         )
 
     def read(self) -> DataFrame:
-        """The target table, without the columns that it keeps only to break ties."""
-        return self.target.read().drop(*self.spec.changes.tie_break)
+        """The target, without the columns that serve only to break ties."""
+        self.merged.refresh_catalog()
+        self._create_view()
+        return self.lake.spark.table(self.name)
 
     def _combine(self, changes: DataFrame) -> DataFrame:
-        build = scd.history if self.spec.keep_history else scd.current_rows
-        return expect_or_drop(build(changes, self.spec.changes), self.spec.rules)
-
-    def _with_hidden_changes(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Add the earlier changes of the same keys that the target has no row for.
-
-        Those are deletes, and changes to untracked columns. Staging remembers them, and they
-        matter again when a late change lands before them.
-        """
-        fully_tracked = self.spec.changes.untracked is None
-        if fully_tracked and not self.spec.deletes:
-            return changes
-        earlier = self.staging.table.before(batch_id)
-        hidden = earlier.where(scd.DELETED) if fully_tracked else earlier
-        return changes.unionByName(matching(hidden, changes, self.spec.changes.keys))
-
-    def _staging_rules(self) -> Rules:
-        """Delete notices have no attributes, so the rules don't apply to them."""
-        if not self.spec.deletes:
-            return self.spec.rules
-        return {name: f"{scd.DELETED} OR ({rule})" for name, rule in self.spec.rules.items()}
+        merge = scd.bounded_changes if self.spec.keep_history else scd.newest_changes
+        return expect_or_drop(merge(changes, self.spec.changes), self.staging.rules)
+
+    def _create_view(self) -> None:
+        flags = scd.hiding_flags(self.merged.schema.names)
+        internal = [KEY_RANGE, *self.spec.changes.tie_break, *flags]
+        self.lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT * EXCEPT ({', '.join(internal)}) "
+            f"FROM {self.merged.name} WHERE NOT ({' OR '.join(flags) or 'false'})"
+        )
+
+
+def _rules_of(spec: FlowSpec) -> Rules:
+    """Delete notices have no attributes, so the rules don't apply to them."""
+    if not spec.deletes:
+        return spec.rules
+    return {name: f"{scd.DELETED} OR ({rule})" for name, rule in spec.rules.items()}

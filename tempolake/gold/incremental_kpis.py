@@ -1,6 +1,6 @@
 """The weekly KPIs, kept current without reading any play a second time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,7 +8,8 @@ from tempolake.gold.kpis import WEEK_AND_PLAN, weekly_activity
 from tempolake.lake import BatchLog, KeyedTable, Lake
 from tempolake.model import LOAD
 from tempolake.operators import scd
-from tempolake.operators.joins import keyed_join, lookup, matching
+from tempolake.operators.joins import null_safe_join
+from tempolake.parallel import run_together
 from tempolake.streaming.dedup import append_first_seen
 
 _COLUMNS = (
@@ -29,7 +30,7 @@ class IncrementalWeeklyKpis:
     """
 
     def __init__(self, lake: Lake, name: str = "weekly_kpis_current"):
-        self.table = KeyedTable(lake, "gold", name, WEEK_AND_PLAN)
+        self.table = KeyedTable(lake, "gold", name, WEEK_AND_PLAN, _latest_statement)
         self.published = BatchLog(lake, "gold", f"{name}_changes")
         self._plans = BatchLog(lake, "gold", f"{name}_plans")
         self._activity = BatchLog(lake, "gold", f"{name}_activity")
@@ -37,37 +38,22 @@ class IncrementalWeeklyKpis:
     def refresh(self, load_no: int, plays: DataFrame, users: DataFrame) -> None:
         """Take in one delivery. Deliveries come in order, and repeating one changes nothing."""
         users = users.select("user_id", "subscription_type", LOAD)
-        append_first_seen(users, load_no, self._plans, ["user_id"], [LOAD])
-        activity = weekly_activity(plays).withColumn("played_in", F.lit(load_no))
-        self._activity.append_batch(load_no, activity)
-        changed = self.published.append_batch(load_no, self._restate(self._gains(load_no), load_no))
-        self.table.merge(load_no, changed, _latest_statement, self.published.read)
-
-    def _gains(self, load_no: int) -> DataFrame:
-        """What each group gains from the plays that became countable with this delivery."""
-        activity = lookup(self._activity.read(), self._plans.read(), "user_id").withColumn(
-            "counted_in", F.greatest("played_in", LOAD)
-        )
-        due = activity.where(F.col("counted_in") == load_no)
-        earlier = matching(activity.where(F.col("counted_in") < load_no), due, _USER_WEEK)
-        returning = earlier.select(*_USER_WEEK, F.lit(True).alias("returning")).distinct()
-        newcomer = F.when(F.col("returning").isNull(), F.col("user_id"))
-        return (
-            keyed_join(due, returning, _USER_WEEK, "left")
-            .groupBy(*WEEK_AND_PLAN)
-            .agg(
-                F.count_distinct(newcomer).alias("weekly_active_users"),
-                F.sum("streams").alias("total_streams"),
-                F.sum("seconds").alias("total_listen_duration"),
-            )
+        new_users, activity = run_together(
+            self.table.spark,
+            lambda: append_first_seen(users, load_no, self._plans, ["user_id"], [LOAD]),
+            lambda: self._activity.append_batch(load_no, weekly_activity(plays)),
         )
+        earlier, known_users = self._activity.before(load_no), self._plans.before(load_no)
+        gains = _gains(activity, earlier, new_users, known_users)
+        changed = self.published.append_batch(load_no, self._restate(gains, load_no))
+        self.table.merge(load_no, changed, self.published.read)
 
     def _restate(self, gains: DataFrame, load_no: int) -> DataFrame:
         """The full new values of the groups that gain something."""
         self.table.declare(StructType.fromDDL(_COLUMNS))
         stored = self.table.read().select(*WEEK_AND_PLAN, F.struct(*_MEASURES).alias("stored"))
         pairs = {name: (F.col(name), F.col("stored")[name]) for name in _MEASURES}
-        return keyed_join(gains, stored, WEEK_AND_PLAN, "left").select(
+        return null_safe_join(gains, stored, WEEK_AND_PLAN, "left").select(
             F.lit(load_no).alias(LOAD),
             *WEEK_AND_PLAN,
             *(F.coalesce(new + old, new, old).alias(name) for name, (new, old) in pairs.items()),
@@ -75,5 +61,42 @@ class IncrementalWeeklyKpis:
         )
 
 
+def _gains(
+    activity: DataFrame, earlier: DataFrame, new_users: DataFrame, known_users: DataFrame
+) -> DataFrame:
+    """What each group gains: the new plays of known users, and all plays so far of new users."""
+    counted, uncounted = (F.lit(flag).alias("counted") for flag in (True, False))
+    (weeks,) = activity.agg(F.collect_set(_week_number())).first()
+    of_known = (
+        earlier.where(_week_number().isin(weeks))
+        .select("*", counted)
+        .unionByName(activity.select("*", uncounted))
+        .transform(_uncounted_per_user_week)
+        .join(known_users.drop(LOAD), "user_id")
+    )
+    of_new = earlier.unionByName(activity).join(new_users, "user_id").select("*", uncounted)
+    return (
+        of_known.unionByName(_uncounted_per_user_week(of_new, "subscription_type"))
+        .groupBy(*WEEK_AND_PLAN)
+        .agg(
+            F.count_if(~F.col("counted")).alias("weekly_active_users"),
+            F.sum("streams").alias("total_streams"),
+            F.sum("seconds").alias("total_listen_duration"),
+        )
+    )
+
+
+def _uncounted_per_user_week(activity: DataFrame, *attributes: str) -> DataFrame:
+    """The plays yet to be counted, and whether the user is already `counted` in that week."""
+    counted = F.col("counted")
+    sums = [F.sum(F.when(~counted, F.col(name))).alias(name) for name in ("streams", "seconds")]
+    per_user_week = activity.groupBy(*_USER_WEEK, *attributes)
+    return per_user_week.agg(*sums, F.bool_or(counted).alias("counted")).dropna(subset="streams")
+
+
+def _week_number() -> Column:
+    return F.coalesce(F.col("year") * 100 + F.col("week"), F.lit(0))
+
+
 def _latest_statement(statements: DataFrame) -> DataFrame:
     return scd.current_rows(statements, _LATEST_STATEMENT)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.lake import BatchLog, KeyedTable, Lake
-from tempolake.operators.joins import keyed_join, not_matching
+from tempolake.operators.joins import lookup
+from tempolake.parallel import run_together
 
 
 class InferredMembers:
@@ -17,7 +18,7 @@ class InferredMembers:
     def __init__(self, lake: Lake, name: str, key: str, fact_key: str):
         self.key = key
         self.fact_key = fact_key
-        self.table = KeyedTable(lake, "gold", name, [key])
+        self.table = KeyedTable(lake, "gold", name, [key], self._one_per_member)
         self._sightings = BatchLog(lake, "gold", f"{name}_sightings")
         self._waiting = BatchLog(lake, "gold", f"{name}_waiting_facts")
 
@@ -30,18 +31,24 @@ class InferredMembers:
             earlier = self._sightings.before(load_no).where(F.col("resolved_load").isNotNull())
             known = known.union(earlier.select(self.key))
 
-        mentions = facts.where(has_key).select(self.key, self.fact_key)
-        waiting = self._waiting.append_batch(load_no, not_matching(mentions, known, [self.key]))
-        placeholders = waiting.select(self.key, F.lit(load_no).alias("inferred_load")).distinct()
-        sightings = arrived.unionByName(placeholders, allowMissingColumns=True)
-        sightings = self._sightings.append_batch(load_no, sightings)
-        self.table.merge(load_no, sightings, self._one_per_member, self._sightings.read)
+        mentioned = facts.where(has_key).select(self.key).distinct()
+        unknown = mentioned.join(known.distinct(), self.key, "left_anti")
+        inferred = unknown.withColumn("inferred_load", F.lit(load_no))
+        sightings = self._sightings.append_batch(
+            load_no, arrived.unionByName(inferred, allowMissingColumns=True)
+        )
+        placeholders = sightings.where(F.col("inferred_load").isNotNull()).select(self.key)
+        waiting = lookup(facts.select(self.key, self.fact_key), placeholders, self.key, "left_semi")
+        run_together(
+            self.table.spark,
+            lambda: self.table.merge(load_no, sightings, self._sightings.read),
+            lambda: self._waiting.append_batch(load_no, waiting),
+        )
 
     def placeholders(self) -> DataFrame:
         """The members that ever had a placeholder, with the number of `waiting_facts`."""
         count = F.count_distinct(self.fact_key).alias("waiting_facts")
-        waiting = self._waiting.read().groupBy(self.key).agg(count)
-        return keyed_join(self.table.read(), waiting, [self.key])
+        return self.table.read().join(self._waiting.read().groupBy(self.key).agg(count), self.key)
 
     def _one_per_member(self, sightings: DataFrame) -> DataFrame:
         described = [name for name in sightings.columns if name not in (self.key, "inferred_load")]

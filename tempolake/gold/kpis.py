@@ -31,7 +31,7 @@ def weekly_activity(plays: DataFrame, *attributes: str, iso_year: bool = False)
 def weekly_kpis(plays: DataFrame, users: DataFrame, iso_year: bool = False) -> DataFrame:
     """Active users, plays and listening time per week and subscription plan."""
     activity = weekly_activity(plays, iso_year=iso_year)
-    by_plan = lookup(activity, _counted(users, "subscription_type"), "user_id")
+    by_plan = activity.join(_counted(users, "subscription_type"), "user_id")
     weighted = {name: F.col(name) * F.col("user_rows") for name in ("streams", "seconds")}
     return _per_week_and_plan(by_plan.withColumns(weighted))
 

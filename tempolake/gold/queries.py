@@ -21,6 +21,7 @@ from tempolake.lake import Lake
 from tempolake.model import (
     ARTISTS,
     DATES,
+    EMPTY_LOAD,
     LOAD,
     PLAY_DELETES,
     PLAYS,
@@ -31,7 +32,7 @@ from tempolake.model import (
     Feed,
 )
 from tempolake.operators import scd
-from tempolake.operators.reports import row_counts
+from tempolake.operators.stacking import row_counts
 from tempolake.silver.replay import replay_into_silver
 from tempolake.silver.tables import clean_tracks
 from tempolake.sources.dataset import Dataset
@@ -98,7 +99,7 @@ def late_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give listeners a placeholder while their plays precede their account, and list them."""
     data = Dataset(spark, data_dir)
     users = InferredMembers(Lake.scratch(spark), "dimuser_members", USERS.key, PLAYS.key)
-    for load_no in data.load_numbers(USERS, PLAYS):
+    for load_no in data.load_numbers(USERS, PLAYS) or [EMPTY_LOAD]:
         arrived = data.delivered_in(USERS, load_no).drop(LOAD)
         users.apply(load_no, arrived, data.delivered_in(PLAYS, load_no))
     return users.placeholders().select(
@@ -165,7 +166,7 @@ def weekly_kpis_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly KPIs current delivery by delivery, and return what each added or restated."""
     data, weekly = Dataset(spark, data_dir), IncrementalWeeklyKpis(Lake.scratch(spark))
-    for load_no in data.load_numbers(PLAYS, USERS):
+    for load_no in data.load_numbers(PLAYS, USERS) or [EMPTY_LOAD]:
         weekly.refresh(load_no, *(data.delivered_in(table, load_no) for table in (PLAYS, USERS)))
     return weekly.published.read()
 

@@ -29,7 +29,12 @@ class Staging:
 
     def refresh(self, source: Table) -> None:
         """Stage the rows that were appended to `source` since the last run."""
-        run_batches(source.stream(), self.table.checkpoint, self.append)
+
+        def stage(batch: DataFrame, batch_id: int) -> None:
+            self.append(batch, batch_id)
+            self.record_counts(batch_id)
+
+        run_batches(source.stream(), self.table.checkpoint, stage)
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Stage one batch, exactly once, and return its staged rows."""
@@ -43,21 +48,22 @@ class Staging:
             F.array([F.count_if(meets(rule)) for rule in self.rules.values()]).alias("passed"),
             F.max(F.col(LOAD) if LOAD in batch.columns else F.lit(None).cast("int")).alias(LOAD),
         )
-        staged = self.table.append_batch(batch_id, expect_or_drop(observed, self.rules), counts)
-        self._record(batch_id)
-        return staged
-
-    def metrics(self) -> DataFrame:
-        """For each batch and rule, the rows that passed and failed, and those dropped in all."""
-        if not self._metrics.exists():
-            return literal_frame(self.table.spark, [], _METRICS)
-        return self._metrics.read()
+        return self.table.append_batch(batch_id, expect_or_drop(observed, self.rules), counts)
 
-    def _record(self, batch_id: int) -> None:
+    def record_counts(self, batch_id: int) -> None:
+        """Add the counts of a staged batch to `<name>_expectations`, exactly once."""
+        if not self.rules:
+            return
         counts = self.table.observed(batch_id)
         per_rule = [
             (batch_id, counts[LOAD], rule, passed, counts["rows"] - passed, counts["dropped"])
-            for rule, passed in zip(self.rules, counts["passed"])
+            for rule, passed in zip(self.rules, counts["passed"], strict=True)
         ]
         rows = literal_frame(self.table.spark, per_rule, _METRICS)
         self._metrics.append_batch(batch_id, rows)
+
+    def metrics(self) -> DataFrame:
+        """For each batch and rule, the rows that passed and failed, and those dropped in all."""
+        if not self._metrics.exists():
+            return literal_frame(self.table.spark, [], _METRICS)
+        return self._metrics.read()

@@ -4,7 +4,8 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,8 +15,7 @@ from pyspark.sql.types import StructType
 from tempolake.lake import Draft, Lake, Location
 from tempolake.sources.literal import empty_frame
 
-EXTRACT = "_extract"
-
+_FILE_PATH = "_metadata.file_path"
 _MANIFEST = "_extract.json"
 _RUN_TIME_FORMAT = "%Y%m%dT%H%M%S%fZ"
 
@@ -43,8 +43,12 @@ class Extract:
 
     @cached_property
     def manifest(self) -> dict[str, Any]:
-        """The number of `rows`, and whatever else was measured while they were written."""
-        return (self.folder / _MANIFEST).read_json()
+        """What was measured while the rows were written. Adopted files come without any."""
+        return (self.folder / _MANIFEST).read_json() or {}
+
+    @cached_property
+    def rows(self) -> int:
+        return self.manifest.get("rows") or self.folder.spark.read.parquet(self.folder.uri).count()
 
 
 class Bronze:
@@ -74,13 +78,17 @@ class Bronze:
             if not manifest.get["rows"]:
                 return None
             (draft / _MANIFEST).write_json(manifest.get)
-            extract = Extract(self.folder / self._next_name(rows.schema))
-            draft.publish_as(extract.folder)
+            return self.adopt(draft, rows.schema)
+
+    def adopt(self, files: Location, schema: StructType) -> Extract:
+        """Make a finished folder of Parquet files the newest extract."""
+        extract = Extract(self.folder / self._next_name(schema))
+        files.publish_as(extract.folder)
         return extract
 
     def write_files(self, rows: DataFrame, folder: Location) -> None:
         """Write an extract's files into a folder that readers cannot see yet."""
-        rows.write.parquet(folder.uri, compression="snappy")
+        folder.write_rows(rows)
 
     def infer_schema(self, extract: Extract) -> StructType:
         """An extract's columns, from the footer of one of its files."""
@@ -94,10 +102,10 @@ class Bronze:
         return self.spark.read.schema(schema).parquet(*(extract.folder.uri for extract in chosen))
 
     def stream(self, schema: StructType) -> DataFrame:
-        """The rows of extracts as they are published, with each one's name in `_extract`."""
+        """The rows of extracts as they are published."""
         self.folder.make_folder()
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return with_extract_name(reader.parquet(self.folder.uri))
+        return reader.parquet(self.folder.uri)
 
     def _next_name(self, schema: StructType) -> str:
         """Names sort in the order of publication, even if the clock has gone back."""
@@ -111,12 +119,12 @@ def fingerprint(schema: StructType) -> str:
     return hashlib.sha256(schema.simpleString().encode()).hexdigest()[:8]
 
 
-def with_extract_name(rows: DataFrame) -> DataFrame:
-    """Add to rows read from bronze the name of the extract that holds them, as `_extract`."""
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    return rows.withColumn(EXTRACT, F.substring_index(folder_and_file, "/", 1))
+def extract_name() -> Column:
+    """For a row read from bronze, the name of the extract that holds it."""
+    folder_and_file = F.substring_index(_FILE_PATH, "/", -2)
+    return F.substring_index(folder_and_file, "/", 1)
 
 
-def layout_of(extract_name: Column | str) -> Column:
-    """The schema fingerprint in an extract's name."""
-    return F.substring_index(extract_name, "_", -1)
+def has_layout(layouts: Sequence[str]) -> Column:
+    """Whether a row read from bronze lies in an extract with one of these layouts."""
+    return reduce(or_, (F.col(_FILE_PATH).contains(f"_{layout}/") for layout in layouts))

@@ -17,7 +17,7 @@ from tempolake.ingest.tables import DEVICE_TYPE_LENGTH, INGESTION
 from tempolake.ingest.typed_copy import typed_copy
 from tempolake.lake import Lake, Table
 from tempolake.model import LANDING, LOAD, PLAYS, STAR, StarTable
-from tempolake.operators.reports import stack
+from tempolake.operators.stacking import stack
 from tempolake.parallel import run_each
 from tempolake.quality.integrity import key_violations
 from tempolake.sources.changes import FrameSource
@@ -37,8 +37,8 @@ def source_table_load(spark: SparkSession, data_dir: str, lake: Lake | None = No
         if stored.exists():
             stored.start_over()
         stored.declare(table.schema)
-        for _, delivery in data.deliveries(table):
-            stored.append(delivery[table])
+        for load_no in data.load_numbers(table):
+            stored.append(data.delivered_in(table, load_no))
         return table.name, stored.read().select(F.col(table.key).alias("key"), LOAD)
 
     return key_violations(stack(dict(run_each(spark, reload, STAR)), "table_name"))
@@ -55,7 +55,7 @@ def ingest_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all five tables after each delivery, each by its own mark, and return the run log."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     log = []
-    for load_no, _ in data.deliveries(*STAR):
+    for load_no in data.load_numbers(*STAR):
         sources = {INGESTION[table]: FrameSource(data.through(table, load_no)) for table in STAR}
         for run in ingest_tables(lake, list(sources), sources.get):
             marks = [mark and datetime.fromisoformat(mark) for mark in (run.old_mark, run.new_mark)]
@@ -123,5 +123,5 @@ def bronze_typed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_after_each_delivery(ingestion: Ingestion, data: Dataset) -> None:
-    for load_no, _ in data.deliveries(PLAYS):
+    for load_no in data.load_numbers(PLAYS):
         ingestion.run(FrameSource(data.through(PLAYS, load_no)))

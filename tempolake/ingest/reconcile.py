@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.model import LOAD
-from tempolake.operators.joins import keyed_join, matching
 from tempolake.sources.changes import bound
 
 
@@ -25,9 +24,9 @@ def missed_rows(changes: DataFrame, key: str, change_column: str) -> DataFrame:
     own_mark = _own_mark(_marks_before_each_load(changes, change_column))
     judged = changes.select(key, LOAD, changed, own_mark.alias("mark")).withColumn("reason", reason)
     missed = judged.where(F.col("reason").isNotNull()).distinct()
-    copied = matching(judged.where(F.col("reason").isNull()), missed, [key])
-    found = copied.select(key, F.lit(False).alias("lost")).distinct()
-    return keyed_join(missed, found, [key], "left").fillna({"lost": True})
+    copied = judged.where(F.col("reason").isNull()).select(key).distinct()
+    found = copied.withColumn("lost", F.lit(False))
+    return missed.join(found, key, "left").fillna({"lost": True})
 
 
 def lookback_yield(changes: DataFrame, change_column: str, hours: Sequence[int]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Where results are kept: named Parquet tables under one root folder."""
 
+from tempolake.lake.batch_log import BatchLog
 from tempolake.lake.keyed_table import KeyedTable
 from tempolake.lake.location import Draft, Location
-from tempolake.lake.table import BatchLog, Lake, Table
+from tempolake.lake.table import Lake, Table
 
 __all__ = ["BatchLog", "Draft", "KeyedTable", "Lake", "Location", "Table"]

@@ -1,0 +1,51 @@
+"""Dividing a table's keys into ranges, so that a change to a few keys rewrites a few partitions."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
+
+# Far from the newest keys, a range spans about one in this many of the keys in between.
+_RANGES_PER_DISTANCE = 100
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Ranges of integers, dates or times. Keys of any other type all share one range.
+
+    Around `origin` a range is `width` keys wide. Further away the ranges widen in proportion to
+    the distance. So there are at most a few thousand, however the table grows or its keys scatter.
+    """
+
+    origin: float = 0.0
+    width: float = 1.0
+
+    @classmethod
+    def fit(cls, rows: DataFrame, key: str, rows_per_range: int) -> KeyRanges | None:
+        """Ranges that are finest at the highest keys, where new ones arrive. None without rows."""
+        quantiles = f"percentile_approx({_position(rows.schema[key])}, array(0.25, 0.75, 0.99), 200)"
+        count, positions = rows.selectExpr("count(*)", quantiles).first()
+        if not positions:
+            return cls(width=rows_per_range) if count else None
+        lower, upper, highest = positions
+        span = 2 * (upper - lower + 1)
+        return cls(highest, span * rows_per_range / count)
+
+    def number(self, key: StructField) -> Column:
+        """The number of the range that holds a key. It never falls as the key rises."""
+        unit = self.width * _RANGES_PER_DISTANCE
+        distance = f"({_position(key)} - {self.origin}D) / {unit}D"
+        number = f"signum({distance}) * log1p(abs({distance})) * {_RANGES_PER_DISTANCE}"
+        return F.expr(f"coalesce(int({number}), 0)")
+
+
+def _position(key: StructField) -> str:
+    """SQL for a key as a number."""
+    if isinstance(key.dataType, IntegralType):
+        return f"double(`{key.name}`)"
+    if isinstance(key.dataType, (DateType, TimestampNTZType)):
+        return f"double(unix_date(date(`{key.name}`)))"
+    return "double(NULL)"

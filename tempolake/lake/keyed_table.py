@@ -1,30 +1,26 @@
 """Upserts into a partitioned Parquet table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
+from tempolake.lake.key_ranges import KeyRanges
 from tempolake.lake.table import Lake, Table
-from tempolake.operators.joins import matching, not_matching
-from tempolake.operators.layout import cluster_for_write
 
 KEY_RANGE = "key_range"
-# Range numbers wrap around at this count, which bounds the partitions whatever the keys are.
-MAX_RANGES = 16_384
-# A large first batch is cut into at most this many ranges, which leaves room to grow.
-MAX_INITIAL_RANGES = 1_024
-
-Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable(Table):
     """A table that is kept current by merging batches of changes into it, key by key.
 
-    It is partitioned by ranges of its first key. A merge rewrites only the ranges that its batch
-    touches, and within them recomputes only the touched keys. New ids and dates lie close
-    together, so most of a large table stays as it is.
+    `combine` turns the changes of each key into its rows. It is given stored rows along with new
+    changes, so it must accept its own output in place of the changes behind it.
+
+    The table is partitioned by ranges of its first key, and a merge rewrites only the ranges that
+    its batch touches. New ids and dates lie close together, so most of a large table stays as it is.
     """
 
     def __init__(
@@ -33,10 +29,12 @@ class KeyedTable(Table):
         layer: str,
         name: str,
         keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
         rows_per_range: int = 20_000_000,
     ):
         super().__init__(lake, layer, name)
         self.keys = list(keys)
+        self.combine = combine
         self.rows_per_range = rows_per_range
 
     def read(self) -> DataFrame:
@@ -45,79 +43,54 @@ class KeyedTable(Table):
     def declare(self, schema: StructType, partition_by: Sequence[str] = (KEY_RANGE,)) -> None:
         super().declare(StructType(list(schema)).add(KEY_RANGE, "integer"), partition_by)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `wanted`, read from their ranges only."""
-        return matching(self._read_ranges(self._ranges_of(wanted)), wanted, self.keys)
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the ranges that the keys of `wanted` fall in."""
+        return self._read_ranges(_distinct(wanted, self._key_range(wanted)))
 
     def merge(
-        self,
-        batch_id: int,
-        changes: DataFrame,
-        combine: Combine,
-        all_changes: Callable[[], DataFrame],
+        self, batch_id: int, changes: DataFrame, all_changes: Callable[[], DataFrame]
     ) -> None:
         """Fold one batch into the table, exactly once.
 
-        `combine` turns changes into table rows, key by key. It is given the stored rows along
-        with the new changes, so it must accept its own output in place of the changes behind it.
-
         An earlier attempt at this batch may have stopped with some ranges replaced, and one
         missing. A repeated batch therefore doesn't trust its ranges, but rebuilds them from
         `all_changes`: every change so far, this batch's included.
         """
-        self.declare(combine(changes).schema)
-        ranges = self._ranges_of(changes)
+        key_range = self._key_range(changes)
+        ranges = _distinct(changes, key_range)
         if not ranges:
+            self.declare(self.combine(changes).schema)
             return
-        key_range = self._key_range(changes)
-        if (self.folder / "attempted" / str(batch_id)).create_marker():
-            rows = self._merged(self._read_ranges(ranges), changes, combine)
+        first_attempt = (self.folder / "attempted" / str(batch_id)).create_marker()
+        rows = changes if first_attempt else all_changes().where(key_range.isin(ranges))
+        stored = self._read_ranges(ranges) if first_attempt and self.exists() else rows.limit(0)
+
+        if len(ranges) == 1:
+            merged = self.combine(_together(stored, rows, changes.columns))
         else:
-            rows = combine(all_changes().where(key_range.isin(ranges)))
-        laid_out = cluster_for_write(rows.withColumn(KEY_RANGE, key_range), KEY_RANGE, self.keys)
-        self.replace_partitions(laid_out, KEY_RANGE, ranges)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        if not self.data.children():
-            return combine(changes)
-        affected = matching(stored, changes, self.keys)
-        old_and_new = changes.unionByName(affected, allowMissingColumns=True)
-        recomputed = combine(old_and_new.select(changes.columns))
-        return not_matching(stored, changes, self.keys).unionByName(recomputed)
+            # One shuffle by key range serves both the merge and the layout of the files. Nothing is
+            # aggregated on the way into it, so the copies of a hot key are folded beforehand.
+            both = _together(stored, self.combine(rows), changes.columns)
+            merged = self.combine(both.repartitionByRange(*self.keys))
+        self.declare(merged.schema)
+        self.replace_partitions(merged.withColumn(KEY_RANGE, key_range), ranges)
 
     def _read_ranges(self, ranges: list[int]) -> DataFrame:
         return super().read().where(F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)
 
-    def _ranges_of(self, rows: DataFrame) -> list[int]:
-        """The ranges that hold the keys of `rows`: at most `MAX_RANGES` numbers."""
-        return sorted(row[0] for row in rows.select(self._key_range(rows)).distinct().collect())
-
     def _key_range(self, rows: DataFrame) -> Column:
-        width = F.lit(self._range_width(rows))
-        number = F.call_function("div", self._position(rows), width)
-        return F.coalesce(F.pmod(number, F.lit(MAX_RANGES)), F.lit(0)).cast("int")
-
-    def _position(self, rows: DataFrame) -> Column:
-        """The first key as a number. Keys without a natural order are hashed."""
-        key = rows.schema[self.keys[0]]
-        if isinstance(key.dataType, IntegralType):
-            return F.col(key.name).cast("long")
-        if isinstance(key.dataType, (DateType, TimestampNTZType)):
-            return F.unix_date(F.to_date(key.name)).cast("long")
-        return F.xxhash64(key.name)
-
-    def _range_width(self, rows: DataFrame) -> int:
-        """The keys per range, fixed for good by how densely the table's first keys lie."""
+        """The range of each row. The ranges are fitted for good to the first rows seen."""
         document = self.folder / "ranges.json"
-        if stored := document.read_json():
-            return stored["width"]
-        position = self._position(rows)
-        quartiles = F.percentile_approx(position, [0.25, 0.75], 100)
-        count, middle_half = rows.agg(F.count(position), quartiles).first()
-        if not count:
-            return 1
-        span = 2 * (middle_half[1] - middle_half[0] + 1)
-        rows_per_range = max(self.rows_per_range, count // MAX_INITIAL_RANGES)
-        width = min(max(span * rows_per_range // count, 1), 2**62)
-        document.replace_json({"width": width})
-        return width
+        if saved := document.read_json():
+            ranges = KeyRanges(**saved)
+        elif ranges := KeyRanges.fit(rows, self.keys[0], self.rows_per_range):
+            document.replace_json(asdict(ranges))
+        return (ranges or KeyRanges()).number(rows.schema[self.keys[0]])
+
+
+def _distinct(rows: DataFrame, key_range: Column) -> list[int]:
+    return sorted(number for (number,) in rows.select(key_range).distinct().collect())
+
+
+def _together(stored: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    return new.unionByName(stored, allowMissingColumns=True).select(columns)

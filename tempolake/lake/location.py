@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -53,11 +55,23 @@ class Location:
         return self._fs.createNewFile(self._path)
 
     def publish_as(self, target: Location) -> None:
-        """Give a finished folder its final name, which must be free, in one rename."""
+        """Give a finished file or folder its final name, which must be free, in one rename."""
         target.parent.make_folder()
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot publish {self.uri} as {target.uri}")
 
+    def read_rows(self, schema: StructType) -> DataFrame:
+        """The rows of the Parquet files here."""
+        return self.spark.read.schema(schema).parquet(self.uri)
+
+    def write_rows(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write Snappy Parquet files into this folder, which must be new.
+
+        Such a folder counts as complete once it is published, so it needs no success marker.
+        """
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(self.uri, partitionBy=list(partition_by), compression="snappy")
+
     def read_json(self) -> dict[str, Any] | None:
         """The JSON document stored here, or None if there is none."""
         if not self.exists():
@@ -80,6 +94,9 @@ class Location:
         """Store a JSON document so that readers see the old one or the new one, never a part."""
         pending = self.parent / f"_{uuid4().hex}.json"
         pending.write_json(document)
+        if not self.exists():
+            pending.publish_as(self)
+            return
         rename = self._hadoop.Options.Rename
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -107,7 +124,7 @@ class Draft:
     """
 
     def __init__(self, owner: Location):
-        self._folder = owner / "drafts" / uuid4().hex
+        self._folder = owner / f"draft-{uuid4().hex}"
 
     def __enter__(self) -> Location:
         return self._folder

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from tempolake.lake.location import Draft, Location
 from tempolake.lake.schemas import merge_schemas
-from tempolake.lake.scratch import scratch_folder
-from tempolake.sources.literal import empty_frame
+from tempolake.scratch import scratch_folder
 
-_FIRST_GENERATION = "v000001"
+_COMMENT_PREFIX = "tempolake definition "
+# How Spark names the partition of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Lake:
@@ -33,21 +35,39 @@ class Lake:
         return cls(spark, scratch_folder(spark), f"tempolake_{uuid4().hex[:12]}")
 
 
+@dataclass(frozen=True)
+class _Definition:
+    """The content of a table's `table.json`: which subfolder is in use, and what it holds."""
+
+    generation: int = 1
+    fields: list[dict[str, Any]] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": self.fields})
+
+
 class Table:
-    """A named table. One writer at a time is assumed.
+    """A named external table. One writer at a time is assumed.
 
-    Its folder holds the rows under `data`, their definition, and the progress of the job that
-    writes them. A session without a lasting catalog registers the table again from the
-    definition. To start over, a table moves on to a new generation of that folder.
+    Its definition is kept beside its files, so a session without a lasting catalog, or with an
+    outdated one, registers it again. The rows and the progress of the job that writes them lie in
+    a numbered subfolder, and the table changes over to another by replacing its definition.
     """
 
     def __init__(self, lake: Lake, layer: str, name: str):
         self.spark = lake.spark
         self.database = f"{lake.name}_{layer}"
         self.name = f"{self.database}.{name}"
-        self._generations = lake.root / layer / name
-        existing = self._generations.children()
-        self.folder = existing[-1] if existing else self._generations / _FIRST_GENERATION
+        self.home = lake.root / layer / name
+        self._document = self.home / "table.json"
+        self._registered_as = None
+
+    @property
+    def folder(self) -> Location:
+        """The subfolder in use."""
+        return self._generation(self._definition().generation)
 
     @property
     def data(self) -> Location:
@@ -58,14 +78,26 @@ class Table:
         """Where the stream that writes this table keeps its progress."""
         return self.folder / "checkpoint"
 
+    @property
+    def schema(self) -> StructType:
+        return self._definition().schema
+
+    @property
+    def partition_by(self) -> list[str]:
+        return self._definition().partition_by
+
     def exists(self) -> bool:
-        return self._definition.exists()
+        return bool(self._definition().fields)
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
+        self.refresh_catalog()
+        return self.spark.table(self.name)
+
+    def refresh_catalog(self) -> None:
+        """Make the session see the table as it is stored now."""
         self._register()
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
 
     def stream(self) -> DataFrame:
         """The rows as they are appended."""
@@ -74,161 +106,116 @@ class Table:
 
     def declare(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table if it is missing, or else widen it until rows of `schema` fit."""
-        definition = self._definition.read_json()
-        stored = StructType.fromJson(definition["schema"]) if definition else StructType()
-        widened = _describe(merge_schemas(stored, schema), partition_by)
-        if widened != definition:
-            self._unregister()
-            self._definition.replace_json(widened)
-        self._register()
+        stored = self._definition()
+        layout = stored.partition_by if stored.fields else partition_by
+        self._define(stored.generation, merge_schemas(stored.schema, schema), layout)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a declared table, converting them to its column types."""
         self._aligned(rows).write.insertInto(self.name)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Write rows over the table's files, or over those of the partitions that they fall in."""
+        self._aligned(rows).write.insertInto(self.name, overwrite=True)
+
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content and give it their schema."""
-        self._create_database()
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.data.uri)
-        self._definition.replace_json(_describe(rows.schema, ()))
-
-    def replace_partitions(self, rows: DataFrame, column: str, values: Collection[Any]) -> None:
-        """Make `rows` the content of the partitions where `column` has one of `values`."""
-        rows, written = self._aligned(rows), Observation()
-        # The array keeps a null value, which the set would otherwise leave out.
-        observed = rows.observe(written, F.collect_set(F.array(column)).alias("values"))
-        observed.write.insertInto(self.name, overwrite=True)
-        # Spark leaves a partition as it was if it gets no rows, so those are written one by one.
-        filled = {_partition_name(column, value) for (value,) in written.get["values"]}
-        emptied = {_partition_name(column, value) for value in values} - filled
-        for partition in self.data.children() if emptied else ():
-            if unquote(partition.name) in emptied:
-                nothing = empty_frame(self.spark, rows.drop(column).schema)
-                nothing.write.parquet(partition.uri, mode="overwrite")
+        """Make `rows` the table's whole content. The old rows are served until these are stored."""
+        with Draft(self.home) as draft:
+            draft.write_rows(rows)
+            self.switch_to(draft, rows.schema, ())
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[Any]) -> None:
+        """Make `rows` the content of the partitions with these `values` of the partition column."""
+        (column,), written = self.partition_by, Observation()
+        names = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+        self.overwrite(rows.observe(written, F.collect_set(names).alias("names")))
+        filled = set(written.get["names"])
+        # Spark leaves a partition as it was if it gets no rows, so those are named one by one.
+        for value in values:
+            if (_NULL_PARTITION if value is None else str(value)) not in filled:
+                self._empty_partition(column, value)
 
     def switch_to(self, files: Location, schema: StructType, partition_by: Sequence[str]) -> None:
         """Make a finished folder of Parquet files the table's content. The old files stay."""
-        with Draft(self.folder) as generation:
-            (generation / self._definition.name).write_json(_describe(schema, partition_by))
-            files.publish_as(generation / self.data.name)
-            self._begin(generation)
-        self._register()
+        generation = self._unused_generation()
+        files.publish_as(self._generation(generation) / "data")
+        self._define(generation, schema, partition_by)
 
     def start_over(self) -> None:
         """Leave rows, schema and progress behind, all at once. The old files stay."""
-        with Draft(self.folder) as generation:
-            generation.make_folder()
-            self._begin(generation)
+        self._document.replace_json(asdict(_Definition(self._unused_generation())))
 
     def superseded(self) -> list[Location]:
-        """Folders of earlier generations, which nothing reads any more."""
-        return self._generations.children()[:-1]
+        """The subfolders that nothing reads any more, for whoever looks after retention."""
+        in_use = self._definition().generation
+        return [self._generation(number) for number in self._generations() if number != in_use]
 
-    @property
-    def _definition(self) -> Location:
-        return self.folder / "table.json"
+    def _empty_partition(self, column: str, value: Any) -> None:
+        literal = "NULL" if value is None else _literal(str(value))
+        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - 1))} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (`{column}` = {literal}) {no_rows}")
+
+    def _generation(self, number: int) -> Location:
+        return self.home / f"v{number}"
 
-    def _begin(self, generation: Location) -> None:
-        successor = self._generations / f"v{int(self.folder.name[1:]) + 1:06d}"
-        self._unregister()
-        generation.publish_as(successor)
-        self.folder = successor
+    def _generations(self) -> list[int]:
+        numbers = (child.name.removeprefix("v") for child in self.home.children())
+        return sorted(int(number) for number in numbers if number.isdigit())
+
+    def _unused_generation(self) -> int:
+        return max([self._definition().generation, *self._generations()]) + 1
+
+    def _definition(self) -> _Definition:
+        return _Definition(**(self._document.read_json() or {}))
+
+    def _define(self, generation: int, schema: StructType, partition_by: Sequence[str]) -> None:
+        fields = schema.toNullable().jsonValue()["fields"]
+        definition = _Definition(generation, fields, list(partition_by))
+        if definition != self._definition():
+            self._document.replace_json(asdict(definition))
+        self._register()
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         self._register()
         return rows.select(self.spark.table(self.name).columns)
 
-    def _create_database(self) -> None:
-        folder = _literal(self._generations.parent.uri)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
-
     def _register(self) -> None:
-        """Enter the table in the catalog unless it is there."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        definition = self._definition.read_json()
-        if definition is None:
-            raise LookupError(f"table {self.name} has not been created in {self.folder.uri}")
-        partition_by = ", ".join(f"`{column}`" for column in definition["partition_by"])
-        if partition_by:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_by})"
+        """Enter the table in the catalog, unless it is there with its present definition."""
+        definition = self._definition()
+        if not definition.fields:
+            raise LookupError(f"table {self.name} has not been created in {self.home.uri}")
+        digest = hashlib.sha256(f"{self.home.uri} {definition}".encode()).hexdigest()
+        comment = _COMMENT_PREFIX + digest[:12]
+        if comment != self._registered_as and comment != self._catalog_comment():
+            self._create_entry(definition, comment)
+        self._registered_as = comment
+
+    def _catalog_comment(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        comment = self.spark.catalog.getTable(self.name).description or ""
+        if not comment.startswith(_COMMENT_PREFIX):
+            raise ValueError(f"the catalog has a table {self.name} that isn't part of a lake")
+        return comment
+
+    def _create_entry(self, definition: _Definition, comment: str) -> None:
+        data = self._generation(definition.generation) / "data"
+        data.make_folder()
+        if columns := ", ".join(f"`{column}`" for column in definition.partition_by):
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
         else:
             layout = "OPTIONS (recursiveFileLookup 'true')"
-        columns = StructType.fromJson(definition["schema"]).toDDL()
-        self._create_database()
-        self.data.make_folder()
+        layer = _literal(self.home.parent.uri)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {layer}")
+        # An outdated entry is an external table too, so dropping it leaves its files.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
-            f"LOCATION {_literal(self.data.uri)}"
+            f"CREATE TABLE {self.name} ({definition.schema.toDDL()}) USING parquet {layout} "
+            f"LOCATION {_literal(data.uri)} COMMENT {_literal(comment)}"
         )
-        if partition_by and self.data.children():
+        if columns and data.children():
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _unregister(self) -> None:
-        """Take the table out of the catalog. It is external, so its files stay."""
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"DROP TABLE {self.name}")
-
-
-class BatchLog(Table):
-    """An append-only table with one folder per numbered batch.
-
-    A batch appears whole or not at all, and storing it a second time has no effect. That makes
-    the table an exactly-once sink for `foreachBatch`.
-    """
-
-    def append_batch(
-        self, batch_id: int, rows: DataFrame, observation: Observation | None = None
-    ) -> DataFrame:
-        """Store a batch unless it is stored already, and return its stored rows.
-
-        What `observation` measured during the write is kept with the batch; see `observed`.
-        """
-        self.declare(rows.schema)
-        folder = self._batch_folder(batch_id)
-        if not folder.exists():
-            with Draft(self.folder) as draft:
-                rows.write.parquet(draft.uri)
-                if observation is not None:
-                    (draft / "_observed.json").write_json(observation.get)
-                draft.publish_as(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder.uri)
-
-    def adopt_batch(self, batch_id: int, files: Location, schema: StructType) -> None:
-        """Like `append_batch`, for rows already written. A missing folder is an empty batch."""
-        self.declare(schema)
-        folder = self._batch_folder(batch_id)
-        if not folder.exists():
-            files.make_folder()
-            files.publish_as(folder)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self._batch_folder(batch_id).exists()
-
-    def observed(self, batch_id: int) -> dict[str, Any]:
-        """The measurements that were stored with a batch."""
-        return (self._batch_folder(batch_id) / "_observed.json").read_json()
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all batches with a lower number."""
-        limit = self._batch_folder(batch_id).name
-        folders = [folder.uri for folder in self.data.children() if folder.name < limit]
-        schema = StructType.fromJson(self._definition.read_json()["schema"])
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _batch_folder(self, batch_id: int) -> Location:
-        return self.data / f"batch-{batch_id:010d}"
-
-
-def _describe(schema: StructType, partition_by: Sequence[str]) -> dict[str, Any]:
-    return {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
-
-
-def _partition_name(column: str, value: Any) -> str:
-    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
 
 def _literal(text: str) -> str:
     """Text as an SQL literal, for the statements that take no parameters."""

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import SECONDS_PER_DAY, midnight
-from tempolake.lake.scratch import materialize
+from tempolake.scratch import materialize
 from tempolake.model import USERS
-from tempolake.models.logistic import LogisticModel, fit_logistic
-from tempolake.operators.joins import lookup
+from tempolake.learning.logistic import LogisticModel, fit_logistic
 from tempolake.operators.scd import current_rows
 
 HORIZON = timedelta(days=28)
@@ -58,7 +57,7 @@ def _listeners_at(active_days: DataFrame, user_changes: DataFrame, cutoff: date)
     days, observed_days = F.col("days"), F.col("tenure") + _HABIT_PRIOR_DAYS
     silent_days = (moment - F.col("last_play")).cast("long") / SECONDS_PER_DAY
     usual_gap = (observed_days - silent_days) / days
-    return lookup(listeners, accounts.select("user_id", "end_date"), "user_id", "left").select(
+    return listeners.join(accounts.select("user_id", "end_date"), "user_id", "left").select(
         "user_id",
         "churned",
         F.log1p(silent_days).alias("silence"),

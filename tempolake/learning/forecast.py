@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.lake.scratch import materialize
-from tempolake.operators.joins import keyed_join
+from tempolake.scratch import materialize
+from tempolake.operators.joins import null_safe_join
 
 # A device's level comes from this many latest weeks. The profile comes from all weeks.
 LEVEL_WEEKS = 5
@@ -40,7 +40,7 @@ def forecast_daily_plays(plays: DataFrame, cutoff: date, days: int) -> DataFrame
         for day in dates
     ]
     expected = _weekly_levels(past).select("device_type", F.inline(F.array(forecasts)))
-    return keyed_join(expected, daily, ["play_date", "device_type"], "left").select(
+    return null_safe_join(expected, daily, ["play_date", "device_type"], "left").select(
         "play_date",
         "device_type",
         F.coalesce("streams", F.lit(0)).alias("actual_streams"),

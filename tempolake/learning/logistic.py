@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.lake.scratch import materialize
+from tempolake.scratch import materialize
 
 # Features are logarithms or flags, for which one decimal is precise enough to fit on.
 FEATURE_DECIMALS = 1

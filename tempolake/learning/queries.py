@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.model import PLAYS, USERS
-from tempolake.models import churn, forecast, recommendations, segments, skips
+from tempolake.learning import churn, forecast, recommendations, segments, skips
 from tempolake.sources.dataset import Dataset
 
 HOLDOUT = timedelta(days=14)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.analytics.transitions import track_transitions
-from tempolake.lake.scratch import materialize
-from tempolake.operators.joins import keyed_join, lookup
+from tempolake.scratch import materialize
+from tempolake.operators.joins import lookup
 from tempolake.operators.numbering import count_up, with_position
 from tempolake.operators.ranking import top_k_per_group
 
@@ -52,7 +52,7 @@ def recommend(plays: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     )
     candidates = followers.union(backed_off).groupBy("user_id", "track_id").agg(_exact_sum("pull"))
     scored = (
-        keyed_join(candidates, heard, ["user_id", "track_id"], "left_anti")
+        candidates.join(heard, ["user_id", "track_id"], "left_anti")
         .transform(lookup, listeners, "user_id")
         .transform(lookup, popular, "track_id")
         .withColumn("score", F.col("popularity") + F.col("pull") / F.col("all_plays"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.listening import is_skip
-from tempolake.lake.scratch import materialize
+from tempolake.scratch import materialize
 from tempolake.parallel import run_each
 
 EVENING_HOUR = 18

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.listening import is_skip
-from tempolake.lake.scratch import materialize
-from tempolake.models.logistic import LogisticModel, fit_logistic
+from tempolake.scratch import materialize
+from tempolake.learning.logistic import LogisticModel, fit_logistic
 from tempolake.operators.joins import lookup
 
 FACTORS = ("user_id", "track_id", "device_type")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tempolake.lake import Draft, Table
 from tempolake.model import LOAD, PLAYS
-from tempolake.operators.layout import cluster_for_write
 
 
 def compact_by_date(
@@ -20,16 +19,24 @@ def compact_by_date(
     old files stay behind. Streams into or out of the table cannot resume across that switch.
     """
     rows = table.read().withColumn(date_column, F.to_date(time_column))
-    with Draft(table.folder) as draft:
-        laid_out = cluster_for_write(rows, date_column, sort_by, writers=1)
-        laid_out.write.partitionBy(date_column).parquet(draft.uri)
-        written = table.spark.read.schema(rows.schema).parquet(draft.uri).count()
-        stored = table.read().count()
+    with Draft(table.home) as draft:
+        draft.write_rows(sort_evenly(rows, [date_column, *sort_by]), [date_column])
+        written, stored = draft.read_rows(rows.schema).count(), table.read().count()
         if written != stored:
             raise RuntimeError(f"{table.name} has {stored} rows, but its new files have {written}")
         table.switch_to(draft, rows.schema, [date_column])
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows into tasks of equal size. Many equal rows are divided by where they came from."""
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 def compact_plays(table: Table) -> DataFrame:
     """Compact a table of plays, and report what each `play_date` then holds in how many files."""
     compact_by_date(table, PLAYS.change_column, "play_date", [PLAYS.key])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.lake import Lake, Table
-from tempolake.operators.joins import matching, not_matching
+from tempolake.operators.joins import lookup
 from tempolake.sources.literal import empty_frame
 
 
@@ -24,41 +24,45 @@ class ErasureReport:
 
 
 class Erasure:
-    """Erases keys from a partitioned table, rewriting only the partitions that hold them.
+    """Erases keys from a table, rewriting only the partitions that hold them.
 
     Spark replaces partitions one by one, so a stop at the wrong moment could lose one. The rows
     that are to stay are therefore saved first, and the next run finishes from that copy.
     """
 
-    def __init__(self, lake: Lake, layer: str, name: str, key: str, partition_column: str):
+    def __init__(self, lake: Lake, layer: str, name: str, key: str):
         self.key = key
-        self.partition_column = partition_column
         self.table = Table(lake, layer, name)
         self._survivors = Table(lake, layer, f"{name}_erasure_survivors")
-        self._pending = self._survivors.folder / "pending.json"
+        self._pending = self._survivors.home / "pending.json"
 
     def run(self, keys: DataFrame) -> ErasureReport:
         """Remove every row whose key occurs in `keys`. Rows with a null key always stay."""
         self._finish_pending()
-        doomed, stored = keys.where(F.col(self.key).isNotNull()), self.table.read()
-        rows_before = stored.count()
-        hits = matching(stored, doomed, [self.key])
-        erased, found = hits.agg(F.count_distinct(self.key), F.collect_set(self._label())).first()
+        doomed, stored = keys.select(self.key).distinct(), self.table.read()
+        rows_before, partition = stored.count(), self._partition()
+        hits = lookup(stored, doomed, self.key, "left_semi")
+        erased, found = hits.agg(F.count_distinct(self.key), F.collect_set(partition)).first()
         if found:
-            affected = stored.where(self._label().isin([F.lit(label) for label in found]))
-            self._survivors.replace(not_matching(affected, doomed, [self.key]))
-            self._pending.replace_json({"partitions": [value for (value,) in found]})
+            affected = stored.where(partition.isin([F.lit(values) for values in found]))
+            self._survivors.declare(stored.schema)
+            self._survivors.overwrite(lookup(affected, doomed, self.key, "left_anti"))
+            self._pending.replace_json({"partitions": found})
             self._finish_pending()
         return ErasureReport(rows_before, self.table.read().count(), erased)
 
     def _finish_pending(self) -> None:
         partitions = (self._pending.read_json() or {}).get("partitions")
-        if partitions:
-            survivors = self._survivors.read()
-            self.table.replace_partitions(survivors, self.partition_column, partitions)
-            self._pending.replace_json({"partitions": []})
-            self._survivors.replace(empty_frame(self.table.spark, survivors.schema))
+        if not partitions:
+            return
+        survivors = self._survivors.read()
+        if self.table.partition_by:
+            self.table.replace_partitions(survivors, [value for (value,) in partitions])
+        else:
+            self.table.overwrite(survivors)
+        self._pending.replace_json({"partitions": []})
+        self._survivors.overwrite(empty_frame(self.table.spark, survivors.schema))
 
-    def _label(self) -> Column:
-        """A row's partition as text, inside an array so that null compares like any value."""
-        return F.array(F.col(self.partition_column).cast("string"))
+    def _partition(self) -> Column:
+        """A row's partition values as text, in an array so that null compares like any value."""
+        return F.array(*self.table.partition_by).cast("array<string>")

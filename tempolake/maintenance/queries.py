@@ -22,11 +22,8 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
 
     def store_and_erase(feed: Feed) -> tuple:
-        erasure = Erasure(lake, "source", feed.name, USERS.key, LOAD)
-        rows = data.read(feed)
-        if LOAD not in rows.columns:
-            rows = rows.withColumn(LOAD, F.lit(None).cast("int"))
-        erasure.table.declare(rows.schema, [LOAD])
+        erasure, rows = Erasure(lake, "source", feed.name, USERS.key), data.read(feed)
+        erasure.table.declare(rows.schema, [LOAD] if LOAD in rows.columns else [])
         erasure.table.append(rows)
         done = erasure.run(data.read(USER_DELETES))
         return feed.name, done.rows_before, done.rows_erased, done.rows_after, done.keys_erased

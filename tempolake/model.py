@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tempolake.operators.scd import ChangeSpec
 
 LOAD = "load_no"
+# Stands in when nothing was delivered at all, so that a job still runs and creates its tables.
+EMPTY_LOAD = 0
 
 
 @dataclass(frozen=True)

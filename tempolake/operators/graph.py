@@ -7,8 +7,8 @@ most the iteration in progress.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tempolake.lake.scratch import materialize
-from tempolake.operators.joins import lookup
+from tempolake.scratch import materialize
+from tempolake.operators.joins import lookup, skewed_join
 
 
 def pagerank(
@@ -94,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Reconnect the higher neighbours of every node to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    return lookup(links, lowest.withColumnRenamed("high", "low"), "low", "left").select(
+    return skewed_join(links, lowest.withColumnRenamed("high", "low"), "low", "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -104,7 +104,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moves = F.col("low") != F.col("lowest")
     return (
-        lookup(links, lowest, "high")
+        skewed_join(links, lowest, "high")
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),

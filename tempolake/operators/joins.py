@@ -1,10 +1,8 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast: Spark chooses one when a side measures small enough. Otherwise
-adaptive execution splits the hot partitions. It can do so only if the join has shuffles of its
-own, not shared with a deduplication before it or an aggregation after it. Keys are therefore
-compared null-safely, for which Spark hashes derived values that no neighbouring step is
-partitioned by.
+Nothing here forces a broadcast: Spark chooses one when a side measures small enough. Beyond that
+size the facts are salted. Adaptive execution alone would miss many hot keys, because it goes by
+compressed size and their rows compress very well. It still splits the lanes that remain too large.
 """
 
 from collections.abc import Sequence
@@ -13,20 +11,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempolake.scratch import materialize
 
-def keyed_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
+# How many tasks share the facts of one key, when all keys are salted and when only hot ones are.
+DIMENSION_LANES = 8
+HOT_KEY_LANES = 64
+# A key is hot if it has at least this share of the rows.
+HOT_SHARE = 0.01
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, condition: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join on equal keys, null matching null, keeping the key columns of the left side."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if condition is not None:
-        conditions.append(condition)
-    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    """Join facts to a much smaller table, on any condition. `how` may be inner or any left join."""
+    if fits_broadcast(dimension):
+        return facts.join(dimension, condition, how)
+    lanes = F.lit(DIMENSION_LANES)
+    return _salted_join(facts, lanes, dimension, lanes, condition, how)
 
 
 def lookup(
@@ -36,27 +43,51 @@ def lookup(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Attach a dimension's columns to facts. A null key matches nothing."""
-    return keyed_join(facts, dimension.where(F.col(key).isNotNull()), [key], how, condition)
+    """Attach a much smaller table's columns to facts by key. A null key matches nothing."""
+    matches = F.col(key) == F.col("_key")
+    if condition is not None:
+        matches &= condition
+    return join_dimension(facts, dimension.withColumnRenamed(key, "_key"), matches, how).drop("_key")
+
 
+def skewed_join(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like `lookup`, where `others` has few rows per key but is too large to copy to every lane.
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`. Null counts as a value."""
-    return keyed_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    One more pass over `rows` finds their hot keys, at most a hundred, and only those are salted.
+    """
+    if fits_broadcast(others):
+        return lookup(rows, others, key, how)
+    (hot,) = rows.stat.freqItems([key], HOT_SHARE).first()
 
+    def lanes(name: str) -> Column:
+        is_hot = F.col(name).isNull() | F.col(name).isin(hot)
+        return F.when(is_hot, HOT_KEY_LANES).otherwise(1)
 
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in `others`. Null counts as a value."""
-    return keyed_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+    others, matches = others.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key")
+    return _salted_join(rows, lanes(key), others, lanes("_key"), matches, how).drop("_key")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key a much larger table lacks.
+def with_membership(facts: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the column `flag`: whether the fact's key occurs in the dimension. Null never does.
 
-    The table is first narrowed to the batch's keys. When those are few enough to broadcast, the
-    table is only scanned and never shuffled.
+    A dimension too large to broadcast is compared with the distinct keys of the facts. Those that
+    it lacks are usually few enough to broadcast in its place, so the facts stay where they are.
     """
-    return not_matching(batch, matching(stored, batch, keys), keys)
+    known = dimension.select(key).distinct()
+    if fits_broadcast(known):
+        return lookup(facts, known.withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
+    missing = materialize(facts.select(key).distinct().join(known, key, "left_anti"))
+    flagged = lookup(facts, missing.withColumn(flag, F.lit(False)), key, "left")
+    return flagged.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal keys, null matching null, keeping the key columns of the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 @dataclass(frozen=True)
@@ -76,7 +107,24 @@ def star_join(steps: Sequence[JoinStep]) -> DataFrame:
     for step in dimensions:
         if not step.condition:
             raise ValueError(f"join step {step.alias!r} needs a condition")
-        # The condition is the caller's, so here a rebalance gives the join its own shuffle.
-        dimension = step.table.hint("rebalance").alias(step.alias)
-        joined = joined.join(dimension, F.expr(step.condition), "left")
+        joined = join_dimension(joined, step.table.alias(step.alias), F.expr(step.condition), "left")
     return joined.selectExpr(*(column for step in steps for column in step.columns))
+
+
+def _salted_join(
+    left: DataFrame,
+    left_lanes: Column,
+    right: DataFrame,
+    right_lanes: Column,
+    condition: Column,
+    how: str,
+) -> DataFrame:
+    """Deal the left rows of a key out to its lanes, and copy the right ones to each.
+
+    A row's lane follows from its partition. Unlike a hash this spreads identical copies, and
+    unlike a random number it is the same when a lost task runs again.
+    """
+    dealt = left.withColumn("_lane", F.spark_partition_id() % left_lanes)
+    copied = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), right_lanes - 1)))
+    same_lane = F.col("_lane") == F.col("_copy")
+    return dealt.join(copied, condition & same_lane, how).drop("_lane", "_copy")

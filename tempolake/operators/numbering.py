@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.lake.scratch import materialize
+from tempolake.scratch import materialize
 from tempolake.sources.literal import literal_frame
 
 

@@ -25,3 +25,12 @@ def top_k_per_group(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in `order`. Null counts as one key."""
     return top_k_per_group(rows, keys, order, 1, "_nth").drop("_nth")
+
+
+def first_unseen(
+    rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """`first_per_key` for the keys that `seen` lacks, in the same single shuffle."""
+    blockers = seen.select(*keys, F.lit(True).alias("_seen"))
+    both = rows.unionByName(blockers, allowMissingColumns=True)
+    return first_per_key(both, keys, [F.desc("_seen"), *order]).where("_seen IS NULL").drop("_seen")

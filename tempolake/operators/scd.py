@@ -19,6 +19,7 @@ from tempolake.operators.ranking import first_per_key
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 DELETED = "_deleted"
+ABSORBED = "_absorbed"
 ENDED_BY_DELETE = "ended_by_delete"
 
 
@@ -52,15 +53,7 @@ def with_deletes(
 
 def current_rows(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Type 1: the newest row of each key, unless a delete is at least as new."""
-    newest_first = [F.desc(spec.sequence_by), *_precedence(changes, spec)]
-    return _without_deletes(first_per_key(_sequenced(changes, spec), spec.keys, newest_first))
-
-
-def versions(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The one change that counts for each key and sequence value."""
-    identity = [*spec.keys, spec.sequence_by]
-    order = _precedence(changes, spec) or identity
-    return first_per_key(_sequenced(changes, spec), identity, order)
+    return _visible(newest_changes(changes, spec))
 
 
 def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -69,15 +62,41 @@ def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     The newest version has no end. A delete ends the version before it, which `ended_by_delete`
     then shows.
     """
+    return _visible(bounded_changes(changes, spec))
+
+
+def newest_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """`current_rows` with the winning deletes still in it, so that more changes can be merged."""
+    newest_first = [F.desc(spec.sequence_by), *_precedence(changes, spec)]
+    return first_per_key(_sequenced(changes, spec), spec.keys, newest_first)
+
+
+def bounded_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """`history` with deletes and absorbed changes still in it, so that more can be merged.
+
+    Both matter again when a late change lands next to them.
+    """
     in_order = _in_sequence(spec)
     bounds = {START_AT: F.col(spec.sequence_by), END_AT: F.lead(spec.sequence_by).over(in_order)}
     if DELETED in changes.columns:
         bounds[ENDED_BY_DELETE] = F.lead(DELETED, default=False).over(in_order)
     timeline = versions(changes, spec).withColumns(bounds)
-    if spec.untracked is not None:
-        ignored = {*spec.keys, spec.sequence_by, *spec.tie_break, *spec.untracked}
-        timeline = _collapse_runs(timeline, F.struct(*_comparable(changes, ignored)), in_order)
-    return _without_deletes(timeline)
+    if spec.untracked is None:
+        return timeline
+    ignored = {*spec.keys, spec.sequence_by, *spec.tie_break, *spec.untracked}
+    return _mark_runs(timeline, F.struct(*_comparable(changes, ignored)), in_order)
+
+
+def versions(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The one change that counts for each key and sequence value."""
+    identity = [*spec.keys, spec.sequence_by]
+    order = _precedence(changes, spec) or identity
+    return first_per_key(_sequenced(changes, spec), identity, order)
+
+
+def hiding_flags(columns: Sequence[str]) -> list[str]:
+    """Those of the columns that, when true, keep a merged change out of the table proper."""
+    return [name for name in (DELETED, ABSORBED) if name in columns]
 
 
 def with_previous(changes: DataFrame, spec: ChangeSpec, columns: Sequence[str]) -> DataFrame:
@@ -166,15 +185,17 @@ def _comparable(rows: DataFrame, excluded: set[str]) -> list[Column]:
     ]
 
 
-def _collapse_runs(timeline: DataFrame, state: Column, in_order: WindowSpec) -> DataFrame:
-    """Reduce each run of equal `state` to its last row, starting when the run did."""
+def _mark_runs(timeline: DataFrame, state: Column, in_order: WindowSpec) -> DataFrame:
+    """Let the last row of each run of equal `state` absorb the others and start when they did."""
     edges = {
         "_opens": ~state.eqNullSafe(F.lag(state).over(in_order)),
-        "_closes": ~state.eqNullSafe(F.lead(state).over(in_order)),
+        ABSORBED: state.eqNullSafe(F.lead(state).over(in_order)),
     }
     run_start = F.max(F.when(F.col("_opens"), F.col(START_AT))).over(in_order)
-    return timeline.withColumns(edges).withColumn(START_AT, run_start).where("_closes").drop(*edges)
+    return timeline.withColumns(edges).withColumn(START_AT, run_start).drop("_opens")
 
 
-def _without_deletes(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
+def _visible(rows: DataFrame) -> DataFrame:
+    for flag in hiding_flags(rows.columns):
+        rows = rows.where(~F.col(flag)).drop(flag)
+    return rows

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tempolake.gold.reports import Report
 from tempolake.gold.tables import WEEKLY_KPIS
 from tempolake.lake import Lake
-from tempolake.model import PLAYS, STAR, USERS, StarTable
+from tempolake.model import EMPTY_LOAD, PLAYS, STAR, USERS, StarTable
 from tempolake.operators.numbering import with_position
-from tempolake.operators.reports import stack
+from tempolake.operators.stacking import stack
 from tempolake.plans.refresh import PLANS, LakePlan, count_layers, refresh_lake
 from tempolake.sources.changes import FrameSource
 from tempolake.sources.dataset import Dataset
@@ -36,7 +36,7 @@ def _refresh_after_each_delivery(
 ) -> Lake:
     lake = Lake.scratch(data.spark)
     plan = LakePlan([PLANS[table] for table in tables], reports)
-    for load_no in data.load_numbers(*tables):
+    for load_no in data.load_numbers(*tables) or [EMPTY_LOAD]:
         sources = {PLANS[t].ingest: FrameSource(data.through(t, load_no)) for t in tables}
         refresh_lake(lake, sources.get, plan)
     return lake

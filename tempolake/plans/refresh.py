@@ -15,7 +15,7 @@ from tempolake.ingest.tables import INGESTION
 from tempolake.lake import Lake
 from tempolake.model import STAR
 from tempolake.operators import scd
-from tempolake.operators.reports import stack
+from tempolake.operators.stacking import stack
 from tempolake.parallel import run_each
 from tempolake.silver.stream import SilverSpec, SilverStream
 from tempolake.silver.tables import SILVER

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import week_start
 from tempolake.model import LOAD
-from tempolake.operators.joins import keyed_join, lookup
+from tempolake.operators.joins import null_safe_join
 
 _OUTCOMES = ("unsequenced", "inserted", "stale", "unchanged", "updated")
 
@@ -55,7 +55,7 @@ def stale_attributes(
         )
         for name in attributes
     ]
-    return lookup(kept, newest, key).agg(F.array(figures).alias("all")).select(F.inline("all"))
+    return kept.join(newest, key).agg(F.array(figures).alias("all")).select(F.inline("all"))
 
 
 def double_counting(staged: DataFrame, upserted: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def double_counting(staged: DataFrame, upserted: DataFrame) -> DataFrame:
         )
 
     return (
-        keyed_join(weekly(staged, "staged"), weekly(upserted, "gold"), ["week_start"], "left")
+        null_safe_join(weekly(staged, "staged"), weekly(upserted, "gold"), ["week_start"], "left")
         .fillna(0)
         .withColumn("excess_streams", F.col("staged_streams") - F.col("gold_streams"))
     )
@@ -87,7 +87,7 @@ def date_key_agreement(plays: DataFrame, dates: DataFrame) -> DataFrame:
     }
     booked = plays.groupBy(F.to_date("stream_timestamp").alias("play_date"), "date_key").count()
     return (
-        lookup(booked, dates.select("date_key", "calendar_date"), "date_key", "left")
+        booked.join(dates.select("date_key", "calendar_date"), "date_key", "left")
         .groupBy("play_date")
         .agg(
             F.sum("count").alias("plays"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempolake.model import LOAD
-from tempolake.operators.joins import not_matching
+from tempolake.operators.joins import with_membership
 
 
 def key_violations(keys: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def key_violations(keys: DataFrame) -> DataFrame:
 def missing_keys(referring: DataFrame, row_key: str, dimension: DataFrame, key: str) -> DataFrame:
     """The non-null values of `key` that the dimension lacks, and how often and since when."""
     return (
-        not_matching(referring.where(F.col(key).isNotNull()), dimension, [key])
+        with_membership(referring.where(F.col(key).isNotNull()), dimension, key, "known")
+        .where(~F.col("known"))
         .groupBy(F.col(key).alias("missing_key"))
         .agg(
             F.count("*").alias("referring_rows"),

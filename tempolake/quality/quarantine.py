@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempolake.lake import BatchLog, Draft, Lake
 from tempolake.operators.expectations import broken_rules
-from tempolake.operators.joins import lookup
+from tempolake.operators.joins import with_membership
 
 # Each fault, with the condition that a play must meet to be free of it.
 FAULTS = {
@@ -23,8 +23,7 @@ def with_faults(
     """Every play with the names of its `faults`, or null there if it has none."""
     checked = plays
     for key, dimension in {"user_id": users, "track_id": tracks, "date_key": dates}.items():
-        known = dimension.select(key, F.lit(True).alias(f"{key}_known")).distinct()
-        checked = lookup(checked, known, key, "left")
+        checked = with_membership(checked, dimension, key, f"{key}_known")
     return checked.select(*plays.columns, broken_rules(FAULTS).alias("faults"))
 
 
@@ -37,8 +36,7 @@ class Quarantine:
 
     def append(self, batch_id: int, checked: DataFrame) -> None:
         """Route a batch by its column `faults`. One pass writes the files of both tables."""
-        with Draft(self.clean.folder) as draft:
-            routed = checked.withColumn("sound", F.col("faults").isNull())
-            routed.write.partitionBy("sound").parquet(draft.uri)
+        with Draft(self.clean.home) as draft:
+            draft.write_rows(checked.withColumn("sound", F.col("faults").isNull()), ["sound"])
             self.faulty.adopt_batch(batch_id, draft / "sound=false", checked.schema)
             self.clean.adopt_batch(batch_id, draft / "sound=true", checked.drop("faults").schema)

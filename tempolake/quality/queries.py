@@ -23,7 +23,7 @@ from tempolake.model import (
 from tempolake.operators.conform import misfit_counts
 from tempolake.operators.expectations import Rules
 from tempolake.operators.profile import profile_columns
-from tempolake.operators.reports import stack
+from tempolake.operators.stacking import stack
 from tempolake.parallel import run_each
 from tempolake.quality import audits
 from tempolake.quality.integrity import missing_keys

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempolake.lake import Lake, Table
 from tempolake.model import ARTISTS, DATES, LANDING, PLAYS, STAR, TRACKS, USERS, Feed
-from tempolake.operators.reports import row_counts
-from tempolake.silver.replay import publish_delivery
+from tempolake.operators.stacking import row_counts
+from tempolake.silver.replay import replay_into_bronze
 from tempolake.silver.stream import SilverSpec, SilverStream, refresh_silver
 from tempolake.silver.tables import SILVER, upper_names
 from tempolake.sources.dataset import Dataset
@@ -68,8 +68,7 @@ def silver_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all five silver tables after each delivery, and log what each refresh appended."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     log = []
-    for load_no, delivery in data.deliveries(*STAR):
-        publish_delivery(lake, delivery)
+    for load_no in replay_into_bronze(data, lake, *STAR):
         appended = refresh_silver(lake, list(SILVER.values()))
         tables = {name: Table(lake, "silver", name).read() for name in appended}
         for name, total in row_counts(tables).collect():
@@ -85,9 +84,9 @@ def silver_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_each_delivery(
     spark: SparkSession, data_dir: str, feed: Feed, spec: SilverSpec, runs_per_delivery: int = 1
 ) -> DataFrame:
-    stream = SilverStream(Lake.scratch(spark), spec)
-    for _, delivery in Dataset(spark, data_dir).deliveries(feed):
-        stream.bronze.publish(delivery[feed])
+    lake = Lake.scratch(spark)
+    stream = SilverStream(lake, spec)
+    for _ in replay_into_bronze(Dataset(spark, data_dir), lake, feed):
         for _ in range(runs_per_delivery):
             stream.refresh()
     return stream.read()

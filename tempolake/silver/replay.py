@@ -1,21 +1,28 @@
-"""Feeding delivered change logs straight into a layer, to run the layers after it on their own."""
+"""Feeding delivered change logs straight into a layer, to run the layers after it on their own.
 
-from collections.abc import Iterator
-from functools import partial
+Each log is read once and split by delivery. The folders are then published one delivery at a time.
+"""
+
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tempolake.ingest.bronze import Bronze
-from tempolake.lake import BatchLog, Lake
-from tempolake.model import TRACKS, Feed
+from tempolake.lake import BatchLog, Draft, Lake, Location
+from tempolake.model import EMPTY_LOAD, LOAD, TRACKS, Feed
 from tempolake.parallel import run_each
 from tempolake.silver.tables import clean_tracks
 from tempolake.sources.dataset import Dataset
 
 
-def publish_delivery(lake: Lake, delivery: dict[Feed, DataFrame]) -> None:
-    """Publish each feed's rows as one bronze extract."""
-    run_each(lake.spark, lambda feed: Bronze(lake, feed.name).publish(delivery[feed]), delivery)
+def replay_into_bronze(data: Dataset, lake: Lake, *feeds: Feed) -> Iterator[int]:
+    """Publish one delivery after another as bronze extracts, yielding its number."""
+    with Draft(lake.root) as waiting:
+        for load_no, folders in _split({feed: data.read(feed) for feed in feeds}, waiting).items():
+            for feed, files in folders.items():
+                Bronze(lake, feed.name).adopt(files, feed.schema)
+            yield load_no
 
 
 def replay_into_silver(data: Dataset, lake: Lake, *feeds: Feed) -> Iterator[int]:
@@ -24,17 +31,30 @@ def replay_into_silver(data: Dataset, lake: Lake, *feeds: Feed) -> Iterator[int]
     Tracks are cleaned, but nothing is deduplicated, so every change reaches the next layer.
     Tables without rows count as one empty delivery.
     """
+    logs = {feed: data.read(feed) for feed in feeds}
+    if TRACKS in logs:
+        logs[TRACKS] = clean_tracks(logs[TRACKS])
     tables = {feed: BatchLog(lake, "silver", feed.name) for feed in feeds}
     for feed, table in tables.items():
-        table.declare(_cleaned(feed, data.read(feed)).schema)
+        table.declare(logs[feed].schema)
+
+    with Draft(lake.root) as waiting:
+        for load_no, folders in (_split(logs, waiting) or {EMPTY_LOAD: {}}).items():
+            for feed, files in folders.items():
+                tables[feed].adopt_batch(load_no, files, logs[feed].schema)
+            yield load_no
 
-    def append(batch_id: int, delivery: dict[Feed, DataFrame], feed: Feed) -> None:
-        tables[feed].append_batch(batch_id, _cleaned(feed, delivery[feed]))
 
-    for batch_id, (load_no, delivery) in enumerate(data.deliveries(*feeds) or [(0, {})]):
-        run_each(lake.spark, partial(append, batch_id, delivery), delivery)
-        yield load_no
+def _split(logs: Mapping[Feed, DataFrame], folder: Location) -> dict[int, dict[Feed, Location]]:
+    """For each delivery in order, the files of the feeds that it touched."""
 
+    def write(feed: Feed) -> None:
+        rows = logs[feed].withColumn("delivery", F.col(LOAD))
+        (folder / feed.name).write_rows(rows, ["delivery"])
 
-def _cleaned(feed: Feed, rows: DataFrame) -> DataFrame:
-    return clean_tracks(rows) if feed is TRACKS else rows
+    run_each(folder.spark, write, logs)
+    deliveries = {}
+    for feed in logs:
+        for files in (folder / feed.name).children():
+            deliveries.setdefault(int(files.name.removeprefix("delivery=")), {})[feed] = files
+    return dict(sorted(deliveries.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tempolake.ingest.bronze import EXTRACT, Bronze, fingerprint, layout_of, with_extract_name
+from tempolake.ingest.bronze import Bronze, extract_name, fingerprint, has_layout
 from tempolake.lake import BatchLog, Lake, Location
 from tempolake.operators.conform import RESCUED_DATA, convert_or_rescue
 from tempolake.parallel import run_each
@@ -21,6 +21,8 @@ from tempolake.streaming.runner import start_appending, start_batches
 
 NEW_LAYOUT = "restart the stream to take in the new columns of "
 
+_EXTRACT = "_extract"
+
 
 @dataclass(frozen=True)
 class SilverSpec:
@@ -45,12 +47,12 @@ class SilverSpec:
 
 @dataclass(frozen=True)
 class SilverBatch:
-    """One batch of a stream: how many rows it appended, and the newest extract that it read."""
+    """One batch of a stream. Only a stream that keeps running notes the last extract it read."""
 
     batch_id: int
     finished_at: datetime
     rows_appended: int
-    last_extract: str
+    last_extract: str | None
 
 
 class SilverStream:
@@ -80,18 +82,22 @@ class SilverStream:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream, which with `every` keeps running on that trigger."""
-        checkpoint = self.table.checkpoint
-        if self.spec.rescue:
-            self.table.declare(self.expected_schema())
-            names = _with_last_extract(self.bronze.stream(self._declared()).select(EXTRACT))
-            return start_batches(names, checkpoint, self._append_rescued, every)
-
-        rows = self._cleaned(_with_last_extract(self._evolving_arrivals()))
-        if self.spec.unique_by:
-            self.table.declare(rows.drop(EXTRACT).schema)
-            return start_batches(rows, checkpoint, self._append, every)
-        counted = rows.drop(EXTRACT).observe("appended", F.count("*").alias("rows"))
-        return start_appending(counted, self.table, every)
+        spec, table = self.spec, self.table
+        arrivals = self.bronze.stream(self._declared()) if spec.rescue else self._evolving_arrivals()
+        arrivals = arrivals.withColumn(_EXTRACT, extract_name())
+        if every:
+            arrivals = arrivals.observe("read", F.max(_EXTRACT))
+
+        if spec.rescue:
+            table.declare(self.expected_schema())
+            names = arrivals.select(_EXTRACT)
+            return start_batches(names, table.checkpoint, self._append_rescued, every)
+        rows = self._cleaned(arrivals)
+        if spec.unique_by:
+            table.declare(rows.drop(_EXTRACT).schema)
+            return start_batches(rows, table.checkpoint, self._append, every)
+        counted = rows.drop(_EXTRACT).observe("appended", F.count("*").alias("rows"))
+        return start_appending(counted, table, every)
 
     def batches(self, query: StreamingQuery, after: int = -1) -> Iterator[SilverBatch]:
         """The recent batches of a query from `start` whose number is above `after`."""
@@ -101,7 +107,8 @@ class SilverStream:
                 took = timedelta(milliseconds=progress.durationMs["triggerExecution"])
                 finished_at = datetime.fromisoformat(progress.timestamp) + took
                 appended = metrics.get("appended") or self.table.observed(batch_id)
-                yield SilverBatch(batch_id, finished_at, appended["rows"], metrics["read"][EXTRACT])
+                (last_extract,) = metrics.get("read", [None])
+                yield SilverBatch(batch_id, finished_at, appended["rows"], last_extract)
 
     def expected_schema(self) -> StructType:
         """The columns that the table would have if it were built from its bronze files now."""
@@ -119,8 +126,8 @@ class SilverStream:
         """
         stored = evolve(self.stored_schema, self.bronze)
         schema = stored.schema or self._declared()
-        readable = layout_of(EXTRACT).isin(*stored.layouts, fingerprint(schema))
-        message = F.concat(F.lit(NEW_LAYOUT), F.col(EXTRACT))
+        readable = has_layout(stored.layouts or [fingerprint(schema)])
+        message = F.concat(F.lit(NEW_LAYOUT), extract_name())
         return self.bronze.stream(schema).where(F.assert_true(readable, message).isNull())
 
     def _append_rescued(self, names: DataFrame, batch_id: int) -> None:
@@ -134,14 +141,15 @@ class SilverStream:
             self._cleaned(self.bronze.read(self.bronze.infer_schema(extracts[0]), extracts))
             for extracts in by_layout.values()
         ]
-        self._append(reduce(DataFrame.unionByName, map(with_extract_name, parts)), batch_id)
+        named = (part.withColumn(_EXTRACT, extract_name()) for part in parts)
+        self._append(reduce(DataFrame.unionByName, named), batch_id)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.spec.unique_by:
-            order = [EXTRACT, *self.spec.first_by]
+            order = [_EXTRACT, *self.spec.first_by]
             batch = first_seen(batch, batch_id, self.table, self.spec.unique_by, order)
         appended = Observation()
-        counted = batch.drop(EXTRACT).observe(appended, F.count("*").alias("rows"))
+        counted = batch.drop(_EXTRACT).observe(appended, F.count("*").alias("rows"))
         self.table.append_batch(batch_id, counted, appended)
 
     def _cleaned(self, rows: DataFrame) -> DataFrame:
@@ -161,7 +169,3 @@ def refresh_silver(lake: Lake, specs: Sequence[SilverSpec]) -> dict[str, int]:
     """Refresh the tables side by side, wait for all, and return the rows appended to each."""
     appended = run_each(lake.spark, lambda spec: SilverStream(lake, spec).refresh(), specs)
     return {spec.table: rows for spec, rows in zip(specs, appended)}
-
-
-def _with_last_extract(arrivals: DataFrame) -> DataFrame:
-    return arrivals.observe("read", F.max(EXTRACT).alias(EXTRACT))

@@ -1,4 +1,4 @@
-"""Source tables that can be asked for the rows changed within a period.
+"""Source tables that can be asked for the rows changed after a given moment.
 
 Bounds are text in the form that Spark prints values in, such as `2025-12-31 19:30:00.25`.
 """
@@ -12,28 +12,23 @@ from pyspark.sql import functions as F
 class ChangeSource(Protocol):
     """A table that keeps growing while it is read."""
 
-    def newest(self, column: str, after: str | None) -> str | None:
-        """The greatest value of `column` that is strictly above `after`, if there is one."""
+    def changes(self, column: str, after: str | None) -> DataFrame:
+        """The rows whose `column` is strictly above `after`, or without that, isn't null.
 
-    def between(self, column: str, after: str | None, through: str) -> DataFrame:
-        """The rows whose `column` is strictly above `after` and at most `through`."""
+        Newer rows that arrive after this call must be left out. Were some of them read, they could
+        lift the mark over others that an earlier part of the read has missed.
+        """
 
 
 class FrameSource:
-    """Any DataFrame as a source: files, a catalog table or a view."""
+    """A DataFrame over files as a source. Spark lists them once, so later ones aren't seen."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
-    def newest(self, column: str, after: str | None) -> str | None:
-        return self._after(column, after).agg(F.max(column).cast("string")).first()[0]
-
-    def between(self, column: str, after: str | None, through: str) -> DataFrame:
-        return self._after(column, after).where(F.col(column) <= bound(self.rows, column, through))
-
-    def _after(self, column: str, after: str | None) -> DataFrame:
+    def changes(self, column: str, after: str | None) -> DataFrame:
         if after is None:
-            return self.rows
+            return self.rows.where(F.col(column).isNotNull())
         return self.rows.where(F.col(column) > bound(self.rows, column, after))
 
 

@@ -49,15 +49,7 @@ class Dataset:
         """The rows that one delivery brought."""
         return self.read(feed).where(F.col(LOAD) == load_no)
 
-    def deliveries(self, *feeds: Feed) -> list[tuple[int, dict[Feed, DataFrame]]]:
-        """The deliveries in order: each one's number and the rows of the feeds that it touched."""
-        tagged = [self.read(feed).select(LOAD, F.lit(index)) for index, feed in enumerate(feeds)]
-        deliveries = {}
-        for load_no, index in sorted(reduce(DataFrame.union, tagged).distinct().collect()):
-            feed = feeds[index]
-            deliveries.setdefault(load_no, {})[feed] = self.delivered_in(feed, load_no)
-        return list(deliveries.items())
-
     def load_numbers(self, *feeds: Feed) -> list[int]:
-        """The deliveries' numbers in order. Tables without rows count as one empty delivery, 0."""
-        return [load_no for load_no, _ in self.deliveries(*feeds)] or [0]
+        """The numbers of the deliveries that brought rows of any of the feeds, in order."""
+        numbers = reduce(DataFrame.union, (self.read(feed).select(LOAD) for feed in feeds))
+        return sorted(load_no for (load_no,) in numbers.distinct().collect())

@@ -29,7 +29,7 @@ class HourlyDevices(LiveTable):
     output_mode = "update"
 
     def __init__(self, lake: Lake, lateness: timedelta = timedelta(hours=24)):
-        super().__init__(lake, KeyedTable(lake, "gold", "hourly_devices", _KEYS))
+        super().__init__(lake, KeyedTable(lake, "gold", "hourly_devices", _KEYS, _newest_update))
         self.lateness = lateness
         self._updates = BatchLog(lake, "gold", "hourly_devices_updates")
 
@@ -56,7 +56,7 @@ class HourlyDevices(LiveTable):
             # Spark saves the aggregation's state only as the batch is read, also on a repeat.
             batch.write.format("noop").mode("append").save()
         updates = self._updates.append_batch(batch_id, batch)
-        self.table.merge(batch_id, updates, _newest_update, self._updates.read)
+        self.table.merge(batch_id, updates, self._updates.read)
 
 
 def _newest_update(updates: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ class LiveTable(ABC):
     def __init__(self, lake: Lake, table: Table):
         self.lake = lake
         self.table = table
+        self.checkpoint = table.home / "checkpoint"
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
@@ -31,7 +32,7 @@ class LiveTable(ABC):
     def refresh(self) -> None:
         """Process what has arrived since the last run, and stop."""
         self.table.declare(StructType.fromDDL(self.columns))
-        run_batches(self.arrivals(), self.table.checkpoint, self.apply, self.output_mode)
+        run_batches(self.arrivals(), self.checkpoint, self.apply, self.output_mode)
 
     def read(self) -> DataFrame:
         return self.table.read()

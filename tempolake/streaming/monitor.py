@@ -181,4 +181,4 @@ class _Watch:
 
 
 def _rows_in(extracts: Sequence[Extract]) -> int:
-    return sum(extract.manifest["rows"] for extract in extracts)
+    return sum(extract.rows for extract in extracts)

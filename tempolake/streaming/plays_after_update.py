@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.functions.calendar import time_slot
 from tempolake.lake import BatchLog, Lake
 from tempolake.model import LOAD, PLAYS, USERS
-from tempolake.operators.joins import keyed_join
+from tempolake.operators.joins import lookup
+from tempolake.parallel import run_together
+from tempolake.sources.changes import bound
 from tempolake.streaming.dedup import append_first_seen
 from tempolake.streaming.live_table import LiveTable
 
@@ -45,24 +46,23 @@ class PlaysAfterUpdate(LiveTable):
         is_update = F.col("updated_at").isNotNull()
         updates = batch.where(is_update).select(*_UPDATE, LOAD)
         plays = batch.where(~is_update).select("user_id", *_PLAY, LOAD)
-        new_updates = append_first_seen(updates, batch_id, self._updates, _UPDATE_KEY, [LOAD])
-        new_plays = append_first_seen(plays, batch_id, self._plays, ["stream_id"], [LOAD])
-
-        all_updates = self._updates.before(batch_id).unionByName(new_updates)
-        matches = _matches(new_plays, all_updates).union(
-            _matches(self._plays.before(batch_id), new_updates)
+        new_updates, new_plays = run_together(
+            self.lake.spark,
+            lambda: append_first_seen(updates, batch_id, self._updates, _UPDATE_KEY, [LOAD]),
+            lambda: append_first_seen(plays, batch_id, self._plays, ["stream_id"], [LOAD]),
         )
-        self.table.append_batch(batch_id, matches)
+        # Earlier rows can match only from here on, which lets the scans skip the older batches.
+        times = new_updates.select("updated_at").union(new_plays.select("stream_timestamp"))
+        (earliest,) = times.agg(F.min("updated_at").cast("string")).first()
+        since = bound(times, "updated_at", earliest) - F.lit(FOLLOW_UP)
+        old_updates = self._updates.before(batch_id).where(F.col("updated_at") > since)
+        old_plays = self._plays.before(batch_id).where(F.col("stream_timestamp") > since)
+
+        of_new_plays = _matches(new_plays, old_updates.unionByName(new_updates))
+        self.table.append_batch(batch_id, of_new_plays.union(_matches(old_plays, new_updates)))
 
 
 def _matches(plays: DataFrame, updates: DataFrame) -> DataFrame:
-    """An update reaches into two slots of time. Joining on those spreads a busy account."""
     played_at, updated_at = F.col("stream_timestamp"), F.col("updated_at")
-    first_slot = time_slot(updated_at, FOLLOW_UP)
-    plays = plays.dropna(subset=["user_id", "stream_timestamp"])
-    return keyed_join(
-        plays.withColumn("slot", time_slot(played_at, FOLLOW_UP)),
-        updates.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))),
-        ["user_id", "slot"],
-        condition=(updated_at <= played_at) & (played_at < updated_at + F.lit(FOLLOW_UP)),
-    ).select(*_UPDATE, *_PLAY)
+    follows = (updated_at <= played_at) & (played_at < updated_at + F.lit(FOLLOW_UP))
+    return lookup(plays, updates.drop(LOAD), "user_id", condition=follows).select(*_UPDATE, *_PLAY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempolake.lake import Lake
 from tempolake.model import PLAYS, STAR, USERS, Feed
-from tempolake.silver.replay import publish_delivery, replay_into_silver
+from tempolake.silver.replay import replay_into_bronze, replay_into_silver
 from tempolake.silver.tables import SILVER
 from tempolake.sources.dataset import Dataset
 from tempolake.streaming.enriched_plays import EnrichedPlays
@@ -56,12 +56,11 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first delivery is waiting when the streams start, and the others arrive while they run.
     """
-    lake, deliveries = Lake.scratch(spark), Dataset(spark, data_dir).deliveries(*STAR)
-    for _, delivery in deliveries[:1]:
-        publish_delivery(lake, delivery)
+    lake = Lake.scratch(spark)
+    deliveries = replay_into_bronze(Dataset(spark, data_dir), lake, *STAR)
+    next(deliveries, None)
     with FreshnessMonitor(lake, list(SILVER.values())) as monitor:
-        for _, delivery in deliveries[1:]:
-            publish_delivery(lake, delivery)
+        for _ in deliveries:
             monitor.poll()
         monitor.watch(until_caught_up=True)
     return monitor.log()

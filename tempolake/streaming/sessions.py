@@ -24,7 +24,7 @@ class Sessions(LiveTable):
     )
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, KeyedTable(lake, "gold", "sessions", ["user_id"]))
+        super().__init__(lake, KeyedTable(lake, "gold", "sessions", ["user_id"], _join_up))
         self._plays = BatchLog(lake, "gold", "sessions_plays")
 
     def arrivals(self) -> DataFrame:
@@ -33,9 +33,7 @@ class Sessions(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         plays = append_first_seen(batch, batch_id, self._plays, ["stream_id"], [LOAD])
-        self.table.merge(
-            batch_id, _as_sessions(plays), _join_up, lambda: _as_sessions(self._plays.read())
-        )
+        self.table.merge(batch_id, _as_sessions(plays), lambda: _as_sessions(self._plays.read()))
 
 
 def _as_sessions(plays: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ class TrackTotals(LiveTable):
     columns = "track_id BIGINT, total_streams BIGINT, total_listen_duration BIGINT"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, KeyedTable(lake, "gold", "track_totals", ["track_id"]))
+        super().__init__(lake, KeyedTable(lake, "gold", "track_totals", ["track_id"], _totals))
         self._plays = BatchLog(lake, "gold", "track_totals_plays")
-        self._counted = KeyedTable(lake, "gold", "track_totals_counted", ["stream_id"])
+        self._counted = KeyedTable(lake, "gold", "track_totals_counted", ["stream_id"], _newest)
         self._adjustments = BatchLog(lake, "gold", "track_totals_adjustments")
 
     def arrivals(self) -> DataFrame:
@@ -34,15 +34,15 @@ class TrackTotals(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         plays = self._plays.append_batch(batch_id, batch)
         self._counted.declare(plays.schema)
-        before = self._counted.rows_for(plays)
+        before = self._counted.around(plays).join(plays.select("stream_id").distinct(), "stream_id")
         after = _newest(before.unionByName(plays))
         # The adjustments are stored before the counted rows change, so a repeat finds them again.
         difference = _add_up(_contributions(after, 1).union(_contributions(before, -1)))
         adjustments = self._adjustments.append_batch(batch_id, difference)
         run_together(
             self.lake.spark,
-            lambda: self._counted.merge(batch_id, plays, _newest, self._plays.read),
-            lambda: self.table.merge(batch_id, adjustments, _totals, self._adjustments.read),
+            lambda: self._counted.merge(batch_id, plays, self._plays.read),
+            lambda: self.table.merge(batch_id, adjustments, self._adjustments.read),
         )
 
 

@@ -1,60 +1,61 @@
 """The most played tracks of every sliding seven-day window."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.gold.kpis import chart
-from tempolake.lake import BatchLog, KeyedTable, Lake
+from tempolake.lake import BatchLog, KeyedTable, Lake, Table
 from tempolake.model import LOAD, PLAYS
 from tempolake.streaming.dedup import append_first_seen
 from tempolake.streaming.live_table import LiveTable
 
 WINDOW_DAYS = 7
 
-_WINDOW_AND_TRACK = ["window_start", "track_id"]
-
 
 class TrendingTracks(LiveTable):
     """Counts the first delivery of each play, however late, in the seven windows that hold it.
 
-    Counts only grow, so a chart can be entered only by a track that the batch has played. A
-    window's new chart is therefore ranked from those tracks and its old chart alone.
+    Plays are added to stored counts per day and track. The windows that a batch reaches into are
+    then ranked again from those counts, and the other charts stay as they are.
     """
 
     columns = "window_start DATE, track_id BIGINT, total_streams BIGINT, rank INT"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, KeyedTable(lake, "gold", "trending_tracks", ["window_start"]))
+        super().__init__(lake, Table(lake, "gold", "trending_tracks"))
         self._plays = BatchLog(lake, "gold", "trending_tracks_plays")
-        self._gains = BatchLog(lake, "gold", "trending_tracks_gains")
-        self._counts = KeyedTable(lake, "gold", "trending_tracks_counts", _WINDOW_AND_TRACK)
+        self._daily = KeyedTable(lake, "gold", "daily_track_plays", ["day", "track_id"], _per_day)
 
     def arrivals(self) -> DataFrame:
         day = F.to_date("stream_timestamp").alias("day")
         return self.silver(PLAYS).select("stream_id", "track_id", day, LOAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        plays = append_first_seen(batch, batch_id, self._plays, ["stream_id"], [LOAD])
-        gains = self._gains.append_batch(batch_id, _window_counts(plays))
-        self._counts.merge(batch_id, gains, _add_up, self._gains.read)
-        self.table.merge(batch_id, self._counts.rows_for(gains), _rank, self._counts.read)
-
-
-def _window_counts(plays: DataFrame) -> DataFrame:
-    """Plays are counted per day first, and only those counts are copied to each window."""
-    starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
-    return _add_up(
-        plays.dropna(subset=["day", "track_id"])
-        .groupBy("day", "track_id")
-        .agg(F.count("*").alias("total_streams"))
-        .withColumn("window_start", F.explode(starts))
-    )
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_WINDOW_AND_TRACK).agg(F.sum("total_streams").alias("total_streams"))
-
-
-def _rank(totals: DataFrame) -> DataFrame:
-    newest = totals.groupBy(*_WINDOW_AND_TRACK).agg(F.max("total_streams").alias("total_streams"))
-    return chart(newest, ["window_start"])
+        plays = _counted(append_first_seen(batch, batch_id, self._plays, ["stream_id"], [LOAD]))
+        self._daily.merge(batch_id, plays, lambda: _counted(self._plays.read()))
+        first_day, last_day = plays.agg(F.min("day"), F.max("day")).first()
+        if first_day is not None:
+            self._rank_again(F.date_sub(F.lit(first_day), WINDOW_DAYS - 1), F.lit(last_day))
+
+    def _rank_again(self, first_start: Column, last_start: Column) -> None:
+        reached = F.col("window_start").between(first_start, last_start)
+        covered = F.col("day").between(first_start, F.date_add(last_start, WINDOW_DAYS - 1))
+        starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
+        counts = (
+            self._daily.read()
+            .where(covered)
+            .withColumn("window_start", F.explode(starts))
+            .where(reached)
+            .groupBy("window_start", "track_id")
+            .agg(F.sum("streams").alias("total_streams"))
+        )
+        kept = self.table.read().where(~reached)
+        self.table.replace(kept.unionByName(chart(counts, ["window_start"])))
+
+
+def _counted(plays: DataFrame) -> DataFrame:
+    return plays.select("day", "track_id", F.lit(1).cast("long").alias("streams")).dropna()
+
+
+def _per_day(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "track_id").agg(F.sum("streams").alias("streams"))

@@ -29,6 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    """A session that treats every table as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["spark", "at_scale"])
+def any_session(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark):
     return Lake.scratch(spark)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Interrupted(Exception):
@@ -79,6 +80,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage produces."""
+    per_task = Counter(task for *_, task in rows.select("*", F.spark_partition_id()).collect())
+    return max(per_task.values()) / per_task.total()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

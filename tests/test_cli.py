@@ -6,7 +6,6 @@ from uuid import uuid4
 import pytest
 
 from tempolake.cli import main
-from tempolake.lake import Table
 from tempolake.plans.config import plan_from_json
 from tempolake.sources.literal import literal_frame
 from tests.helpers import at, bag, data_files
@@ -32,7 +31,7 @@ def test_two_loads_from_a_database_and_a_run_without_news(spark, lake, tmp_path)
         main(["refresh", *where, "--plan", str(PLAN), "--jdbc-url", url])
 
     def gold(name, *columns):
-        return bag(Table(lake, "gold", name).read().select(*columns))
+        return bag(spark.table(f"{lake.name}_gold.{name}").select(*columns))
 
     load(
         listeners=[(1, "Aland", "Basic", MONDAY), (None, "Aland", "Plus", MONDAY)],
@@ -44,10 +43,10 @@ def test_two_loads_from_a_database_and_a_run_without_news(spark, lake, tmp_path)
         tracks=[(5, "at the mark", 138, TUESDAY), (46, "c", 303, WEDNESDAY)],
         plays=[(2, 1, 46, 60, "Phone", WEDNESDAY), (3, 1, 5, 999, "Phone", MONDAY)],
     )
-    upserted_files = data_files(lake.root / "gold" / "factstream")
+    upserted_files = data_files(lake.root / "gold" / "factstream_merged")
     load()
 
-    assert data_files(lake.root / "gold" / "factstream") == upserted_files
+    assert data_files(lake.root / "gold" / "factstream_merged") == upserted_files != set()
     assert gold("dimuser", "subscription_type", "__END_AT") == bag([("Basic", None)])
     assert gold("dimtrack", "track_name", "durationFlag", "__END_AT") == bag(
         [("a b", "low", None), ("c", "medium", WEDNESDAY), ("c", "high", None)]

@@ -30,7 +30,7 @@ def test_a_late_change_splits_the_interval_it_falls_in(lake):
     flow.refresh()
     append(lake, 1, [(1, 20, "b"), (1, 20, "b")])
     flow.refresh()
-    forget_last_commit(flow.target.checkpoint)
+    forget_last_commit(flow.merged.checkpoint)
     flow.refresh()
 
     expected = [(1, 10, "a", 10, 20), (1, 20, "b", 20, 30), (1, 30, "c", 30, None)]
@@ -44,7 +44,7 @@ def test_a_late_change_splits_the_interval_it_falls_in(lake):
 def test_a_flow_that_fails_after_staging_resumes(lake):
     append(lake, 0, [(1, 10, "a")])
     failing = ChangeFlow(lake, FLOW)
-    failing.target.replace_partitions = interrupt
+    failing.merged.replace_partitions = interrupt
     with pytest.raises(StreamingQueryException):
         failing.refresh()
     append(lake, 1, [(1, 20, "b", 7)], f"{COLUMNS}, added INT")

@@ -27,6 +27,11 @@ def source(spark):
     return lambda *rows: FrameSource(literal_frame(spark, rows, COLUMNS))
 
 
+def embedded_database():
+    """A new database, which lives in this process only."""
+    return Connection(f"jdbc:derby:memory:d{uuid4().hex};create=true", max_readers=3)
+
+
 def stored_ids(lake):
     bronze = Bronze(lake, SPEC.table)
     return sorted(row.id for row in bronze.read(bronze.infer_schema(bronze.extracts()[0])).collect())
@@ -84,11 +89,28 @@ def test_a_stop_between_extract_and_mark_copies_nothing_twice(lake, source):
     assert stored_ids(lake) == [1, 2]
 
 
-def test_rows_that_arrive_during_a_copy_wait_for_the_next_run(lake, source):
-    growing, grown = source((1, NOON)), source((1, NOON), (2, NOON + HOUR))
-    growing.between = grown.between
-    assert Ingestion(lake, SPEC).run(growing).new_mark == str(NOON)
-    assert Ingestion(lake, SPEC).run(grown).rows_copied == 1
+@pytest.mark.parametrize("kind", ["files", "database"])
+def test_rows_that_arrive_during_a_copy_wait_for_the_next_run(spark, lake, tmp_path, kind):
+    connection = embedded_database()
+
+    def arrive(*row):
+        writer = literal_frame(spark, [row], COLUMNS).write.mode("append")
+        writer.parquet(str(tmp_path)) if kind == "files" else writer.jdbc(connection.url, '"events"')
+
+    def open_source():
+        if kind == "files":
+            return FrameSource(spark.read.parquet(str(tmp_path)))
+        return JdbcSource(spark, connection, None, "events")
+
+    def copy_while_a_row_arrives(rows, folder):
+        arrive(2, NOON + HOUR)
+        folder.write_rows(rows)
+
+    arrive(1, NOON)
+    overtaken = Ingestion(lake, SPEC)
+    overtaken.bronze.write_files = copy_while_a_row_arrives
+    assert overtaken.run(open_source()).new_mark == str(NOON)
+    assert Ingestion(lake, SPEC).run(open_source()).rows_copied == 1
 
 
 def test_one_failing_table_fails_the_call_but_not_the_others(lake, source):
@@ -118,8 +140,7 @@ def test_a_divided_database_read_keeps_every_value(spark, lake, split_column):
     in_skipped_hour = at("2026-03-08 02:30:00.000001")
     wanted = [(key, in_skipped_hour + n * HOUR, texts[n % 4]) for n, key in enumerate(ids)]
     rows = literal_frame(spark, [*wanted, (1, NOON, "at"), (2, None, "no")], f"{COLUMNS}, t STRING")
-    # An embedded database, which lives in this process only.
-    connection = Connection(f"jdbc:derby:memory:d{uuid4().hex};create=true", max_readers=3)
+    connection = embedded_database()
     rows.write.jdbc(connection.url, '"music"."events"')
 
     extract_from_database(lake, connection, "music", "events", "changed", str(NOON), split_column)
@@ -127,6 +148,6 @@ def test_a_divided_database_read_keeps_every_value(spark, lake, split_column):
     assert extract_from_database(lake, connection, "music", "events", "changed").rows_copied == 0
 
     table = JdbcSource(spark, connection, "music", "events", split_column)
-    read = table.between("changed", str(NOON), "2030-01-01 00:00:00")
+    read = table.changes("changed", str(NOON))
     assert "*GreaterThan(changed" in final_plan(read)
     assert read.rdd.getNumPartitions() == 3

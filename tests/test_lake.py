@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempolake.lake import BatchLog, Draft, KeyedTable, Lake, Table
 from tempolake.lake.schemas import SchemaConflict
-from tempolake.lake.scratch import scratch_folder
+from tempolake.scratch import scratch_folder
 from tempolake.sources.literal import literal_frame
 from tests.helpers import Interrupted, bag, data_files, interrupt, local_path
 
@@ -16,11 +16,11 @@ class Balances:
     def __init__(self, lake):
         self.spark = lake.spark
         self.log = BatchLog(lake, "gold", "movements")
-        self.table = KeyedTable(lake, "gold", "balances", ["id"], rows_per_range=10)
+        self.table = KeyedTable(lake, "gold", "balances", ["id"], self.add, rows_per_range=10)
 
     def apply(self, batch_id, rows):
         batch = literal_frame(self.spark, rows, "id BIGINT, amount BIGINT")
-        self.table.merge(batch_id, self.log.append_batch(batch_id, batch), self.add, self.log.read)
+        self.table.merge(batch_id, self.log.append_batch(batch_id, batch), self.log.read)
 
     @staticmethod
     def add(rows):
@@ -59,8 +59,8 @@ def test_a_repeated_batch_changes_nothing(balances):
 def test_ranges_lost_in_an_interrupted_merge_are_rebuilt(balances, monkeypatch):
     replace_partitions = balances.table.replace_partitions
 
-    def lose_most_ranges(rows, column, values):
-        replace_partitions(rows.where("id < 5"), column, values)
+    def lose_most_ranges(rows, values):
+        replace_partitions(rows.where("id < 5"), values)
         raise Interrupted
 
     everyone = [(key, 1) for key in range(40)]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempolake.model import USERS
-from tempolake.models import churn, forecast, queries, recommendations, skips
+from tempolake.learning import churn, forecast, queries, recommendations, skips
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
 from tests.helpers import at, bag, upserted_plays

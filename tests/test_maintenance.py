@@ -18,7 +18,7 @@ ERASED = [(1, 2), (1, 2), (1, 3), (1, None)]
 
 @pytest.fixture
 def erasure(spark, lake):
-    job = Erasure(lake, "source", "events", "user_id", "part")
+    job = Erasure(lake, "source", "events", "user_id")
     rows = literal_frame(spark, KEPT + ERASED, "user_id INT, part INT")
     job.table.declare(rows.schema, ["part"])
     job.table.append(rows)
@@ -50,8 +50,8 @@ def test_erased_rows_are_in_no_file_and_other_partitions_are_untouched(lake, era
 def test_an_erasure_that_stops_midway_loses_no_other_row(erasure, notices, monkeypatch):
     replace_partitions = erasure.table.replace_partitions
 
-    def lose_the_partitions(rows, column, values):
-        interrupt(replace_partitions(rows.limit(0), column, values))
+    def lose_the_partitions(rows, values):
+        interrupt(replace_partitions(rows.limit(0), values))
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(erasure.table, "replace_partitions", lose_the_partitions)
@@ -82,11 +82,11 @@ def test_compacting_twice_changes_no_row(fragmented):
 
 
 def test_new_files_that_lack_rows_never_replace_the_old(fragmented, monkeypatch):
-    files = data_files(fragmented.folder.parent)
-    monkeypatch.setattr(compaction, "cluster_for_write", lambda rows, *_, **__: rows.limit(3))
+    files = data_files(fragmented.home)
+    monkeypatch.setattr(compaction, "sort_evenly", lambda rows, order: rows.limit(3))
     with pytest.raises(RuntimeError, match="new files have 3"):
         compaction.compact_plays(fragmented)
-    assert data_files(fragmented.folder.parent) == files
+    assert data_files(fragmented.home) == files
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, lake, folders):

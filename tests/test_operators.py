@@ -5,8 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.operators import expectations, joins, numbering, sequences
-from tempolake.operators.joins import JoinStep
+from tempolake.operators import expectations, numbering, ranking, sequences
 from tempolake.sources.literal import literal_frame
 from tests.helpers import at, bag
 
@@ -32,26 +31,10 @@ def test_a_rule_that_gives_null_fails(spark):
     }
 
 
-def test_null_keys_match_in_set_operations_but_not_in_lookups(spark):
-    left = literal_frame(spark, [(1,), (2,), (None,)], "id INT")
-    right = literal_frame(spark, [(1, "a"), (1, "a"), (None, "n")], "id INT, name STRING")
-    assert bag(joins.matching(left, right, ["id"])) == bag([(1,), (None,)])
-    assert bag(joins.unseen(left, right, ["id"])) == bag([(2,)])
-    assert bag(joins.lookup(left, right, "id")) == bag([(1, "a"), (1, "a")])
-
-
-def test_star_join_takes_ranges_and_earlier_aliases(spark):
-    facts = literal_frame(spark, [(5,), (50,)], "amount INT")
-    bands = literal_frame(spark, [(0, 10, 1)], "low INT, high INT, label_id INT")
-    labels = literal_frame(spark, [(1, "small")], "label_id INT, label STRING")
-    steps = [
-        JoinStep(facts, "f", ["f.amount"]),
-        JoinStep(bands, "b", condition="f.amount BETWEEN b.low AND b.high"),
-        JoinStep(labels, "l", ["upper(l.label) AS label"], "b.label_id = l.label_id"),
-    ]
-    assert bag(joins.star_join(steps)) == bag([(5, "SMALL"), (50, None)])
-    with pytest.raises(ValueError, match="needs a condition"):
-        joins.star_join([steps[0], JoinStep(bands, "b")])
+def test_seen_keys_block_their_rows_and_null_is_a_key(spark):
+    rows = literal_frame(spark, [(1, 1), (2, 2), (2, 1), (None, 1)], "id INT, arrival INT")
+    seen = literal_frame(spark, [(1,), (1,), (None,), (3,)], "id INT")
+    assert bag(ranking.first_unseen(rows, seen, ["id"], ["arrival"])) == bag([(2, 1)])
 
 
 @pytest.mark.parametrize("gaps_per_slot", [1, 4])

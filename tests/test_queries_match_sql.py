@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what that SQL states."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -8,24 +9,26 @@ from tempolake.catalog import all_queries, sql_of
 from tests.helpers import assert_same_table, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+CASES = [("small", "spark"), ("odd", "spark"), ("odd", "at_scale"), ("empty", "spark")]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, at_scale, folders):
     """The selected cases, running a few at a time, since small jobs mostly wait."""
+    sessions = {"spark": spark, "at_scale": at_scale}
 
-    def run(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+    def run(name, tables, session):
+        return QUERIES[name](sessions[session], folders[tables]).toArrow()
 
     items = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    cases = [itemgetter("name", "tables", "session")(item.callspec.params) for item in items]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-def test_query_matches_its_sql(results, folders, tables, name):
+@pytest.mark.parametrize("tables, session", CASES)
+def test_query_matches_its_sql(results, folders, name, tables, session):
     expected = run_sql(folders[tables], sql_of(QUERIES[name]))
-    assert_same_table(results[name, tables].result(), expected)
+    assert_same_table(results[name, tables, session].result(), expected)

@@ -1,56 +1,24 @@
 """Properties of physical plans that decide whether a job holds up on large, skewed tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tempolake.analytics import queries as analytics
 from tempolake.gold import kpis
 from tempolake.gold import queries as gold
 from tempolake.model import PLAYS
-from tempolake.operators.joins import JoinStep, lookup, star_join
-from tempolake.operators.ranking import first_per_key
 from tempolake.quality import queries as quality
 from tempolake.sources.changes import FrameSource
 from tempolake.sources.dataset import Dataset
 from tests.helpers import final_plan
 
 
-@pytest.fixture
-def skewed(spark):
-    """Facts with a hot key and a deduplicated dimension, in a session that treats both as large."""
-    session = spark.newSession()
-    for setting, value in {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.forceOptimizeSkewedJoin": "false",
-        "adaptive.advisoryPartitionSizeInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionFactor": "2",
-    }.items():
-        session.conf.set(f"spark.sql.{setting}", value)
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1000).alias("key")
-    facts = session.range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    changes = session.range(3000).select((F.col("id") % 1000).alias("key"), "id")
-    return facts, first_per_key(changes, ["key"], ["id"])
-
-
-def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(skewed):
-    joined = lookup(*skewed, "key").groupBy("key", "id").agg(F.max("payload"))
-    assert "skew=true" in final_plan(joined)
-
-
-def test_a_star_join_splits_a_hot_key(skewed):
-    facts, dimension = skewed
-    steps = [JoinStep(facts, "f", ["f.*"]), JoinStep(dimension, "d", ["d.id"], "f.key = d.key")]
-    assert "skew=true" in final_plan(star_join(steps))
-
-
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, folders):
     assert "row_number(), 1, Partial" in final_plan(Dataset(spark, folders["small"]).plays())
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, folders):
     plays = Dataset(spark, folders["small"]).read(PLAYS)
-    extract = FrameSource(plays).between("stream_timestamp", "2026-01-01", "2026-01-02")
+    extract = FrameSource(plays).changes("stream_timestamp", "2026-01-01")
     assert "GreaterThan(stream_timestamp" in final_plan(extract)
     assert "In(track_id, [46,5])" in final_plan(gold.key_history(spark, folders["small"]))
     read_schema = "ReadSchema: struct<listen_duration:int,device_type:string>"

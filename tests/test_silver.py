@@ -115,10 +115,10 @@ def test_only_a_polluted_table_is_rebuilt(lake):
     deliver(bands, [(1, "jazz"), (2, "rock")], "id INT, genre STRING")
     evolve(bands.stored_schema, people.bronze)
     refresh_silver(lake, specs)
-    files, healthy = data_files(lake.root), data_files(people.table.folder.parent)
+    files, healthy = data_files(lake.root), data_files(people.table.home)
 
     intact = ("people", "", False, "id,name", 1)
     assert bag(repair_silver(lake, specs)) == bag([intact, ("bands", "name", True, "genre,id", 2)])
     assert bag(repair_silver(lake, specs)) == bag([intact, ("bands", "", False, "genre,id", 2)])
     assert files <= data_files(lake.root)
-    assert data_files(people.table.folder.parent) == healthy
+    assert data_files(people.table.home) == healthy
