@@ -1,28 +1,33 @@
 """The command line: `python -m tempolake --help`."""
 
-import argparse
 import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tempolake.catalog import all_queries
-from tempolake.gold.tables import REPORTS
-from tempolake.ingest.incremental import IngestSpec
+from tempolake.gold.tables import REPORTS, refresh_gold
+from tempolake.ingest.incremental import IngestRun, IngestSpec, ingest_tables
 from tempolake.lake import Lake
-from tempolake.plans.config import plan_from_json
-from tempolake.plans.refresh import STAR_PLAN, LakePlan, refresh_lake
+from tempolake.operators.joins import star_join
+from tempolake.plans.config import join_steps_from_json, plan_from_json
+from tempolake.plans.refresh import STAR_PLAN, LakePlan, read_table, refresh_lake
 from tempolake.session import build_session
 from tempolake.silver.repair import repair_silver
+from tempolake.silver.stream import refresh_silver
 from tempolake.sources.changes import ChangeSource, FrameSource
 from tempolake.sources.jdbc import Connection, JdbcSource
 from tempolake.streaming.monitor import FreshnessMonitor
+from tempolake.streaming.tables import LIVE_TABLES
 
 # Database credentials come from these variables, to keep them out of process lists and logs.
 CREDENTIAL_VARIABLES = {"user": "TEMPOLAKE_JDBC_USER", "password": "TEMPOLAKE_JDBC_PASSWORD"}
 
 _REPORTS = {report.name: report for report in REPORTS}
+_DATA_HELP = "a folder with one <table>.parquet per table"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,67 +35,106 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _refresh(options: argparse.Namespace) -> None:
+def _refresh(options: Namespace) -> None:
     """Carry new source rows through all layers, and replace the reports."""
-    lake = _lake(options)
-    for run in refresh_lake(lake, _source_opener(lake.spark, options), _plan(options)):
-        print(f"{run.table}: {run.rows_copied} rows copied, mark {run.new_mark}")
+    _print_runs(refresh_lake(_lake(options), _source_opener(options), _plan(options)))
+
+
+def _ingest(options: Namespace) -> None:
+    """Copy new source rows to bronze, or copy history again."""
+    specs = {table.ingest.table: table.ingest for table in _plan(options).tables}
+    if unknown := set(options.table) - set(specs):
+        raise SystemExit(f"the plan has no table {', '.join(sorted(unknown))}")
+    chosen = [specs[name] for name in dict.fromkeys(options.table or specs)]
+    if options.from_date:
+        chosen = [replace(spec, from_date=options.from_date) for spec in chosen]
+    _print_runs(ingest_tables(_lake(options), chosen, _source_opener(options)))
+
+
+def _silver(options: Namespace) -> None:
+    """Stream new bronze extracts into silver."""
+    for table, rows in refresh_silver(_lake(options), _plan(options).silver).items():
+        print(f"{table}: {rows} rows appended")
+
+
+def _gold(options: Namespace) -> None:
+    """Merge new silver rows into gold, and replace the reports."""
+    plan = _plan(options)
+    refresh_gold(_lake(options), plan.flows, plan.reports, plan.count_once)
 
 
-def _serve(options: argparse.Namespace) -> None:
+def _live(options: Namespace) -> None:
+    """Bring a live table up to date with silver."""
+    LIVE_TABLES[options.table](_lake(options)).refresh()
+
+
+def _serve(options: Namespace) -> None:
     """Show a stored report."""
     _emit(_REPORTS[options.report].serve(_lake(options)), options)
 
 
-def _repair(options: argparse.Namespace) -> None:
+def _join(options: Namespace) -> None:
+    """Join stored tables as a JSON file describes."""
+    lake, plan, spec = _lake(options), _plan(options), Path(options.spec).read_text("utf-8")
+    _emit(star_join(join_steps_from_json(spec, lambda name: read_table(lake, plan, name))), options)
+
+
+def _repair(options: Namespace) -> None:
     """Rebuild the silver tables that have another table's columns."""
-    specs = [table.silver for table in _plan(options).tables]
-    repair_silver(_lake(options), specs).show(len(specs), truncate=False)
+    _emit(repair_silver(_lake(options), _plan(options).silver), options)
 
 
-def _monitor(options: argparse.Namespace) -> None:
+def _monitor(options: Namespace) -> None:
     """Keep the silver streams running, logging their freshness."""
-    specs = [table.silver for table in _plan(options).tables]
+    specs = _plan(options).silver
     with FreshnessMonitor(_lake(options), specs, options.every, alert=print) as monitor:
         monitor.watch()
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
     """Run a ready-made query over a folder of delivered tables."""
     _emit(all_queries()[options.query](_session(), options.data), options)
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    lake, plan, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+def _parser() -> ArgumentParser:
+    lake, plan, source, output = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--name", default="tempolake", help="the prefix of its catalog databases")
     plan.add_argument("--plan", help="a JSON file of tables; by default the five star tables")
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help=_DATA_HELP)
+    either.add_argument("--jdbc-url", help="a database that holds the tables")
     output.add_argument("--output", help="write all rows to this new Parquet folder")
     output.add_argument("--show", type=int, default=50, help="otherwise, print this many rows")
 
-    parser = argparse.ArgumentParser(prog="tempolake")
+    parser = ArgumentParser(prog="tempolake")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable, *parents: argparse.ArgumentParser):
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
-    source = add("refresh", _refresh, lake, plan).add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="a folder with one <table>.parquet per table")
-    source.add_argument("--jdbc-url", help="a database that holds the tables")
+    add("refresh", _refresh, lake, plan, source)
+    ingest = add("ingest", _ingest, lake, plan, source)
+    ingest.add_argument("--table", action="append", default=[], help="copy only this table")
+    ingest.add_argument("--from-date", help="copy all rows changed after this, whatever the mark")
+    add("silver", _silver, lake, plan)
+    add("gold", _gold, lake, plan)
+    add("live", _live, lake).add_argument("table", choices=list(LIVE_TABLES))
     add("serve", _serve, lake, output).add_argument("report", choices=list(_REPORTS))
-    add("repair", _repair, lake, plan)
+    add("join", _join, lake, plan, output).add_argument("spec", help="a JSON list of tables")
+    add("repair", _repair, lake, plan, output)
     add("monitor", _monitor, lake, plan).add_argument("--every", default="10 seconds")
     query = add("query", _query, output)
     query.add_argument("query", choices=list(all_queries()), metavar="QUERY")
-    query.add_argument("--data", required=True, help="a folder with one <table>.parquet per table")
+    query.add_argument("--data", required=True, help=_DATA_HELP)
     add("list", _list)
     return parser
 
@@ -99,17 +143,16 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _lake(options: argparse.Namespace) -> Lake:
+def _lake(options: Namespace) -> Lake:
     return Lake(_session(), options.lake, options.name)
 
 
-def _plan(options: argparse.Namespace) -> LakePlan:
+def _plan(options: Namespace) -> LakePlan:
     return plan_from_json(Path(options.plan).read_text("utf-8")) if options.plan else STAR_PLAN
 
 
-def _source_opener(
-    spark: SparkSession, options: argparse.Namespace
-) -> Callable[[IngestSpec], ChangeSource]:
+def _source_opener(options: Namespace) -> Callable[[IngestSpec], ChangeSource]:
+    spark = _session()
     if options.data:
         return lambda spec: FrameSource(spark.read.parquet(f"{options.data}/{spec.table}.parquet"))
     given = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
@@ -117,7 +160,12 @@ def _source_opener(
     return lambda spec: JdbcSource(spark, connection, spec.schema, spec.table, spec.split_column)
 
 
-def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
+def _print_runs(runs: Sequence[IngestRun]) -> None:
+    for run in runs:
+        print(f"{run.table}: {run.rows_copied} rows copied, mark {run.new_mark}")
+
+
+def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:

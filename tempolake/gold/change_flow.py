@@ -72,11 +72,11 @@ class ChangeFlow:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, wholly or after a failure, gives the same tables."""
         staged = self.staging.append(batch, batch_id)
-        unsequenced = F.col(self.spec.changes.sequence_by).isNull()
+        undated = F.col(self.spec.changes.sequence_by).isNull()
         run_together(
             self.lake.spark,
-            lambda: self.merged.merge(batch_id, staged.where(~unsequenced), self.staging.table.read),
-            lambda: self.unsequenced.append_batch(batch_id, staged.where(unsequenced)),
+            lambda: self.merged.merge(batch_id, staged.where(~undated), self.staging.table.read),
+            lambda: self.unsequenced.append_batch(batch_id, staged.where(undated)),
             lambda: self.staging.record_counts(batch_id),
         )
 
@@ -86,13 +86,17 @@ class ChangeFlow:
         self._create_view()
         return self.lake.spark.table(self.name)
 
+    def current(self) -> DataFrame:
+        """The target's row in force for each key."""
+        return scd.open_versions(self.read()) if self.spec.keep_history else self.read()
+
     def _combine(self, changes: DataFrame) -> DataFrame:
         merge = scd.bounded_changes if self.spec.keep_history else scd.newest_changes
         return expect_or_drop(merge(changes, self.spec.changes), self.staging.rules)
 
     def _create_view(self) -> None:
         flags = scd.hiding_flags(self.merged.schema.names)
-        internal = [KEY_RANGE, *self.spec.changes.tie_break, *flags]
+        internal = [f"`{name}`" for name in (KEY_RANGE, *self.spec.changes.tie_break, *flags)]
         self.lake.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} AS SELECT * EXCEPT ({', '.join(internal)}) "
             f"FROM {self.merged.name} WHERE NOT ({' OR '.join(flags) or 'false'})"

@@ -204,7 +204,10 @@ def _follow(spark: SparkSession, data_dir: str, spec: FlowSpec, *feeds: Feed) ->
 def _store_and_serve(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
     """Refresh a report from what silver would stage: all plays, and each user's first row."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    report.refresh(lake, lambda t: data.first_delivered(t) if t is USERS else data.read(t))
+    staged = {tables.FACT: data.read(PLAYS)}
+    if tables.USER_DIMENSION in report.inputs:
+        staged[tables.USER_DIMENSION] = data.first_delivered(USERS)
+    report.refresh(lake, staged)
     return report.serve(lake)
 
 

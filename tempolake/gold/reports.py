@@ -1,26 +1,30 @@
 """Gold tables that hold the result of a query, and are replaced on every refresh."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tempolake.lake import Lake, Table
-from tempolake.model import StarTable
 
 
 @dataclass(frozen=True)
 class Report:
-    """A stored result: its table name, what it is computed from, and the order it is served in."""
+    """A stored result.
+
+    inputs: the names of the gold targets whose rows `compute` is given.
+    served_by: the order that dashboards show it in.
+    """
 
     name: str
     compute: Callable[..., DataFrame]
-    inputs: tuple[StarTable, ...]
+    inputs: tuple[str, ...]
     served_by: tuple[str, ...] = ()
 
-    def refresh(self, lake: Lake, read: Callable[[StarTable], DataFrame]) -> None:
-        """Compute the report from the inputs that `read` gives, and store it."""
-        store(lake, self.name, self.compute(*map(read, self.inputs)))
+    def refresh(self, lake: Lake, tables: Mapping[str, DataFrame]) -> None:
+        """Compute the report from its inputs among `tables`, and store it."""
+        rows = self.compute(*(tables[name] for name in self.inputs))
+        Table(lake, "gold", self.name).replace(rows)
 
     def read(self, lake: Lake) -> DataFrame:
         """The stored rows, in no particular order."""

@@ -11,6 +11,8 @@ from tempolake.lake import Lake
 from tempolake.model import ARTISTS, DATES, PLAYS, TRACKS, USERS, StarTable
 from tempolake.parallel import run_each
 
+FACT, USER_DIMENSION = "factstream", "dimuser"
+
 
 def _dimension(table: StarTable, target: str, require_key: bool = False) -> FlowSpec:
     rules = {"id_present": f"{table.key} IS NOT NULL"} if require_key else {}
@@ -18,46 +20,68 @@ def _dimension(table: StarTable, target: str, require_key: bool = False) -> Flow
 
 
 GOLD = {
-    USERS: _dimension(USERS, "dimuser", require_key=True),
+    USERS: _dimension(USERS, USER_DIMENSION, require_key=True),
     ARTISTS: _dimension(ARTISTS, "dimartist", require_key=True),
     TRACKS: _dimension(TRACKS, "dimtrack"),
     DATES: _dimension(DATES, "dimdate"),
-    PLAYS: FlowSpec(PLAYS.name, "factstream", PLAYS.changes, keep_history=False),
+    PLAYS: FlowSpec(PLAYS.name, FACT, PLAYS.changes, keep_history=False),
 }
+FLOWS = tuple(GOLD.values())
 
 WEEKLY_KPIS = Report(
-    "user_weekly_kpis", kpis.weekly_kpis, (PLAYS, USERS), ("week", "subscription_type")
+    "user_weekly_kpis",
+    kpis.weekly_kpis,
+    inputs=(FACT, USER_DIMENSION),
+    served_by=("week", "subscription_type"),
 )
 COUNTRY_CHARTS = Report(
-    "top_tracks_per_country", kpis.top_tracks_by_country, (PLAYS, USERS), ("country", "rank")
+    "top_tracks_per_country",
+    kpis.top_tracks_by_country,
+    inputs=(FACT, USER_DIMENSION),
+    served_by=("country", "rank"),
 )
-WEEKLY_CHARTS = Report("most_streamed_tracks_per_week", kpis.top_tracks_by_week, (PLAYS,))
+WEEKLY_CHARTS = Report("most_streamed_tracks_per_week", kpis.top_tracks_by_week, inputs=(FACT,))
 DEVICE_LISTENING = Report(
-    "avg_listen_duration_per_device", kpis.mean_listen_by_device, (PLAYS,), ("device_type",)
+    "avg_listen_duration_per_device",
+    kpis.mean_listen_by_device,
+    inputs=(FACT,),
+    served_by=("device_type",),
 )
 REPORTS = (WEEKLY_KPIS, COUNTRY_CHARTS, WEEKLY_CHARTS, DEVICE_LISTENING)
 
 
-def refresh_gold(lake: Lake) -> None:
-    """Apply what is new in silver to all five flows, then replace the KPI tables."""
-    run_each(lake.spark, lambda spec: ChangeFlow(lake, spec).refresh(), GOLD.values())
-    refresh_reports(lake, REPORTS)
-
+def refresh_gold(
+    lake: Lake,
+    flows: Sequence[FlowSpec] = FLOWS,
+    reports: Sequence[Report] = REPORTS,
+    count_once: bool = False,
+) -> None:
+    """Apply what is new in silver to the flows, side by side, then replace the reports."""
+    run_each(lake.spark, lambda spec: ChangeFlow(lake, spec).refresh(), flows)
+    refresh_reports(lake, flows, reports, count_once)
 
-def refresh_reports(lake: Lake, reports: Sequence[Report]) -> None:
-    """Replace KPI tables. They read staging, where a play that was sent twice counts twice."""
 
-    def staged(table: StarTable) -> DataFrame:
-        return ChangeFlow(lake, GOLD[table]).staging.table.read()
+def refresh_reports(
+    lake: Lake, flows: Sequence[FlowSpec], reports: Sequence[Report], count_once: bool = False
+) -> None:
+    """Replace the reports, side by side.
 
-    inputs = {table: staged(table) for table in {t for report in reports for t in report.inputs}}
-    run_each(lake.spark, lambda report: report.refresh(lake, inputs.get), reports)
+    They read the flows' staging tables, where a play that was sent twice counts twice. With
+    `count_once` they read the current rows of the targets instead.
+    """
+    needed = {name for report in reports for name in report.inputs}
+    sources = [ChangeFlow(lake, spec) for spec in flows if spec.target in needed]
+    inputs = {
+        flow.spec.target: flow.current() if count_once else flow.staging.table.read()
+        for flow in sources
+    }
+    run_each(lake.spark, lambda report: report.refresh(lake, inputs), reports)
 
 
 def gold_tables(lake: Lake) -> dict[str, DataFrame]:
     """The stored staging, target and KPI tables by name."""
     tables = {}
-    for spec in GOLD.values():
+    for spec in FLOWS:
         flow = ChangeFlow(lake, spec)
         tables[f"{spec.target}_staging"] = flow.staging.table.read()
         tables[spec.target] = flow.read()

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempolake.ingest.incremental import Ingestion, IngestSpec, ingest_tables
+from tempolake.ingest.incremental import Ingestion, ingest_tables
 from tempolake.ingest.reconcile import lookback_yield, missed_rows
 from tempolake.ingest.tables import DEVICE_TYPE_LENGTH, INGESTION
 from tempolake.ingest.typed_copy import typed_copy

@@ -26,7 +26,8 @@ class KeyRanges:
     @classmethod
     def fit(cls, rows: DataFrame, key: str, rows_per_range: int) -> KeyRanges | None:
         """Ranges that are finest at the highest keys, where new ones arrive. None without rows."""
-        quantiles = f"percentile_approx({_position(rows.schema[key])}, array(0.25, 0.75, 0.99), 200)"
+        position = _position(rows.schema[key])
+        quantiles = f"percentile_approx({position}, array(0.25, 0.75, 0.99), 200)"
         count, positions = rows.selectExpr("count(*)", quantiles).first()
         if not positions:
             return cls(width=rows_per_range) if count else None

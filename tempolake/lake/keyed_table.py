@@ -16,11 +16,11 @@ KEY_RANGE = "key_range"
 class KeyedTable(Table):
     """A table that is kept current by merging batches of changes into it, key by key.
 
-    `combine` turns the changes of each key into its rows. It is given stored rows along with new
-    changes, so it must accept its own output in place of the changes behind it.
+    `combine` turns the changes of each key into its rows. It must be associative: given its own
+    output in place of any part of the changes, it comes to the same rows.
 
     The table is partitioned by ranges of its first key, and a merge rewrites only the ranges that
-    its batch touches. New ids and dates lie close together, so most of a large table stays as it is.
+    its batch touches. New ids and dates lie close together, so most of a large table is left alone.
     """
 
     def __init__(

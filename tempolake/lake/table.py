@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from tempolake.lake.location import Draft, Location
 from tempolake.lake.schemas import merge_schemas
 from tempolake.scratch import scratch_folder
+from tempolake.sources.literal import empty_frame
 
 _COMMENT_PREFIX = "tempolake definition "
 # How Spark names the partition of rows whose partition column is null.
@@ -89,6 +91,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._definition().fields)
 
+    def is_log(self) -> bool:
+        """Whether rows come in batches, whose files streams know by name and so must stay."""
+        in_subfolders = any("." not in child.name for child in self.data.children())
+        return not self.partition_by and (in_subfolders or self.checkpoint.exists())
+
     def read(self) -> DataFrame:
         """All rows stored so far."""
         self.refresh_catalog()
@@ -129,11 +136,13 @@ class Table:
         (column,), written = self.partition_by, Observation()
         names = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
         self.overwrite(rows.observe(written, F.collect_set(names).alias("names")))
-        filled = set(written.get["names"])
-        # Spark leaves a partition as it was if it gets no rows, so those are named one by one.
-        for value in values:
-            if (_NULL_PARTITION if value is None else str(value)) not in filled:
-                self._empty_partition(column, value)
+        # Spark leaves a partition as it was if it gets no rows, so those are written one by one.
+        emptied = {_NULL_PARTITION if value is None else str(value) for value in values}
+        emptied -= set(written.get["names"])
+        for partition in self.data.children() if emptied else ():
+            if unquote(partition.name.partition("=")[2]) in emptied:
+                nothing = empty_frame(self.spark, rows.drop(column).schema)
+                nothing.write.parquet(partition.uri, mode="overwrite")
 
     def switch_to(self, files: Location, schema: StructType, partition_by: Sequence[str]) -> None:
         """Make a finished folder of Parquet files the table's content. The old files stay."""
@@ -150,11 +159,6 @@ class Table:
         in_use = self._definition().generation
         return [self._generation(number) for number in self._generations() if number != in_use]
 
-    def _empty_partition(self, column: str, value: Any) -> None:
-        literal = "NULL" if value is None else _literal(str(value))
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - 1))} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (`{column}` = {literal}) {no_rows}")
-
     def _generation(self, number: int) -> Location:
         return self.home / f"v{number}"
 

@@ -1,15 +1,17 @@
 """How likely a play is to be skipped."""
 
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.listening import is_skip
-from tempolake.scratch import materialize
 from tempolake.learning.logistic import LogisticModel, fit_logistic
 from tempolake.operators.joins import lookup
+from tempolake.parallel import run_each
+from tempolake.scratch import materialize
 
 FACTORS = ("user_id", "track_id", "device_type")
 # The skip rate of a listener, track or device starts from this many plays at the overall rate.
@@ -33,25 +35,34 @@ def score_skips(plays: DataFrame, cutoff: date) -> DataFrame:
             is_skip(F.col("listen_duration")).alias("skipped"),
         )
     )
-    training = outcomes.where(day < cutoff)
+    training, is_early = outcomes.where(day < cutoff), day < cutoff - CALIBRATION
     total, skips = training.agg(F.count("*"), F.count_if("skipped")).first()
     overall = (skips + 1) / (total + 2)
 
-    is_early = day < cutoff - CALIBRATION
-    examples = _with_shifts(training.where(~is_early), training.where(is_early), overall)
+    def shifts_of(factor: str) -> DataFrame:
+        early, final = _shift(is_early, overall), _shift(F.lit(True), overall)
+        return materialize(training.groupBy(factor).agg(early.alias("early"), final.alias("final")))
+
+    shifts = run_each(plays.sparkSession, shifts_of, FACTORS)
     unweighted = LogisticModel(_log_odds(overall), {f"{name}_shift": 1.0 for name in FACTORS})
+    examples = _with_shifts(training.where(~is_early), shifts, "early")
     model = fit_logistic(examples, "skipped", unweighted)
-    scored = _with_shifts(outcomes.where(day >= cutoff), training, overall)
+    scored = _with_shifts(outcomes.where(day >= cutoff), shifts, "final")
     return scored.select("stream_id", "skipped", model.probability().alias("score"))
 
 
-def _with_shifts(plays: DataFrame, earlier: DataFrame, overall: float) -> DataFrame:
-    """Add how far each factor's earlier log-odds lie from the overall ones: 0 if never seen."""
-    rate = (F.count_if("skipped") + PRIOR_PLAYS * overall) / (F.count("*") + PRIOR_PLAYS)
-    shift = F.log(rate / (1 - rate)) - _log_odds(overall)
-    for name in FACTORS:
-        shifts = earlier.groupBy(name).agg(shift.alias(f"{name}_shift"))
-        plays = lookup(plays, shifts, name, "left").fillna({f"{name}_shift": 0.0})
+def _shift(counts: Column, overall: float) -> Column:
+    """How far a group's smoothed log-odds lie from the overall ones, by the plays that count."""
+    skips = F.count_if(counts & F.col("skipped")) + PRIOR_PLAYS * overall
+    rate = skips / (F.count_if(counts) + PRIOR_PLAYS)
+    return F.log(rate / (1 - rate)) - _log_odds(overall)
+
+
+def _with_shifts(plays: DataFrame, shifts: Sequence[DataFrame], period: str) -> DataFrame:
+    """Add each factor's shift as learned in a period. It is 0 for a value never seen."""
+    for factor, per_value in zip(FACTORS, shifts, strict=True):
+        learned = per_value.select(factor, F.col(period).alias(f"{factor}_shift"))
+        plays = lookup(plays, learned, factor, "left").fillna({f"{factor}_shift": 0.0})
     return plays
 
 

@@ -16,8 +16,10 @@ def compact_by_date(
 
     A busy date is split over several files, and rows without a time go under a null date. The
     table switches to the new files in one step, once their row count has been checked, and its
-    old files stay behind. Streams into or out of the table cannot resume across that switch.
+    old files stay behind.
     """
+    if table.is_log() or table.checkpoint.exists():
+        raise ValueError(f"{table.name} is kept by a stream, which couldn't resume afterwards")
     rows = table.read().withColumn(date_column, F.to_date(time_column))
     with Draft(table.home) as draft:
         draft.write_rows(sort_evenly(rows, [date_column, *sort_by]), [date_column])

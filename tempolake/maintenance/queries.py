@@ -1,7 +1,6 @@
 """Upkeep jobs over a folder of delivered tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tempolake.lake import Lake
 from tempolake.maintenance.erasure import Erasure

@@ -44,10 +44,10 @@ def lookup(
     condition: Column | None = None,
 ) -> DataFrame:
     """Attach a much smaller table's columns to facts by key. A null key matches nothing."""
-    matches = F.col(key) == F.col("_key")
+    dimension, matches = dimension.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key")
     if condition is not None:
         matches &= condition
-    return join_dimension(facts, dimension.withColumnRenamed(key, "_key"), matches, how).drop("_key")
+    return join_dimension(facts, dimension, matches, how).drop("_key")
 
 
 def skewed_join(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -107,7 +107,8 @@ def star_join(steps: Sequence[JoinStep]) -> DataFrame:
     for step in dimensions:
         if not step.condition:
             raise ValueError(f"join step {step.alias!r} needs a condition")
-        joined = join_dimension(joined, step.table.alias(step.alias), F.expr(step.condition), "left")
+        dimension = step.table.alias(step.alias)
+        joined = join_dimension(joined, dimension, F.expr(step.condition), "left")
     return joined.selectExpr(*(column for step in steps for column in step.columns))
 
 

@@ -1,26 +1,32 @@
-"""Describing a lake's tables in a JSON file.
+"""Describing a lake's tables, and joins between them, in JSON.
 
-The file has a list `tables` and, optionally, the names of the `reports` to refresh. Each table has:
+A plan has a list `tables` and, optionally, the names of the `reports` to refresh and the switch
+`count_once`. Each table has these fields, of which only the first three are required:
 
     table, change_column, keys      what to copy, by which column, and what identifies a row
     schema, split_column            where it is in a database, and how to divide the read
     from_date, lookback_hours       a backfill, or an overlap behind the mark
     delivery_column                 a column that numbers deliveries, if there is one
     unique_by, clean                silver's deduplication, and the name of a cleaning step
+    columns, rescue                 the expected columns as DDL, and whether silver keeps to them
     target, history, untracked      the gold table, and whether and how it keeps versions
     rules                           names and SQL conditions that staged rows must meet
 
-Only the first three are required.
+A join is a list of entries with a `table`, an `alias`, its `columns` and, after the first, a
+`condition`.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from tempolake.gold.change_flow import FlowSpec
 from tempolake.gold.tables import REPORTS
 from tempolake.ingest.incremental import IngestSpec
 from tempolake.operators.expectations import Rules
+from tempolake.operators.joins import JoinStep
 from tempolake.operators.scd import ChangeSpec
 from tempolake.plans.refresh import LakePlan, TablePlan
 from tempolake.silver.stream import SilverSpec
@@ -31,12 +37,20 @@ CLEANING_STEPS = {"clean_tracks": clean_tracks, "upper_names": upper_names}
 
 def plan_from_json(text: str) -> LakePlan:
     """The plan that a JSON document describes. Unknown fields and names are errors."""
-    document = json.loads(text)
-    reports = {report.name: report for report in REPORTS}
-    return LakePlan(
-        tuple(_table_plan(**entry) for entry in document["tables"]),
-        tuple(reports[name] for name in document.get("reports", [])),
-    )
+    return _lake_plan(**json.loads(text))
+
+
+def join_steps_from_json(text: str, read_table: Callable[[str], DataFrame]) -> list[JoinStep]:
+    """The steps of the star join that a JSON list describes."""
+    return [JoinStep(**entry | {"table": read_table(entry["table"])}) for entry in json.loads(text)]
+
+
+def _lake_plan(
+    *, tables: Sequence[dict], reports: Sequence[str] = (), count_once: bool = False
+) -> LakePlan:
+    by_name = {report.name: report for report in REPORTS}
+    plans = [_table_plan(**entry) for entry in tables]
+    return LakePlan(plans, [by_name[name] for name in reports], count_once)
 
 
 def _table_plan(
@@ -51,6 +65,8 @@ def _table_plan(
     delivery_column: str | None = None,
     unique_by: Sequence[str] = (),
     clean: str | None = None,
+    columns: str | None = None,
+    rescue: bool = False,
     target: str | None = None,
     history: bool = False,
     untracked: Sequence[str] | None = None,
@@ -67,7 +83,7 @@ def _table_plan(
         split_column=split_column,
     )
     cleaning = CLEANING_STEPS[clean] if clean else None
-    silver = SilverSpec(table, cleaning, unique_by=tuple(unique_by), first_by=delivery)
+    silver = SilverSpec(table, cleaning, tuple(unique_by), delivery, columns, rescue)
     in_place = None if untracked is None else tuple(untracked)
     changes = ChangeSpec(tuple(keys), change_column, tie_break=delivery, untracked=in_place)
     gold = FlowSpec(table, target or table.lower(), changes, history, rules or {})

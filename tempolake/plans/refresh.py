@@ -12,7 +12,7 @@ from tempolake.gold.tables import GOLD, REPORTS, refresh_reports
 from tempolake.ingest.bronze import Bronze
 from tempolake.ingest.incremental import Ingestion, IngestRun, IngestSpec
 from tempolake.ingest.tables import INGESTION
-from tempolake.lake import Lake
+from tempolake.lake import Lake, Table
 from tempolake.model import STAR
 from tempolake.operators import scd
 from tempolake.operators.stacking import stack
@@ -35,10 +35,31 @@ class TablePlan:
 
 @dataclass(frozen=True)
 class LakePlan:
-    """The tables of a lake, and the reports that are built on them."""
+    """The tables of a lake, and the reports that are built on them.
+
+    count_once: build the reports on the gold targets and not on staging, so that a corrected play
+        or a user with several versions isn't counted again.
+    """
 
     tables: Sequence[TablePlan]
     reports: Sequence[Report] = ()
+    count_once: bool = False
+
+    def __post_init__(self) -> None:
+        targets = [flow.target for flow in self.flows]
+        if len(set(targets)) < len(targets):
+            raise ValueError(f"two tables share a target among {targets}")
+        for report in self.reports:
+            if missing := set(report.inputs) - set(targets):
+                raise ValueError(f"report {report.name} needs the targets {sorted(missing)}")
+
+    @property
+    def silver(self) -> list[SilverSpec]:
+        return [table.silver for table in self.tables]
+
+    @property
+    def flows(self) -> list[FlowSpec]:
+        return [table.gold for table in self.tables]
 
 
 PLANS = {table: TablePlan(INGESTION[table], SILVER[table], GOLD[table]) for table in STAR}
@@ -63,10 +84,19 @@ def refresh_lake(
         return run
 
     runs = run_each(lake.spark, carry, plan.tables)
-    refresh_reports(lake, plan.reports)
+    refresh_reports(lake, plan.flows, plan.reports, plan.count_once)
     return runs
 
 
+def read_table(lake: Lake, plan: LakePlan, name: str) -> DataFrame:
+    """A stored table by layer and name, such as `silver.dim_user` or `gold.factstream`."""
+    layer, _, table = name.partition(".")
+    for flow in plan.flows:
+        if (layer, table) == ("gold", flow.target):
+            return ChangeFlow(lake, flow).read()
+    return Table(lake, layer, table).read()
+
+
 def count_layers(lake: Lake, plan: TablePlan, source: DataFrame) -> DataFrame:
     """One row with a table's stored rows in each layer, and its superseded versions in gold."""
     flow = ChangeFlow(lake, plan.gold)

@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows the planning of small batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every run of a stream has a session of its own. These let it reuse the code of earlier runs.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -47,12 +47,13 @@ class SilverSpec:
 
 @dataclass(frozen=True)
 class SilverBatch:
-    """One batch of a stream. Only a stream that keeps running notes the last extract it read."""
+    """One batch of a stream. Only a stream that keeps running notes which extracts it read."""
 
     batch_id: int
     finished_at: datetime
     rows_appended: int
-    last_extract: str | None
+    first_extract: str | None = None
+    last_extract: str | None = None
 
 
 class SilverStream:
@@ -83,10 +84,10 @@ class SilverStream:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream, which with `every` keeps running on that trigger."""
         spec, table = self.spec, self.table
-        arrivals = self.bronze.stream(self._declared()) if spec.rescue else self._evolving_arrivals()
-        arrivals = arrivals.withColumn(_EXTRACT, extract_name())
+        files = self.bronze.stream(self._declared()) if spec.rescue else self._evolving_arrivals()
+        arrivals = files.withColumn(_EXTRACT, extract_name())
         if every:
-            arrivals = arrivals.observe("read", F.max(_EXTRACT))
+            arrivals = arrivals.observe("read", F.min(_EXTRACT), F.max(_EXTRACT))
 
         if spec.rescue:
             table.declare(self.expected_schema())
@@ -107,8 +108,7 @@ class SilverStream:
                 took = timedelta(milliseconds=progress.durationMs["triggerExecution"])
                 finished_at = datetime.fromisoformat(progress.timestamp) + took
                 appended = metrics.get("appended") or self.table.observed(batch_id)
-                (last_extract,) = metrics.get("read", [None])
-                yield SilverBatch(batch_id, finished_at, appended["rows"], last_extract)
+                yield SilverBatch(batch_id, finished_at, appended["rows"], *metrics.get("read", ()))
 
     def expected_schema(self) -> StructType:
         """The columns that the table would have if it were built from its bronze files now."""

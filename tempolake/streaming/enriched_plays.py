@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 
 from tempolake.gold.change_flow import ChangeFlow
 from tempolake.gold.tables import GOLD
-from tempolake.lake import Lake, Table
+from tempolake.lake import BatchLog, Lake
 from tempolake.model import LOAD, PLAYS, USERS
 from tempolake.operators.joins import lookup
-from tempolake.streaming.runner import start_appending
+from tempolake.streaming.live_table import LiveTable
 
-CURRENT_USERS = replace(GOLD[USERS], target="dimuser_current", keep_history=False)
+CURRENT_USERS = replace(GOLD[USERS], target="dimuser_current", keep_history=False, rules={})
 
 
-class EnrichedPlays:
+class EnrichedPlays(LiveTable):
     """A join of the play stream with the current users. Written rows are never changed again."""
 
+    columns = (
+        "stream_id BIGINT, load_no INT, user_id BIGINT, country STRING, subscription_type STRING, "
+        "user_version_at TIMESTAMP_NTZ"
+    )
+
     def __init__(self, lake: Lake):
-        self.table = Table(lake, "gold", "enriched_plays")
-        self._plays = Table(lake, "silver", PLAYS.name)
+        super().__init__(lake, BatchLog(lake, "gold", "enriched_plays"))
         self._users = ChangeFlow(lake, CURRENT_USERS)
 
     def refresh(self) -> None:
         """Bring the users up to date, then append the plays that arrived since the last run."""
         self._users.refresh()
+        super().refresh()
+
+    def arrivals(self) -> DataFrame:
         users = self._users.read().select(
             "user_id", "country", "subscription_type", F.col("updated_at").alias("user_version_at")
         )
-        plays = self._plays.stream().select("stream_id", LOAD, "user_id")
-        start_appending(lookup(plays, users, "user_id", "left"), self.table).awaitTermination()
+        plays = self.silver(PLAYS).select("stream_id", LOAD, "user_id")
+        return lookup(plays, users, "user_id", "left")
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append_batch(batch_id, batch)

@@ -144,8 +144,10 @@ class _Watch:
         self.state = state
 
     def _finish(self, batch: SilverBatch) -> Event:
-        read = [extract for extract in self._backlog() if extract.name <= batch.last_extract]
-        self._last_batch_id, self._read_through = batch.batch_id, batch.last_extract
+        # A repeated batch that an earlier run had already stored reads nothing.
+        first, last = batch.first_extract or "", batch.last_extract or ""
+        read = [extract for extract in self._backlog() if first <= extract.name <= last]
+        self._last_batch_id, self._read_through = batch.batch_id, max(self._read_through, last)
         self._last_progress, self.state = batch.finished_at, None
         waited_since = read[0].run_time if read else batch.finished_at
         return self._event(

@@ -67,7 +67,7 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keep_current(
-    spark: SparkSession, data_dir: str, job: type[LiveTable | EnrichedPlays], *feeds: Feed
+    spark: SparkSession, data_dir: str, job: type[LiveTable], *feeds: Feed
 ) -> DataFrame:
     lake = Lake.scratch(spark)
     table = job(lake)

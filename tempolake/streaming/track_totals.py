@@ -1,6 +1,6 @@
 """Running totals per track that follow corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.lake import BatchLog, KeyedTable, Lake
@@ -9,7 +9,9 @@ from tempolake.operators import scd
 from tempolake.parallel import run_together
 from tempolake.streaming.live_table import LiveTable
 
-_TOTALS = ("total_streams", "total_listen_duration")
+_VERSION = ["stream_timestamp", LOAD]
+_COUNTED = ["track_id", "listen_duration"]
+_PLAY = ["stream_id", *_COUNTED, *_VERSION]
 
 
 class TrackTotals(LiveTable):
@@ -22,42 +24,55 @@ class TrackTotals(LiveTable):
     columns = "track_id BIGINT, total_streams BIGINT, total_listen_duration BIGINT"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, KeyedTable(lake, "gold", "track_totals", ["track_id"], _totals))
-        self._plays = BatchLog(lake, "gold", "track_totals_plays")
+        super().__init__(lake, KeyedTable(lake, "gold", "track_totals", ["track_id"], _add_up))
         self._counted = KeyedTable(lake, "gold", "track_totals_counted", ["stream_id"], _newest)
-        self._adjustments = BatchLog(lake, "gold", "track_totals_adjustments")
+        self._changes = BatchLog(lake, "gold", "track_totals_changes")
 
     def arrivals(self) -> DataFrame:
-        needed = ["stream_id", "track_id", "listen_duration", "stream_timestamp", LOAD]
-        return self.silver(PLAYS).select(needed).dropna(subset="stream_timestamp")
+        return self.silver(PLAYS).select(_PLAY).dropna(subset="stream_timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        plays = self._plays.append_batch(batch_id, batch)
-        self._counted.declare(plays.schema)
-        before = self._counted.around(plays).join(plays.select("stream_id").distinct(), "stream_id")
-        after = _newest(before.unionByName(plays))
-        # The adjustments are stored before the counted rows change, so a repeat finds them again.
-        difference = _add_up(_contributions(after, 1).union(_contributions(before, -1)))
-        adjustments = self._adjustments.append_batch(batch_id, difference)
+        # What a batch replaces is stored before the counted rows change, so a repeat finds it.
+        changes = self._changes.append_batch(batch_id, self._replacements(batch))
+        all_changes = self._changes.read
         run_together(
             self.lake.spark,
-            lambda: self._counted.merge(batch_id, plays, self._plays.read),
-            lambda: self.table.merge(batch_id, adjustments, self._adjustments.read),
+            lambda: self._counted.merge(batch_id, changes.select(_PLAY), all_changes),
+            lambda: self.table.merge(batch_id, _amounts(changes), lambda: _amounts(all_changes())),
         )
 
+    def _replacements(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that count from now on, each with the row it `replaced`, if any."""
+        self._counted.declare(batch.schema)
+        counted = self._counted.around(batch).select(
+            "stream_id", F.struct(*_VERSION).alias("version"), F.struct(*_COUNTED).alias("replaced")
+        )
+        is_newer = F.col("version").isNull() | (F.struct(*_VERSION) > F.col("version"))
+        return _newest(batch).join(counted, "stream_id", "left").where(is_newer).drop("version")
+
 
 def _newest(plays: DataFrame) -> DataFrame:
     return scd.current_rows(plays, PLAYS.changes)
 
 
-def _contributions(plays: DataFrame, sign: int) -> DataFrame:
-    seconds = F.coalesce("listen_duration", F.lit(0)).cast("long")
-    return plays.select("track_id", F.lit(sign), seconds * sign).toDF("track_id", *_TOTALS)
+def _amounts(changes: DataFrame) -> DataFrame:
+    """What each new row adds to its track, and what each replaced row takes back from its own."""
+    added, taken_back = _amount(F.struct(*_COUNTED), 1), _amount(F.col("replaced"), -1)
+    return changes.select(F.inline(F.array(added, taken_back))).dropna(subset="total_streams")
 
 
-def _add_up(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("track_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+def _amount(play: Column, sign: int) -> Column:
+    streams = F.when(play.isNotNull(), sign).cast("long")
+    seconds = F.coalesce(play["listen_duration"], F.lit(0))
+    return F.struct(
+        play["track_id"].alias("track_id"),
+        streams.alias("total_streams"),
+        (streams * seconds).alias("total_listen_duration"),
+    )
 
 
-def _totals(amounts: DataFrame) -> DataFrame:
-    return _add_up(amounts).where(F.col("total_streams") > 0)
+def _add_up(amounts: DataFrame) -> DataFrame:
+    """Sums per track, unless they cancel out. Those of one batch alone may well be negative."""
+    sums = [F.sum(name).alias(name) for name in ("total_streams", "total_listen_duration")]
+    totals = amounts.groupBy("track_id").agg(*sums)
+    return totals.where("total_streams != 0 OR total_listen_duration != 0")

@@ -9,15 +9,19 @@ from tempolake.lake import Lake
 from tempolake.session import build_session
 from tests import odd_tables
 
+# The jobs here are too short for the JVM's optimizing compiler to pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Each task may fail once, as when its executor is lost.
+        "local[*, 2]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime
+from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,13 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def sql_of(query) -> str | None:
+    """The DuckDB SQL that states a query's result, if there is any beside its code."""
+    package = query.__module__.rpartition(".")[0]
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as database:

@@ -1,5 +1,6 @@
 """The whole chain, through the command line."""
 
+import json
 from pathlib import Path
 from uuid import uuid4
 
@@ -8,9 +9,10 @@ import pytest
 from tempolake.cli import main
 from tempolake.plans.config import plan_from_json
 from tempolake.sources.literal import literal_frame
-from tests.helpers import at, bag, data_files
+from tests.helpers import at, bag, data_files, records
 
-PLAN = Path(__file__).parents[1] / "examples" / "database_plan.json"
+EXAMPLES = Path(__file__).parents[1] / "examples"
+PLAN = EXAMPLES / "database_plan.json"
 COLUMNS = {
     "listeners": "user_id INT, country STRING, subscription_type STRING, updated_at TIMESTAMP_NTZ",
     "tracks": "track_id INT, track_name STRING, duration_sec INT, updated_at TIMESTAMP_NTZ",
@@ -52,8 +54,42 @@ def test_two_loads_from_a_database_and_a_run_without_news(spark, lake, tmp_path)
         [("a b", "low", None), ("c", "medium", WEDNESDAY), ("c", "high", None)]
     )
     assert gold("factstream", "stream_id", "listen_duration") == bag([(1, 100), (2, 60)])
-    main(["serve", "user_weekly_kpis", *where, "--output", str(tmp_path / "served")])
-    assert bag(spark.read.parquet(str(tmp_path / "served"))) == bag([(2025, 41, "Basic", 1, 3, 210)])
+    served = str(tmp_path / "served")
+    main(["serve", "user_weekly_kpis", *where, "--output", served])
+    assert bag(spark.read.parquet(served)) == bag([(2025, 41, "Basic", 1, 3, 210)])
+
+    count_once = tmp_path / "count_once.json"
+    count_once.write_text(json.dumps(json.loads(PLAN.read_text()) | {"count_once": True}))
+    main(["gold", *where, "--plan", str(count_once)])
+    assert gold("user_weekly_kpis", "total_streams", "total_listen_duration") == bag([(2, 160)])
+
+
+def test_layer_by_layer_with_a_backfill_and_a_join(spark, lake, folders, tmp_path):
+    where, source = ["--lake", lake.root.uri, "--name", lake.name], ["--data", folders["odd"]]
+    main(["ingest", *where, *source])
+    main(["ingest", *where, *source, "--table", "fact_stream", "--from-date", "2026-01-01"])
+    main(["silver", *where])
+    main(["gold", *where])
+    main(["live", "track_totals", *where])
+    main(["join", str(EXAMPLES / "plays_with_names.json"), *where, "--output", f"{tmp_path}/wide"])
+
+    plays = records(folders["odd"], "FROM fact_stream WHERE stream_timestamp IS NOT NULL")
+    backfilled = [play for play in plays if play["stream_timestamp"] > at("2026-01-01")]
+    joined = spark.read.parquet(f"{tmp_path}/wide")
+    assert bag(joined.select("stream_id")) == bag([p["stream_id"]] for p in plays + backfilled)
+    assert joined.dropna(subset=["user_name", "track_name"]).count() > 0
+    totals = spark.table(f"{lake.name}_gold.track_totals").select("track_id", "total_streams")
+    upserted = spark.table(f"{lake.name}_gold.factstream")
+    assert bag(totals) == bag(upserted.groupBy("track_id").count())
+
+
+def test_the_example_in_the_readme_runs(spark, folders, tmp_path):
+    readme = (EXAMPLES.parent / "README.md").read_text("utf-8")
+    names = {"spark": spark, "lake_folder": str(tmp_path), "data_folder": folders["odd"]}
+    exec(readme.split("```python")[1].split("```")[0], names)
+    dated = "FROM dim_user WHERE user_id IS NOT NULL AND updated_at IS NOT NULL"
+    users = {(row["user_id"],) for row in records(folders["odd"], dated)}
+    assert bag(names["current_users"].select("user_id")) == bag(users)
 
 
 def test_listing_and_running_queries(spark, folders, capsys):
@@ -67,3 +103,8 @@ def test_a_misspelt_plan_field_is_an_error():
     entry = '{"table": "t", "change_column": "c", "keys": ["k"], "form_date": "2025-01-01"}'
     with pytest.raises(TypeError, match="form_date"):
         plan_from_json(f'{{"tables": [{entry}]}}')
+
+
+def test_a_report_without_its_tables_is_an_error():
+    with pytest.raises(ValueError, match="factstream"):
+        plan_from_json('{"tables": [], "reports": ["avg_listen_duration_per_device"]}')

@@ -56,11 +56,15 @@ def test_a_flow_that_fails_after_staging_resumes(lake):
     assert flow.staging.table.read().count() == 2
 
 
+@pytest.mark.parametrize("rows_per_range", [15, 1000])
 @pytest.mark.parametrize("keep_history, untracked", [(False, None), (True, ())])
-def test_any_order_of_arrival_gives_what_the_whole_log_does(lake, keep_history, untracked):
+def test_any_order_of_arrival_gives_what_the_whole_log_does(
+    lake, keep_history, untracked, rows_per_range
+):
     changes = replace(CHANGES, untracked=untracked)
     spec = FlowSpec("log", "things", changes, keep_history, deletes=DeleteFeed("notices", "gone"))
     flow, generator = ChangeFlow(lake, spec), random.Random(5)
+    flow.merged.rows_per_range = rows_per_range
 
     def draw(count, *pools):
         return [tuple(map(generator.choice, pools)) for _ in range(count)]
@@ -72,7 +76,9 @@ def test_any_order_of_arrival_gives_what_the_whole_log_does(lake, keep_history,
 
     log, notices = (BatchLog(lake, "silver", name).read() for name in ("log", "notices"))
     at_once = scd.history if keep_history else scd.current_rows
-    assert bag(flow.read()) == bag(at_once(scd.with_deletes(log, notices, changes, "gone"), changes))
+    whole_log = scd.with_deletes(log, notices, changes, "gone")
+    assert bag(flow.read()) == bag(at_once(whole_log, changes))
+    assert (len(flow.merged.data.children()) > 1) == (rows_per_range == 15)
 
 
 def test_incremental_kpis_equal_a_full_recomputation_despite_repeats(spark, lake, folders):

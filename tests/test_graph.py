@@ -8,7 +8,7 @@ import pytest
 from tempolake.analytics.queries import track_influence
 from tempolake.operators.graph import connected_components, pagerank
 from tempolake.sources.literal import literal_frame
-from tests.helpers import upserted_plays
+from tests.helpers import bag, upserted_plays
 
 
 def pagerank_by_hand(weights, iterations):
@@ -28,7 +28,8 @@ def pagerank_by_hand(weights, iterations):
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_track_influence(spark, folders, tables):
-    plays = [p for p in upserted_plays(folders[tables]) if None not in (p["user_id"], p["track_id"])]
+    plays = upserted_plays(folders[tables])
+    plays = [play for play in plays if None not in (play["user_id"], play["track_id"])]
     weights = Counter(
         (a["track_id"], b["track_id"])
         for a, b in pairwise(sorted(plays, key=lambda play: play["user_id"]))
@@ -54,4 +55,4 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     rows = [*pairwise(chain), *((hub[-1], node) for node in hub), *pairwise(cycle), (5000, 5000)]
     found = connected_components(literal_frame(spark, rows, "source INT, target INT"))
     expected = {node: min(group) for group in (chain, hub, cycle) for node in group}
-    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert bag(found) == bag((node, lowest) for node, lowest in expected.items() if node != lowest)

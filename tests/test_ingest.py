@@ -34,7 +34,8 @@ def embedded_database():
 
 def stored_ids(lake):
     bronze = Bronze(lake, SPEC.table)
-    return sorted(row.id for row in bronze.read(bronze.infer_schema(bronze.extracts()[0])).collect())
+    stored = bronze.read(bronze.infer_schema(bronze.extracts()[0]))
+    return sorted(row.id for row in stored.collect())
 
 
 def test_only_rows_strictly_above_the_mark_are_copied(lake, source):
@@ -95,7 +96,10 @@ def test_rows_that_arrive_during_a_copy_wait_for_the_next_run(spark, lake, tmp_p
 
     def arrive(*row):
         writer = literal_frame(spark, [row], COLUMNS).write.mode("append")
-        writer.parquet(str(tmp_path)) if kind == "files" else writer.jdbc(connection.url, '"events"')
+        if kind == "files":
+            writer.parquet(str(tmp_path))
+        else:
+            writer.jdbc(connection.url, '"events"')
 
     def open_source():
         if kind == "files":

@@ -9,8 +9,9 @@ from tests.helpers import bag, final_plan, largest_task_share
 
 
 def star(facts, dimension, key, how):
-    condition = f"f.{key} = d.{key}"
-    return joins.star_join([JoinStep(facts, "f", ["f.*"]), JoinStep(dimension, "d", ["id"], condition)])
+    """A star join of two tables, which is always a left join."""
+    step = JoinStep(dimension, "d", ["d.id"], f"f.{key} = d.{key}")
+    return joins.star_join([JoinStep(facts, "f", ["f.*"]), step])
 
 
 @pytest.fixture
@@ -30,7 +31,8 @@ def cluster(spark):
 def skewed_tables(session, hot_key):
     """Facts of which a third have one key, and a deduplicated dimension."""
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 1000).alias("key")
-    facts = session.range(0, 30_000, numPartitions=16).select(key, F.xxhash64("id").alias("payload"))
+    payload = F.xxhash64("id").alias("payload")
+    facts = session.range(0, 30_000, numPartitions=16).select(key, payload)
     changes = session.range(2700).select((F.col("id") % 900).alias("key"), "id")
     return facts, first_per_key(changes, ["key"], ["id"])
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempolake.lake import BatchLog, Draft, KeyedTable, Lake, Table
+from tempolake.lake.key_ranges import KeyRanges
 from tempolake.lake.schemas import SchemaConflict
 from tempolake.scratch import scratch_folder
 from tempolake.sources.literal import literal_frame
@@ -95,6 +96,43 @@ def test_a_replaced_table_has_only_the_new_rows(spark, tmp_path):
     assert bag(table.read()) == bag([(0, True), (1, True)])
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark, lake):
+    table = Table(lake, "gold", "report")
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(5).selectExpr("1 / id AS ratio"))
+    assert (bag(table.read()), table.superseded()) == (bag([(0,), (1,)]), [])
+
+
+def test_a_reader_with_its_own_catalog_sees_a_replacement(spark, lake):
+    writer = Table(lake, "gold", "report")
+    reader = Table(Lake(spark, lake.root.uri, f"{lake.name}_reader"), "gold", "report")
+    for size in (1, 2):
+        writer.replace(spark.range(size))
+        assert reader.read().count() == size
+
+
+def test_a_foreign_table_of_the_same_name_is_left_alone(spark, lake):
+    table = Table(lake, "gold", "taken")
+    spark.sql(f"CREATE DATABASE {table.database}")
+    spark.range(3).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="isn't part of a lake"):
+        table.replace(spark.range(1))
+    assert spark.table(table.name).count() == 3
+
+
+def test_key_ranges_are_ordered_few_and_finest_at_the_newest_keys(spark):
+    newest = 10**15
+    ranges = KeyRanges.fit(spark.range(newest - 10_000, newest), "id", rows_per_range=100)
+    scattered = [sign * 3**power for power in range(40) for sign in (1, -1)] + [2**63 - 1]
+    keys = sorted([*scattered, *range(newest, newest + 1000)])
+    rows = literal_frame(spark, [(key,) for key in keys], "id BIGINT")
+    number = dict(rows.select("id", ranges.number(rows.schema["id"])).collect())
+    assert [number[key] for key in keys] == sorted(number.values())
+    assert number[newest + 999] - number[newest] in (9, 10, 11)
+    assert max(map(abs, number.values())) < 5000
+
+
 def test_an_unpublished_draft_leaves_nothing(spark, lake):
     with pytest.raises(Interrupted), Draft(lake.root) as draft:
         spark.range(3).write.parquet(draft.uri)

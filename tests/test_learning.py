@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.model import USERS
 from tempolake.learning import churn, forecast, queries, recommendations, skips
+from tempolake.model import USERS
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
 from tests.helpers import at, bag, upserted_plays
@@ -47,10 +47,13 @@ def area_under_curve(outcomes, scores):
 
 def test_recommendations_beat_the_most_popular_tracks(spark, folders, plays):
     earlier, later = split(plays, 14, "user_id", "track_id")
-    heard, heard_later = (per_user(part, lambda play: play["track_id"]) for part in (earlier, later))
+    heard, heard_later = (per_user(part, lambda p: p["track_id"]) for part in (earlier, later))
     listeners = Counter(track for tracks in heard.values() for track in set(tracks))
     popular = sorted(listeners, key=lambda track: (-listeners[track], track))
-    baseline = {user: list(islice((t for t in popular if t not in heard[user]), 10)) for user in heard}
+    baseline = {
+        user: list(islice((track for track in popular if track not in heard[user]), 10))
+        for user in heard
+    }
 
     rows = queries.track_recommendations(spark, folders["medium"]).collect()
     chosen = per_user(rows, lambda row: row.track_id)

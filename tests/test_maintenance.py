@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tempolake.lake import Table
+from tempolake.lake import BatchLog, Table
 from tempolake.maintenance import compaction
 from tempolake.maintenance.erasure import Erasure, ErasureReport
 from tempolake.maintenance.queries import PERSONAL_DATA, user_erasure
@@ -9,7 +9,7 @@ from tempolake.model import DATES, PLAYS, TRACKS, USERS
 from tempolake.quality.quarantine import Quarantine, with_faults
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
-from tests.helpers import Interrupted, bag, data_files, interrupt, records
+from tests.helpers import Interrupted, bag, data_files, interrupt, largest_task_share, records
 
 # Erasing user 1 leaves part 1 alone, thins out part 2, and empties parts 3 and null.
 KEPT = [(2, 1), (None, 1), (2, 2), (None, 2)]
@@ -89,6 +89,21 @@ def test_new_files_that_lack_rows_never_replace_the_old(fragmented, monkeypatch)
     assert data_files(fragmented.home) == files
 
 
+def test_a_busy_date_is_written_by_many_tasks_even_if_its_rows_are_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 9000, numPartitions=16).selectExpr("IF(id % 2 = 0, 0, id) AS day")
+    assert largest_task_share(compaction.sort_evenly(rows, ["day"])) < 0.25
+
+
+def test_the_log_of_a_stream_is_never_rewritten(spark, lake, notices):
+    BatchLog(lake, "silver", "log").append_batch(0, notices)
+    with pytest.raises(ValueError, match="stream"):
+        Erasure(lake, "silver", "log", "user_id").run(notices)
+    with pytest.raises(ValueError, match="stream"):
+        compaction.compact_plays(Table(lake, "silver", "log"))
+
+
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, lake, folders):
     plays, *dimensions = map(Dataset(spark, folders["odd"]).read, (PLAYS, USERS, TRACKS, DATES))
     quarantine = Quarantine(lake, "plays")

@@ -5,11 +5,14 @@ from operator import itemgetter
 
 import pytest
 
-from tempolake.catalog import all_queries, sql_of
-from tests.helpers import assert_same_table, run_sql
+from tempolake.catalog import all_queries
+from tests.helpers import assert_same_table, run_sql, sql_of
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
-CASES = [("small", "spark"), ("odd", "spark"), ("odd", "at_scale"), ("empty", "spark")]
+# The jobs that only carry a table from layer to layer have no joins that could be salted.
+LAYER_JOBS = ("source_", "ingest_", "silver_", "gold_", "scd2_", "fact_upsert_", "layer_")
+CASES = [(name, tables, "spark") for tables in ("small", "odd", "empty") for name in QUERIES]
+CASES += [(name, "odd", "at_scale") for name in QUERIES if not name.startswith(LAYER_JOBS)]
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +30,7 @@ def results(request, spark, at_scale, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables, session", CASES)
+@pytest.mark.parametrize("name, tables, session", CASES)
 def test_query_matches_its_sql(results, folders, name, tables, session):
     expected = run_sql(folders[tables], sql_of(QUERIES[name]))
     assert_same_table(results[name, tables, session].result(), expected)

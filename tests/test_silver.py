@@ -3,12 +3,13 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tempolake.lake import Lake
+from tempolake.lake import BatchLog, Lake
 from tempolake.silver import queries
 from tempolake.silver.repair import repair_silver
 from tempolake.silver.stored_schema import evolve
 from tempolake.silver.stream import SilverSpec, SilverStream, refresh_silver
 from tempolake.sources.literal import literal_frame
+from tempolake.streaming.dedup import append_first_seen
 from tests.helpers import at, bag, data_files, forget_last_commit, records
 
 
@@ -29,6 +30,17 @@ def test_seen_keys_are_remembered_across_restarts(lake):
     assert dict(restarted.read().collect()) == dict.fromkeys([1, 2, 3, None], "first")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "200", "-1"])
+def test_seen_keys_are_found_however_large_the_table_and_the_batch(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    kept = BatchLog(Lake.scratch(session), "silver", "kept")
+    for batch_id, ids in enumerate([[1, 3, 5, 7, None], [3, 4, 4, 5, None], [None]]):
+        batch = literal_frame(session, [(key, batch_id) for key in ids], "id INT, batch INT")
+        append_first_seen(batch, batch_id, kept, ["id"], ["batch"])
+    assert bag(kept.read()) == bag([(1, 0), (3, 0), (4, 1), (5, 0), (7, 0), (None, 0)])
+
+
 @pytest.mark.parametrize(
     "options", [{}, {"unique_by": ("id",)}, {"declared": "id INT, name STRING", "rescue": True}]
 )

@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tempolake.catalog import sql_of
 from tempolake.ingest.bronze import Bronze
 from tempolake.lake import Lake
 from tempolake.model import PLAYS, STAR, USERS
@@ -20,7 +19,7 @@ from tempolake.streaming.plays_after_update import PlaysAfterUpdate
 from tempolake.streaming.sessions import Sessions
 from tempolake.streaming.track_totals import TrackTotals
 from tempolake.streaming.trending_tracks import TrendingTracks
-from tests.helpers import assert_same_table, bag, forget_last_commit, interrupt, run_sql
+from tests.helpers import assert_same_table, bag, forget_last_commit, interrupt, run_sql, sql_of
 
 LIVE_TABLES = {
     EnrichedPlays: queries.stream_enrich_plays,
@@ -49,10 +48,6 @@ def after_interruptions(spark, folders):
 
 
 def stop_before_commit(table):
-    if isinstance(table, EnrichedPlays):
-        table.refresh()
-        forget_last_commit(table.table.checkpoint)
-        return
     apply = table.apply
     table.apply = lambda batch, batch_id: interrupt(apply(batch, batch_id))
     with pytest.raises(StreamingQueryException, match="Interrupted"):
@@ -89,6 +84,18 @@ def test_the_monitor_resumes_and_restarts_a_stream_for_new_columns(spark, lake):
     assert bag(monitor.log().where("event = 'batch'").select("rows_read")) == bag([(1,)])
 
 
+def test_a_resumed_monitor_reports_only_what_its_own_batches_read(spark, lake):
+    stream = SilverStream(lake, SilverSpec("feed", unique_by=("id",)))
+    stream.bronze.publish(spark.range(5))
+    stream.refresh()
+    forget_last_commit(stream.table.checkpoint)
+    stream.bronze.publish(spark.range(4, 6))
+    with FreshnessMonitor(lake, [stream.spec], QUICKLY) as monitor:
+        monitor.watch(until_caught_up=True)
+    batches = monitor.log().where("event = 'batch'").select("batch_id", "rows_read")
+    assert (bag(batches), stream.read().count()) == (bag([(0, 0), (1, 2)]), 6)
+
+
 def test_the_monitor_alerts_once_on_a_stall(spark, lake):
     alerts, bronze = [], Bronze(lake, "feed")
     bronze.publish(spark.range(1))
