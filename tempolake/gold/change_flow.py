@@ -11,7 +11,7 @@ from tempolake.lake.keyed_table import KEY_RANGE
 from tempolake.operators import scd
 from tempolake.operators.expectations import Rules, expect_or_drop
 from tempolake.parallel import run_together
-from tempolake.streaming.runner import run_batches
+from tempolake.streaming.runner import resume_point, run_batches
 
 
 @dataclass(frozen=True)
@@ -58,12 +58,15 @@ class ChangeFlow:
         self.name = f"{self.merged.database}.{spec.target}"
 
     def refresh(self) -> None:
-        """Apply what has arrived since the last run."""
-        changes = Table(self.lake, "silver", self.spec.source).stream()
+        """Apply what has arrived since the last run, or everything if silver has been rebuilt."""
+        sources = [Table(self.lake, "silver", self.spec.source)]
+        changes = sources[0].stream()
         if deletes := self.spec.deletes:
-            notices = Table(self.lake, "silver", deletes.table).stream()
+            sources.append(Table(self.lake, "silver", deletes.table))
+            notices = sources[1].stream()
             changes = scd.with_deletes(changes, notices, self.spec.changes, deletes.deleted_at)
-        run_batches(changes, self.merged.checkpoint, self.apply)
+        outputs = [self.merged, self.unsequenced, *self.staging.outputs]
+        run_batches(changes, resume_point(sources, outputs), self.apply)
         if not self.merged.exists():
             self.staging.table.declare(changes.schema)
             self.merged.declare(self._combine(self.staging.table.read()).schema)

@@ -7,7 +7,7 @@ from tempolake.lake import BatchLog, Lake, Table
 from tempolake.model import LOAD
 from tempolake.operators.expectations import Rules, expect_or_drop, meets, meets_all
 from tempolake.sources.literal import literal_frame
-from tempolake.streaming.runner import run_batches
+from tempolake.streaming.runner import resume_point, run_batches
 
 _METRICS = (
     "batch_id BIGINT, load_no INT, rule_name STRING, passed BIGINT, failed BIGINT, "
@@ -26,6 +26,7 @@ class Staging:
         self.rules = rules
         self.table = BatchLog(lake, "gold", f"{name}_staging")
         self._metrics = BatchLog(lake, "gold", f"{name}_expectations")
+        self.outputs = [self.table, self._metrics]
 
     def refresh(self, source: Table) -> None:
         """Stage the rows that were appended to `source` since the last run."""
@@ -34,7 +35,7 @@ class Staging:
             self.append(batch, batch_id)
             self.record_counts(batch_id)
 
-        run_batches(source.stream(), self.table.checkpoint, stage)
+        run_batches(source.stream(), resume_point([source], self.outputs), stage)
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Stage one batch, exactly once, and return its staged rows."""

@@ -19,6 +19,8 @@ class BatchLog(Table):
     the table an exactly-once sink for `foreachBatch`.
     """
 
+    _append_only = True
+
     def append_batch(
         self, batch_id: int, rows: DataFrame, observation: Observation | None = None
     ) -> DataFrame:

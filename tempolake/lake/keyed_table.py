@@ -52,16 +52,14 @@ class KeyedTable(Table):
     ) -> None:
         """Fold one batch into the table, exactly once.
 
-        An earlier attempt at this batch may have stopped with some ranges replaced, and one
-        missing. A repeated batch therefore doesn't trust its ranges, but rebuilds them from
-        `all_changes`: every change so far, this batch's included.
+        A repeated batch rebuilds its ranges from `all_changes`: every change so far, its own too.
         """
         key_range = self._key_range(changes)
         ranges = _distinct(changes, key_range)
         if not ranges:
             self.declare(self.combine(changes).schema)
             return
-        first_attempt = (self.folder / "attempted" / str(batch_id)).create_marker()
+        first_attempt = self.begin_attempt(batch_id)
         rows = changes if first_attempt else all_changes().where(key_range.isin(ranges))
         stored = self._read_ranges(ranges) if first_attempt and self.exists() else rows.limit(0)
 

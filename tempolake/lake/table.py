@@ -18,6 +18,7 @@ from tempolake.lake.schemas import merge_schemas
 from tempolake.scratch import scratch_folder
 from tempolake.sources.literal import empty_frame
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _COMMENT_PREFIX = "tempolake definition "
 # How Spark names the partition of rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +37,14 @@ class Lake:
         """An empty lake with a name of its own, in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark), f"tempolake_{uuid4().hex[:12]}")
 
+    def with_shuffles_of(self, partitions: int) -> Lake:
+        """The same lake, seen from a session that shuffles into at most this many partitions."""
+        if int(self.spark.conf.get(_SHUFFLE_PARTITIONS)) <= partitions:
+            return self
+        session = self.spark.newSession()
+        session.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        return Lake(session, self.root.uri, self.name)
+
 
 @dataclass(frozen=True)
 class _Definition:
@@ -44,6 +53,7 @@ class _Definition:
     generation: int = 1
     fields: list[dict[str, Any]] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
+    append_only: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -54,10 +64,12 @@ class Table:
     """A named external table. One writer at a time is assumed.
 
     Its definition is kept beside its files, so a session without a lasting catalog, or with an
-    outdated one, registers it again. The rows and the progress of the job that writes them lie in
-    a numbered subfolder, and the table changes over to another by replacing its definition.
+    outdated one, registers it again. The rows and whatever state belongs to them lie in a
+    numbered subfolder, and the table changes over to another by replacing its definition.
     """
 
+    _append_only = False
+
     def __init__(self, lake: Lake, layer: str, name: str):
         self.spark = lake.spark
         self.database = f"{lake.name}_{layer}"
@@ -75,11 +87,6 @@ class Table:
     def data(self) -> Location:
         return self.folder / "data"
 
-    @property
-    def checkpoint(self) -> Location:
-        """Where the stream that writes this table keeps its progress."""
-        return self.folder / "checkpoint"
-
     @property
     def schema(self) -> StructType:
         return self._definition().schema
@@ -88,13 +95,25 @@ class Table:
     def partition_by(self) -> list[str]:
         return self._definition().partition_by
 
+    @property
+    def is_log(self) -> bool:
+        """Whether rows come in batches, whose files streams know by name and so must stay."""
+        return self._definition().append_only
+
     def exists(self) -> bool:
         return bool(self._definition().fields)
 
-    def is_log(self) -> bool:
-        """Whether rows come in batches, whose files streams know by name and so must stay."""
-        in_subfolders = any("." not in child.name for child in self.data.children())
-        return not self.partition_by and (in_subfolders or self.checkpoint.exists())
+    def partitions(self) -> dict[str, Location]:
+        """The folder of each value of the partition column, by that value as text."""
+        return {unquote(each.name.partition("=")[2]): each for each in self.data.children()}
+
+    def begin_attempt(self, batch_id: int) -> bool:
+        """Note that partitions are about to be replaced for a batch, and tell if that is new.
+
+        An earlier attempt may have stopped with some of them replaced and one missing. A repeated
+        batch must therefore rebuild its partitions from a log, and not from what they hold.
+        """
+        return (self.folder / "attempted" / str(batch_id)).create_marker()
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
@@ -139,8 +158,8 @@ class Table:
         # Spark leaves a partition as it was if it gets no rows, so those are written one by one.
         emptied = {_NULL_PARTITION if value is None else str(value) for value in values}
         emptied -= set(written.get["names"])
-        for partition in self.data.children() if emptied else ():
-            if unquote(partition.name.partition("=")[2]) in emptied:
+        for name, partition in self.partitions().items() if emptied else ():
+            if name in emptied:
                 nothing = empty_frame(self.spark, rows.drop(column).schema)
                 nothing.write.parquet(partition.uri, mode="overwrite")
 
@@ -174,8 +193,10 @@ class Table:
 
     def _define(self, generation: int, schema: StructType, partition_by: Sequence[str]) -> None:
         fields = schema.toNullable().jsonValue()["fields"]
-        definition = _Definition(generation, fields, list(partition_by))
-        if definition != self._definition():
+        stored = self._definition()
+        append_only = self._append_only or stored.append_only
+        definition = _Definition(generation, fields, list(partition_by), append_only)
+        if definition != stored:
             self._document.replace_json(asdict(definition))
         self._register()
 

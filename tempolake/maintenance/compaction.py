@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from tempolake.lake import Draft, Table
 from tempolake.model import LOAD, PLAYS
+from tempolake.operators.joins import null_safe_join
+from tempolake.streaming.runner import checkpoints_of
+
+# A file gets up to this share of the table, within these limits on its rows.
+TABLE_SHARE_PER_FILE = 1 / 32
+MIN_FILE_ROWS, MAX_FILE_ROWS = 50_000, 5_000_000
 
 
 def compact_by_date(
@@ -18,24 +24,31 @@ def compact_by_date(
     table switches to the new files in one step, once their row count has been checked, and its
     old files stay behind.
     """
-    if table.is_log() or table.checkpoint.exists():
+    if table.is_log or checkpoints_of(table).exists():
         raise ValueError(f"{table.name} is kept by a stream, which couldn't resume afterwards")
     rows = table.read().withColumn(date_column, F.to_date(time_column))
+    rows_per_file = min(max(rows.count() * TABLE_SHARE_PER_FILE, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    laid_out = group_into_files(rows, date_column, rows_per_file)
     with Draft(table.home) as draft:
-        draft.write_rows(sort_evenly(rows, [date_column, *sort_by]), [date_column])
+        draft.write_rows(laid_out.sortWithinPartitions(date_column, *sort_by), [date_column])
         written, stored = draft.read_rows(rows.schema).count(), table.read().count()
         if written != stored:
             raise RuntimeError(f"{table.name} has {stored} rows, but its new files have {written}")
         table.switch_to(draft, rows.schema, [date_column])
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into tasks of equal size. Many equal rows are divided by where they came from."""
+def group_into_files(rows: DataFrame, date_column: str, rows_per_file: float) -> DataFrame:
+    """Shuffle each date to as many tasks as it fills files, even if all its rows are copies.
+
+    What is broadcast has one number per date, so the calendar bounds its size.
+    """
+    files = rows.groupBy(date_column).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    file_number = F.pmod(F.xxhash64(F.spark_partition_id(), rows.columns[0]), F.col("_files"))
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
+        null_safe_join(rows, F.broadcast(files), [date_column])
+        .withColumn("_file", file_number)
+        .repartition(date_column, "_file")
+        .select(rows.columns)
     )
 
 

@@ -38,7 +38,7 @@ class Erasure:
 
     def run(self, keys: DataFrame) -> ErasureReport:
         """Remove every row whose key occurs in `keys`. Rows with a null key always stay."""
-        if self.table.is_log():
+        if self.table.is_log:
             raise ValueError(f"{self.table.name} is a stream's log, and cannot be rewritten")
         self._finish_pending()
         doomed, stored = keys.select(self.key).distinct(), self.table.read()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tempolake.operators.joins import lookup, skewed_join
 from tempolake.scratch import materialize
 
+EDGES_PER_TASK = 2_000_000
+
 
 def pagerank(
     edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_lane: int = 100_000
@@ -24,6 +26,7 @@ def pagerank(
     nodes = materialize(_out_totals(edges, edges_per_lane))
     node_count = nodes.count()
     scores = nodes.select("node", "lanes", F.lit(1 / max(node_count, 1)).alias("score"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     links = (
         lookup(edges.withColumnRenamed("source", "node"), nodes, "node")
         .select(
@@ -32,7 +35,7 @@ def pagerank(
             "target",
             (F.col("weight") / F.col("out_weight")).alias("share"),
         )
-        .repartition("node", "lane")
+        .repartition(max(cores, edges.count() // EDGES_PER_TASK), "node", "lane")
         .sortWithinPartitions("node", "lane")
         .persist()
     )

@@ -20,7 +20,7 @@ def repair_silver(lake: Lake, specs: Sequence[SilverSpec]) -> DataFrame:
     """Rebuild from bronze each table that has foreign columns, and report on every table.
 
     Bronze and the healthy tables aren't touched. If the job stops midway, the next ordinary
-    refresh completes the rebuild.
+    refresh completes the rebuild. Gold tables notice it, and are built anew when next refreshed.
     """
 
     def repair(spec: SilverSpec) -> tuple:

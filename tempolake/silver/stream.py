@@ -71,6 +71,10 @@ class SilverStream:
     def stored_schema(self) -> Location:
         return self.table.folder / "bronze_schema.json"
 
+    @property
+    def checkpoint(self) -> Location:
+        return self.table.folder / "checkpoint"
+
     def read(self) -> DataFrame:
         """The silver table, which is empty before the first run."""
         return self.table.read() if self.table.exists() else self._without_rows()
@@ -92,13 +96,13 @@ class SilverStream:
         if spec.rescue:
             table.declare(self.expected_schema())
             names = arrivals.select(_EXTRACT)
-            return start_batches(names, table.checkpoint, self._append_rescued, every)
+            return start_batches(names, self.checkpoint, self._append_rescued, every)
         rows = self._cleaned(arrivals)
         if spec.unique_by:
             table.declare(rows.drop(_EXTRACT).schema)
-            return start_batches(rows, table.checkpoint, self._append, every)
+            return start_batches(rows, self.checkpoint, self._append, every)
         counted = rows.drop(_EXTRACT).observe("appended", F.count("*").alias("rows"))
-        return start_appending(counted, table, every)
+        return start_appending(counted, self.checkpoint, table, every)
 
     def batches(self, query: StreamingQuery, after: int = -1) -> Iterator[SilverBatch]:
         """The recent batches of a query from `start` whose number is above `after`."""

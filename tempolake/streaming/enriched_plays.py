@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tempolake.gold.change_flow import ChangeFlow
 from tempolake.gold.tables import GOLD
 from tempolake.lake import BatchLog, Lake
-from tempolake.model import LOAD, PLAYS, USERS
+from tempolake.model import LOAD, USERS
 from tempolake.operators.joins import lookup
 from tempolake.streaming.live_table import LiveTable
 
@@ -32,12 +32,11 @@ class EnrichedPlays(LiveTable):
         self._users.refresh()
         super().refresh()
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, plays: DataFrame) -> DataFrame:
         users = self._users.read().select(
             "user_id", "country", "subscription_type", F.col("updated_at").alias("user_version_at")
         )
-        plays = self.silver(PLAYS).select("stream_id", LOAD, "user_id")
-        return lookup(plays, users, "user_id", "left")
+        return lookup(plays.select("stream_id", LOAD, "user_id"), users, "user_id", "left")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append_batch(batch_id, batch)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import epoch_seconds, hour_start
 from tempolake.lake import BatchLog, KeyedTable, Lake
-from tempolake.model import PLAYS
 from tempolake.operators.ranking import first_per_key
 from tempolake.streaming.live_table import LiveTable
 
 _KEYS = ["hour_start", "device_type"]
+# The state has one row per open hour and device, however many plays there are.
+_STATE_PARTITIONS = 16
 _SECONDS_BEFORE_1970 = int((date(1970, 1, 1) - date.min).total_seconds())
 
 
@@ -29,18 +30,18 @@ class HourlyDevices(LiveTable):
     output_mode = "update"
 
     def __init__(self, lake: Lake, lateness: timedelta = timedelta(hours=24)):
-        super().__init__(lake, KeyedTable(lake, "gold", "hourly_devices", _KEYS, _newest_update))
+        table = KeyedTable(lake, "gold", "hourly_devices", _KEYS, _newest_update)
         self.lateness = lateness
         self._updates = BatchLog(lake, "gold", "hourly_devices_updates")
+        super().__init__(lake.with_shuffles_of(_STATE_PARTITIONS), table, [self._updates])
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, plays: DataFrame) -> DataFrame:
         played_at = F.col("stream_timestamp")
         # A watermark needs a zoned timestamp after 1970. Counting seconds from year 1 gives one
         # that has the same hours in every session time zone.
         event_time = F.timestamp_seconds(epoch_seconds(played_at) + _SECONDS_BEFORE_1970)
         return (
-            self.silver(PLAYS)
-            .where(played_at.isNotNull())
+            plays.where(played_at.isNotNull())
             .withColumns({"event_time": event_time, "hour_start": hour_start(played_at)})
             .withWatermark("event_time", f"{int(self.lateness.total_seconds())} seconds")
             .groupBy(F.window("event_time", "1 hour"), *_KEYS)

@@ -1,41 +1,50 @@
 """The common frame of gold tables that follow the silver stream of plays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tempolake.lake import Lake, Table
-from tempolake.model import Feed
-from tempolake.streaming.runner import run_batches
+from tempolake.model import PLAYS, Feed
+from tempolake.streaming.runner import resume_point, run_batches
 
 
 class LiveTable(ABC):
-    """A stored table that each run brings up to date with the rows newly appended to silver."""
+    """A stored table that each run brings up to date with the rows newly appended to silver.
+
+    `state` lists the further tables in which the job remembers earlier batches.
+    """
 
     columns: str
+    feeds: Sequence[Feed] = (PLAYS,)
     output_mode = "append"
 
-    def __init__(self, lake: Lake, table: Table):
+    def __init__(self, lake: Lake, table: Table, state: Sequence[Table] = ()):
         self.lake = lake
         self.table = table
-        self.checkpoint = table.home / "checkpoint"
+        self._state = state
 
     @abstractmethod
-    def arrivals(self) -> DataFrame:
-        """The stream that feeds the table."""
+    def arrivals(self, *streams: DataFrame) -> DataFrame:
+        """The stream that feeds the table, given the silver stream of each of its `feeds`."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of `arrivals`. Taking it in again must give the same table."""
 
+    def declare(self) -> None:
+        """Create the table if it is missing."""
+        self.table.declare(StructType.fromDDL(self.columns))
+
     def refresh(self) -> None:
         """Process what has arrived since the last run, and stop."""
-        self.table.declare(StructType.fromDDL(self.columns))
-        run_batches(self.arrivals(), self.checkpoint, self.apply, self.output_mode)
+        sources = [Table(self.lake, "silver", feed.name) for feed in self.feeds]
+        checkpoint = resume_point(sources, [self.table, *self._state])
+        self.declare()
+        arrivals = self.arrivals(*(source.stream() for source in sources))
+        run_batches(arrivals, checkpoint, self.apply, self.output_mode)
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-    def silver(self, feed: Feed) -> DataFrame:
-        return Table(self.lake, "silver", feed.name).stream()

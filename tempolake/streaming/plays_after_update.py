@@ -31,16 +31,17 @@ class PlaysAfterUpdate(LiveTable):
         "user_id BIGINT, updated_at TIMESTAMP_NTZ, subscription_type STRING, stream_id BIGINT, "
         "stream_timestamp TIMESTAMP_NTZ, track_id BIGINT"
     )
+    feeds = (USERS, PLAYS)
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, BatchLog(lake, "gold", "plays_after_update"))
+        table = BatchLog(lake, "gold", "plays_after_update")
         self._updates = BatchLog(lake, "gold", "plays_after_update_updates")
         self._plays = BatchLog(lake, "gold", "plays_after_update_plays")
+        super().__init__(lake, table, [self._updates, self._plays])
 
-    def arrivals(self) -> DataFrame:
-        updates = self.silver(USERS).select(*_UPDATE, LOAD).dropna(subset=_UPDATE_KEY)
-        plays = self.silver(PLAYS).select("user_id", *_PLAY, LOAD)
-        return updates.unionByName(plays, allowMissingColumns=True)
+    def arrivals(self, users: DataFrame, plays: DataFrame) -> DataFrame:
+        updates = users.select(*_UPDATE, LOAD).dropna(subset=_UPDATE_KEY)
+        return updates.unionByName(plays.select("user_id", *_PLAY, LOAD), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_update = F.col("updated_at").isNotNull()

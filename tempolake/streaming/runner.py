@@ -4,7 +4,7 @@ With `every`, such as "10 seconds", a stream keeps running on that trigger. With
 processes what has arrived and stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,10 +14,31 @@ from tempolake.lake import Location, Table
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def start_appending(rows: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def checkpoints_of(table: Table) -> Location:
+    """Where the progress of the stream that fills a table from other tables is kept."""
+    return table.home / "checkpoints"
+
+
+def resume_point(sources: Sequence[Table], outputs: Sequence[Table]) -> Location:
+    """The checkpoint for a stream from `sources` into `outputs`, kept with the first of those.
+
+    A source that has been rebuilt delivers all its rows again. So that none counts twice, the
+    outputs then start over, under a new checkpoint.
+    """
+    checkpoints = checkpoints_of(outputs[0])
+    checkpoint = checkpoints / "-".join(source.folder.name for source in sources)
+    if not checkpoint.exists() and checkpoints.exists():
+        for table in outputs:
+            table.start_over()
+    return checkpoint
+
+
+def start_appending(
+    rows: DataFrame, checkpoint: Location, table: Table, every: str | None = None
+) -> StreamingQuery:
     """Append a stream to a named table, exactly once, through Spark's file sink."""
     table.declare(rows.schema)
-    return _writer(rows, table.checkpoint, every).format("parquet").toTable(table.name)
+    return _writer(rows, checkpoint, every).format("parquet").toTable(table.name)
 
 
 def start_batches(

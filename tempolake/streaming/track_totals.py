@@ -24,12 +24,13 @@ class TrackTotals(LiveTable):
     columns = "track_id BIGINT, total_streams BIGINT, total_listen_duration BIGINT"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, KeyedTable(lake, "gold", "track_totals", ["track_id"], _add_up))
+        table = KeyedTable(lake, "gold", "track_totals", ["track_id"], _add_up)
         self._counted = KeyedTable(lake, "gold", "track_totals_counted", ["stream_id"], _newest)
         self._changes = BatchLog(lake, "gold", "track_totals_changes")
+        super().__init__(lake, table, [self._counted, self._changes])
 
-    def arrivals(self) -> DataFrame:
-        return self.silver(PLAYS).select(_PLAY).dropna(subset="stream_timestamp")
+    def arrivals(self, plays: DataFrame) -> DataFrame:
+        return plays.select(_PLAY).dropna(subset="stream_timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # What a batch replaces is stored before the counted rows change, so a repeat finds it.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempolake.gold.kpis import chart
 from tempolake.lake import BatchLog, KeyedTable, Lake, Table
-from tempolake.model import LOAD, PLAYS
+from tempolake.model import LOAD
 from tempolake.streaming.dedup import append_first_seen
 from tempolake.streaming.live_table import LiveTable
 
@@ -22,13 +22,13 @@ class TrendingTracks(LiveTable):
     columns = "window_start DATE, track_id BIGINT, total_streams BIGINT, rank INT"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, Table(lake, "gold", "trending_tracks"))
         self._plays = BatchLog(lake, "gold", "trending_tracks_plays")
         self._daily = KeyedTable(lake, "gold", "daily_track_plays", ["day", "track_id"], _per_day)
+        super().__init__(lake, Table(lake, "gold", "trending_tracks"), [self._plays, self._daily])
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, plays: DataFrame) -> DataFrame:
         day = F.to_date("stream_timestamp").alias("day")
-        return self.silver(PLAYS).select("stream_id", "track_id", day, LOAD)
+        return plays.select("stream_id", "track_id", day, LOAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         plays = _counted(append_first_seen(batch, batch_id, self._plays, ["stream_id"], [LOAD]))

@@ -13,6 +13,7 @@ from tempolake.model import PLAYS, USERS
 from tempolake.operators import scd
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
+from tempolake.streaming.runner import checkpoints_of
 from tests.helpers import at, bag, forget_last_commit, interrupt
 
 CHANGES = scd.ChangeSpec(keys=("id",), sequence_by="seq")
@@ -30,7 +31,7 @@ def test_a_late_change_splits_the_interval_it_falls_in(lake):
     flow.refresh()
     append(lake, 1, [(1, 20, "b"), (1, 20, "b")])
     flow.refresh()
-    forget_last_commit(flow.merged.checkpoint)
+    forget_last_commit(checkpoints_of(flow.merged) / "v1")
     flow.refresh()
 
     expected = [(1, 10, "a", 10, 20), (1, 20, "b", 20, 30), (1, 30, "c", 30, None)]
@@ -56,6 +57,19 @@ def test_a_flow_that_fails_after_staging_resumes(lake):
     assert flow.staging.table.read().count() == 2
 
 
+def test_a_flow_starts_over_when_silver_has_been_rebuilt(lake):
+    flow = ChangeFlow(lake, FLOW)
+    append(lake, 0, [(1, 10, "a", "leaked")], f"{COLUMNS}, foreign STRING")
+    flow.refresh()
+    BatchLog(lake, "silver", "log").start_over()
+    append(lake, 0, [(1, 10, "a"), (2, 10, "b")])
+    for _ in range(2):
+        flow.refresh()
+    assert bag(flow.staging.table.read()) == bag([(1, 10, "a"), (2, 10, "b")])
+    assert bag(flow.read()) == bag([(1, 10, "a", 10, None), (2, 10, "b", 10, None)])
+    assert len(flow.merged.superseded()) == 1
+
+
 @pytest.mark.parametrize("rows_per_range", [15, 1000])
 @pytest.mark.parametrize("keep_history, untracked", [(False, None), (True, ())])
 def test_any_order_of_arrival_gives_what_the_whole_log_does(

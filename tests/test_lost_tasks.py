@@ -9,7 +9,7 @@ from tempolake.ingest.incremental import Ingestion, IngestSpec
 from tempolake.operators.joins import lookup
 from tempolake.silver.stream import SilverSpec, SilverStream
 from tempolake.sources.changes import FrameSource
-from tests.helpers import bag
+from tests.helpers import bag, data_files
 
 ROWS = 4000
 EVERY_ID = bag((number,) for number in range(ROWS))
@@ -51,5 +51,15 @@ def test_silver_and_staging_hold_each_row_once(lake, ids, dying):
     assert bag(staging.metrics().select("passed", "failed")) == bag([(ROWS // 2, ROWS // 2)])
 
 
+def test_a_file_that_a_lost_task_left_in_silver_is_never_read(lake, ids):
+    silver, staging = SilverStream(lake, SilverSpec("events")), Staging(lake, "events", {})
+    silver.bronze.publish(ids)
+    silver.refresh()
+    file = min(data_files(silver.table.data))
+    file.with_name("part-left-behind.parquet").write_bytes(file.read_bytes())
+    staging.refresh(silver.table)
+    assert bag(silver.read()) == bag(staging.table.read()) == EVERY_ID
+
+
 def test_a_salted_join_keeps_each_row_once(ids, dying):
     assert bag(dying(lookup(dying(ids), ids, "id", "left"))) == EVERY_ID

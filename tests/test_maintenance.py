@@ -83,7 +83,7 @@ def test_compacting_twice_changes_no_row(fragmented):
 
 def test_new_files_that_lack_rows_never_replace_the_old(fragmented, monkeypatch):
     files = data_files(fragmented.home)
-    monkeypatch.setattr(compaction, "sort_evenly", lambda rows, order: rows.limit(3))
+    monkeypatch.setattr(compaction, "group_into_files", lambda rows, *_: rows.limit(3))
     with pytest.raises(RuntimeError, match="new files have 3"):
         compaction.compact_plays(fragmented)
     assert data_files(fragmented.home) == files
@@ -92,8 +92,9 @@ def test_new_files_that_lack_rows_never_replace_the_old(fragmented, monkeypatch)
 def test_a_busy_date_is_written_by_many_tasks_even_if_its_rows_are_copies(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(0, 9000, numPartitions=16).selectExpr("IF(id % 2 = 0, 0, id) AS day")
-    assert largest_task_share(compaction.sort_evenly(rows, ["day"])) < 0.25
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = session.range(0, 9000, numPartitions=32).selectExpr("IF(id % 2 = 0, 0, id) AS day")
+    assert largest_task_share(compaction.group_into_files(rows, "day", 200)) < 0.25
 
 
 def test_the_log_of_a_stream_is_never_rewritten(spark, lake, notices):

@@ -49,7 +49,7 @@ def test_a_run_stopped_before_its_commit_doubles_nothing(lake, options):
     for number in (1, 2):
         deliver(stream, [(number, "a")])
         stream.refresh()
-    forget_last_commit(stream.table.checkpoint)
+    forget_last_commit(stream.checkpoint)
     deliver(stream, [(3, "a")])
     stream.refresh()
     assert bag(stream.read().select("id")) == bag([(1,), (2,), (3,)])

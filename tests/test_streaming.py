@@ -6,20 +6,31 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tempolake.ingest.bronze import Bronze
-from tempolake.lake import Lake
+from tempolake.lake import BatchLog, Lake
 from tempolake.model import PLAYS, STAR, USERS
 from tempolake.silver.replay import replay_into_silver
 from tempolake.silver.stream import SilverSpec, SilverStream
 from tempolake.sources.dataset import Dataset
+from tempolake.sources.literal import literal_frame
 from tempolake.streaming import queries
 from tempolake.streaming.enriched_plays import EnrichedPlays
 from tempolake.streaming.hourly_devices import HourlyDevices
 from tempolake.streaming.monitor import FreshnessMonitor
 from tempolake.streaming.plays_after_update import PlaysAfterUpdate
+from tempolake.streaming.runner import checkpoints_of
 from tempolake.streaming.sessions import Sessions
 from tempolake.streaming.track_totals import TrackTotals
 from tempolake.streaming.trending_tracks import TrendingTracks
-from tests.helpers import assert_same_table, bag, forget_last_commit, interrupt, run_sql, sql_of
+from tests.helpers import (
+    assert_same_table,
+    at,
+    bag,
+    data_files,
+    forget_last_commit,
+    interrupt,
+    run_sql,
+    sql_of,
+)
 
 LIVE_TABLES = {
     EnrichedPlays: queries.stream_enrich_plays,
@@ -60,6 +71,36 @@ def test_interruptions_count_nothing_twice(after_interruptions, folders, job):
     assert_same_table(after_interruptions[job].result(), expected)
 
 
+def deliver_plays(table, load_no, *times):
+    """Append one listener's plays at the given times to silver, and refresh a live table."""
+    plays = [(100 * load_no + n, 1, 1, 1, 10, "Phone", at(t), load_no) for n, t in enumerate(times)]
+    rows = literal_frame(table.lake.spark, plays, PLAYS.ddl)
+    BatchLog(table.lake, "silver", PLAYS.name).append_batch(load_no, rows)
+    table.refresh()
+
+
+def test_a_session_moves_on_to_the_next_month_and_earlier_months_stay_untouched(lake):
+    sessions = Sessions(lake)
+    deliver_plays(sessions, 1, "2025-11-05 08:00", "2025-12-31 23:45", "2026-01-01 00:45")
+    november = data_files(sessions.table.partitions()["202511"])
+    deliver_plays(sessions, 2, "2026-01-01 00:15")
+    assert data_files(sessions.table.partitions()["202511"]) == november
+    assert bag(sessions.read().select("session_start", "plays")) == bag(
+        [(at("2025-11-05 08:00"), 1), (at("2025-12-31 23:45"), 3)]
+    )
+
+
+def test_an_hour_closes_a_day_after_its_end_and_its_state_needs_few_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    hours = HourlyDevices(Lake.scratch(session))
+    deliver_plays(hours, 1, "2026-01-02 10:00")
+    deliver_plays(hours, 2, "2026-01-01 09:59:59", "2026-01-01 10:00")
+    open_hours = [(at("2026-01-01 10:00"),), (at("2026-01-02 10:00"),)]
+    assert bag(hours.read().select("hour_start")) == bag(open_hours)
+    assert len((checkpoints_of(hours.table) / "v1" / "state" / "0").children()) == 16
+
+
 def test_the_monitor_accounts_for_every_delivered_row(spark, folders):
     log = queries.stream_freshness_monitor(spark, folders["odd"]).orderBy("logged_at").collect()
     for table in STAR:
@@ -88,7 +129,7 @@ def test_a_resumed_monitor_reports_only_what_its_own_batches_read(spark, lake):
     stream = SilverStream(lake, SilverSpec("feed", unique_by=("id",)))
     stream.bronze.publish(spark.range(5))
     stream.refresh()
-    forget_last_commit(stream.table.checkpoint)
+    forget_last_commit(stream.checkpoint)
     stream.bronze.publish(spark.range(4, 6))
     with FreshnessMonitor(lake, [stream.spec], QUICKLY) as monitor:
         monitor.watch(until_caught_up=True)
