@@ -15,7 +15,16 @@ from tempolake.sources.changes import FrameSource
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.jdbc import Connection, JdbcSource
 from tempolake.sources.literal import literal_frame
-from tests.helpers import Interrupted, at, bag, data_files, final_plan, interrupt, local_path
+from tests.helpers import (
+    Interrupted,
+    at,
+    bag,
+    data_files,
+    final_plan,
+    interrupt,
+    largest_task_share,
+    local_path,
+)
 
 SPEC = IngestSpec("events", "changed")
 COLUMNS = "id BIGINT, changed TIMESTAMP_NTZ"
@@ -155,3 +164,12 @@ def test_a_divided_database_read_keeps_every_value(spark, lake, split_column):
     read = table.changes("changed", str(NOON))
     assert "*GreaterThan(changed" in final_plan(read)
     assert read.rdd.getNumPartitions() == 3
+
+
+def test_readers_get_equal_shares_although_the_ids_cluster(spark):
+    ids = [-(2**63), 1, 2, 3, *range(10**9, 10**9 + 900), 2**63 - 1]
+    connection = embedded_database()
+    literal_frame(spark, [(key, NOON) for key in ids], COLUMNS).write.jdbc(connection.url, '"ids"')
+    read = JdbcSource(spark, connection, None, "ids", split_column="id").changes("changed", None)
+    assert bag(read.select("id")) == bag((key,) for key in ids)
+    assert largest_task_share(read) < 0.4
