@@ -76,13 +76,12 @@ def daily_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five tracks that listeners most often play right after each track."""
-    plays = Dataset(spark, data_dir).plays()
-    return transitions.top_successors(transitions.track_transitions(plays))
+    return transitions.top_successors(_transitions(Dataset(spark, data_dir)))
 
 
 def track_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score tracks by how strongly listening flows into them from other tracks."""
-    return transitions.influence(transitions.track_transitions(Dataset(spark, data_dir).plays()))
+    return transitions.influence(_transitions(Dataset(spark, data_dir)))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +112,9 @@ def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.genre_overlap(data.read(PLAYS), _genres(data))
 
 
+def _transitions(data: Dataset) -> DataFrame:
+    return transitions.track_transitions(transitions.listening_events(data.plays()))
+
+
 def _genres(data: Dataset) -> DataFrame:
     return charts.track_genres(data.current(TRACKS), data.current(ARTISTS))

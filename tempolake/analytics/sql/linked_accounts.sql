@@ -9,12 +9,15 @@ holders AS (
     FROM addresses
     WHERE regexp_full_match(address, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')
 ),
+spokes AS (SELECT user_id, min(user_id) OVER (PARTITION BY address) AS hub FROM holders),
+links AS (SELECT user_id AS a, hub AS b FROM spokes UNION SELECT hub, user_id FROM spokes),
+-- Only a user without a lower neighbour can be the lowest of a group.
 reach AS (
-    SELECT DISTINCT user_id, user_id AS reached FROM addresses
+    SELECT DISTINCT user_id AS origin, user_id
+    FROM addresses
+    WHERE user_id NOT IN (SELECT a FROM links WHERE b < a)
     UNION
-    SELECT r.user_id, b.user_id
-    FROM reach r
-    JOIN holders a ON a.user_id = r.reached
-    JOIN holders b ON b.address = a.address
-)
-SELECT user_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL
+    SELECT origin, b FROM reach JOIN links ON a = user_id
+),
+grouped AS (SELECT user_id, min(origin) AS group_id FROM reach GROUP BY ALL)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped

@@ -7,11 +7,17 @@ from tempolake.functions.listening import SESSION_GAP
 from tempolake.operators.graph import pagerank
 from tempolake.operators.ranking import top_k_per_group
 from tempolake.operators.sequences import with_predecessor
+from tempolake.scratch import materialize
 
 
-def track_transitions(plays: DataFrame) -> DataFrame:
+def listening_events(plays: DataFrame) -> DataFrame:
+    """Who played which track when, where all of that is known, stored for several passes."""
+    needed = ["user_id", "stream_timestamp", "stream_id", "track_id"]
+    return materialize(plays.select(needed).dropna())
+
+
+def track_transitions(events: DataFrame) -> DataFrame:
     """Every time that a user went from a `track_id` to another, `next_track_id`, in one session."""
-    events = plays.select("user_id", "stream_timestamp", "stream_id", "track_id").dropna()
     return (
         with_predecessor(events, "user_id", "stream_timestamp", "stream_id", SESSION_GAP)
         .select("user_id", "previous.track_id", F.col("track_id").alias("next_track_id"))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.analytics.transitions import track_transitions
+from tempolake.analytics.transitions import listening_events, track_transitions
 from tempolake.operators.joins import lookup
 from tempolake.operators.numbering import count_up, with_position
 from tempolake.operators.ranking import top_k_per_group
@@ -28,8 +28,7 @@ HALF_LIFE_DAYS = 7
 def recommend(plays: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """The `size` best unheard tracks for everyone who played before `cutoff`, from those plays."""
     day = F.to_date("stream_timestamp")
-    needed = ["user_id", "track_id", "stream_timestamp", "stream_id"]
-    training = materialize(plays.select(needed).dropna().where(day < cutoff))
+    training = listening_events(plays.where(day < cutoff))
     heard = materialize(
         training.groupBy("user_id", "track_id").agg(
             F.count("*").alias("plays"),

@@ -7,10 +7,16 @@ task. Time is cut into slots, and the slots of a key are handled separately.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import time_slot
+from tempolake.operators.numbering import with_position
+
+# A slot is crowded if one key has this share of all events in it, within these limits on rows.
+CROWDED_SHARE = 0.01
+MIN_CROWD, MAX_CROWD = 10_000, 20_000_000
+_PROBE_FRACTION = 0.01
 
 
 def with_predecessor(
@@ -24,21 +30,35 @@ def with_predecessor(
     """The events that follow another of their key within `max_gap`, with that one in `previous`.
 
     Events near the end of a slot are also lent to the next one, where they serve only as
-    predecessors. Narrower slots spread a hot key more evenly, but lend more events.
+    predecessors. If a burst crowds a slot of time, slots are instead cut from a distributed sort
+    of all events, which gives the same rows at a higher cost. The events are read twice.
     """
     slot_width = max_gap * gaps_per_slot
     own_slot = time_slot(F.col(time), slot_width)
     reached_slot = time_slot(F.col(time) + F.lit(max_gap), slot_width)
+    placed = events
+    if _is_crowded(events, key, own_slot):
+        placed = with_position(events, [key, time, tie_break], "_position")
+        own_slot, reached_slot = (F.floor((F.col("_position") + n) / MIN_CROWD) for n in (0, 1))
+
     in_order = Window.partitionBy(key, "_slot").orderBy(time, tie_break)
     slots = F.posexplode(F.sequence(own_slot, reached_slot)).alias("_lent", "_slot")
     return (
-        events.select("*", slots)
+        placed.select(*events.columns, slots)
         .withColumn("previous", F.lag(F.struct(*events.columns)).over(in_order))
         .where((F.col("_lent") == 0) & (F.col(time) <= F.col("previous")[time] + F.lit(max_gap)))
         .drop("_lent", "_slot")
     )
 
 
+def _is_crowded(events: DataFrame, key: str, slot: Column) -> bool:
+    """Whether a key has too many events in one slot for a task, as far as a sample shows."""
+    counts = events.sample(_PROBE_FRACTION, seed=0).groupBy(key, slot).count()
+    sampled = counts.agg(F.max("count"), F.sum("count")).first()
+    busiest, total = ((count or 0) / _PROBE_FRACTION for count in sampled)
+    return busiest > min(max(total * CROWDED_SHARE, MIN_CROWD), MAX_CROWD)
+
+
 def merge_intervals(
     intervals: DataFrame,
     key: str,

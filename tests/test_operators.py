@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tempolake.operators import expectations, numbering, ranking, sequences
 from tempolake.sources.literal import literal_frame
-from tests.helpers import at, bag
+from tests.helpers import at, bag, largest_task_share
 
 GAP = timedelta(minutes=30)
 
@@ -20,6 +20,10 @@ def random_events(count):
     return sorted((generator.choice([1, 1, 2]), time, number) for number, time in enumerate(times))
 
 
+def neighbours(events):
+    return [(a[2], b[2]) for a, b in pairwise(events) if a[0] == b[0] and b[1] - a[1] <= GAP]
+
+
 def test_a_rule_that_gives_null_fails(spark):
     rows = literal_frame(spark, [(1,), (-1,), (None,)], "n INT")
     rules = {"positive": "n > 0", "present": "n IS NOT NULL"}
@@ -42,8 +46,19 @@ def test_predecessors_are_found_across_slots(spark, gaps_per_slot):
     events = random_events(500)
     rows = literal_frame(spark, events, "key INT, time TIMESTAMP_NTZ, id INT")
     found = sequences.with_predecessor(rows, "key", "time", "id", GAP, gaps_per_slot)
-    expected = [(a[2], b[2]) for a, b in pairwise(events) if a[0] == b[0] and b[1] - a[1] <= GAP]
-    assert bag(found.select("previous.id", "id")) == bag(expected)
+    assert bag(found.select("previous.id", "id")) == bag(neighbours(events))
+
+
+def test_a_burst_at_one_moment_is_spread_over_tasks_and_keeps_its_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = [(1, at("1970-01-01 12:00"), number) for number in range(1000, 51_000)]
+    events = sorted(random_events(500) + burst)
+    rows = literal_frame(session, events, "key INT, time TIMESTAMP_NTZ, id INT")
+    found = sequences.with_predecessor(rows, "key", "time", "id", GAP).select("previous.id", "id")
+    assert bag(found) == bag(neighbours(events))
+    assert largest_task_share(found) < 0.25
 
 
 def test_sessions_are_the_same_whether_built_at_once_or_in_two_steps(spark):
