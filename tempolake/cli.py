@@ -14,6 +14,7 @@ from tempolake.ingest.incremental import IngestRun, IngestSpec, ingest_tables
 from tempolake.lake import Lake
 from tempolake.operators.joins import star_join
 from tempolake.plans.config import join_steps_from_json, plan_from_json
+from tempolake.plans.reconcile import count_layers, stranded_rows
 from tempolake.plans.refresh import STAR_PLAN, LakePlan, read_table, refresh_lake
 from tempolake.session import build_session
 from tempolake.silver.repair import repair_silver
@@ -42,10 +43,9 @@ def _refresh(options: Namespace) -> None:
 
 def _ingest(options: Namespace) -> None:
     """Copy new source rows to bronze, or copy history again."""
-    specs = {table.ingest.table: table.ingest for table in _plan(options).tables}
-    if unknown := set(options.table) - set(specs):
-        raise SystemExit(f"the plan has no table {', '.join(sorted(unknown))}")
-    chosen = [specs[name] for name in dict.fromkeys(options.table or specs)]
+    plan = _plan(options)
+    tables = [plan.table(options.table)] if options.table else plan.tables
+    chosen = [table.ingest for table in tables]
     if options.from_date:
         chosen = [replace(spec, from_date=options.from_date) for spec in chosen]
     _print_runs(ingest_tables(_lake(options), chosen, _source_opener(options)))
@@ -79,6 +79,14 @@ def _join(options: Namespace) -> None:
     _emit(star_join(join_steps_from_json(spec, lambda name: read_table(lake, plan, name))), options)
 
 
+def _reconcile(options: Namespace) -> None:
+    """Count a table's dated rows in every layer, and list the keys whose newest row gold lacks."""
+    lake, table = _lake(options), _plan(options).table(options.table)
+    source = _source_opener(options)(table.ingest).changes(table.ingest.change_column, None)
+    count_layers(lake, table, source).show()
+    _emit(stranded_rows(lake, table, source), options)
+
+
 def _repair(options: Namespace) -> None:
     """Rebuild the silver tables that have another table's columns."""
     _emit(repair_silver(_lake(options), _plan(options).silver), options)
@@ -123,13 +131,14 @@ def _parser() -> ArgumentParser:
 
     add("refresh", _refresh, lake, plan, source)
     ingest = add("ingest", _ingest, lake, plan, source)
-    ingest.add_argument("--table", action="append", default=[], help="copy only this table")
+    ingest.add_argument("--table", help="copy only this table")
     ingest.add_argument("--from-date", help="copy all rows changed after this, whatever the mark")
     add("silver", _silver, lake, plan)
     add("gold", _gold, lake, plan)
     add("live", _live, lake).add_argument("table", choices=list(LIVE_TABLES))
     add("serve", _serve, lake, output).add_argument("report", choices=list(_REPORTS))
     add("join", _join, lake, plan, output).add_argument("spec", help="a JSON list of tables")
+    add("reconcile", _reconcile, lake, plan, source, output).add_argument("table")
     add("repair", _repair, lake, plan, output)
     add("monitor", _monitor, lake, plan).add_argument("--every", default="10 seconds")
     query = add("query", _query, output)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.model import LOAD
+from tempolake.model import EMPTY_LOAD, LOAD
 from tempolake.sources.changes import bound
 
 
@@ -53,13 +53,15 @@ def lookback_yield(changes: DataFrame, change_column: str, hours: Sequence[int])
 
 def _marks_before_each_load(changes: DataFrame, change_column: str) -> dict[int, Column]:
     """For each delivery, the greatest change value of those before it, as a literal."""
-    newest = changes.groupBy(LOAD).agg(F.max(change_column).cast("string")).collect()
-    marks, mark = {}, bound(changes, change_column, None)
-    for load_no, text in sorted(newest) or [(0, None)]:
-        marks[load_no] = mark
-        mark = F.greatest(mark, bound(changes, change_column, text))
+    newest = F.max(change_column)
+    loads = changes.groupBy(LOAD).agg(newest, newest.cast("string")).collect()
+    marks, highest, mark = {}, None, None
+    for load_no, value, text in sorted(loads) or [(EMPTY_LOAD, None, None)]:
+        marks[load_no] = bound(changes, change_column, mark)
+        if value is not None and (highest is None or value > highest):
+            highest, mark = value, text
     return marks
 
 
 def _own_mark(marks: dict[int, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col(LOAD) == load_no, mark) for load_no, mark in marks.items()))
+    return F.map_from_arrays(F.lit(list(marks)), F.array(*marks.values()))[F.col(LOAD)]

@@ -11,7 +11,8 @@ from tempolake.lake import Lake
 from tempolake.model import EMPTY_LOAD, PLAYS, STAR, USERS, StarTable
 from tempolake.operators.numbering import with_position
 from tempolake.operators.stacking import stack
-from tempolake.plans.refresh import PLANS, LakePlan, count_layers, refresh_lake
+from tempolake.plans.reconcile import count_layers, stranded_rows
+from tempolake.plans.refresh import PLANS, LakePlan, refresh_lake
 from tempolake.sources.changes import FrameSource
 from tempolake.sources.dataset import Dataset
 
@@ -31,6 +32,17 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(counts, "table_name")
 
 
+def rows_missing_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all five tables to gold, and list the keys whose newest row got stuck, and where."""
+    data = Dataset(spark, data_dir)
+    lake = _refresh_after_each_delivery(data, STAR, [])
+    stranded = {
+        table.name: stranded_rows(lake, PLANS[table], data.read(table)).toDF("key", "last_layer")
+        for table in STAR
+    }
+    return stack(stranded, "table_name")
+
+
 def _refresh_after_each_delivery(
     data: Dataset, tables: Sequence[StarTable], reports: Sequence[Report]
 ) -> Lake:

@@ -4,25 +4,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tempolake.gold.change_flow import ChangeFlow, FlowSpec
 from tempolake.gold.reports import Report
 from tempolake.gold.tables import GOLD, REPORTS, refresh_reports
-from tempolake.ingest.bronze import Bronze
 from tempolake.ingest.incremental import Ingestion, IngestRun, IngestSpec
 from tempolake.ingest.tables import INGESTION
 from tempolake.lake import Lake, Table
 from tempolake.model import STAR
-from tempolake.operators import scd
-from tempolake.operators.stacking import stack
 from tempolake.parallel import run_each
 from tempolake.silver.stream import SilverSpec, SilverStream
 from tempolake.silver.tables import SILVER
 from tempolake.sources.changes import ChangeSource
 
-LAYERS = ("source", "bronze", "silver", "staging", "gold", "closed")
-
 
 @dataclass(frozen=True)
 class TablePlan:
@@ -53,6 +47,13 @@ class LakePlan:
             if missing := set(report.inputs) - set(targets):
                 raise ValueError(f"report {report.name} needs the targets {sorted(missing)}")
 
+    def table(self, name: str) -> TablePlan:
+        """The plan of the source table with this name."""
+        by_name = {table.ingest.table: table for table in self.tables}
+        if name not in by_name:
+            raise LookupError(f"no table {name} among {', '.join(by_name)}")
+        return by_name[name]
+
     @property
     def silver(self) -> list[SilverSpec]:
         return [table.silver for table in self.tables]
@@ -95,19 +96,3 @@ def read_table(lake: Lake, plan: LakePlan, name: str) -> DataFrame:
         if (layer, table) == ("gold", flow.target):
             return ChangeFlow(lake, flow).read()
     return Table(lake, layer, table).read()
-
-
-def count_layers(lake: Lake, plan: TablePlan, source: DataFrame) -> DataFrame:
-    """One row with a table's stored rows in each layer, and its superseded versions in gold."""
-    flow = ChangeFlow(lake, plan.gold)
-    gold = flow.read()
-    stored = (
-        source,
-        Bronze(lake, plan.ingest.table).read(source.schema),
-        SilverStream(lake, plan.silver).read(),
-        flow.staging.table.read(),
-        gold,
-        scd.closed_versions(gold) if plan.gold.keep_history else gold.limit(0),
-    )
-    rows = stack({layer: rows.select() for layer, rows in zip(LAYERS, stored)}, "layer")
-    return rows.agg(*(F.count_if(F.col("layer") == name).alias(f"{name}_rows") for name in LAYERS))

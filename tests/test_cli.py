@@ -26,11 +26,12 @@ def test_two_loads_from_a_database_and_a_run_without_news(spark, lake, tmp_path)
     # An embedded database, which lives in this process only.
     url = f"jdbc:derby:memory:d{uuid4().hex};create=true"
     where = ["--lake", lake.root.uri, "--name", lake.name]
+    source = ["--plan", str(PLAN), "--jdbc-url", url]
 
     def load(**tables):
         for name, rows in tables.items():
             literal_frame(spark, rows, COLUMNS[name]).write.jdbc(url, f'"music"."{name}"', "append")
-        main(["refresh", *where, "--plan", str(PLAN), "--jdbc-url", url])
+        main(["refresh", *where, *source])
 
     def gold(name, *columns):
         return bag(spark.table(f"{lake.name}_gold.{name}").select(*columns))
@@ -58,6 +59,10 @@ def test_two_loads_from_a_database_and_a_run_without_news(spark, lake, tmp_path)
     main(["serve", "user_weekly_kpis", *where, "--output", served])
     assert bag(spark.read.parquet(served)) == bag([(2025, 41, "Basic", 1, 3, 210)])
 
+    stranded = str(tmp_path / "stranded")
+    main(["reconcile", "plays", *where, *source, "--output", stranded])
+    assert bag(spark.read.parquet(stranded)) == bag([(3, "source")])
+
     count_once = tmp_path / "count_once.json"
     count_once.write_text(json.dumps(json.loads(PLAN.read_text()) | {"count_once": True}))
     main(["gold", *where, "--plan", str(count_once)])
