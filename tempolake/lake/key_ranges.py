@@ -10,6 +10,8 @@ from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZT
 
 # Far from the newest keys, a range spans about one in this many of the keys in between.
 _RANGES_PER_DISTANCE = 100
+# Keys further away than this many widths are strays, and share the outermost range.
+_FURTHEST = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -17,29 +19,32 @@ class KeyRanges:
     """Ranges of integers, dates or times. Keys of any other type all share one range.
 
     Around `origin` a range is `width` keys wide. Further away the ranges widen in proportion to
-    the distance. So there are at most a few thousand, however the table grows or its keys scatter.
+    the distance. So there are under two thousand, however the table grows or its keys scatter.
     """
 
     origin: float = 0.0
     width: float = 1.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, rows_per_range: int) -> KeyRanges | None:
-        """Ranges that are finest at the highest keys, where new ones arrive. None without rows."""
-        position = _position(rows.schema[key])
-        quantiles = f"percentile_approx({position}, array(0.25, 0.75, 0.99), 200)"
-        count, positions = rows.selectExpr("count(*)", quantiles).first()
-        if not positions:
+    def fit(cls, keys: DataFrame, rows_per_range: int) -> KeyRanges | None:
+        """Ranges of the first column of `keys`, or None if there are no rows.
+
+        They are finest at the highest keys, where new ones arrive. The middle half of the distinct
+        keys tells how densely they lie, so neither strays nor a hot key distort that.
+        """
+        quartiles = f"percentile_approx({_position(keys.schema[0])}, array(0.25, 0.75), 200)"
+        count, middle_half = keys.distinct().selectExpr("count(*)", quartiles).first()
+        if not middle_half:
             return cls(width=rows_per_range) if count else None
-        lower, upper, highest = positions
+        lower, upper = middle_half
         span = 2 * (upper - lower + 1)
-        return cls(highest, span * rows_per_range / count)
+        return cls(upper + span / 4, span * rows_per_range / count)
 
     def number(self, key: StructField) -> Column:
         """The number of the range that holds a key. It never falls as the key rises."""
-        unit = self.width * _RANGES_PER_DISTANCE
-        distance = f"({_position(key)} - {self.origin}D) / {unit}D"
-        number = f"signum({distance}) * log1p(abs({distance})) * {_RANGES_PER_DISTANCE}"
+        widths = f"({_position(key)} - {self.origin}D) / {self.width}D"
+        distance = f"least(abs({widths}), {_FURTHEST}) / {_RANGES_PER_DISTANCE}"
+        number = f"signum({widths}) * log1p({distance}) * {_RANGES_PER_DISTANCE}"
         return F.expr(f"coalesce(int({number}), 0)")
 
 

@@ -81,7 +81,7 @@ class KeyedTable(Table):
         document = self.folder / "ranges.json"
         if saved := document.read_json():
             ranges = KeyRanges(**saved)
-        elif ranges := KeyRanges.fit(rows, self.keys[0], self.rows_per_range):
+        elif ranges := KeyRanges.fit(rows.select(self.keys), self.rows_per_range):
             document.replace_json(asdict(ranges))
         return (ranges or KeyRanges()).number(rows.schema[self.keys[0]])
 

@@ -77,6 +77,7 @@ class Table:
         self.home = lake.root / layer / name
         self._document = self.home / "table.json"
         self._registered_as = None
+        self._registered_partitions = set()
 
     @property
     def folder(self) -> Location:
@@ -121,8 +122,12 @@ class Table:
         return self.spark.table(self.name)
 
     def refresh_catalog(self) -> None:
-        """Make the session see the table as it is stored now."""
+        """Make the session see the table as it is stored now, whichever process wrote it."""
         self._register()
+        partitions = set(self.partitions()) if self.partition_by else set()
+        if partitions != self._registered_partitions:
+            self.spark.catalog.recoverPartitions(self.name)
+            self._registered_partitions = partitions
         self.spark.catalog.refreshTable(self.name)
 
     def stream(self) -> DataFrame:
@@ -211,9 +216,11 @@ class Table:
             raise LookupError(f"table {self.name} has not been created in {self.home.uri}")
         digest = hashlib.sha256(f"{self.home.uri} {definition}".encode()).hexdigest()
         comment = _COMMENT_PREFIX + digest[:12]
-        if comment != self._registered_as and comment != self._catalog_comment():
+        if comment == self._registered_as:
+            return
+        if comment != self._catalog_comment():
             self._create_entry(definition, comment)
-        self._registered_as = comment
+        self._registered_as, self._registered_partitions = comment, set()
 
     def _catalog_comment(self) -> str | None:
         if not self.spark.catalog.tableExists(self.name):

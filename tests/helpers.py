@@ -5,12 +5,15 @@ from collections import Counter
 from datetime import datetime
 from importlib import resources
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempolake.lake import Lake
+
 
 class Interrupted(Exception):
     """Stands for a process that dies at a chosen point."""
@@ -65,6 +68,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, left, right)), f"{left} != {right}"
 
 
+def reopened(lake: Lake) -> Lake:
+    """The lake as a new process sees it: with nothing in the catalog."""
+    return Lake(lake.spark, lake.root.uri, f"reopened_{uuid4().hex}")
+
+
 def data_files(location) -> set[Path]:
     """The Parquet files under a local folder of a lake."""
     return set(local_path(location).rglob("*.parquet"))

@@ -14,7 +14,7 @@ from tempolake.operators import scd
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
 from tempolake.streaming.runner import checkpoints_of
-from tests.helpers import at, bag, forget_last_commit, interrupt
+from tests.helpers import at, bag, forget_last_commit, interrupt, reopened
 
 CHANGES = scd.ChangeSpec(keys=("id",), sequence_by="seq")
 FLOW = FlowSpec("log", "things", CHANGES, keep_history=True, rules={"has_id": "id IS NOT NULL"})
@@ -57,6 +57,23 @@ def test_a_flow_that_fails_after_staging_resumes(lake):
     assert flow.staging.table.read().count() == 2
 
 
+def test_stored_rows_survive_new_columns_and_wider_types(lake):
+    flow = ChangeFlow(lake, replace(FLOW, keep_history=False))
+    append(lake, 0, [(1, 10, "a"), (2, 10, "b")])
+    flow.refresh()
+    append(lake, 1, [(2, 2**40, "c", 7)], "id BIGINT, seq BIGINT, plan STRING, added INT")
+    flow.refresh()
+    assert bag(flow.read()) == bag([(1, 10, "a", None), (2, 2**40, "c", 7)])
+
+
+def test_a_new_process_finds_the_target_even_without_new_rows(lake):
+    append(lake, 0, [(1, 10, "a")])
+    ChangeFlow(lake, FLOW).refresh()
+    flow = ChangeFlow(reopened(lake), FLOW)
+    flow.refresh()
+    assert bag(lake.spark.table(flow.name)) == bag([(1, 10, "a", 10, None)])
+
+
 def test_a_flow_starts_over_when_silver_has_been_rebuilt(lake):
     flow = ChangeFlow(lake, FLOW)
     append(lake, 0, [(1, 10, "a", "leaked")], f"{COLUMNS}, foreign STRING")

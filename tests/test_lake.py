@@ -8,7 +8,7 @@ from tempolake.lake.key_ranges import KeyRanges
 from tempolake.lake.schemas import SchemaConflict
 from tempolake.scratch import scratch_folder
 from tempolake.sources.literal import literal_frame
-from tests.helpers import Interrupted, bag, data_files, interrupt, local_path
+from tests.helpers import Interrupted, bag, data_files, interrupt, local_path, reopened
 
 
 class Balances:
@@ -73,10 +73,16 @@ def test_ranges_lost_in_an_interrupted_merge_are_rebuilt(balances, monkeypatch):
 
 
 def test_tables_are_found_again_without_their_catalog(balances, lake):
-    reopened = Balances(Lake(lake.spark, lake.root.uri, f"{lake.name}_later"))
-    reopened.apply(1, [(3, 1)])
-    assert reopened.read() == dict.fromkeys(range(40), 1) | {3: 2}
-    assert lake.spark.table(f"{lake.name}_later_gold.MOVEMENTS").count() == 41
+    later = reopened(lake)
+    Balances(later).apply(1, [(3, 1)])
+    assert Balances(later).read() == dict.fromkeys(range(40), 1) | {3: 2}
+    assert lake.spark.table(f"{later.name}_gold.MOVEMENTS").count() == 41
+
+
+def test_a_session_sees_partitions_that_another_process_has_added(balances, lake):
+    Balances(reopened(lake)).apply(1, [(900, 1)])
+    balances.apply(2, [(900, 1)])
+    assert balances.read()[900] == 2
 
 
 def test_a_table_widens_but_refuses_conflicting_types(spark, lake):
@@ -106,7 +112,7 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, lake):
 
 def test_a_reader_with_its_own_catalog_sees_a_replacement(spark, lake):
     writer = Table(lake, "gold", "report")
-    reader = Table(Lake(spark, lake.root.uri, f"{lake.name}_reader"), "gold", "report")
+    reader = Table(reopened(lake), "gold", "report")
     for size in (1, 2):
         writer.replace(spark.range(size))
         assert reader.read().count() == size
@@ -123,14 +129,22 @@ def test_a_foreign_table_of_the_same_name_is_left_alone(spark, lake):
 
 def test_key_ranges_are_ordered_few_and_finest_at_the_newest_keys(spark):
     newest = 10**15
-    ranges = KeyRanges.fit(spark.range(newest - 10_000, newest), "id", rows_per_range=100)
+    ranges = KeyRanges.fit(spark.range(newest - 10_000, newest), rows_per_range=100)
     scattered = [sign * 3**power for power in range(40) for sign in (1, -1)] + [2**63 - 1]
     keys = sorted([*scattered, *range(newest, newest + 1000)])
     rows = literal_frame(spark, [(key,) for key in keys], "id BIGINT")
     number = dict(rows.select("id", ranges.number(rows.schema["id"])).collect())
     assert [number[key] for key in keys] == sorted(number.values())
     assert number[newest + 999] - number[newest] in (9, 10, 11)
-    assert max(map(abs, number.values())) < 5000
+    assert max(map(abs, number.values())) < 1000
+
+
+def test_neither_a_hot_key_nor_strays_cut_a_small_table_into_pieces(spark):
+    strays = [sign * 10**17 * n for n in range(1, 50) for sign in (1, -1)]
+    keys = [*range(1000), *[500] * 5000, *strays]
+    rows = literal_frame(spark, [(key,) for key in keys], "id BIGINT")
+    ranges = KeyRanges.fit(rows, rows_per_range=2000)
+    assert rows.select(ranges.number(rows.schema["id"])).distinct().count() == 3
 
 
 def test_an_unpublished_draft_leaves_nothing(spark, lake):

@@ -10,7 +10,7 @@ from tempolake.silver.stored_schema import evolve
 from tempolake.silver.stream import SilverSpec, SilverStream, refresh_silver
 from tempolake.sources.literal import literal_frame
 from tempolake.streaming.dedup import append_first_seen
-from tests.helpers import at, bag, data_files, forget_last_commit, records
+from tests.helpers import at, bag, data_files, forget_last_commit, records, reopened
 
 
 def deliver(stream, rows, columns="id INT, name STRING"):
@@ -24,7 +24,7 @@ def test_seen_keys_are_remembered_across_restarts(lake):
     deliver(stream, [(1, "second"), (2, "first")])
     assert stream.refresh() == 3
 
-    restarted = SilverStream(Lake(lake.spark, lake.root.uri, f"{lake.name}_later"), spec)
+    restarted = SilverStream(reopened(lake), spec)
     deliver(restarted, [(2, "second"), (None, "second"), (3, "first")])
     assert [restarted.refresh(), restarted.refresh()] == [1, 0]
     assert dict(restarted.read().collect()) == dict.fromkeys([1, 2, 3, None], "first")

@@ -28,6 +28,7 @@ from tests.helpers import (
     data_files,
     forget_last_commit,
     interrupt,
+    reopened,
     run_sql,
     sql_of,
 )
@@ -45,14 +46,15 @@ QUICKLY = "200 milliseconds"
 
 @pytest.fixture(scope="module")
 def after_interruptions(spark, folders):
-    """Each table, with every run stopped once after its writes and before its commit."""
+    """Each table, with every run stopped just before its commit and resumed by a new process."""
 
     def build(job):
         lake = Lake.scratch(spark)
         for _ in replay_into_silver(Dataset(spark, folders["odd"]), lake, PLAYS, USERS):
             stop_before_commit(job(lake))
-            job(lake).refresh()
-        return job(lake).read().toArrow()
+            job(reopened(lake)).refresh()
+        job(reopened(lake)).refresh()
+        return job(reopened(lake)).read().toArrow()
 
     with ThreadPoolExecutor(len(LIVE_TABLES)) as pool:
         return {job: pool.submit(build, job) for job in LIVE_TABLES}
