@@ -43,31 +43,35 @@ def recommend(plays: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     # Among tracks without a personal score, popularity alone decides. The best unheard ones lie
     # no deeper in its ranking than `size` plus the number of tracks heard.
     positions = count_up(listeners, F.col("tracks_heard") + size, "position")
-    backed_off = lookup(positions, popular, "position").select("user_id", "track_id", F.lit(0.0))
-    followers = lookup(heard, _follow_chances(training), "track_id").select(
-        "user_id",
-        F.col("next_track_id").alias("track_id"),
-        (F.col("plays") * F.col("chance")).alias("pull"),
-    )
-    candidates = followers.union(backed_off).groupBy("user_id", "track_id").agg(_exact_sum("pull"))
+    backed_off = lookup(positions, popular, "position").withColumn("pull", F.lit(0.0))
+    followers = _followers(lookup(heard, listeners, "user_id"), _follow_chances(training), popular)
     scored = (
-        candidates.join(heard, ["user_id", "track_id"], "left_anti")
-        .transform(lookup, listeners, "user_id")
-        .transform(lookup, popular, "track_id")
-        .withColumn("score", F.col("popularity") + F.col("pull") / F.col("all_plays"))
+        followers.union(backed_off.select(followers.columns))
+        .groupBy("user_id", "track_id")
+        .agg((F.max("popularity") + _exact_sum("pull")).alias("score"))
+        .join(heard, ["user_id", "track_id"], "left_anti")
     )
-    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "position"], size)
+    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "track_id"], size)
     return best.select("user_id", "rank", "track_id", "score")
 
 
+def _followers(heard: DataFrame, chances: DataFrame, popular: DataFrame) -> DataFrame:
+    """The tracks that follow each heard one, with the `pull` that this gives them."""
+    popularity = popular.select(F.col("track_id").alias("next_track_id"), "popularity")
+    successors = lookup(chances, popularity, "next_track_id")
+    return lookup(heard, successors, "track_id").select(
+        "user_id",
+        F.col("next_track_id").alias("track_id"),
+        "popularity",
+        (F.col("chance") * F.col("plays") / F.col("all_plays")).alias("pull"),
+    )
+
+
 def _popularity_ranking(heard: DataFrame) -> DataFrame:
     """Every track's share of recent listeners, and its `position` by that."""
     (total,) = heard.agg(_exact_sum("freshness")).first()
-    shares = (
-        heard.groupBy("track_id")
-        .agg(_exact_sum("freshness"))
-        .select("track_id", (F.col("freshness") / (total or 1.0)).alias("popularity"))
-    )
+    share = _exact_sum("freshness") / (total or 1.0)
+    shares = heard.groupBy("track_id").agg(share.alias("popularity"))
     return with_position(shares, [F.desc("popularity"), "track_id"], "position")
 
 
@@ -85,4 +89,4 @@ def _follow_chances(training: DataFrame) -> DataFrame:
 
 def _exact_sum(name: str) -> Column:
     """A sum that doesn't depend on the order of the rows, so that ties always fall the same way."""
-    return F.sum(F.col(name).cast("decimal(27, 12)")).cast("double").alias(name)
+    return F.sum(F.col(name).cast("decimal(27, 12)")).cast("double")

@@ -44,6 +44,8 @@ class TrendingTracks(LiveTable):
         counts = (
             self._daily.read()
             .where(covered)
+            # A track has one row per day, so it is shuffled before it is copied to its windows.
+            .repartition("track_id")
             .withColumn("window_start", F.explode(starts))
             .where(reached)
             .groupBy("window_start", "track_id")
