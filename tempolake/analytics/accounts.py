@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.text import is_valid_email, normalize_email
 from tempolake.operators.graph import connected_components
-from tempolake.operators.joins import skewed_join
+from tempolake.operators.joins import lookup
 from tempolake.scratch import materialize
 
 
@@ -21,11 +21,11 @@ def account_groups(contacts: DataFrame) -> DataFrame:
     )
     holders = materialize(holders.where(is_valid_email("address")))
     lowest_holders = holders.groupBy("address").agg(F.min("source").alias("target"))
-    members = connected_components(skewed_join(holders, lowest_holders, "address"))
+    members = connected_components(lookup(holders, lowest_holders, "address"))
     members = members.toDF("user_id", "group_id")
     # A group's lowest user isn't listed among its members.
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = skewed_join(members, sizes, "group_id").unionByName(
+    grouped = lookup(members, sizes, "group_id").unionByName(
         sizes.withColumn("user_id", F.col("group_id"))
     )
     return (

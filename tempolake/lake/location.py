@@ -82,14 +82,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, document: dict[str, Any]) -> None:
-        """Store a new JSON document. Use `replace_json` where readers may be looking."""
+    def write_bytes(self, content: bytes) -> None:
+        """Store a new, small file."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, document: dict[str, Any]) -> None:
+        """Store a new JSON document. Use `replace_json` where readers may be looking."""
+        self.write_bytes(json.dumps(document).encode())
+
     def replace_json(self, document: dict[str, Any]) -> None:
         """Store a JSON document so that readers see the old one or the new one, never a part."""
         pending = self.parent / f"_{uuid4().hex}.json"

@@ -1,23 +1,30 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast: Spark chooses one when a side measures small enough. Beyond that
-size the facts are salted. Adaptive execution alone would miss many hot keys, because it goes by
-compressed size and their rows compress very well. It still splits the lanes that remain too large.
+A dimension that Spark measures as small is left to Spark, which broadcasts it. For a larger one,
+one more pass over the facts' key finds the few keys that would overload a task. Their facts, and
+those without a key, are never shuffled: only their dimension rows are broadcast. All other rows
+meet in a plain shuffle join, and no dimension row is copied. Adaptive execution alone would miss
+many hot keys, because it goes by compressed size and their rows compress very well.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
+from tempolake.operators.conditions import join_terms
 from tempolake.scratch import materialize
 
-# How many tasks share the facts of one key, when all keys are salted and when only hot ones are.
-DIMENSION_LANES = 8
-HOT_KEY_LANES = 64
-# A key is hot if it has at least this share of the rows.
-HOT_SHARE = 0.01
+MAX_HOT_KEYS = 1000
+# The dimension rows of the hot keys are counted, and broadcast only up to this number.
+MAX_HOT_ROWS = 100_000
+RANGES_PER_BIN = 8
+MAX_BINS = 20_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -26,14 +33,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def join_dimension(
-    facts: DataFrame, dimension: DataFrame, condition: Column, how: str = "inner"
-) -> DataFrame:
-    """Join facts to a much smaller table, on any condition. `how` may be inner or any left join."""
-    if fits_broadcast(dimension):
-        return facts.join(dimension, condition, how)
-    lanes = F.lit(DIMENSION_LANES)
-    return _salted_join(facts, lanes, dimension, lanes, condition, how)
+def hot_keys(rows: DataFrame, key: Column) -> list:
+    """The keys, null included, that each hold more rows than an even share of a shuffle."""
+    most = min(_shuffle_partitions(rows), MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(16 * most))
+    total, keyed, frequent = rows.agg(F.count("*"), F.count(key), sketch).collect()[0]
+    counts = dict(map(tuple, frequent or ())) | {None: total - keyed}
+    return [value for value, count in counts.items() if count > max(total / most, 1)]
 
 
 def lookup(
@@ -43,28 +49,38 @@ def lookup(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Attach a much smaller table's columns to facts by key. A null key matches nothing."""
+    """Attach a table's columns to facts by key. A null key matches nothing.
+
+    The table may be of any size. `how` may be inner or any left join.
+    """
     dimension, matches = dimension.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key")
     if condition is not None:
         matches &= condition
-    return join_dimension(facts, dimension, matches, how).drop("_key")
+    if fits_broadcast(dimension):
+        return facts.join(dimension, matches, how).drop("_key")
+    keys = [(F.col(key), F.col("_key"))]
+    return _join_hot_keys_apart(facts, dimension, keys, matches, how).drop("_key")
 
 
-def skewed_join(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like `lookup`, where `others` has few rows per key but is too large to copy to every lane.
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, on a condition.
 
-    One more pass over `rows` finds their hot keys, at most a hundred, and only those are salted.
+    Any condition will do for a dimension that fits a broadcast. A larger one needs an equality
+    between the sides, or a number or time of the facts that lies between two of its own.
     """
-    if fits_broadcast(others):
-        return lookup(rows, others, key, how)
-    (hot,) = rows.stat.freqItems([key], HOT_SHARE).first()
-
-    def lanes(name: str) -> Column:
-        is_hot = F.col(name).isNull() | F.col(name).isin(hot)
-        return F.when(is_hot, HOT_KEY_LANES).otherwise(1)
-
-    others, matches = others.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key")
-    return _salted_join(rows, lanes(key), others, lanes("_key"), matches, how).drop("_key")
+    if fits_broadcast(dimension):
+        return facts.join(dimension, condition, how)
+    terms = join_terms(facts, dimension, condition)
+    if terms.keys:
+        return _join_hot_keys_apart(facts, dimension, terms.keys, condition, how)
+    if terms.ranges:
+        return _join_in_bins(facts, dimension, terms.ranges[0], condition, how)
+    raise ValueError(
+        "a table too large to broadcast needs an equality or a two-sided range in its join "
+        f"condition, or every fact would be compared with all its rows: {condition}"
+    )
 
 
 def with_membership(facts: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
@@ -112,20 +128,87 @@ def star_join(steps: Sequence[JoinStep]) -> DataFrame:
     return joined.selectExpr(*(column for step in steps for column in step.columns))
 
 
-def _salted_join(
-    left: DataFrame,
-    left_lanes: Column,
-    right: DataFrame,
-    right_lanes: Column,
+def _join_hot_keys_apart(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[tuple[Column, Column]],
     condition: Column,
     how: str,
 ) -> DataFrame:
-    """Deal the left rows of a key out to its lanes, and copy the right ones to each.
-
-    A row's lane follows from its partition. Unlike a hash this spreads identical copies, and
-    unlike a random number it is the same when a lost task runs again.
-    """
-    dealt = left.withColumn("_lane", F.spark_partition_id() % left_lanes)
-    copied = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), right_lanes - 1)))
+    """Join the hot facts and the others separately. A compound key is hot if all its parts are."""
+    hot_fact, hot_member = [], []
+    for fact_key, member_key in keys:
+        hot = hot_keys(facts, fact_key)
+        if not hot:
+            return facts.join(dimension, condition, how)
+        values = [value for value in hot if value is not None]
+        hot_fact.append(fact_key.isNull() | fact_key.isin(values))
+        hot_member.append(member_key.isNull() | member_key.isin(values))
+    hot_fact, hot_member = reduce(and_, hot_fact), reduce(and_, hot_member)
+    cold = facts.where(~hot_fact).join(dimension.where(~hot_member), condition, how)
+    return cold.union(_join_hot(facts.where(hot_fact), dimension.where(hot_member), condition, how))
+
+
+def _join_hot(facts: DataFrame, members: DataFrame, condition: Column, how: str) -> DataFrame:
+    """Broadcast the hot keys' rows, or if they are too many, copy them to lanes of the facts."""
+    if members.count() <= MAX_HOT_ROWS:
+        return facts.join(F.broadcast(members), condition, how)
+    lanes = _shuffle_partitions(facts)
+    dealt = facts.withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = members.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     same_lane = F.col("_lane") == F.col("_copy")
     return dealt.join(copied, condition & same_lane, how).drop("_lane", "_copy")
+
+
+def _join_in_bins(
+    facts: DataFrame,
+    dimension: DataFrame,
+    between: tuple[Column, Column, Column],
+    condition: Column,
+    how: str,
+) -> DataFrame:
+    """Turn a range into a key: the bin that a value lies in, and every bin that a range touches.
+
+    The bins' edges are quantiles of the ranges' bounds, so each bin has a like number of them,
+    however unevenly they are spread and however far open-ended ones reach.
+    """
+    kind = facts.join(dimension, condition).select(F.coalesce(*between)).schema[0].dataType
+    value, low, high = (_as_number(term.cast(kind), kind) for term in between)
+    bins = min(max(dimension.count() // RANGES_PER_BIN, 2), MAX_BINS)
+    bounds = dimension.select(F.explode(F.array(low, high)).alias("bound"))
+    edges = bounds.approxQuantile("bound", [nth / bins for nth in range(1, bins)], 1 / bins)
+    edges = sorted(set(edges))
+    touched = F.explode(F.sequence(_bin_of(low, edges), _bin_of(high, edges)))
+    return _join_hot_keys_apart(
+        facts.withColumn("_bin", _bin_of(value, edges)),
+        dimension.where(low <= high).withColumn("_touched", touched),
+        [(F.col("_bin"), F.col("_touched"))],
+        condition & (F.col("_bin") == F.col("_touched")),
+        how,
+    ).drop("_bin", "_touched")
+
+
+def _bin_of(value: Column, edges: list[float]) -> Column:
+    """The number of edges at or below a value, found by bisection."""
+    table = F.from_json(F.lit(json.dumps(edges)), "ARRAY<DOUBLE>")
+    strides = F.lit([1 << power for power in range(len(edges).bit_length(), -1, -1)])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.try_element_at(table, passed + stride) <= value
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def _as_number(value: Column, kind: DataType) -> Column:
+    """A number or time as a double that keeps its order."""
+    if isinstance(kind, DateType | TimestampNTZType):
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        return F.timestamp_diff("SECOND", epoch, value.cast("timestamp_ntz")).cast("double")
+    if isinstance(kind, NumericType | TimestampType):
+        return value.cast("double")
+    raise ValueError(f"a range over a large table must be of numbers or times, not {kind}")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             # A zone with daylight saving, to show that no result depends on the zone.
@@ -55,6 +56,8 @@ def lake(spark):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of delivered tables: two samples, one full of odd rows, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     samples = Path(os.environ["TEST_DATA_DIR"])
     small = samples / "sf0.001"
     return {

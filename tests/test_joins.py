@@ -1,11 +1,15 @@
+from collections import Counter
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
 from tempolake.operators import joins
 from tempolake.operators.joins import JoinStep
 from tempolake.operators.ranking import first_per_key
+from tempolake.scratch import materialize
 from tempolake.sources.literal import literal_frame
-from tests.helpers import bag, final_plan, largest_task_share
+from tests.helpers import bag, final_plan
 
 
 def star(facts, dimension, key, how):
@@ -20,7 +24,7 @@ def cluster(spark):
     session = spark.newSession()
     for setting, value in {
         "autoBroadcastJoinThreshold": "-1",
-        "shuffle.partitions": "64",
+        "shuffle.partitions": "200",
         "adaptive.coalescePartitions.enabled": "false",
         "adaptive.forceOptimizeSkewedJoin": "false",
     }.items():
@@ -30,32 +34,63 @@ def cluster(spark):
 
 def skewed_tables(session, hot_key):
     """Facts of which a third have one key, and a deduplicated dimension."""
-    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 1000).alias("key")
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 10_000).alias("key")
     payload = F.xxhash64("id").alias("payload")
-    facts = session.range(0, 30_000, numPartitions=16).select(key, payload)
-    changes = session.range(2700).select((F.col("id") % 900).alias("key"), "id")
+    facts = session.range(0, 30_000, numPartitions=50).select(key, payload)
+    changes = session.range(27_000).select((F.col("id") % 9000).alias("key"), "id")
     return facts, first_per_key(changes, ["key"], ["id"])
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-@pytest.mark.parametrize("join", [joins.lookup, joins.skewed_join, star])
+@pytest.mark.parametrize("join", [joins.lookup, star])
 def test_a_hot_key_is_spread_over_tasks_and_no_row_changes(cluster, join, hot_key):
     facts, dimension = skewed_tables(cluster, hot_key)
-    plain, salted = facts.join(dimension, "key", "left"), join(facts, dimension, "key", "left")
-    assert bag(salted) == bag(plain)
-    assert largest_task_share(salted) < 0.1
-
-
-@pytest.mark.parametrize("join", [joins.lookup, star])
-def test_large_lanes_are_split_further_even_between_steps_on_the_key(cluster, join):
-    for setting, value in {
-        "advisoryPartitionSizeInBytes": "4k",
-        "skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "skewJoin.skewedPartitionFactor": "2",
-    }.items():
-        cluster.conf.set(f"spark.sql.adaptive.{setting}", value)
-    joined = join(*skewed_tables(cluster, 7), "key", "inner")
-    assert "skew=true" in final_plan(joined.groupBy("key", "id").agg(F.max("payload")))
+    plain, spread = facts.join(dimension, "key", "left"), join(facts, dimension, "key", "left")
+    rows = spread.select("*", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in rows) == bag(plain)
+    per_task = Counter(row[-1] for row in rows).values()
+    assert max(per_task) <= 3 * median(per_task)
+    assert "explode" not in final_plan(spread)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_rows_too_many_to_broadcast_are_copied_to_lanes(at_scale, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_HOT_ROWS", 0)
+    facts, dimension = skewed_tables(at_scale, 7)
+    joined = joins.lookup(facts, dimension, "key", how)
+    assert bag(joined) == bag(facts.join(dimension, "key", how))
+    assert "Broadcast" not in final_plan(joined)
+
+
+def test_a_filter_on_the_facts_reaches_every_scan(at_scale):
+    facts, dimension = skewed_tables(at_scale, 7)
+    joined = star(materialize(facts), dimension, "key", "left").where("payload > 5")
+    scans = [line for line in final_plan(joined).splitlines() if "FileScan" in line]
+    assert scans and all("> 5)" in scan or "GreaterThan(payload,5)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "condition", ["f.at BETWEEN d.low AND d.high", "d.low <= f.at AND f.at < d.high AND d.id > 2"]
+)
+@pytest.mark.parametrize("scale", ["{}", "date_add(DATE '2020-01-01', INT({}))"])
+def test_ranges_of_a_large_table_are_joined_by_bin(at_scale, condition, scale):
+    def scaled(**terms):
+        return [F.expr(scale.format(term)).alias(name) for name, term in terms.items()]
+
+    facts = at_scale.range(3000).select(*scaled(at="nullif(id - 20, 7)"))
+    bounds = scaled(low="nullif(id * 5, 50)", high="if(id = 300, 999999, id * 5 + id % 9 - 1)")
+    bands = at_scale.range(500).select("id", *bounds)
+    steps = [JoinStep(facts, "f", ["f.at"]), JoinStep(bands, "d", ["d.id"], condition)]
+    plain = facts.alias("f").join(bands.alias("d"), F.expr(condition), "left")
+    assert bag(joins.star_join(steps)) == bag(plain.select("at", "id"))
+    assert "NestedLoop" not in final_plan(joins.star_join(steps))
+
+
+@pytest.mark.parametrize("condition", ["f.key < d.key", "f.key = d.key OR f.payload = d.id"])
+def test_a_large_table_without_a_key_is_refused(at_scale, condition):
+    facts, dimension = skewed_tables(at_scale, 7)
+    with pytest.raises(ValueError, match="needs an equality or a two-sided range"):
+        joins.star_join([JoinStep(facts, "f"), JoinStep(dimension, "d", ["d.id"], condition)])
 
 
 def test_a_small_dimension_is_broadcast_without_salt(spark):
