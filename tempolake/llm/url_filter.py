@@ -6,8 +6,10 @@ and scores are all column expressions, and judging a table shuffles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import mul
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,9 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
 
 # Feature vectors have length 1, so the loss curves by at most a quarter and this step is safe.
-_STEP = 4.0
+_FIRST_STEP = 4.0
+
+Vector = list[float]
 
 
 @dataclass(frozen=True)
@@ -53,11 +57,11 @@ class UrlModel:
         cls,
         labelled: DataFrame,
         buckets: int = 1 << 14,
-        steps: int = 50,
-        penalty: float = 1e-5,
+        steps: int = 12,
+        penalty: float = 1e-4,
         max_examples: int = 100_000,
     ) -> UrlModel:
-        """Learn from a table of `url` and boolean `blocked`, by accelerated gradient descent.
+        """Learn from a table of `url` and boolean `blocked`, in `steps` passes of L-BFGS.
 
         It uses at most `max_examples` distinct rows, drawn by their hash. Rows without a label are
         ignored. Without any example every URL scores 0.5, and so is allowed.
@@ -70,20 +74,11 @@ class UrlModel:
             .limit(max_examples)
             .select("blocked", _features(F.col("host"), F.col("path"), buckets).alias("features"))
         )
-        weights = ahead = [0.0] * buckets
         with scratch_tables(labelled.sparkSession) as store:
-            # The bounded sample is one partition, so that a step needs no shuffle.
+            # The bounded sample is one partition, so that a pass needs no shuffle.
             examples = store(examples).coalesce(1)
-            count = examples.count()
-            for step in range(steps if count else 0):
-                slopes, momentum = _slopes(examples, ahead), step / (step + 3)
-                moved = [
-                    weight - _STEP * (slopes.get(bucket, 0.0) / count + penalty * weight)
-                    for bucket, weight in enumerate(ahead)
-                ]
-                ahead = [new + momentum * (new - old) for new, old in zip(moved, weights)]
-                weights = moved
-        return cls(tuple(weights))
+            loss = partial(_loss, examples, examples.count(), penalty)
+            return cls(tuple(_minimize(loss, [0.0] * buckets, steps)))
 
     def block_score(self, host: Column, path: Column) -> Column:
         """The probability that a URL should be blocked."""
@@ -150,9 +145,53 @@ def _probability(features: Column, weights: Sequence[float]) -> Column:
     )
 
 
-def _slopes(examples: DataFrame, weights: Sequence[float]) -> dict[int, float]:
-    """The gradient of the summed log loss, for the buckets that the examples use."""
-    error = _probability(F.col("features"), weights) - F.col("blocked")
-    errors = examples.select("features", (error / F.sqrt(F.size("features"))).alias("slope"))
-    per_bucket = errors.select(F.explode("features").alias("bucket"), "slope")
-    return dict(per_bucket.groupBy("bucket").agg(F.sum("slope")).collect())
+def _loss(examples: DataFrame, count: int, penalty: float, weights: Vector) -> tuple[float, Vector]:
+    """The mean log loss with its penalty, and its gradient. One row per bucket is collected."""
+    errors = examples.select(
+        "features", (_probability(F.col("features"), weights) - F.col("blocked")).alias("error")
+    )
+    terms = errors.select(
+        F.explode("features").alias("bucket"),
+        (F.col("error") / F.sqrt(F.size("features"))).alias("slope"),
+        (-F.log(F.greatest(1 - F.abs("error"), F.lit(1e-15)))).alias("loss"),
+    )
+    loss, gradient = penalty / 2 * _dot(weights, weights), [penalty * each for each in weights]
+    for bucket, slope, losses in terms.groupBy("bucket").sum("slope", "loss").collect():
+        gradient[bucket] += slope / count
+        loss += losses / count if bucket == 0 else 0.0
+    return loss, gradient
+
+
+def _minimize(loss_at: Callable[[Vector], tuple[float, Vector]], point: Vector, steps: int) -> Vector:
+    """L-BFGS. A step that doesn't lower the loss is tried again at half the length."""
+    (loss, gradient), history, length = loss_at(point), [], 1.0
+    for _ in range(steps if any(gradient) else 0):
+        trial = _plus(point, -length, _newton_estimate(gradient, history))
+        trial_loss, trial_gradient = loss_at(trial)
+        if trial_loss < loss:
+            history.append((_plus(trial, -1, point), _plus(trial_gradient, -1, gradient)))
+            point, loss, gradient, length = trial, trial_loss, trial_gradient, 1.0
+        else:
+            length /= 2
+    return point
+
+
+def _newton_estimate(gradient: Vector, history: list[tuple[Vector, Vector]]) -> Vector:
+    """The gradient divided by the curvature that earlier moves, and their changes of it, show."""
+    shares = []
+    for move, change in reversed(history):
+        shares.append(_dot(move, gradient) / _dot(move, change))
+        gradient = _plus(gradient, -shares[-1], change)
+    scale = _dot(*history[-1]) / _dot(history[-1][1], history[-1][1]) if history else _FIRST_STEP
+    estimate = [scale * each for each in gradient]
+    for (move, change), share in zip(history, reversed(shares)):
+        estimate = _plus(estimate, share - _dot(change, estimate) / _dot(move, change), move)
+    return estimate
+
+
+def _dot(left: Vector, right: Vector) -> float:
+    return sum(map(mul, left, right))
+
+
+def _plus(base: Vector, factor: float, other: Vector) -> Vector:
+    return [own + factor * added for own, added in zip(base, other)]
