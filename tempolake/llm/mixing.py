@@ -14,7 +14,7 @@ from tempolake.llm.workers import supply_executors
 from tempolake.operators.joins import null_safe_join
 from tempolake.scratch import materialize
 
-# The dynamic program fits about this many tokens. The bulk before them is taken in proportion.
+# The dynamic program fits at least this many tokens. The bulk is taken in proportion.
 FITTED_TOKENS = 1 << 16
 # The documents of one source and length are drawn in this many separate lots.
 LOTS = 256
@@ -88,13 +88,13 @@ def mix(
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents of each positive length to take, so that their tokens come to `budget`.
 
-    All but the last `FITTED_TOKENS` are taken evenly from all lengths, which keeps the source's
-    mix of short and long documents. A bounded knapsack over the other documents gets as near to
-    the rest as they allow, and rather stays below than going equally far above.
+    The bulk is taken evenly from all lengths, which keeps the source's mix of short and long
+    documents. It leaves `FITTED_TOKENS` and room for the longest document. A bounded knapsack over
+    the other documents gets as near to that as they allow, and of two equally near sums the lower.
     """
     taken = np.zeros_like(counts)
-    share = max(budget - FITTED_TOKENS, 0) / max(int(lengths @ counts), 1)
-    owed, bulk = 0.0, max(budget - FITTED_TOKENS, 0)
+    bulk = max(budget - FITTED_TOKENS - int(lengths.max(initial=0)), 0)
+    share, owed = bulk / max(int(lengths @ counts), 1), 0.0
     for nth in np.argsort(-lengths):
         owed += share * lengths[nth] * counts[nth]
         taken[nth] = min(max(round(owed / lengths[nth]), 0), counts[nth], bulk // lengths[nth])

@@ -7,7 +7,7 @@ WITH RECURSIVE split AS (
 ), sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(1, greatest(len(words) - 3, least(len(words), 1)) + 1),
-        i -> array_to_string(words[i:i + 3], ' ')
+        lambda i: array_to_string(words[i:i + 3], ' ')
     )) AS shingles
     FROM split
 ), held AS (

@@ -132,17 +132,14 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
 
 def _probability(features: Column, weights: Sequence[float]) -> Column:
-    table = constant([round(weight, 6) for weight in weights], "ARRAY<DOUBLE>")
+    """The model's answer. Features and weights are arguments of a lambda, to be evaluated once."""
 
-    def tally(total: Column, count: Column) -> Column:
-        return F.struct(total.alias("total"), count.alias("count"))
+    def answer(buckets: Column, table: Column) -> Column:
+        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+        return 1 / (1 + F.exp(-total / F.sqrt(F.size(buckets))))
 
-    return F.aggregate(
-        features,
-        tally(F.lit(0.0), F.lit(0)),
-        lambda seen, bucket: tally(seen["total"] + table[bucket], seen["count"] + 1),
-        lambda seen: 1 / (1 + F.exp(-seen["total"] / F.sqrt(seen["count"]))),
-    )
+    tables = constant([[round(weight, 6) for weight in weights]], "ARRAY<ARRAY<DOUBLE>>")
+    return F.zip_with(F.array(features), tables, answer)[0]
 
 
 def _loss(examples: DataFrame, count: int, penalty: float, weights: Vector) -> tuple[float, Vector]:
