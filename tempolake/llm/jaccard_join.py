@@ -330,16 +330,16 @@ def _quotient(dividend: Column, divisor: int) -> Column:
 
 
 def _shingle_order(profiles: DataFrame) -> local.ShingleOrder:
-    """The most common shingles, by the sum of their counts in all slices where they repeat."""
-    common = (
-        profiles.select(F.inline(F.arrays_zip("repeated", "holders")))
-        .groupBy("repeated")
-        .agg(F.sum("holders").alias("holders"))
-        .orderBy(F.desc("holders"), "repeated")
-        .limit(MAX_COMMON_SHINGLES)
-        .toArrow()
-        .sort_by("repeated")
-    )
+    """The most common shingles, by the sum of their counts in all slices where they repeat.
+
+    A histogram of those sums tells the lowest that leaves no more than `MAX_COMMON_SHINGLES`.
+    """
+    repeats = profiles.select(F.inline(F.arrays_zip("repeated", "holders")))
+    counted = repeats.groupBy("repeated").agg(F.sum("holders").alias("holders"))
+    histogram = sorted(counted.groupBy("holders").count().collect(), reverse=True)
+    at_least = zip(histogram, accumulate(shingles for _, shingles in histogram))
+    too_low = next((step.holders for step, total in at_least if total > MAX_COMMON_SHINGLES), 0)
+    common = counted.where(F.col("holders") > too_low).toArrow().sort_by("repeated")
     return local.ShingleOrder(common["repeated"].to_numpy(), common["holders"].to_numpy())
 
 
