@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import SECONDS_PER_DAY, midnight
-from tempolake.learning.logistic import LogisticModel, fit_logistic
+from tempolake.learning.logistic import fit_logistic, latest_part
 from tempolake.model import USERS
 from tempolake.operators.scd import current_rows
 from tempolake.scratch import materialize
@@ -15,16 +15,14 @@ HORIZON = timedelta(days=28)
 
 # Added to the days that a habit was observed over, so that a single visit isn't a daily habit.
 _HABIT_PRIOR_DAYS = 7
-# With too little history to learn from, the odds of leaving are even after a week of silence.
-_PRIOR = LogisticModel(
-    -2.0, {"silence": 1.0, "overdue": 0.0, "recent_days": 0.0, "habit": 0.0, "has_end_date": 0.0}
-)
+_FEATURES = ("silence", "overdue", "recent_days", "habit", "has_end_date")
 
 
 def score_churn(plays: DataFrame, user_changes: DataFrame, cutoff: date) -> DataFrame:
     """Each earlier listener's chance of not playing from `cutoff` on, and whether they `churned`.
 
-    The model is trained one horizon earlier, where all outcomes are known before the cutoff.
+    The model is trained one horizon earlier, where all outcomes are known before the cutoff. If
+    the history is shorter than two horizons, its later half serves as the horizon.
     """
     active_days = materialize(
         plays.where(F.col("user_id").isNotNull())
@@ -32,12 +30,16 @@ def score_churn(plays: DataFrame, user_changes: DataFrame, cutoff: date) -> Data
         .agg(F.max("stream_timestamp").alias("last_play"))
     )
     known = active_days.where(F.col("day") < cutoff)
-    model = fit_logistic(_listeners_at(known, user_changes, cutoff - HORIZON), "churned", _PRIOR)
-    listeners = _listeners_at(active_days, user_changes, cutoff)
+    horizon = latest_part(known, cutoff, HORIZON)
+    examples = _listeners_at(known, user_changes, cutoff - horizon, horizon)
+    model = fit_logistic(examples, "churned", _FEATURES)
+    listeners = _listeners_at(active_days, user_changes, cutoff, horizon)
     return listeners.select("user_id", "churned", model.probability().alias("score"))
 
 
-def _listeners_at(active_days: DataFrame, user_changes: DataFrame, cutoff: date) -> DataFrame:
+def _listeners_at(
+    active_days: DataFrame, user_changes: DataFrame, cutoff: date, horizon: timedelta
+) -> DataFrame:
     """The features of everyone who played before `cutoff`, with what they did afterwards."""
     day, moment = F.col("day"), midnight(F.lit(cutoff))
     before = day < cutoff
@@ -46,7 +48,7 @@ def _listeners_at(active_days: DataFrame, user_changes: DataFrame, cutoff: date)
         .agg(
             F.bool_and(before).alias("churned"),
             F.count_if(before).alias("days"),
-            F.count_if(before & (day >= cutoff - HORIZON)).alias("days_in_horizon"),
+            F.count_if(before & (day >= cutoff - horizon)).alias("days_in_horizon"),
             F.datediff(F.lit(cutoff), F.min(day)).alias("tenure"),
             F.max(F.when(before, F.col("last_play"))).alias("last_play"),
         )

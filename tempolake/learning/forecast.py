@@ -5,14 +5,14 @@ Both parts are medians over weeks, so that one outage or one burst doesn't carry
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempolake.operators.joins import null_safe_join
 from tempolake.scratch import materialize
 
-# A device's level comes from this many latest weeks. The profile comes from all weeks.
-LEVEL_WEEKS = 5
+# Every week counts towards a device's level, but only half as much for each so many weeks of age.
+HALF_LIFE_WEEKS = 3
 
 
 def forecast_daily_plays(plays: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -49,15 +49,26 @@ def forecast_daily_plays(plays: DataFrame, cutoff: date, days: int) -> DataFrame
 
 
 def _weekly_levels(past: DataFrame) -> DataFrame:
-    """Each device's median plays per week, over the latest whole weeks since it appeared."""
-    totals = [
-        F.sum(F.when(F.col("weeks_back") == week, F.col("streams")).otherwise(0))
-        for week in range(1, LEVEL_WEEKS + 1)
-    ]
-    whole_weeks = F.greatest(F.floor(F.max("days_back") / 7), F.lit(1)).cast("int")
-    ordered = F.array_sort(F.slice(F.array(totals), 1, whole_weeks))
-    middles = [F.get(ordered, ((F.size(ordered) - back) / 2).cast("int")) for back in (0, 1)]
-    return past.groupBy("device_type").agg(((middles[0] + middles[1]) / 2).alias("level"))
+    """Each device's median plays per week, weighted by age, over all whole weeks since it appeared.
+
+    A window holds one row per week, so the calendar bounds it.
+    """
+    whole_weeks = F.greatest(F.floor(F.max("days_back") / 7), F.lit(1))
+    weeks = past.groupBy("device_type").agg(F.sequence(F.lit(1), whole_weeks).alias("weeks_back"))
+    weeks = weeks.withColumn("weeks_back", F.explode("weeks_back"))
+    totals = past.groupBy(weeks.columns).agg(F.sum("streams").alias("streams"))
+
+    weight = F.pow(0.5, F.col("weeks_back") / HALF_LIFE_WEEKS)
+    device = Window.partitionBy("device_type")
+    at_or_below = F.sum(weight).over(device.orderBy("streams")) / F.sum(weight).over(device)
+    return (
+        null_safe_join(weeks, totals, weeks.columns, "left")
+        .fillna({"streams": 0})
+        .withColumn("at_or_below", at_or_below)
+        .where(F.col("at_or_below") >= 0.5)
+        .groupBy("device_type")
+        .agg(F.min("streams").cast("double").alias("level"))
+    )
 
 
 def _weekday_profile(past: DataFrame) -> list[float]:

@@ -1,7 +1,10 @@
 """Logistic regression on a few numeric features of very many rows."""
 
-from collections.abc import Mapping
+import math
+import warnings
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tempolake.scratch import materialize
 
-# Features are logarithms or flags, for which one decimal is precise enough to fit on.
-FEATURE_DECIMALS = 1
+
+class NothingToLearn(UserWarning):
+    """The examples don't tell outcomes apart, so every row gets the same score."""
 
 
 @dataclass(frozen=True)
@@ -27,17 +31,31 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def fit_logistic(examples: DataFrame, label: str, prior: LogisticModel) -> LogisticModel:
-    """Fit the features that `prior` names. Where the examples teach nothing, it is the answer.
+def fit_logistic(examples: DataFrame, label: str, features: Sequence[str]) -> LogisticModel:
+    """Fit a boolean `label` on the exact feature values of all examples.
 
-    Examples are first counted per cell of a grid over the features. The table is thus read once,
-    and the optimizer iterates over the weighted cells.
+    Equal examples are counted once with a weight. If outcomes or features never differ, this warns
+    with `NothingToLearn`, and the model gives every row the smoothed share of the outcome.
     """
-    features = list(prior.weights)
-    grid = [F.round(name, FEATURE_DECIMALS).alias(name) for name in features]
-    cells = materialize(examples.groupBy(*grid, F.col(label).cast("double").alias(label)).count())
-    if min(cells.agg(F.count_distinct(label), F.count_distinct(*features)).first()) < 2:
-        return prior
+    outcome = F.col(label).cast("double").alias(label)
+    counted = materialize(examples.groupBy(*features, outcome).count())
+    total, positive, features_differ = counted.agg(
+        F.coalesce(F.sum("count"), F.lit(0)),
+        F.coalesce(F.sum(F.col("count") * F.col(label)), F.lit(0)),
+        F.min(F.struct(*features)) != F.max(F.struct(*features)),
+    ).first()
+    if not (0 < positive < total and features_differ):
+        problem = f"cannot fit {label} on {total} examples, of which {positive:.0f} are true"
+        warnings.warn(problem, NothingToLearn, stacklevel=2)
+        return LogisticModel(math.log((positive + 1) / (total - positive + 1)), {})
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(counted)
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-3, maxIter=50)
-    fitted = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cells))
+    fitted = learner.fit(vectors)
     return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+
+
+def latest_part(days: DataFrame, cutoff: date, longest: timedelta) -> timedelta:
+    """The period before `cutoff` to take labels from: `longest`, or half of a shorter history."""
+    (first_day,) = days.agg(F.min("day")).first()
+    history = (cutoff - (first_day or cutoff)).days
+    return min(longest, timedelta(max(history // 2, 1)))

@@ -1,92 +1,163 @@
 """Tracks that a listener hasn't heard yet, but is likely to play.
 
-The model is a Markov chain over tracks with absolute discounting: every transition's chance is
-lowered by a constant, which leaves those that are more than coincidence, and the rest backs off
-to recent popularity. A track's score for a listener is its popularity plus its chance of
-following one of the listener's own plays. Every track has a score, and the top of each listener's
-ranking is exact, though listeners are never paired with the whole catalog.
+The model is a smoothed Markov chain over tracks, in which every transition counts. A track's score
+for a listener is its recent popularity plus its chance of following one of the listener's plays.
+
+The top of each ranking is exact, though listeners are never paired with the whole catalog, nor with
+all successors of a hit. Successors and popular tracks are walked in falling order, deeper in each
+pass. A listener is done once what lies further down could not lift any track into their top.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.analytics.transitions import listening_events, track_transitions
-from tempolake.operators.joins import lookup
+from tempolake.operators.joins import join_dimension, lookup
 from tempolake.operators.numbering import count_up, with_position
 from tempolake.operators.ranking import top_k_per_group
+from tempolake.parallel import run_together
 from tempolake.scratch import materialize
 
-# Every transition is discounted by this many occurrences, and then by this much chance.
+# A transition's chance is its count less the discount, over the track's departures plus the prior.
 COUNT_DISCOUNT = 0.75
-CHANCE_DISCOUNT = 0.02
+PRIOR_DEPARTURES = 10
 # A listener counts half towards a track's popularity this many days after last playing it.
 HALF_LIFE_DAYS = 7
+# How many successors of each track the first pass takes, and by what factor later ones go deeper.
+FIRST_DEPTH, DEPTH_GROWTH = 32, 16
+
+# Pulls are added in this many units to 1. Bounds allow for far more than rounding can cost them.
+_UNITS, _ROUNDING = 1e17, 1e-9
+_PAIR = ["user_id", "next_track_id"]
 
 
 def recommend(plays: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """The `size` best unheard tracks for everyone who played before `cutoff`, from those plays."""
-    day = F.to_date("stream_timestamp")
-    training = listening_events(plays.where(day < cutoff))
-    heard = materialize(
-        training.groupBy("user_id", "track_id").agg(
-            F.count("*").alias("plays"),
-            F.pow(0.5, F.datediff(F.lit(cutoff), F.max(day)) / HALF_LIFE_DAYS).alias("freshness"),
-        )
+    training = listening_events(plays.where(F.to_date("stream_timestamp") < cutoff))
+    heard, chances = run_together(
+        plays.sparkSession, lambda: _heard(training, cutoff), lambda: _follow_chances(training)
     )
+    popular, passes, depth = materialize(_popularity_ranking(heard)), [], FIRST_DEPTH
+    chances = materialize(lookup(chances, popular.drop("position"), "next_track_id"))
+    while not (passes and heard.isEmpty()):
+        scored, undecided = _score_to_depth(heard, chances, popular, size, depth)
+        passes.append(scored)
+        heard = materialize(lookup(heard, undecided, "user_id", "left_semi"))
+        depth *= DEPTH_GROWTH
+    scored = reduce(DataFrame.union, passes).withColumnRenamed("next_track_id", "track_id")
+    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "track_id"], size)
+    return best.select("user_id", "rank", "track_id", "score")
+
+
+def _score_to_depth(
+    heard: DataFrame, chances: DataFrame, popular: DataFrame, size: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """Exact scores of all that may be in the top of the listeners now decided, and the others."""
+    ranked = top_k_per_group(chances, ["track_id"], [F.desc("chance")], depth + 1)
+    edges = materialize(ranked.where(f"rank > {depth}").selectExpr("track_id", "chance AS edge"))
+    chances = lookup(chances, edges, "track_id", "left")
+    is_deep = F.coalesce(F.col("chance") <= F.col("edge"), F.lit(False))
+    heard = materialize(lookup(heard, edges, "track_id", "left"))
     listeners = heard.groupBy("user_id").agg(
-        F.sum("plays").alias("all_plays"), F.count("*").alias("tracks_heard")
+        (F.count("*") + size + depth).alias("positions"),
+        (F.sum(F.col("share") * F.col("edge")) + _ROUNDING).alias("slack"),
     )
-    popular = _popularity_ranking(heard)
-
-    # Among tracks without a personal score, popularity alone decides. The best unheard ones lie
-    # no deeper in its ranking than `size` plus the number of tracks heard.
-    positions = count_up(listeners, F.col("tracks_heard") + size, "position")
-    backed_off = lookup(positions, popular, "position").withColumn("pull", F.lit(0.0))
-    followers = _followers(lookup(heard, listeners, "user_id"), _follow_chances(training), popular)
-    scored = (
-        followers.union(backed_off.select(followers.columns))
-        .groupBy("user_id", "track_id")
-        .agg((F.max("popularity") + _exact_sum("pull")).alias("score"))
-        .join(heard, ["user_id", "track_id"], "left_anti")
+    listeners = materialize(listeners.fillna({"slack": 0.0}))
+    known = materialize(_scores_so_far(heard, chances.where(~is_deep), popular, listeners))
+
+    # A track that this pass hasn't met has at most the next popularity and all of the slack.
+    top = top_k_per_group(known, ["user_id"], [F.desc("score")], size)
+    floors = top.where(F.col("rank") == size).selectExpr("user_id", "score AS floor")
+    beyond = listeners.withColumn("position", F.col("positions") + 1)
+    rival = F.col("popularity") + F.col("slack")
+    bounds = materialize(
+        lookup(beyond, popular, "position", "left")
+        .join(floors, "user_id", "left")
+        .select("user_id", "floor", "slack", (rival >= F.col("floor")).alias("undecided"))
+        .fillna({"floor": 0.0, "undecided": False})
+    )
+    may_place = ~F.col("undecided") & (F.col("score") + F.col("slack") >= F.col("floor"))
+    contenders = materialize(lookup(known, bounds, "user_id", "left_semi", may_place))
+    scored = _completed(contenders, heard.dropna(subset="edge"), chances.where(is_deep))
+    return scored, bounds.where("undecided").select("user_id")
+
+
+def _scores_so_far(
+    heard: DataFrame, chances: DataFrame, popular: DataFrame, listeners: DataFrame
+) -> DataFrame:
+    """Lower bounds for the unheard tracks that are popular or follow a heard one by `chances`."""
+    followers = lookup(heard.drop("edge"), chances.drop("edge"), "track_id")
+    leading = lookup(count_up(listeners, F.col("positions"), "position"), popular, "position")
+    own = heard.selectExpr("user_id", "track_id AS next_track_id", "true AS is_heard")
+    return (
+        followers.select(*_PAIR, "popularity", _pull())
+        .union(leading.select(*_PAIR, "popularity", F.lit(0)))
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy(_PAIR)
+        .agg(*_totals(), F.count("is_heard").alias("heard"))
+        .where("heard = 0")
+        .select(*_PAIR, "popularity", "pull", _score())
     )
-    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "track_id"], size)
-    return best.select("user_id", "rank", "track_id", "score")
 
 
-def _followers(heard: DataFrame, chances: DataFrame, popular: DataFrame) -> DataFrame:
-    """The tracks that follow each heard one, with the `pull` that this gives them."""
-    popularity = popular.select(F.col("track_id").alias("next_track_id"), "popularity")
-    successors = lookup(chances, popularity, "next_track_id")
-    return lookup(heard, successors, "track_id").select(
-        "user_id",
-        F.col("next_track_id").alias("track_id"),
-        "popularity",
-        (F.col("chance") * F.col("plays") / F.col("all_plays")).alias("pull"),
+def _completed(contenders: DataFrame, heard: DataFrame, deep_chances: DataFrame) -> DataFrame:
+    """Add to each contender what the transitions beyond the depth give it."""
+    routes = materialize(lookup(contenders.select(_PAIR), heard.drop("edge"), "user_id"))
+    deep = deep_chances.select("track_id", "next_track_id", "chance").toDF("start", "end", "chance")
+    same = (F.col("track_id") == F.col("start")) & (F.col("next_track_id") == F.col("end"))
+    further = join_dimension(routes, deep, same).select(*_PAIR, _pull())
+    return (
+        contenders.drop("score")
+        .unionByName(further, allowMissingColumns=True)
+        .groupBy(_PAIR)
+        .agg(*_totals())
+        .select(*_PAIR, _score())
     )
 
 
+def _heard(training: DataFrame, cutoff: date) -> DataFrame:
+    """Each listener's tracks, with their `share` of the listener's plays and their `freshness`."""
+    age = F.datediff(F.lit(cutoff), F.max(F.to_date("stream_timestamp")))
+    heard = materialize(
+        training.groupBy("user_id", "track_id").agg(
+            F.count("*").alias("plays"), F.pow(0.5, age / HALF_LIFE_DAYS).alias("freshness")
+        )
+    )
+    totals = heard.groupBy("user_id").agg(F.sum("plays").alias("all_plays"))
+    shares = lookup(heard, totals, "user_id").withColumn("share", F.expr("plays / all_plays"))
+    return materialize(shares.drop("plays", "all_plays"))
+
+
 def _popularity_ranking(heard: DataFrame) -> DataFrame:
     """Every track's share of recent listeners, and its `position` by that."""
-    (total,) = heard.agg(_exact_sum("freshness")).first()
-    share = _exact_sum("freshness") / (total or 1.0)
-    shares = heard.groupBy("track_id").agg(share.alias("popularity"))
-    return with_position(shares, [F.desc("popularity"), "track_id"], "position")
+    freshness = F.sum(F.col("freshness").cast("decimal(27, 12)")).cast("double")
+    (total,) = heard.agg(freshness).first()
+    shares = heard.groupBy(F.col("track_id").alias("next_track_id")).agg(
+        (freshness / (total or 1.0)).alias("popularity")
+    )
+    return with_position(shares, [F.desc("popularity"), "next_track_id"], "position")
 
 
 def _follow_chances(training: DataFrame) -> DataFrame:
-    """The discounted chance that one track follows another, where it isn't zero."""
+    """The smoothed chance that one track follows another, for every pair that ever did."""
     pairs = materialize(track_transitions(training).groupBy("track_id", "next_track_id").count())
     departures = pairs.groupBy("track_id").agg(F.sum("count").alias("departures"))
-    chance = (F.col("count") - COUNT_DISCOUNT) / F.col("departures") - CHANCE_DISCOUNT
-    return (
-        lookup(pairs, departures, "track_id")
-        .where(chance > 0)
-        .select("track_id", "next_track_id", chance.alias("chance"))
-    )
+    chance = (F.col("count") - COUNT_DISCOUNT) / (F.col("departures") + PRIOR_DEPARTURES)
+    chances = lookup(pairs, departures, "track_id").withColumn("chance", chance)
+    return materialize(chances.drop("count", "departures"))
+
+
+def _pull() -> Column:
+    """What one heard track gives a successor, in whole units, which add up alike in any order."""
+    return (F.col("share") * F.col("chance") * _UNITS).cast("long").alias("pull")
+
+
+def _totals() -> list[Column]:
+    return [F.max("popularity").alias("popularity"), F.sum("pull").alias("pull")]
 
 
-def _exact_sum(name: str) -> Column:
-    """A sum that doesn't depend on the order of the rows, so that ties always fall the same way."""
-    return F.sum(F.col(name).cast("decimal(27, 12)")).cast("double")
+def _score() -> Column:
+    return (F.col("popularity") + F.col("pull") / _UNITS).alias("score")

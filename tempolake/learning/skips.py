@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.listening import is_skip
-from tempolake.learning.logistic import LogisticModel, fit_logistic
+from tempolake.learning.logistic import fit_logistic, latest_part
 from tempolake.operators.joins import lookup
 from tempolake.parallel import run_each
 from tempolake.scratch import materialize
@@ -16,7 +16,7 @@ from tempolake.scratch import materialize
 FACTORS = ("user_id", "track_id", "device_type")
 # The skip rate of a listener, track or device starts from this many plays at the overall rate.
 PRIOR_PLAYS = 10
-# The weights of the factors are fitted on this last part of the training period.
+# The weights of the factors are fitted on this last part of the training period, or half of it.
 CALIBRATION = timedelta(days=14)
 
 
@@ -35,7 +35,8 @@ def score_skips(plays: DataFrame, cutoff: date) -> DataFrame:
             is_skip(F.col("listen_duration")).alias("skipped"),
         )
     )
-    training, is_early = outcomes.where(day < cutoff), day < cutoff - CALIBRATION
+    training = outcomes.where(day < cutoff)
+    is_early = day < cutoff - latest_part(training, cutoff, CALIBRATION)
     total, skips = training.agg(F.count("*"), F.count_if("skipped")).first()
     overall = (skips + 1) / (total + 2)
 
@@ -44,9 +45,8 @@ def score_skips(plays: DataFrame, cutoff: date) -> DataFrame:
         return materialize(training.groupBy(factor).agg(early.alias("early"), final.alias("final")))
 
     shifts = run_each(plays.sparkSession, shifts_of, FACTORS)
-    unweighted = LogisticModel(_log_odds(overall), {f"{name}_shift": 1.0 for name in FACTORS})
     examples = _with_shifts(training.where(~is_early), shifts, "early")
-    model = fit_logistic(examples, "skipped", unweighted)
+    model = fit_logistic(examples, "skipped", [f"{name}_shift" for name in FACTORS])
     scored = _with_shifts(outcomes.where(day >= cutoff), shifts, "final")
     return scored.select("stream_id", "skipped", model.probability().alias("score"))
 

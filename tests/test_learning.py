@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempolake.learning import churn, forecast, queries, recommendations, skips
+from tempolake.learning.logistic import NothingToLearn, fit_logistic
 from tempolake.model import USERS
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
@@ -66,8 +67,11 @@ def test_recommendations_beat_the_most_popular_tracks(spark, folders, plays):
     assert hits(chosen) > 1.2 * hits(baseline)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd"])
-def test_recommendations_equal_scoring_the_whole_catalog(spark, folders, tables):
+@pytest.mark.parametrize("tables, first_depth", [("small", 32), ("small", 1), ("odd", 1)])
+def test_recommendations_equal_scoring_the_whole_catalog_by_all_transitions(
+    spark, folders, monkeypatch, tables, first_depth
+):
+    monkeypatch.setattr(recommendations, "FIRST_DEPTH", first_depth)
     everything = upserted_plays(folders[tables])
     cutoff = day_of(everything[-1]) - timedelta(14)
     history = per_user(split(everything, 14, "user_id", "track_id")[0], lambda play: play)
@@ -85,8 +89,8 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark, folders, tables)
         scores = {track: value / freshness.total() for track, value in freshness.items()}
         for successors in (follows[play["track_id"]] for play in own):
             for track, count in successors.items():
-                chance = (count - recommendations.COUNT_DISCOUNT) / successors.total()
-                scores[track] += max(chance - recommendations.CHANCE_DISCOUNT, 0) / len(own)
+                departures = successors.total() + recommendations.PRIOR_DEPARTURES
+                scores[track] += (count - recommendations.COUNT_DISCOUNT) / departures / len(own)
         unheard = scores.keys() - {play["track_id"] for play in own}
         best = sorted((scores[track] for track in unheard), reverse=True)[:10]
         expected |= {(user, rank): score for rank, score in enumerate(best, 1)}
@@ -106,6 +110,25 @@ def test_churn_scores_rank_better_than_silence_alone(spark, folders, plays):
     assert area_under_curve(churned, scores) > area_under_curve(churned, silence)
 
 
+@pytest.mark.filterwarnings("error::tempolake.learning.logistic.NothingToLearn")
+def test_churn_is_learned_from_fifty_days_of_plays(spark, folders, plays):
+    data, end = Dataset(spark, folders["medium"]), day_of(plays[0]) + timedelta(50)
+    early = data.plays().where(F.to_date("stream_timestamp") < end)
+    scored = churn.score_churn(early, data.keyed(USERS), end - churn.HORIZON)
+    users, churned, scores = zip(*scored.collect())
+    earlier = [play for play in plays if day_of(play) < end - churn.HORIZON]
+    last_play = {play["user_id"]: position for position, play in enumerate(earlier)}
+    silence = [-last_play[user] for user in users]
+    assert area_under_curve(churned, scores) > area_under_curve(churned, silence) - 0.03
+
+
+def test_a_model_without_anything_to_learn_says_so(spark):
+    examples = spark.range(8).selectExpr("double(id) AS feature", "true AS outcome")
+    with pytest.warns(NothingToLearn, match="8 examples"):
+        model = fit_logistic(examples, "outcome", ["feature"])
+    assert examples.select(model.probability()).first()[0] == pytest.approx(0.9)
+
+
 def test_skip_scores_rank_better_than_the_listeners_own_rate(spark, folders, plays):
     earlier, later = (
         [play for play in part if play["listen_duration"] >= 0]
@@ -181,6 +204,7 @@ def test_nothing_from_the_cutoff_on_leaks_into_scores(spark, folders):
     assert {key: changed[key] for key in original} == pytest.approx(original)
 
 
+@pytest.mark.filterwarnings("ignore::tempolake.learning.logistic.NothingToLearn")
 @pytest.mark.parametrize(
     "query, limit",
     [
