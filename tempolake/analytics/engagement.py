@@ -61,7 +61,10 @@ def weekly_cohorts(plays: DataFrame) -> DataFrame:
 
 
 def growth_accounting(plays: DataFrame) -> DataFrame:
-    """Each week's active users as new, retained or returning, and those lost since the last."""
+    """Each week's active users as new, retained or returning, and those lost since the last.
+
+    A week without any play has a row if users were lost in it. The data's last week ends the table.
+    """
     week_before = F.lag("week").over(Window.partitionBy("user_id").orderBy("week"))
     gap = F.col("gap")
     weekly = (
@@ -76,13 +79,13 @@ def growth_accounting(plays: DataFrame) -> DataFrame:
         )
         .transform(materialize)
     )
-    last_week = weekly.select(
+    (final_week,) = weekly.agg(F.max("week_start")).first()
+    last_week = weekly.where(F.col("week_start") < final_week).select(
         F.date_add("week_start", 7).alias("week_start"), F.col("active_users").alias("last_week")
     )
-    lost = F.coalesce("last_week", F.lit(0)) - F.col("retained_users")
-    return weekly.join(last_week, "week_start", "left").select(
-        *weekly.columns, lost.alias("lost_users")
-    )
+    lost = F.col("last_week") - F.col("retained_users")
+    both = weekly.join(last_week, "week_start", "full").fillna(0)
+    return both.select(*weekly.columns, lost.alias("lost_users"))
 
 
 def listener_summaries(plays: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.calendar import month_start, week_start
 from tempolake.operators.joins import lookup
-from tempolake.operators.numbering import count_up, with_position
 from tempolake.scratch import materialize
 
 # 2**14 HyperLogLog buckets have a standard error of about 0.8%.
 HLL_LOG_BUCKETS = 14
 # 2**13 entries of a theta sketch have a standard error of about 1.1% of the union.
 THETA_LOG_ENTRIES = 13
+SKETCHES_PER_BLOCK = 100
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -81,19 +81,23 @@ def heavy_tracks(plays: DataFrame, share: float = 0.005) -> DataFrame:
 def genre_overlap(plays: DataFrame, genres: DataFrame) -> DataFrame:
     """For each two genres, the estimated listeners of either and of both.
 
-    Each audience is reduced to one theta sketch, and only sketches are paired: every genre looks
-    up those before it by their number. No listener is ever joined with another row of theirs.
+    Each audience is reduced to one theta sketch, so no listener is ever joined with another row of
+    theirs. The result has all pairs of genres. They are formed between blocks of sketches, which
+    shuffles a sketch once per block and not once per pair.
     """
     audiences = materialize(
         lookup(plays.where(F.col("user_id").isNotNull()), genres.dropna(), "track_id")
         .groupBy("genre")
         .agg(F.theta_sketch_agg("user_id", THETA_LOG_ENTRIES).alias("audience"))
     )
-    numbered = with_position(audiences, ["genre"], "number")
-    second = count_up(numbered, F.col("number") - 1, "earlier").drop("number")
+    blocks = audiences.count() // SKETCHES_PER_BLOCK + 1
+    own_block = F.pmod(F.hash("genre"), F.lit(blocks))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    first = audiences.select("*", own_block, every_block).toDF("genre_a", "a", "row", "column")
+    second = audiences.select("*", every_block, own_block).toDF("genre_b", "b", "row", "column")
+    pairs = first.join(second, ["row", "column"]).where(F.col("genre_a") < F.col("genre_b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_LOG_ENTRIES))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    pairs = second.toDF("genre_b", "b", "n").join(numbered.toDF("genre_a", "a", "n"), "n")
     return pairs.select(
         "genre_a",
         "genre_b",

@@ -17,9 +17,11 @@ classed AS (
         NOT EXISTS (FROM active b WHERE b.user_id = a.user_id AND b.week = a.week + 7) AS leaves
     FROM active a
 )
-SELECT c.week AS week_start, count(*) AS active_users,
+SELECT w.week AS week_start, count(c.week) AS active_users,
     count(*) FILTER (NOT seen_before) AS new_users, count(*) FILTER (retained) AS retained_users,
     count(*) FILTER (seen_before AND NOT retained) AS returning_users,
-    (SELECT count(*) FROM classed p WHERE p.week = c.week - 7 AND p.leaves) AS lost_users
-FROM classed c
-GROUP BY c.week
+    (SELECT count(*) FROM classed p WHERE p.week = w.week - 7 AND p.leaves) AS lost_users
+FROM (SELECT week FROM active UNION SELECT week + 7 FROM active) w
+LEFT JOIN classed c ON c.week = w.week
+WHERE w.week <= (SELECT max(week) FROM active)
+GROUP BY w.week

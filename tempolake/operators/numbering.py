@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempolake.operators.joins import lookup
 from tempolake.scratch import materialize
 from tempolake.sources.literal import literal_frame
 
@@ -14,7 +15,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     """Number the rows from 1 in `order`, which must leave no ties.
 
     Each partition of a distributed sort numbers its own rows. Only one count per partition is
-    collected and broadcast, to shift those numbers into place.
+    collected, to shift those numbers into place.
     """
     local_numbers = {"_part": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(local_numbers))
@@ -25,7 +26,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         [(part, start - first) for (part, _, first), start in zip(parts, starts)],
         "_part INT, _shift BIGINT",
     )
-    return ordered.join(F.broadcast(shifts), "_part").select(
+    return lookup(ordered, shifts, "_part").select(
         *rows.columns, (F.col("_local") + F.col("_shift")).alias(name)
     )
 

@@ -12,6 +12,38 @@ from tempolake.analytics import queries, sketches
 from tempolake.model import PLAYS
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
+from tests.helpers import records
+
+ACTIVE_USERS = """
+    SELECT period, date_trunc(period, stream_timestamp)::DATE AS period_start, subscription_type,
+        count(*) AS plays, count(DISTINCT user_id) AS users
+    FROM fact_stream
+    JOIN (SELECT DISTINCT ON (user_id) * FROM dim_user ORDER BY load_no) USING (user_id)
+    JOIN (SELECT unnest(['day', 'week', 'month']) AS period) ON stream_timestamp IS NOT NULL
+    GROUP BY ALL"""
+DURATIONS = """
+    SELECT date_trunc('week', stream_timestamp)::DATE AS week_start, device_type,
+        list_sort(list(listen_duration)) AS durations
+    FROM fact_stream WHERE stream_timestamp IS NOT NULL AND listen_duration IS NOT NULL
+    GROUP BY ALL"""
+SHARES = """
+    SELECT date_trunc('week', stream_timestamp)::DATE AS week_start, track_id,
+        count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS share
+    FROM fact_stream WHERE stream_timestamp IS NOT NULL AND track_id IS NOT NULL
+    GROUP BY 1, 2"""
+AUDIENCES = """
+    WITH audiences AS (
+        SELECT genre, list(DISTINCT user_id) AS users
+        FROM fact_stream
+        JOIN (SELECT DISTINCT ON (track_id) * FROM dim_track WHERE updated_at IS NOT NULL
+            ORDER BY updated_at DESC, load_no DESC) USING (track_id)
+        JOIN (SELECT DISTINCT ON (artist_id) * FROM dim_artist WHERE updated_at IS NOT NULL
+            ORDER BY updated_at DESC, load_no DESC) USING (artist_id)
+        WHERE user_id IS NOT NULL
+        GROUP BY genre
+    )
+    SELECT a.genre AS genre_a, b.genre AS genre_b, a.users AS a, b.users AS b
+    FROM audiences a JOIN audiences b ON a.genre < b.genre"""
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +135,36 @@ def test_genre_overlap(spark, plays, rows):
         assert abs(shared - len(audiences[first] & audiences[second])) <= 0.05 * union
 
 
+def test_the_queries_keep_their_bounds_on_the_sample_tables(spark, folders):
+    folder = folders["medium"]
+
+    def compared(query, keys, sql):
+        exact = {tuple(row[key] for key in keys): row for row in records(folder, sql)}
+        found = {tuple(row[key] for key in keys): row for row in query(spark, folder).collect()}
+        assert found and found.keys() <= exact.keys()
+        return [(found.get(key), row) for key, row in exact.items()]
+
+    keys = ["period", "period_start", "subscription_type"]
+    for found, exact in compared(queries.approx_active_users, keys, ACTIVE_USERS):
+        assert found.total_streams == exact["plays"]
+        assert found.active_users == pytest.approx(exact["users"], rel=0.05, abs=2)
+
+    keys = ["week_start", "device_type"]
+    for found, exact in compared(queries.approx_listen_quantiles, keys, DURATIONS):
+        values = exact["durations"]
+        for name, share in sketches.QUANTILES.items():
+            assert bisect_right(values, found[name]) >= (share - 0.005) * len(values) - 1
+            assert bisect_left(values, found[name]) <= (share + 0.005) * len(values) + 1
+
+    for found, exact in compared(queries.approx_heavy_tracks, ["week_start", "track_id"], SHARES):
+        assert exact["share"] >= 0.0025 if found else exact["share"] < 0.005
+        assert not found or abs(found.est_streams / found.week_streams - exact["share"]) <= 0.0025
+
+    for found, exact in compared(queries.approx_genre_overlap, ["genre_a", "genre_b"], AUDIENCES):
+        either, shared = set(exact["a"]) | set(exact["b"]), set(exact["a"]) & set(exact["b"])
+        assert found[2:] == pytest.approx((len(either), len(shared)), abs=max(3, 0.1 * len(either)))
+
+
 @pytest.mark.parametrize(
     "query",
     [
