@@ -32,23 +32,30 @@ def missed_rows(changes: DataFrame, key: str, change_column: str) -> DataFrame:
 def lookback_yield(changes: DataFrame, change_column: str, hours: Sequence[int]) -> DataFrame:
     """For each length of lookback, the late rows that it would catch and the rows it would re-read.
 
-    A row is late if it lies at or below its delivery's mark. It is re-read by every later run
-    whose lookback reaches it. Repeats count on both sides.
+    A row is late if its first delivery lies at or below that delivery's mark, so that the plain
+    copy never takes it. Repeats and unchanged copies count once there, as a lookback stores them
+    once. But each of them is re-read by every later run whose lookback reaches it.
     """
     marks = _marks_before_each_load(changes, change_column)
+    content = [name for name in changes.columns if name != LOAD]
+    copies = [F.count_if(F.col(LOAD) < run) for run in marks]
+    rows = changes.groupBy(*content).agg(F.min(LOAD).alias(LOAD), F.array(copies).alias("copies"))
     changed, own_mark = F.col(change_column), _own_mark(marks)
 
     def figures(length: int) -> Column:
         reach = changed + F.lit(timedelta(hours=length))
-        rereads = [F.count_if((F.col(LOAD) < run) & (reach > mark)) for run, mark in marks.items()]
+        rereads = [
+            F.when(reach > mark, F.col("copies")[nth]).otherwise(0)
+            for nth, mark in enumerate(marks.values())
+        ]
         return F.struct(
             F.lit(length).alias("lookback_hours"),
             F.count_if(changed <= own_mark).alias("late_rows"),
             F.count_if((changed <= own_mark) & (reach > own_mark)).alias("caught_rows"),
-            sum(rereads).alias("reread_rows"),
+            F.coalesce(F.sum(sum(rereads)), F.lit(0)).alias("reread_rows"),
         )
 
-    return changes.agg(F.array(*map(figures, hours)).alias("all")).select(F.inline("all"))
+    return rows.agg(F.array(*map(figures, hours)).alias("all")).select(F.inline("all"))
 
 
 def _marks_before_each_load(changes: DataFrame, change_column: str) -> dict[int, Column]:
