@@ -15,7 +15,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tempolake.operators.conditions import join_terms
 from tempolake.scratch import materialize
@@ -138,6 +146,8 @@ def _join_hot_keys_apart(
     """Join the hot facts and the others separately. A compound key is hot if all its parts are."""
     hot_fact, hot_member = [], []
     for fact_key, member_key in keys:
+        (common,) = facts.select(fact_key).union(dimension.select(member_key)).schema
+        fact_key, member_key = (_countable(key, common.dataType) for key in (fact_key, member_key))
         hot = hot_keys(facts, fact_key)
         if not hot:
             return facts.join(dimension, condition, how)
@@ -149,6 +159,12 @@ def _join_hot_keys_apart(
     return cold.union(_join_hot(facts.where(hot_fact), dimension.where(hot_member), condition, how))
 
 
+def _countable(key: Column, kind: DataType) -> Column:
+    """A key in the type that both sides are compared in, or its hash if that is no simple one."""
+    simple = isinstance(kind, IntegralType | DateType) or kind == StringType()
+    return key.cast(kind) if simple else F.when(key.isNotNull(), F.xxhash64(key.cast(kind)))
+
+
 def _join_hot(facts: DataFrame, members: DataFrame, condition: Column, how: str) -> DataFrame:
     """Broadcast the hot keys' rows, or if they are too many, copy them to lanes of the facts."""
     if members.count() <= MAX_HOT_ROWS:

@@ -62,6 +62,17 @@ def test_hot_rows_too_many_to_broadcast_are_copied_to_lanes(at_scale, monkeypatc
     assert "Broadcast" not in final_plan(joined)
 
 
+@pytest.mark.parametrize(
+    "fact_key, member_key",
+    [("lpad(key, 4 + pmod(payload, 2), '0')", "key"), ("struct(key)", "struct(key)")],
+)
+def test_hot_keys_of_other_and_of_unlike_types(at_scale, fact_key, member_key):
+    facts, dimension = skewed_tables(at_scale, 7)
+    facts = facts.withColumn("key", F.expr(fact_key))
+    dimension = dimension.withColumn("key", F.expr(member_key))
+    assert bag(joins.lookup(facts, dimension, "key")) == bag(facts.join(dimension, "key"))
+
+
 def test_a_filter_on_the_facts_reaches_every_scan(at_scale):
     facts, dimension = skewed_tables(at_scale, 7)
     joined = star(materialize(facts), dimension, "key", "left").where("payload > 5")
