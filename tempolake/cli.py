@@ -4,22 +4,29 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tempolake.catalog import all_queries
+from tempolake.gold.change_flow import open_flow
+from tempolake.gold.stored_history import StoredHistory
 from tempolake.gold.tables import REPORTS, refresh_gold
 from tempolake.ingest.incremental import IngestRun, IngestSpec, ingest_tables
+from tempolake.ingest.snapshots import SnapshotCapture
 from tempolake.lake import Lake
+from tempolake.maintenance.compaction import compact_flow
+from tempolake.maintenance.lake_erasure import erase_from_lake
 from tempolake.operators.joins import star_join
 from tempolake.plans.config import join_steps_from_json, plan_from_json
 from tempolake.plans.reconcile import count_layers, stranded_rows
-from tempolake.plans.refresh import STAR_PLAN, LakePlan, read_table, refresh_lake
+from tempolake.plans.refresh import STAR_PLAN, LakePlan, SourceOpener, read_table, refresh_lake
+from tempolake.plans.run_log import RunLog
 from tempolake.session import build_session
 from tempolake.silver.repair import repair_silver
 from tempolake.silver.stream import refresh_silver
-from tempolake.sources.changes import ChangeSource, FrameSource
+from tempolake.sources.changes import FrameSource
 from tempolake.sources.jdbc import Connection, JdbcSource
 from tempolake.streaming.monitor import FreshnessMonitor
 from tempolake.streaming.tables import LIVE_TABLES
@@ -38,21 +45,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Carry new source rows through all layers, and replace the reports."""
-    _print_runs(refresh_lake(_lake(options), _source_opener(options), _plan(options)))
+    lake, sources, from_dates = _lake(options), _source_opener(options), dict(options.backfill)
+    _print_runs(refresh_lake(lake, sources, _plan(options), from_dates, alert=print))
+
+
+def _runs(options: Namespace) -> None:
+    """Show how each table and layer fared in the refreshes so far, the latest first."""
+    log = RunLog(_lake(options))
+    entries = log.alerts() if options.alerts else log.steps()
+    _emit(entries.orderBy("run_no", ascending=False), options)
 
 
 def _ingest(options: Namespace) -> None:
     """Copy new source rows to bronze, or copy history again."""
     plan = _plan(options)
-    tables = [plan.table(options.table)] if options.table else plan.tables
+    tables = [plan.table(options.table)] if options.table else plan.feeds
     chosen = [table.ingest for table in tables]
     if options.from_date:
         chosen = [replace(spec, from_date=options.from_date) for spec in chosen]
     _print_runs(ingest_tables(_lake(options), chosen, _source_opener(options)))
 
 
+def _capture(options: Namespace) -> None:
+    """Compare a full snapshot of a table with the one before, and store and show the changes."""
+    capture = SnapshotCapture(_lake(options), options.table, options.keys)
+    _emit(capture.capture(_session().read.parquet(options.snapshot)), options)
+
+
 def _silver(options: Namespace) -> None:
-    """Stream new bronze extracts into silver."""
+    """Stream new bronze files into silver."""
     for table, rows in refresh_silver(_lake(options), _plan(options).silver).items():
         print(f"{table}: {rows} rows appended")
 
@@ -60,7 +81,7 @@ def _silver(options: Namespace) -> None:
 def _gold(options: Namespace) -> None:
     """Merge new silver rows into gold, and replace the reports."""
     plan = _plan(options)
-    refresh_gold(_lake(options), plan.flows, plan.reports, plan.count_once)
+    refresh_gold(_lake(options), plan.flows, plan.reports, plan.count_once, plan.check_reports)
 
 
 def _live(options: Namespace) -> None:
@@ -73,6 +94,19 @@ def _serve(options: Namespace) -> None:
     _emit(_REPORTS[options.report].serve(_lake(options)), options)
 
 
+def _history(options: Namespace) -> None:
+    """Question the stored history of a dimension."""
+    history = StoredHistory(_lake(options), _plan(options).table(options.table).gold)
+    if options.keys:
+        _emit(history.of_keys(options.keys), options)
+    elif options.at:
+        _emit(history.as_of(options.at), options)
+    elif options.between:
+        _emit(history.compare(*options.between), options)
+    else:
+        _emit(history.closed(), options)
+
+
 def _join(options: Namespace) -> None:
     """Join stored tables as a JSON file describes."""
     lake, plan, spec = _lake(options), _plan(options), Path(options.spec).read_text("utf-8")
@@ -80,9 +114,9 @@ def _join(options: Namespace) -> None:
 
 
 def _reconcile(options: Namespace) -> None:
-    """Count a table's dated rows in every layer, and list the keys whose newest row gold lacks."""
+    """Count a table's rows in every layer, and list the keys whose newest row gold lacks."""
     lake, table = _lake(options), _plan(options).table(options.table)
-    source = _source_opener(options)(table.ingest).changes(table.ingest.change_column, None)
+    source = _source_opener(options)(table.ingest).everything(table.ingest.change_column)
     count_layers(lake, table, source).show()
     _emit(stranded_rows(lake, table, source), options)
 
@@ -92,6 +126,20 @@ def _repair(options: Namespace) -> None:
     _emit(repair_silver(_lake(options), _plan(options).silver), options)
 
 
+def _compact(options: Namespace) -> None:
+    """Rewrite a table's staged and merged rows into few files, laid out by date."""
+    table = _plan(options).table(options.table)
+    compact_flow(open_flow(_lake(options), table.gold), options.by or table.ingest.change_column)
+
+
+def _erase(options: Namespace) -> None:
+    """Erase ids from every layer, and keep them out of later loads."""
+    ids = _session().read.parquet(options.ids)
+    erased = erase_from_lake(_lake(options), _plan(options), options.key, ids)
+    for table, rows in sorted((+erased).items()):
+        print(f"{table}: {rows} rows erased")
+
+
 def _monitor(options: Namespace) -> None:
     """Keep the silver streams running, logging their freshness."""
     specs = _plan(options).silver
@@ -118,6 +166,8 @@ def _parser() -> ArgumentParser:
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--data", help=_DATA_HELP)
     either.add_argument("--jdbc-url", help="a database that holds the tables")
+    readers_help = "connections per table, unless the plan says"
+    source.add_argument("--readers", type=int, default=Connection.max_readers, help=readers_help)
     output.add_argument("--output", help="write all rows to this new Parquet folder")
     output.add_argument("--show", type=int, default=50, help="otherwise, print this many rows")
 
@@ -129,17 +179,37 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("refresh", _refresh, lake, plan, source)
+    add("refresh", _refresh, lake, plan, source).add_argument(
+        "--backfill", nargs=2, action="append", default=[], metavar=("TABLE", "FROM_DATE")
+    )
+    add("runs", _runs, lake, output).add_argument("--alerts", action="store_true")
     ingest = add("ingest", _ingest, lake, plan, source)
     ingest.add_argument("--table", help="copy only this table")
     ingest.add_argument("--from-date", help="copy all rows changed after this, whatever the mark")
+    capture = add("capture", _capture, lake, output)
+    capture.add_argument("table")
+    capture.add_argument("--snapshot", required=True, help="Parquet files with the whole table")
+    capture.add_argument("--keys", required=True, nargs="+", help="the columns that identify a row")
     add("silver", _silver, lake, plan)
     add("gold", _gold, lake, plan)
     add("live", _live, lake).add_argument("table", choices=list(LIVE_TABLES))
     add("serve", _serve, lake, output).add_argument("report", choices=list(_REPORTS))
+    history = add("history", _history, lake, plan, output)
+    history.add_argument("table")
+    question, moment = history.add_mutually_exclusive_group(required=True), datetime.fromisoformat
+    question.add_argument("--closed", action="store_true", help="all superseded versions")
+    question.add_argument("--keys", nargs="+", help="all versions of these keys")
+    question.add_argument("--at", type=moment, help="the versions in force at a moment")
+    question.add_argument("--between", type=moment, nargs=2, help="what changed in a period")
     add("join", _join, lake, plan, output).add_argument("spec", help="a JSON list of tables")
     add("reconcile", _reconcile, lake, plan, source, output).add_argument("table")
     add("repair", _repair, lake, plan, output)
+    compact = add("compact", _compact, lake, plan)
+    compact.add_argument("table")
+    compact.add_argument("--by", help="the column whose date counts; by default the change column")
+    erase = add("erase", _erase, lake, plan)
+    erase.add_argument("ids", help="Parquet files with the ids in a column named like the key")
+    erase.add_argument("--key", default="user_id")
     add("monitor", _monitor, lake, plan).add_argument("--every", default="10 seconds")
     query = add("query", _query, output)
     query.add_argument("query", choices=list(all_queries()), metavar="QUERY")
@@ -160,13 +230,18 @@ def _plan(options: Namespace) -> LakePlan:
     return plan_from_json(Path(options.plan).read_text("utf-8")) if options.plan else STAR_PLAN
 
 
-def _source_opener(options: Namespace) -> Callable[[IngestSpec], ChangeSource]:
+def _source_opener(options: Namespace) -> SourceOpener:
     spark = _session()
     if options.data:
         return lambda spec: FrameSource(spark.read.parquet(f"{options.data}/{spec.table}.parquet"))
     given = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
-    connection = Connection(options.jdbc_url, {key: value for key, value in given.items() if value})
-    return lambda spec: JdbcSource(spark, connection, spec.schema, spec.table, spec.split_column)
+    credentials = {key: value for key, value in given.items() if value}
+
+    def open_table(spec: IngestSpec) -> JdbcSource:
+        connection = Connection(options.jdbc_url, credentials, spec.readers or options.readers)
+        return JdbcSource(spark, connection, spec.schema, spec.table, spec.split_column)
+
+    return open_table
 
 
 def _print_runs(runs: Sequence[IngestRun]) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tempolake.gold.staging import Staging
 from tempolake.lake import BatchLog, KeyedTable, Lake, Table
-from tempolake.lake.keyed_table import KEY_RANGE
 from tempolake.operators import scd
 from tempolake.operators.expectations import Rules, expect_or_drop
 from tempolake.parallel import run_together
@@ -26,51 +25,84 @@ class DeleteFeed:
 class FlowSpec:
     """How one gold table follows a silver one.
 
+    changes: how rows succeed each other. Without it they are staged, but not merged.
     keep_history: keep every version (type 2) and not only the newest row of each key (type 1).
     rules: enforced on the way into staging, and again on the target.
     """
 
     source: str
     target: str
-    changes: scd.ChangeSpec
-    keep_history: bool
+    changes: scd.ChangeSpec | None
+    keep_history: bool = False
     rules: Rules = field(default_factory=dict)
     deletes: DeleteFeed | None = None
 
 
-class ChangeFlow:
+class StagedFlow:
+    """Stages the rows newly appended to silver. Its target is the staging table itself."""
+
+    def __init__(self, lake: Lake, spec: FlowSpec):
+        self.lake = lake
+        self.spec = spec
+        self.staging = Staging(lake, spec.target, _rules_of(spec))
+        self.target: BatchLog = self.staging.table
+
+    def refresh(self) -> None:
+        """Apply what has arrived since the last run, or everything if silver has been rebuilt."""
+        self.staging.refresh(Table(self.lake, "silver", self.spec.source))
+
+    def read(self) -> DataFrame:
+        return self.target.read()
+
+    def current(self) -> DataFrame:
+        """The target's rows in force."""
+        return scd.open_versions(self.read()) if self.spec.keep_history else self.read()
+
+    def staged(self) -> DataFrame:
+        """Every staged row, without any delete notices."""
+        rows = self.staging.table.read()
+        return rows.where(~F.col(scd.DELETED)).drop(scd.DELETED) if self.spec.deletes else rows
+
+    def progress(self) -> list:
+        """A value that changes whenever rows are staged."""
+        return [self.staging.table.folder.name, self.staging.table.last_batch()]
+
+
+class ChangeFlow(StagedFlow):
     """Stages the rows newly appended to silver and merges them into the target.
 
     Changes may come late, repeatedly or in any order: the target always equals what the whole
     log would give at once. For that, the table `<target>_merged` also remembers deletes and
-    absorbed changes, and `<target>` is the view without them. Rows without a sequence value are
-    kept in `<target>_unsequenced`.
+    absorbed changes, and `<target>` is the view without them and without the columns that only
+    break ties. Rows without a sequence value are kept in `<target>_unsequenced`.
     """
 
     def __init__(self, lake: Lake, spec: FlowSpec):
-        self.lake = lake
-        self.spec = spec
-        self.staging = Staging(lake, spec.target, _rules_of(spec))
+        super().__init__(lake, spec)
         self.unsequenced = BatchLog(lake, "gold", f"{spec.target}_unsequenced")
-        self.merged = KeyedTable(
-            lake, "gold", f"{spec.target}_merged", spec.changes.keys, self._combine
+        self.target: KeyedTable = KeyedTable(
+            lake,
+            "gold",
+            spec.target,
+            spec.changes.keys,
+            self._combine,
+            hidden=spec.changes.tie_break,
+            hidden_if=scd.HIDING_FLAGS,
         )
-        self.name = f"{self.merged.database}.{spec.target}"
 
     def refresh(self) -> None:
-        """Apply what has arrived since the last run, or everything if silver has been rebuilt."""
         sources = [Table(self.lake, "silver", self.spec.source)]
         changes = sources[0].stream()
         if deletes := self.spec.deletes:
             sources.append(Table(self.lake, "silver", deletes.table))
             notices = sources[1].stream()
             changes = scd.with_deletes(changes, notices, self.spec.changes, deletes.deleted_at)
-        outputs = [self.merged, self.unsequenced, *self.staging.outputs]
+        outputs = [self.target, self.unsequenced, *self.staging.outputs]
         run_batches(changes, resume_point(sources, outputs), self.apply)
-        if not self.merged.exists():
+        if not self.target.exists():
             self.staging.table.declare(changes.schema)
-            self.merged.declare(self._combine(self.staging.table.read()).schema)
-        self._create_view()
+            self.target.declare(self._combine(self.staging.table.read()).schema)
+        self.target.refresh_catalog()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, wholly or after a failure, gives the same tables."""
@@ -78,32 +110,19 @@ class ChangeFlow:
         undated = F.col(self.spec.changes.sequence_by).isNull()
         run_together(
             self.lake.spark,
-            lambda: self.merged.merge(batch_id, staged.where(~undated), self.staging.table.read),
-            lambda: self.unsequenced.append_batch(batch_id, staged.where(undated)),
-            lambda: self.staging.record_counts(batch_id),
+            lambda: self.target.merge(batch_id, staged.where(~undated)),
+            lambda: self.unsequenced.store_batch(batch_id, staged.where(undated)),
+            lambda: self.staging.record_counts(batch, batch_id),
         )
 
-    def read(self) -> DataFrame:
-        """The target, without the columns that serve only to break ties."""
-        self._create_view()
-        return self.lake.spark.table(self.name)
-
-    def current(self) -> DataFrame:
-        """The target's row in force for each key."""
-        return scd.open_versions(self.read()) if self.spec.keep_history else self.read()
-
     def _combine(self, changes: DataFrame) -> DataFrame:
         merge = scd.bounded_changes if self.spec.keep_history else scd.newest_changes
         return expect_or_drop(merge(changes, self.spec.changes), self.staging.rules)
 
-    def _create_view(self) -> None:
-        self.merged.refresh_catalog()
-        flags = scd.hiding_flags(self.merged.schema.names)
-        internal = [f"`{name}`" for name in (KEY_RANGE, *self.spec.changes.tie_break, *flags)]
-        self.lake.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT * EXCEPT ({', '.join(internal)}) "
-            f"FROM {self.merged.name} WHERE NOT ({' OR '.join(flags) or 'false'})"
-        )
+
+def open_flow(lake: Lake, spec: FlowSpec) -> StagedFlow:
+    """The flow that a spec describes."""
+    return ChangeFlow(lake, spec) if spec.changes else StagedFlow(lake, spec)
 
 
 def _rules_of(spec: FlowSpec) -> Rules:

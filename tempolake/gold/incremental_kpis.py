@@ -25,8 +25,8 @@ class IncrementalWeeklyKpis:
     """Adds each delivery to a stored KPI table, and publishes the groups that it changed.
 
     A user keeps the plan that they first arrived with, so every measure only ever has something
-    added to it. Plays are reduced to one row per user and week on arrival. Those rows wait for a
-    user who comes late, and they tell whether a user is new to a week.
+    added to it. Plays are reduced to one row per user and week on arrival. Those rows tell whether
+    a user is new to a week. The few of users who haven't come yet also wait in a table apart.
     """
 
     def __init__(self, lake: Lake, name: str = "weekly_kpis_current"):
@@ -34,6 +34,7 @@ class IncrementalWeeklyKpis:
         self.published = BatchLog(lake, "gold", f"{name}_changes")
         self._plans = BatchLog(lake, "gold", f"{name}_plans")
         self._activity = BatchLog(lake, "gold", f"{name}_activity")
+        self._waiting = BatchLog(lake, "gold", f"{name}_waiting")
 
     def refresh(self, load_no: int, plays: DataFrame, users: DataFrame) -> None:
         """Take in one delivery. Deliveries come in order, and repeating one changes nothing."""
@@ -44,9 +45,11 @@ class IncrementalWeeklyKpis:
             lambda: self._activity.append_batch(load_no, weekly_activity(plays)),
         )
         earlier, known_users = self._activity.before(load_no), self._plans.before(load_no)
-        gains = _gains(activity, earlier, new_users, known_users)
+        unmatched = activity.join(self._plans.before(load_no + 1), "user_id", "left_anti")
+        self._waiting.store_batch(load_no, unmatched.dropna(subset="user_id"))
+        gains = _gains(activity, earlier, self._waiting.before(load_no), new_users, known_users)
         changed = self.published.append_batch(load_no, self._restate(gains, load_no))
-        self.table.merge(load_no, changed, self.published.read)
+        self.table.merge(load_no, changed)
 
     def _restate(self, gains: DataFrame, load_no: int) -> DataFrame:
         """The full new values of the groups that gain something."""
@@ -62,7 +65,11 @@ class IncrementalWeeklyKpis:
 
 
 def _gains(
-    activity: DataFrame, earlier: DataFrame, new_users: DataFrame, known_users: DataFrame
+    activity: DataFrame,
+    earlier: DataFrame,
+    waiting: DataFrame,
+    new_users: DataFrame,
+    known_users: DataFrame,
 ) -> DataFrame:
     """What each group gains: the new plays of known users, and all plays so far of new users."""
     counted, uncounted = (F.lit(flag).alias("counted") for flag in (True, False))
@@ -74,7 +81,7 @@ def _gains(
         .transform(_uncounted_per_user_week)
         .join(known_users.drop(LOAD), "user_id")
     )
-    of_new = earlier.unionByName(activity).join(new_users, "user_id").select("*", uncounted)
+    of_new = waiting.unionByName(activity).join(new_users, "user_id").select("*", uncounted)
     return (
         of_known.unionByName(_uncounted_per_user_week(of_new, "subscription_type"))
         .groupBy(*WEEK_AND_PLAN)

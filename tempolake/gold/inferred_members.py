@@ -41,7 +41,7 @@ class InferredMembers:
         waiting = lookup(facts.select(self.key, self.fact_key), placeholders, self.key, "left_semi")
         run_together(
             self.table.spark,
-            lambda: self.table.merge(load_no, sightings, self._sightings.read),
+            lambda: self.table.merge(load_no, sightings),
             lambda: self._waiting.append_batch(load_no, waiting),
         )
 

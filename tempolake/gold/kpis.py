@@ -15,6 +15,7 @@ from tempolake.operators.ranking import top_k_per_group
 from tempolake.operators.scd import END_AT, START_AT, join_as_of
 
 CHART_SIZE = 5
+CHART_DAYS = 28
 WEEK_AND_PLAN = ("year", "week", "subscription_type")
 
 
@@ -54,7 +55,9 @@ def top_tracks_by_country(plays: DataFrame, users: DataFrame, size: int = CHART_
     return chart(counts, ["country"], size=size)
 
 
-def top_tracks_by_week(plays: DataFrame, days: int = 28, size: int = CHART_SIZE) -> DataFrame:
+def top_tracks_by_week(
+    plays: DataFrame, days: int = CHART_DAYS, size: int = CHART_SIZE
+) -> DataFrame:
     """The most played tracks of each week within the last `days` of the data."""
     counts = (
         trailing_days(plays, "stream_timestamp", days)

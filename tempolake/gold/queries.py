@@ -16,8 +16,9 @@ from tempolake.gold.change_flow import ChangeFlow, DeleteFeed, FlowSpec
 from tempolake.gold.incremental_kpis import IncrementalWeeklyKpis
 from tempolake.gold.inferred_members import InferredMembers
 from tempolake.gold.reports import Report, store
+from tempolake.gold.stored_history import StoredHistory
 from tempolake.gold.tables import GOLD
-from tempolake.lake import Lake
+from tempolake.lake import BatchLog, Lake
 from tempolake.model import (
     ARTISTS,
     DATES,
@@ -30,9 +31,11 @@ from tempolake.model import (
     USER_DELETES,
     USERS,
     Feed,
+    StarTable,
 )
 from tempolake.operators import scd
-from tempolake.operators.stacking import row_counts
+from tempolake.operators.stacking import row_counts, stack
+from tempolake.parallel import run_each
 from tempolake.silver.replay import replay_into_silver
 from tempolake.silver.tables import clean_tracks
 from tempolake.sources.dataset import Dataset
@@ -131,6 +134,21 @@ def dimension_as_of(
     return scd.snapshots(Dataset(spark, data_dir).history(TRACKS), moments)
 
 
+def stored_history_compare(
+    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS[1:]
+) -> DataFrame:
+    """Store the histories of users, artists and tracks, and ask them what changed in a period."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+
+    def store_and_compare(table: StarTable) -> tuple[str, DataFrame]:
+        BatchLog(lake, "silver", table.name).store_batch(0, data.read(table))
+        ChangeFlow(lake, GOLD[table]).refresh()
+        changed = StoredHistory(lake, GOLD[table]).compare(*moments)
+        return table.name, changed.withColumnRenamed(table.key, "key_id")
+
+    return stack(dict(run_each(spark, store_and_compare, (USERS, ARTISTS, TRACKS))), "table_name")
+
+
 def dimension_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the user history into an audit trail of old and new values per changed column."""
     audited = ["user_name", "country", "subscription_type", "start_date", "end_date"]

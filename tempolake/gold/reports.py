@@ -1,11 +1,36 @@
-"""Gold tables that hold the result of a query, and are replaced on every refresh."""
+"""Gold tables that hold the result of a query, and are replaced when their inputs change."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tempolake.lake import Lake, Table
+from tempolake.lake import Draft, Lake, Table
+from tempolake.lake.journal import Journal
+
+PUBLISHED, EMPTY, MISMATCH = "published", "empty", "mismatch"
+
+_VERDICTS = (
+    "refresh_no INT, expected BIGINT, candidate_rows BIGINT, measured BIGINT, verdict STRING"
+)
+
+
+class ReportRejected(RuntimeError):
+    """A rebuilt report failed its check, so the earlier one is still served."""
+
+
+@dataclass(frozen=True)
+class Check:
+    """A figure that a report must share with its inputs.
+
+    measure: an SQL aggregate over the report's rows.
+    expected: the rows of the inputs that it must come to, found without the report's own logic.
+    """
+
+    measure: str
+    expected: Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -14,26 +39,65 @@ class Report:
 
     inputs: the names of the gold targets whose rows `compute` is given.
     served_by: the order that dashboards show it in.
+    check: what `publish` holds a rebuilt report against.
     """
 
     name: str
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     served_by: tuple[str, ...] = ()
+    check: Check | None = None
 
     def refresh(self, lake: Lake, tables: Mapping[str, DataFrame]) -> None:
         """Compute the report from its inputs among `tables`, and store it."""
-        rows = self.compute(*(tables[name] for name in self.inputs))
-        Table(lake, "gold", self.name).replace(rows)
+        self._table(lake).replace(self.compute(*(tables[name] for name in self.inputs)))
+
+    def publish(self, lake: Lake, tables: Mapping[str, DataFrame]) -> None:
+        """Like `refresh`, but the new rows are written apart, and served only if they pass.
+
+        Every verdict is stored with its figures, and a rejection then raises `ReportRejected`.
+        """
+        if self.check is None:
+            raise ValueError(f"report {self.name} has no check to be published by")
+        inputs, table = [tables[name] for name in self.inputs], self._table(lake)
+        candidate, expected = self.compute(*inputs), self.check.expected(*inputs).count()
+        with Draft(table.home) as draft:
+            draft.write_rows(candidate)
+            measure = F.coalesce(F.expr(self.check.measure), F.lit(0))
+            rows, measured = draft.read_rows(candidate.schema).agg(F.count("*"), measure).first()
+            verdict = PUBLISHED if measured == expected else MISMATCH if rows else EMPTY
+            if verdict == PUBLISHED:
+                table.switch_to(draft, candidate.schema, ())
+        figures = {"expected": expected, "candidate_rows": rows, "measured": measured}
+        self._verdicts(lake).append(figures | {"verdict": verdict})
+        if verdict != PUBLISHED:
+            raise ReportRejected(f"{self.name}: {self.check.measure} is {measured}, not {expected}")
+
+    def verdicts(self, lake: Lake) -> DataFrame:
+        """What each call of `publish` found, numbered by `refresh_no` from 1."""
+        return self._verdicts(lake).read(_VERDICTS)
+
+    def is_built_from(self, lake: Lake, state: Mapping[str, Any]) -> bool:
+        """Whether the served rows were computed when the inputs were in this state."""
+        return (self._table(lake).folder / "built_from.json").read_json() == state
+
+    def note_built_from(self, lake: Lake, state: Mapping[str, Any]) -> None:
+        (self._table(lake).folder / "built_from.json").replace_json(dict(state))
 
     def read(self, lake: Lake) -> DataFrame:
         """The stored rows, in no particular order."""
-        return Table(lake, "gold", self.name).read()
+        return self._table(lake).read()
 
     def serve(self, lake: Lake) -> DataFrame:
         """The stored rows as a dashboard shows them."""
         return self.read(lake).orderBy(*self.served_by) if self.served_by else self.read(lake)
 
+    def _table(self, lake: Lake) -> Table:
+        return Table(lake, "gold", self.name)
+
+    def _verdicts(self, lake: Lake) -> Journal:
+        return Journal(lake, f"{self.name}_verdicts", "refresh_no")
+
 
 def store(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` the content of a named gold table, and return that table."""

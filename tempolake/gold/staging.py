@@ -1,6 +1,6 @@
 """Staging tables: the silver rows that meet a table's rules."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.lake import BatchLog, Lake, Table
@@ -16,10 +16,10 @@ _METRICS = (
 
 
 class Staging:
-    """The table `<name>_staging`, and `<name>_expectations` with each batch's counts per rule.
+    """The table `<name>_staging`, and `<name>_expectations` with its counts per load and rule.
 
-    The counts are taken while the batch is written, so they cost no second pass. A batch is
-    labelled with the highest `load_no` in it.
+    The loads of a batch are counted apart, so the counts don't depend on how runs were timed. Rows
+    without a column `load_no` are counted per batch.
     """
 
     def __init__(self, lake: Lake, name: str, rules: Rules):
@@ -33,38 +33,39 @@ class Staging:
 
         def stage(batch: DataFrame, batch_id: int) -> None:
             self.append(batch, batch_id)
-            self.record_counts(batch_id)
+            self.record_counts(batch, batch_id)
 
         run_batches(source.stream(), resume_point([source], self.outputs), stage)
+        self.table.declare(source.schema)
+        self.table.refresh_catalog()
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Stage one batch, exactly once, and return its staged rows."""
-        if not self.rules:
-            return self.table.append_batch(batch_id, batch)
-        counts = Observation()
-        observed = batch.observe(
-            counts,
-            F.count("*").alias("rows"),
-            F.count_if(~meets_all(self.rules)).alias("dropped"),
-            F.array([F.count_if(meets(rule)) for rule in self.rules.values()]).alias("passed"),
-            F.max(F.col(LOAD) if LOAD in batch.columns else F.lit(None).cast("int")).alias(LOAD),
-        )
-        return self.table.append_batch(batch_id, expect_or_drop(observed, self.rules), counts)
+        return self.table.append_batch(batch_id, expect_or_drop(batch, self.rules))
 
-    def record_counts(self, batch_id: int) -> None:
-        """Add the counts of a staged batch to `<name>_expectations`, exactly once."""
+    def record_counts(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the counts of a batch to `<name>_expectations`, exactly once."""
         if not self.rules:
             return
-        counts = self.table.observed(batch_id)
         per_rule = [
-            (batch_id, counts[LOAD], rule, passed, counts["rows"] - passed, counts["dropped"])
-            for rule, passed in zip(self.rules, counts["passed"], strict=True)
+            F.struct(
+                F.lit(name).alias("rule_name"),
+                F.count_if(meets(rule)).alias("passed"),
+                F.count_if(~meets(rule)).alias("failed"),
+            )
+            for name, rule in self.rules.items()
         ]
-        rows = literal_frame(self.table.spark, per_rule, _METRICS)
-        self._metrics.append_batch(batch_id, rows)
+        load = F.col(LOAD) if LOAD in batch.columns else F.lit(None)
+        counts = batch.groupBy(load.cast("int").alias(LOAD)).agg(
+            F.array(per_rule).alias("rules"),
+            F.count_if(~meets_all(self.rules)).alias("rows_dropped"),
+        )
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        rows = counts.select(number, LOAD, F.inline("rules"), "rows_dropped")
+        self._metrics.store_batch(batch_id, rows)
 
     def metrics(self) -> DataFrame:
-        """For each batch and rule, the rows that passed and failed, and those dropped in all."""
+        """For each load and rule, the rows that passed and failed, and those dropped in all."""
         if not self._metrics.exists():
             return literal_frame(self.table.spark, [], _METRICS)
         return self._metrics.read()

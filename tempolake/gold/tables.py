@@ -1,14 +1,17 @@
 """The service's gold layer: four dimension histories, the upserted fact and four KPI tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tempolake.functions.calendar import year_and_week
 from tempolake.gold import kpis
-from tempolake.gold.change_flow import ChangeFlow, FlowSpec
-from tempolake.gold.reports import Report
+from tempolake.gold.change_flow import ChangeFlow, FlowSpec, open_flow
+from tempolake.gold.reports import Check, Report
 from tempolake.lake import Lake
 from tempolake.model import ARTISTS, DATES, PLAYS, TRACKS, USERS, StarTable
+from tempolake.operators.joins import lookup
 from tempolake.parallel import run_each
 
 FACT, USER_DIMENSION = "factstream", "dimuser"
@@ -28,24 +31,46 @@ GOLD = {
 }
 FLOWS = tuple(GOLD.values())
 
+
+def _plays_of_users(plays: DataFrame, users: DataFrame) -> DataFrame:
+    return lookup(plays.select("user_id"), users.select("user_id"), "user_id")
+
+
+def _countries_with_plays(plays: DataFrame, users: DataFrame) -> DataFrame:
+    return users.join(plays.select("user_id").distinct(), "user_id").select("country").distinct()
+
+
+def _recent_weeks(plays: DataFrame) -> DataFrame:
+    recent = kpis.trailing_days(plays, "stream_timestamp", kpis.CHART_DAYS)
+    return recent.select(year_and_week("stream_timestamp")).distinct()
+
+
 WEEKLY_KPIS = Report(
     "user_weekly_kpis",
     kpis.weekly_kpis,
     inputs=(FACT, USER_DIMENSION),
     served_by=("week", "subscription_type"),
+    check=Check("sum(total_streams)", _plays_of_users),
 )
 COUNTRY_CHARTS = Report(
     "top_tracks_per_country",
     kpis.top_tracks_by_country,
     inputs=(FACT, USER_DIMENSION),
     served_by=("country", "rank"),
+    check=Check("count_if(rank = 1)", _countries_with_plays),
+)
+WEEKLY_CHARTS = Report(
+    "most_streamed_tracks_per_week",
+    kpis.top_tracks_by_week,
+    inputs=(FACT,),
+    check=Check("count_if(rank = 1)", _recent_weeks),
 )
-WEEKLY_CHARTS = Report("most_streamed_tracks_per_week", kpis.top_tracks_by_week, inputs=(FACT,))
 DEVICE_LISTENING = Report(
     "avg_listen_duration_per_device",
     kpis.mean_listen_by_device,
     inputs=(FACT,),
     served_by=("device_type",),
+    check=Check("count(*)", lambda plays: plays.select("device_type").distinct()),
 )
 REPORTS = (WEEKLY_KPIS, COUNTRY_CHARTS, WEEKLY_CHARTS, DEVICE_LISTENING)
 
@@ -55,27 +80,36 @@ def refresh_gold(
     flows: Sequence[FlowSpec] = FLOWS,
     reports: Sequence[Report] = REPORTS,
     count_once: bool = False,
+    checked: bool = False,
 ) -> None:
     """Apply what is new in silver to the flows, side by side, then replace the reports."""
-    run_each(lake.spark, lambda spec: ChangeFlow(lake, spec).refresh(), flows)
-    refresh_reports(lake, flows, reports, count_once)
+    run_each(lake.spark, lambda spec: open_flow(lake, spec).refresh(), flows)
+    rebuild = partial(refresh_report, lake, flows, count_once=count_once, checked=checked)
+    run_each(lake.spark, rebuild, reports)
 
 
-def refresh_reports(
-    lake: Lake, flows: Sequence[FlowSpec], reports: Sequence[Report], count_once: bool = False
+def refresh_report(
+    lake: Lake,
+    flows: Sequence[FlowSpec],
+    report: Report,
+    count_once: bool = False,
+    checked: bool = False,
+    force: bool = False,
 ) -> None:
-    """Replace the reports, side by side.
+    """Replace a report, if rows have been staged since it was built or with `force`.
 
-    They read the flows' staging tables, where a play that was sent twice counts twice. With
-    `count_once` they read the current rows of the targets instead.
+    It reads the flows' staging tables, where a play that was sent twice counts twice. With
+    `count_once` it reads the current rows of the targets instead. With `checked` the new rows are
+    served only if they pass the report's check.
     """
-    needed = {name for report in reports for name in report.inputs}
-    sources = [ChangeFlow(lake, spec) for spec in flows if spec.target in needed]
-    inputs = {
-        flow.spec.target: flow.current() if count_once else flow.staging.table.read()
-        for flow in sources
-    }
-    run_each(lake.spark, lambda report: report.refresh(lake, inputs), reports)
+    sources = {spec.target: open_flow(lake, spec) for spec in flows if spec.target in report.inputs}
+    progress = {name: flow.progress() for name, flow in sources.items()}
+    state = {"count_once": count_once, "inputs": progress}
+    if report.is_built_from(lake, state) and not force:
+        return
+    inputs = {n: flow.current() if count_once else flow.staged() for n, flow in sources.items()}
+    (report.publish if checked else report.refresh)(lake, inputs)
+    report.note_built_from(lake, state)
 
 
 def gold_tables(lake: Lake) -> dict[str, DataFrame]:

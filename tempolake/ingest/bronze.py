@@ -1,11 +1,14 @@
-"""The bronze layer: rows as they came, in one folder of extracts per table."""
+"""The bronze layer: rows as they came, in one folder per table.
+
+It holds the lake's own extracts, and any Parquet files that other writers drop there.
+"""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake.lake import Draft, Lake, Location
+from tempolake.lake.location import Footer
+from tempolake.parallel import run_each
 from tempolake.sources.literal import empty_frame
 
-_FILE_PATH = "_metadata.file_path"
+_CONTROL_SUFFIX = "_cdc"
+_EXTRACT_NAME = re.compile(r".+_[0-9]{8}T[0-9]{12}Z_[0-9a-f]{8}")
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _MANIFEST = "_extract.json"
 _RUN_TIME_FORMAT = "%Y%m%dT%H%M%S%fZ"
 
@@ -27,14 +34,14 @@ class Extract:
     The layout is a short fingerprint of the schema, so readers notice drift from the name alone.
     """
 
-    folder: Location
+    location: Location
 
     @property
     def name(self) -> str:
-        return self.folder.name
+        return self.location.name
 
     @property
-    def run_time(self) -> datetime:
+    def written_at(self) -> datetime:
         return datetime.strptime(self.name.split("_")[-2], _RUN_TIME_FORMAT).replace(tzinfo=UTC)
 
     @property
@@ -44,25 +51,97 @@ class Extract:
     @cached_property
     def manifest(self) -> dict[str, Any]:
         """What was measured while the rows were written. Adopted files come without any."""
-        return (self.folder / _MANIFEST).read_json() or {}
+        return (self.location / _MANIFEST).read_json() or {}
 
     @cached_property
     def rows(self) -> int:
-        return self.manifest.get("rows") or self.folder.spark.read.parquet(self.folder.uri).count()
+        counted = self.manifest.get("rows")
+        return counted or sum(file.footer().rows for file in self.location.files())
+
+
+@dataclass(frozen=True)
+class DroppedFile:
+    """A Parquet file of another writer, named by its path in the table's folder."""
+
+    location: Location
+    name: str
+
+    @cached_property
+    def written_at(self) -> datetime:
+        return self.location.modified_at()
+
+    @property
+    def layout(self) -> str:
+        return hashlib.sha256(self._footer.layout.encode()).hexdigest()[:16]
+
+    @property
+    def rows(self) -> int:
+        return self._footer.rows
+
+    @cached_property
+    def _footer(self) -> Footer:
+        return self.location.footer()
+
+
+Delivery = Extract | DroppedFile
 
 
 class Bronze:
-    """The extracts of one table. They are only ever added, and each appears whole or not at all."""
+    """The deliveries of one table. They are only ever added, and each appears whole or not at all.
 
-    def __init__(self, lake: Lake, table: str):
+    They lie in `bronze/<table>`, or in `folder` if that is given.
+    """
+
+    def __init__(self, lake: Lake, table: str, folder: str | None = None):
         self.spark = lake.spark
         self.table = table
         self.folder = lake.root / "bronze" / table
-        self.control = lake.root / "bronze" / f"{table}_cdc"
+        if folder:
+            self.folder = Location(lake.spark, folder).absolute()
+        self.control = lake.root / "bronze" / f"{table}{_CONTROL_SUFFIX}"
+
+    @staticmethod
+    def tables(lake: Lake) -> list[str]:
+        """The names of the tables that have a folder in a lake's bronze layer."""
+        return [name for name in lake.tables("bronze") if not name.endswith(_CONTROL_SUFFIX)]
+
+    def exists(self) -> bool:
+        return self.folder.exists()
+
+    def tally(self) -> DataFrame:
+        """A column `rows` that adds up to the number of delivered rows."""
+        reader = self.spark.read.schema("_no_column INT").option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.pattern).select(F.lit(1).alias("rows"))
 
     def extracts(self) -> list[Extract]:
         """The published extracts, oldest first."""
-        return [Extract(folder) for folder in self.folder.children()]
+        entries = self.folder.children()
+        return [Extract(entry) for entry in entries if _EXTRACT_NAME.fullmatch(entry.name)]
+
+    def deliveries(self) -> list[Delivery]:
+        """The extracts, and the files of other writers at any depth."""
+        return [
+            self.delivery_at(place.uri)
+            for entry in self.folder.children()
+            for place in ([entry] if _EXTRACT_NAME.fullmatch(entry.name) else entry.files())
+        ]
+
+    def delivery_at(self, path: str) -> Delivery:
+        """The delivery that a path in the table's folder belongs to."""
+        name = path.removeprefix(f"{self.folder.uri}/")
+        top = name.partition("/")[0]
+        if _EXTRACT_NAME.fullmatch(top):
+            return Extract(self.folder / top)
+        return DroppedFile(self.folder / name, name)
+
+    def by_layout(self, deliveries: Sequence[Delivery]) -> dict[str, list[Delivery]]:
+        """Deliveries that have the same columns, oldest first. Footers are read side by side."""
+        dropped = [delivery for delivery in deliveries if isinstance(delivery, DroppedFile)]
+        run_each(self.spark, lambda file: (file.layout, file.written_at), dropped)
+        groups = {}
+        for delivery in in_order_of_arrival(deliveries):
+            groups.setdefault(delivery.layout, []).append(delivery)
+        return groups
 
     def publish(
         self, rows: DataFrame, measures: Mapping[str, Column] | None = None
@@ -83,33 +162,39 @@ class Bronze:
     def adopt(self, files: Location, schema: StructType) -> Extract:
         """Make a finished folder of Parquet files the newest extract."""
         extract = Extract(self.folder / self._next_name(schema))
-        files.publish_as(extract.folder)
+        files.publish_as(extract.location)
         return extract
 
     def write_files(self, rows: DataFrame, folder: Location) -> None:
         """Write an extract's files into a folder that readers cannot see yet."""
         folder.write_rows(rows)
 
-    def infer_schema(self, extract: Extract) -> StructType:
-        """An extract's columns, from the footer of one of its files."""
-        return self.spark.read.parquet(extract.folder.uri).schema
+    def infer_schema(self, delivery: Delivery) -> StructType:
+        """A delivery's columns, from the footer of one of its files."""
+        return self.spark.read.parquet(delivery.location.pattern).schema
 
-    def read(self, schema: StructType, extracts: Sequence[Extract] | None = None) -> DataFrame:
-        """The rows of the given extracts, or of all. Columns that a file lacks read as null."""
-        chosen = self.extracts() if extracts is None else extracts
+    def read(self, schema: StructType, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
+        """The rows of the given deliveries, or of all. Columns that a file lacks read as null."""
+        chosen = self.deliveries() if deliveries is None else deliveries
         if not chosen:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(extract.folder.uri for extract in chosen))
+        return self.spark.read.schema(schema).parquet(*(each.location.pattern for each in chosen))
+
+    def new_files(self) -> DataFrame:
+        """A stream with the `path` of each file as it appears, and the `file_path` of its rows.
 
-    def stream(self, schema: StructType) -> DataFrame:
-        """The rows of extracts as they are published."""
+        A file counts however old it is. As everywhere in Spark, names that start with `_` or `.`
+        are hidden, so writers can use them for files that aren't finished.
+        """
         self.folder.make_folder()
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.uri)
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        files = reader.options(recursiveFileLookup=True, maxFileAge="999999d")
+        listed = files.load(self.folder.pattern).where("length > 0")
+        return listed.select("path", "_metadata.file_path")
 
     def _next_name(self, schema: StructType) -> str:
         """Names sort in the order of publication, even if the clock has gone back."""
-        just_after_last = [last.run_time + timedelta.resolution for last in self.extracts()[-1:]]
+        just_after_last = [last.written_at + timedelta.resolution for last in self.extracts()[-1:]]
         run_time = max([datetime.now(UTC), *just_after_last])
         return f"{self.table}_{run_time.strftime(_RUN_TIME_FORMAT)}_{fingerprint(schema)}"
 
@@ -119,12 +204,5 @@ def fingerprint(schema: StructType) -> str:
     return hashlib.sha256(schema.simpleString().encode()).hexdigest()[:8]
 
 
-def extract_name() -> Column:
-    """For a row read from bronze, the name of the extract that holds it."""
-    folder_and_file = F.substring_index(_FILE_PATH, "/", -2)
-    return F.substring_index(folder_and_file, "/", 1)
-
-
-def has_layout(layouts: Sequence[str]) -> Column:
-    """Whether a row read from bronze lies in an extract with one of these layouts."""
-    return reduce(or_, (F.col(_FILE_PATH).contains(f"_{layout}/") for layout in layouts))
+def in_order_of_arrival(deliveries: Iterable[Delivery]) -> list[Delivery]:
+    return sorted(deliveries, key=lambda delivery: (delivery.written_at, delivery.name))

@@ -1,5 +1,6 @@
 """Append-only tables that take each numbered batch exactly once."""
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -9,7 +10,7 @@ from tempolake.lake.location import Draft, Location
 from tempolake.lake.table import Table
 from tempolake.sources.literal import empty_frame
 
-_OBSERVED = "_observed.json"
+_NOTES = "_notes.json"
 
 
 class BatchLog(Table):
@@ -21,22 +22,27 @@ class BatchLog(Table):
 
     _append_only = True
 
-    def append_batch(
-        self, batch_id: int, rows: DataFrame, observation: Observation | None = None
-    ) -> DataFrame:
-        """Store a batch unless it is stored already, and return its stored rows.
-
-        What `observation` measured during the write is kept with the batch; see `observed`.
-        """
+    def append_batch(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch unless it is stored already, and return its stored rows."""
+        return self.store_batch(batch_id, rows).read_rows(rows.schema)
+
+    def store_batch(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        observation: Observation | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Location:
+        """Like `append_batch`, keeping with it `notes` and what `observation` measured."""
         self.declare(rows.schema)
         folder = self._batch_folder(batch_id)
         if not folder.exists():
             with Draft(self.home) as draft:
                 draft.write_rows(rows)
-                if observation is not None:
-                    (draft / _OBSERVED).write_json(observation.get)
+                if kept := {**(observation.get if observation else {}), **(notes or {})}:
+                    (draft / _NOTES).write_json(kept)
                 draft.publish_as(folder)
-        return folder.read_rows(rows.schema)
+        return folder
 
     def adopt_batch(self, batch_id: int, files: Location, schema: StructType) -> None:
         """Like `append_batch`, for rows already written. A missing folder is an empty batch."""
@@ -46,23 +52,44 @@ class BatchLog(Table):
             files.make_folder()
             files.publish_as(folder)
 
+    def batch_ids(self) -> list[int]:
+        return sorted(int(folder.name.removeprefix("batch_")) for folder in self.data.children())
+
+    def last_batch(self) -> int | None:
+        return max(self.batch_ids(), default=None)
+
     def has_batch(self, batch_id: int) -> bool:
         return self._batch_folder(batch_id).exists()
 
-    def observed(self, batch_id: int) -> dict[str, Any]:
-        """The measurements that were stored with a batch."""
-        return (self._batch_folder(batch_id) / _OBSERVED).read_json()
+    def notes(self, batch_id: int) -> dict[str, Any]:
+        """What was kept with a batch."""
+        return (self._batch_folder(batch_id) / _NOTES).read_json() or {}
+
+    def last_notes(self) -> dict[str, Any]:
+        last = self.last_batch()
+        return {} if last is None else self.notes(last)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.files(self._batch_folder(batch_id))
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of all batches with a lower number."""
-        folders = [folder.uri for folder in self.data.children() if _number(folder) < batch_id]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        data = self.data
+        folders = [data / _folder_name(number) for number in self.batch_ids() if number < batch_id]
+        return self.files(*folders) if folders else empty_frame(self.spark, self.schema)
+
+    def take_compacted(self, files: Location, schema: StructType, rows: int) -> None:
+        self._restart_from(files, self.last_notes())
+
+    def _restart_from(self, files: Location, notes: Mapping[str, Any]) -> None:
+        """Switch to a subfolder where `files` stand for all batches, numbered like the last."""
+        (files / _NOTES).write_json(dict(notes))
+        self.switch_to(files, self.schema, (), _folder_name(self.last_batch()))
 
     def _batch_folder(self, batch_id: int) -> Location:
-        return self.data / f"batch_{batch_id:010d}"
+        return self.data / _folder_name(batch_id)
 
 
-def _number(batch_folder: Location) -> int:
-    return int(batch_folder.name.removeprefix("batch_"))
+def _folder_name(batch_id: int) -> str:
+    return f"batch_{batch_id:010d}"

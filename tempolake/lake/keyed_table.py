@@ -1,26 +1,37 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts that cost what their batch costs, on an append-only Parquet table and a view."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tempolake.lake.key_ranges import KeyRanges
-from tempolake.lake.table import Lake, Table
+from tempolake.lake.batch_log import BatchLog
+from tempolake.lake.location import Draft, Location
+from tempolake.lake.schemas import merge_schemas
+from tempolake.lake.table import Lake
+from tempolake.operators.joins import null_safe_join
+from tempolake.operators.narrowing import matching
 
-KEY_RANGE = "key_range"
+REVISION, RETIRED = "_revision", "_retired"
+# Retired rows are counted as they are written. Up to this many, readers broadcast their keys.
+MAX_BROADCAST_RETIRED = 1_000_000
+# A table is rewritten by itself once most of its rows are retired, if they are at least this many.
+MIN_FOLDED_ROWS = 100_000
 
+_MARKS = StructType().add(REVISION, LongType()).add(RETIRED, BooleanType())
 
-class KeyedTable(Table):
+
+class KeyedTable(BatchLog):
     """A table that is kept current by merging batches of changes into it, key by key.
 
     `combine` turns the changes of each key into its rows. It must be associative: given its own
     output in place of any part of the changes, it comes to the same rows.
 
-    The table is partitioned by ranges of its first key, and a merge rewrites only the ranges that
-    its batch touches. New ids and dates lie close together, so most of a large table is left alone.
+    Stored rows are never rewritten by a merge. It appends one revision to `<name>_merged`: the new
+    rows of the keys that it touches, and a retired copy of each row that they replace. The view
+    `<name>` leaves out what has been retired, and compaction drops it for good. The view also lacks
+    the `hidden` columns, and the rows where one of the columns `hidden_if` exists and is true.
     """
 
     def __init__(
@@ -30,65 +41,134 @@ class KeyedTable(Table):
         name: str,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        rows_per_range: int = 20_000_000,
+        hidden: Sequence[str] = (),
+        hidden_if: Sequence[str] = (),
     ):
-        super().__init__(lake, layer, name)
+        super().__init__(lake, layer, f"{name}_merged")
+        self.view = f"{self.database}.{name}"
         self.keys = list(keys)
         self.combine = combine
-        self.rows_per_range = rows_per_range
-
-    def read(self) -> DataFrame:
-        return super().read().drop(KEY_RANGE)
+        self._hidden = {name.lower() for name in (*hidden, *hidden_if, REVISION, RETIRED)}
+        self._hidden_if = hidden_if
+        self._viewed_as = None
 
-    def declare(self, schema: StructType, partition_by: Sequence[str] = (KEY_RANGE,)) -> None:
-        super().declare(StructType(list(schema)).add(KEY_RANGE, "integer"), partition_by)
+    def declare(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        super().declare(merge_schemas(schema, _MARKS), partition_by)
 
-    def around(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the ranges that the keys of `wanted` fall in."""
-        return self._read_ranges(_distinct(wanted, self._key_range(wanted)))
-
-    def merge(
-        self, batch_id: int, changes: DataFrame, all_changes: Callable[[], DataFrame]
+    def read(self) -> DataFrame:
+        """The rows of the view."""
+        self.refresh_catalog()
+        return self.spark.table(self.view)
+
+    def refresh_catalog(self) -> None:
+        super().refresh_catalog()
+        wanted = self._registered_as, self._view_query()
+        if wanted != self._viewed_as:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {wanted[1]}")
+            self._viewed_as = wanted
+
+    def tally(self) -> DataFrame:
+        sign = F.when(F.col(RETIRED), -1).otherwise(1)
+        return self.files().where(self._is_shown()).select(sign.alias("rows"))
+
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether this batch, or a later one, is in the table."""
+        merged = self._totals()["batch_id"]
+        return merged is not None and batch_id <= merged
+
+    def merge(self, batch_id: int, changes: DataFrame) -> None:
+        """Fold one batch into the table, exactly once. Batches must come in rising order."""
+        self.revise(batch_id, changes, lambda rows: matching(rows, changes.select(self.keys)))
+
+    def revise(
+        self, batch_id: int, changes: DataFrame, affected: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold one batch into the table, exactly once.
-
-        A repeated batch rebuilds its ranges from `all_changes`: every change so far, its own too.
-        """
-        key_range = self._key_range(changes)
-        ranges = _distinct(changes, key_range)
-        if not ranges:
-            self.declare(self.combine(changes).schema)
-            return
-        first_attempt = self.begin_attempt(batch_id)
-        rows = changes if first_attempt else all_changes().where(key_range.isin(ranges))
-        stored = self._read_ranges(ranges) if first_attempt and self.exists() else rows.limit(0)
-
-        if len(ranges) == 1:
-            merged = self.combine(_together(stored, rows, changes.columns))
+        """Like `merge`, where `affected` picks the stored rows to combine the changes with."""
+
+        def combined(old: DataFrame) -> DataFrame:
+            both = changes.unionByName(old, allowMissingColumns=True)
+            return self.combine(both.select(changes.columns))
+
+        if self.last_batch() is None:
+            self._append_revision(batch_id, self.combine(changes))
+        elif not self.has_merged(batch_id):
+            self._replace(batch_id, affected, combined)
+
+    def rebuild(self, keys: DataFrame, changes: DataFrame) -> None:
+        """Give some keys the rows that `changes` alone come to, whatever they had before."""
+        own = self.combine(matching(changes, keys))
+        self._replace(self._totals()["batch_id"], lambda rows: matching(rows, keys), lambda _: own)
+
+    def last_revision(self) -> DataFrame:
+        """The rows that the latest merge added, and marked in `_retired`, those it took away."""
+        return self.batch(self.last_batch())
+
+    def in_force(self, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that aren't retired, hidden ones included, or what `pick` keeps of them."""
+        stored = self.files()
+        rows, retired = stored.where(~F.col(RETIRED)), stored.where(RETIRED)
+        identity = [*self.keys, REVISION]
+        if self._totals()["retired"] <= MAX_BROADCAST_RETIRED:
+            retired = F.broadcast(retired.select(identity))
         else:
-            # One shuffle by key range serves both the merge and the layout of the files. Nothing is
-            # aggregated on the way into it, so the copies of a hot key are folded beforehand.
-            both = _together(stored, self.combine(rows), changes.columns)
-            merged = self.combine(both.repartitionByRange(*self.keys))
-        self.declare(merged.schema)
-        self.replace_partitions(merged.withColumn(KEY_RANGE, key_range), ranges)
+            retired = (pick(retired) if pick else retired).select(identity)
+        return null_safe_join(pick(rows) if pick else rows, retired, identity, "left_anti")
 
-    def _read_ranges(self, ranges: list[int]) -> DataFrame:
-        return super().read().where(F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)
+    def rows_to_keep(self) -> DataFrame:
+        return self.in_force()
 
-    def _key_range(self, rows: DataFrame) -> Column:
-        """The range of each row. The ranges are fitted for good to the first rows seen."""
-        document = self.folder / "ranges.json"
-        if saved := document.read_json():
-            ranges = KeyRanges(**saved)
-        elif ranges := KeyRanges.fit(rows.select(self.keys), self.rows_per_range):
-            document.replace_json(asdict(ranges))
-        return (ranges or KeyRanges()).number(rows.schema[self.keys[0]])
+    def take_compacted(self, files: Location, schema: StructType, rows: int) -> None:
+        self._restart_from(files, self._totals() | {"added": rows, "retired": 0})
 
-
-def _distinct(rows: DataFrame, key_range: Column) -> list[int]:
-    return sorted(number for (number,) in rows.select(key_range).distinct().collect())
-
-
-def _together(stored: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
-    return new.unionByName(stored, allowMissingColumns=True).select(columns)
+    def _replace(
+        self,
+        batch_id: int,
+        affected: Callable[[DataFrame], DataFrame],
+        replacement: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self._fold_if_mostly_retired()
+        old = self.in_force(affected).persist()
+        try:
+            self._append_revision(batch_id, replacement(old), old)
+        finally:
+            old.unpersist()
+
+    def _append_revision(self, batch_id: int, new: DataFrame, old: DataFrame | None = None) -> None:
+        revision, before, totals = (self.last_batch() or 0) + 1, self._totals(), Observation()
+        rows = new.withColumns({REVISION: F.lit(revision).cast("long"), RETIRED: F.lit(False)})
+        if old is not None:
+            rows = rows.unionByName(old.withColumn(RETIRED, F.lit(True)), allowMissingColumns=True)
+
+        def total(name: str, counted: Column) -> Column:
+            return (F.count_if(counted) + before[name]).alias(name)
+
+        retired = F.col(RETIRED)
+        rows = rows.observe(totals, total("added", ~retired), total("retired", retired))
+        self.store_batch(revision, rows, totals, {"batch_id": batch_id})
+
+    def _fold_if_mostly_retired(self) -> None:
+        totals = self._totals()
+        in_force = totals["added"] - totals["retired"]
+        if totals["retired"] > max(in_force, MIN_FOLDED_ROWS):
+            with Draft(self.home) as draft:
+                draft.write_rows(self.rows_to_keep())
+                self.take_compacted(draft, self.schema, in_force)
+
+    def _totals(self) -> dict:
+        """The latest merged batch, and the rows added and retired since the last compaction."""
+        return self.last_notes() or {"batch_id": None, "added": 0, "retired": 0}
+
+    def _is_shown(self) -> str:
+        flags = [f"`{name}`" for name in self.schema.names if name in self._hidden_if]
+        return f"NOT ({' OR '.join(flags) or 'false'})"
+
+    def _view_query(self) -> str:
+        shown = [f"`{name}`" for name in self.schema.names if name.lower() not in self._hidden]
+        identity = [f"`{name}`" for name in (*self.keys, REVISION)]
+        hint = "/*+ BROADCAST(gone) */" * (self._totals()["retired"] <= MAX_BROADCAST_RETIRED)
+        return (
+            f"SELECT {hint} {', '.join(shown)} FROM {self.name} AS own LEFT ANTI JOIN "
+            f"(SELECT {', '.join(identity)} FROM {self.name} WHERE {RETIRED}) AS gone "
+            f"ON {' AND '.join(f'own.{name} <=> gone.{name}' for name in identity)} "
+            f"WHERE NOT {RETIRED} AND {self._is_shown()}"
+        )

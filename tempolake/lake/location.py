@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
-from functools import cached_property
-from typing import Any
+from datetime import UTC, datetime
+from functools import cached_property, lru_cache
+from typing import Any, NamedTuple
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+class Footer(NamedTuple):
+    """What a Parquet file says of itself: its columns, in Parquet's own words, and its rows."""
+
+    layout: str
+    rows: int
+
+
 class Location:
     """A path, accessed through Hadoop's file system API with the session's credentials."""
 
@@ -20,7 +30,7 @@ class Location:
         self.uri = uri.rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return self._nearby(f"{self.uri}/{name}")
 
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
@@ -31,7 +41,12 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.uri.rpartition("/")[0])
+        return self._nearby(self.uri.rpartition("/")[0])
+
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some characters in it for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
 
     def absolute(self) -> Location:
         """The same place, with its scheme and its full path."""
@@ -42,10 +57,25 @@ class Location:
 
     def children(self) -> list[Location]:
         """The visible entries of this folder by name, or none if there is no such folder."""
-        if not self.exists():
-            return []
-        names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return [self / name for name in sorted(self._entries())]
+
+    def files(self) -> list[Location]:
+        """This file, or the visible files at any depth of this folder, except empty ones."""
+        return self._files(self._fs.getFileStatus(self._path))
+
+    def modified_at(self) -> datetime:
+        milliseconds = self._fs.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
+    def footer(self) -> Footer:
+        """The footer of this Parquet file."""
+        opener = self._class("org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = self._class("org.apache.parquet.hadoop.ParquetFileReader")
+        file = reader.open(opener.fromPath(self._path, self._fs.getConf()))
+        try:
+            return Footer(file.getFileMetaData().getSchema().toString(), file.getRecordCount())
+        finally:
+            file.close()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -62,7 +92,7 @@ class Location:
 
     def read_rows(self, schema: StructType) -> DataFrame:
         """The rows of the Parquet files here."""
-        return self.spark.read.schema(schema).parquet(self.uri)
+        return self.spark.read.schema(schema).parquet(self.pattern)
 
     def write_rows(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write Snappy Parquet files into this folder, which must be new.
@@ -72,16 +102,18 @@ class Location:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(self.uri, partitionBy=list(partition_by), compression="snappy")
 
-    def read_json(self) -> dict[str, Any] | None:
-        """The JSON document stored here, or None if there is none."""
-        if not self.exists():
-            return None
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> dict[str, Any] | None:
+        """The JSON document stored here, or None if there is none."""
+        return json.loads(self.read_bytes()) if self.exists() else None
+
     def write_bytes(self, content: bytes) -> None:
         """Store a new, small file."""
         stream = self._fs.create(self._path, False)
@@ -98,28 +130,54 @@ class Location:
         """Store a JSON document so that readers see the old one or the new one, never a part."""
         pending = self.parent / f"_{uuid4().hex}.json"
         pending.write_json(document)
+        self.take_content_of(pending)
+
+    def take_content_of(self, file: Location) -> None:
+        """Give this file the content of a finished one, in a single step."""
         if not self.exists():
-            pending.publish_as(self)
+            file.publish_as(self)
             return
-        rename = self._hadoop.Options.Rename
+        rename = self._class("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(pending._path, self._path, options)
-
-    @cached_property
-    def _hadoop(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs")
+        contexts = self._class("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(file._path, self._path, options)
+
+    def _nearby(self, uri: str) -> Location:
+        """Another path on the same file system, which therefore needn't be looked up again."""
+        other = Location(self.spark, uri)
+        other._fs = self._fs
+        return other
+
+    def _entries(self) -> dict[str, Any]:
+        statuses = self._fs.listStatus(self._path) if self.exists() else ()
+        named = ((status.getPath().getName(), status) for status in statuses)
+        return {name: status for name, status in named if not name.startswith(("_", "."))}
+
+    def _files(self, status) -> list[Location]:
+        if not status.isDirectory():
+            return [self] if status.getLen() else []
+        entries = self._entries()
+        return [file for name in sorted(entries) for file in (self / name)._files(entries[name])]
+
+    def _class(self, name: str):
+        return _java_class(self.spark.sparkContext, name)
 
     @cached_property
     def _path(self):
-        return self._hadoop.Path(self.uri)
+        return self._class("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+@lru_cache(maxsize=16)
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 class Draft:
     """A new private folder to write into, for use in a `with` block.
 

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake.lake.location import Draft, Location
 from tempolake.lake.schemas import merge_schemas
 from tempolake.scratch import scratch_folder
-from tempolake.sources.literal import empty_frame
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The progress of a stream that fills a table from outside the lake belongs with the table's rows.
+CHECKPOINT = "checkpoint"
+
 _COMMENT_PREFIX = "tempolake definition "
-# How Spark names the partition of rows whose partition column is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLLOWED = "followed"
 
 
 class Lake:
@@ -37,13 +37,9 @@ class Lake:
         """An empty lake with a name of its own, in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark), f"tempolake_{uuid4().hex[:12]}")
 
-    def with_shuffles_of(self, partitions: int) -> Lake:
-        """The same lake, seen from a session that shuffles into at most this many partitions."""
-        if int(self.spark.conf.get(_SHUFFLE_PARTITIONS)) <= partitions:
-            return self
-        session = self.spark.newSession()
-        session.conf.set(_SHUFFLE_PARTITIONS, partitions)
-        return Lake(session, self.root.uri, self.name)
+    def tables(self, layer: str) -> list[str]:
+        """The names of the tables stored in a layer."""
+        return [home.name for home in (self.root / layer).children()]
 
 
 @dataclass(frozen=True)
@@ -97,9 +93,10 @@ class Table:
         return self._definition().partition_by
 
     @property
-    def is_log(self) -> bool:
-        """Whether rows come in batches, whose files streams know by name and so must stay."""
-        return self._definition().append_only
+    def can_move(self) -> bool:
+        """Whether the rows may move to other files. Streams know the present ones by name."""
+        is_streamed = any((self.folder / name).exists() for name in (_FOLLOWED, CHECKPOINT))
+        return not is_streamed and self._definition().append_only == self._append_only
 
     def exists(self) -> bool:
         return bool(self._definition().fields)
@@ -108,19 +105,22 @@ class Table:
         """The folder of each value of the partition column, by that value as text."""
         return {unquote(each.name.partition("=")[2]): each for each in self.data.children()}
 
-    def begin_attempt(self, batch_id: int) -> bool:
-        """Note that partitions are about to be replaced for a batch, and tell if that is new.
-
-        An earlier attempt may have stopped with some of them replaced and one missing. A repeated
-        batch must therefore rebuild its partitions from a log, and not from what they hold.
-        """
-        return (self.folder / "attempted" / str(batch_id)).create_marker()
-
     def read(self) -> DataFrame:
         """All rows stored so far."""
         self.refresh_catalog()
         return self.spark.table(self.name)
 
+    def files(self, *folders: Location) -> DataFrame:
+        """The stored rows, or those in some of the table's folders, without asking the catalog."""
+        definition = self._definition()
+        folders = folders or [self._generation(definition.generation) / "data"]
+        reader = self.spark.read.option("recursiveFileLookup", not definition.partition_by)
+        return reader.schema(definition.schema).parquet(*(folder.pattern for folder in folders))
+
+    def tally(self) -> DataFrame:
+        """A column `rows` that adds up to the number of rows that `read` gives."""
+        return self.files().select(F.lit(1).alias("rows"))
+
     def refresh_catalog(self) -> None:
         """Make the session see the table as it is stored now, whichever process wrote it."""
         self._register()
@@ -133,6 +133,7 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows as they are appended."""
         self._register()
+        (self.folder / _FOLLOWED).create_marker()
         return self.spark.readStream.table(self.name)
 
     def declare(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -145,33 +146,26 @@ class Table:
         """Add rows to a declared table, converting them to its column types."""
         self._aligned(rows).write.insertInto(self.name)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Write rows over the table's files, or over those of the partitions that they fall in."""
-        self._aligned(rows).write.insertInto(self.name, overwrite=True)
-
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. The old rows are served until these are stored."""
         with Draft(self.home) as draft:
             draft.write_rows(rows)
             self.switch_to(draft, rows.schema, ())
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[Any]) -> None:
-        """Make `rows` the content of the partitions with these `values` of the partition column."""
-        (column,), written = self.partition_by, Observation()
-        names = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
-        self.overwrite(rows.observe(written, F.collect_set(names).alias("names")))
-        # Spark leaves a partition as it was if it gets no rows, so those are written one by one.
-        emptied = {_NULL_PARTITION if value is None else str(value) for value in values}
-        emptied -= set(written.get["names"])
-        for name, partition in self.partitions().items() if emptied else ():
-            if name in emptied:
-                nothing = empty_frame(self.spark, rows.drop(column).schema)
-                nothing.write.parquet(partition.uri, mode="overwrite")
-
-    def switch_to(self, files: Location, schema: StructType, partition_by: Sequence[str]) -> None:
+    def rows_to_keep(self) -> DataFrame:
+        """What a compaction has to write."""
+        return self.files()
+
+    def take_compacted(self, files: Location, schema: StructType, rows: int) -> None:
+        """Switch to files with the `rows_to_keep`, in folders by the last column of `schema`."""
+        self.switch_to(files, schema, schema.names[-1:])
+
+    def switch_to(
+        self, files: Location, schema: StructType, partition_by: Sequence[str], subfolder: str = ""
+    ) -> None:
         """Make a finished folder of Parquet files the table's content. The old files stay."""
         generation = self._unused_generation()
-        files.publish_as(self._generation(generation) / "data")
+        files.publish_as(self._generation(generation) / "data" / subfolder)
         self._define(generation, schema, partition_by)
 
     def start_over(self) -> None:
@@ -234,7 +228,7 @@ class Table:
         data = self._generation(definition.generation) / "data"
         data.make_folder()
         if columns := ", ".join(f"`{column}`" for column in definition.partition_by):
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
+            layout = f"PARTITIONED BY ({columns})"
         else:
             layout = "OPTIONS (recursiveFileLookup 'true')"
         layer = _literal(self.home.parent.uri)

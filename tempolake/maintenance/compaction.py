@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempolake.gold.change_flow import StagedFlow
 from tempolake.lake import Draft, Table
 from tempolake.model import LOAD, PLAYS
-from tempolake.operators.joins import null_safe_join
-from tempolake.streaming.runner import checkpoints_of
+from tempolake.operators.joins import lookup
+from tempolake.parallel import run_each
+from tempolake.scratch import materialize
 
 # A file gets up to this share of the table, within these limits on its rows.
 TABLE_SHARE_PER_FILE = 1 / 32
@@ -22,30 +24,43 @@ def compact_by_date(
 
     A busy date is split over several files, and rows without a time go under a null date. The
     table switches to the new files in one step, once their row count has been checked, and its
-    old files stay behind.
+    old files stay behind. An upserted table also sheds its retired rows. The stream that fills a
+    table goes on afterwards, but one that reads it would not, so silver tables are refused.
     """
-    if table.is_log or checkpoints_of(table).exists():
-        raise ValueError(f"{table.name} is kept by a stream, which couldn't resume afterwards")
-    rows = table.read().withColumn(date_column, F.to_date(time_column))
-    rows_per_file = min(max(rows.count() * TABLE_SHARE_PER_FILE, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    if not table.can_move:
+        raise ValueError(f"a stream knows the files of {table.name}, and couldn't resume")
+    kept = table.rows_to_keep().drop(date_column)
+    rows, stored = kept.withColumn(date_column, F.to_date(time_column)), kept.count()
+    if not stored:
+        return
+    rows_per_file = min(max(stored * TABLE_SHARE_PER_FILE, MIN_FILE_ROWS), MAX_FILE_ROWS)
     laid_out = group_into_files(rows, date_column, rows_per_file)
     with Draft(table.home) as draft:
         draft.write_rows(laid_out.sortWithinPartitions(date_column, *sort_by), [date_column])
-        written, stored = draft.read_rows(rows.schema).count(), table.read().count()
+        written, stored = draft.read_rows(rows.schema).count(), table.rows_to_keep().count()
         if written != stored:
             raise RuntimeError(f"{table.name} has {stored} rows, but its new files have {written}")
-        table.switch_to(draft, rows.schema, [date_column])
+        table.take_compacted(draft, rows.schema, written)
 
 
-def group_into_files(rows: DataFrame, date_column: str, rows_per_file: float) -> DataFrame:
-    """Shuffle each date to as many tasks as it fills files, even if all its rows are copies.
+def compact_flow(flow: StagedFlow, time_column: str) -> None:
+    """Compact a flow's staging table and its target, once any batch it left undone is finished."""
+    flow.refresh()
+    order = flow.spec.changes.keys if flow.spec.changes else [time_column]
+    run_each(
+        flow.lake.spark,
+        lambda table: compact_by_date(table, time_column, "change_date", order),
+        {flow.staging.table, flow.target},
+    )
 
-    What is broadcast has one number per date, so the calendar bounds its size.
-    """
-    files = rows.groupBy(date_column).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+
+def group_into_files(rows: DataFrame, date_column: str, rows_per_file: float) -> DataFrame:
+    """Shuffle each date to as many tasks as it fills files, even if all its rows are copies."""
+    named = rows.withColumn("_date", F.coalesce(F.col(date_column).cast("string"), F.lit("")))
+    files = named.groupBy("_date").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
     file_number = F.pmod(F.xxhash64(F.spark_partition_id(), rows.columns[0]), F.col("_files"))
     return (
-        null_safe_join(rows, F.broadcast(files), [date_column])
+        lookup(named, materialize(files), "_date")
         .withColumn("_file", file_number)
         .repartition(date_column, "_file")
         .select(rows.columns)
@@ -58,7 +73,7 @@ def compact_plays(table: Table) -> DataFrame:
     return (
         table.read()
         .select("*", "_metadata.file_path")
-        .groupBy("play_date")
+        .groupBy(F.to_date(PLAYS.change_column).alias("play_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("stream_id").alias("distinct_streams"),

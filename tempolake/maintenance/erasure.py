@@ -1,14 +1,27 @@
-"""Removing all rows of given keys from a table's files."""
+"""Removing all rows of given keys from stored files.
 
+Each file that holds such a row gets its other rows as its new content, in one step and under its
+old name. So streams, which know files by name, neither read it again nor miss it, no other file is
+touched, and a run that stops loses nothing and is finished by the next.
+"""
+
+import hashlib
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tempolake.lake import Lake, Table
-from tempolake.operators.joins import lookup
+from tempolake.lake import Draft, Location, Table
+from tempolake.lake.erased_keys import carrying
+from tempolake.parallel import run_each
 from tempolake.sources.literal import empty_frame
 
+_FILE, _POSITION = "erased_from_file", "erased_from_position"
+
 
 @dataclass(frozen=True)
 class ErasureReport:
@@ -23,48 +36,67 @@ class ErasureReport:
         return self.rows_before - self.rows_after
 
 
-class Erasure:
-    """Erases keys from a table, rewriting only the partitions that hold them.
+def erase_keys(table: Table, key: str, keys: DataFrame) -> ErasureReport:
+    """Remove every row whose `key` occurs in `keys`, and report. Rows with a null key stay."""
+    ids, stored = keys.select(key).distinct(), table.read()
+    before, found = stored.count(), carrying(stored, ids).select(key).distinct().count()
+    erase_from_table(table, ids)
+    return ErasureReport(before, table.read().count(), found)
+
 
-    Spark replaces partitions one by one, so a stop at the wrong moment could lose one. The rows
-    that are to stay are therefore saved first, and the next run finishes from that copy.
+def erase_from_table(table: Table, ids: DataFrame) -> int:
+    """Erase the ids, a table of one column, also from the files that the table no longer uses.
+
+    Returns the rows that went from those in use. A table without that column stays as it is.
     """
+    (key,) = ids.columns
+    if key in table.partition_by:
+        raise ValueError(f"{table.name} has the values of {key} in the names of its folders")
+    own = [field for field in table.schema if field.name.lower() == key.lower()]
+    if not own:
+        return 0
+    if unused := [old / "data" for old in table.superseded() if (old / "data").exists()]:
+        erase_from_files(unused, StructType(own), ids, table.home)
+    erased = erase_from_files([table.data], StructType(own), ids, table.home)
+    table.refresh_catalog()
+    return erased
+
+
+def erase_from_files(
+    places: Sequence[Location], key: StructType, ids: DataFrame, workplace: Location
+) -> int:
+    """Erase the ids from the Parquet files at or under some places, and return the rows that went.
+
+    Only the `key` column is read to find the files. `workplace` must be on their file system.
+    """
+    spark = workplace.spark
+    reader = spark.read.schema(key).option("recursiveFileLookup", True)
+    stored = reader.parquet(*(place.pattern for place in places)).select("*", "_metadata.file_path")
+    hits = Counter(dict(carrying(stored, ids).groupBy("file_path").count().collect()))
+    files = {path: Location(spark, unquote(path)) for path in hits}
+    by_layout = {}
+    for path, footer in zip(files, run_each(spark, Location.footer, files.values())):
+        by_layout.setdefault(footer.layout, {})[path] = files[path]
+    for alike in by_layout.values():
+        _rewrite(alike, ids, workplace)
+    return hits.total()
+
+
+def _rewrite(files: Mapping[str, Location], ids: DataFrame, workplace: Location) -> None:
+    """Write what is to stay of each file, in its old order, and then make that its content."""
+    spark = workplace.spark
+    rows = spark.read.parquet(*(file.pattern for file in files.values()))
+    origin = {_FILE: F.md5("_metadata.file_path"), _POSITION: F.col("_metadata.row_index")}
+    kept = carrying(rows.withColumns(origin), ids, "left_anti").repartition(_FILE)
+    with Draft(workplace) as draft:
+        writer = kept.sortWithinPartitions(_FILE, _POSITION).drop(_POSITION).write
+        writer.option("maxRecordsPerFile", 0).parquet(draft.uri, partitionBy=_FILE)
+
+        def swap(path: str) -> None:
+            folder = draft / f"{_FILE}={hashlib.md5(path.encode()).hexdigest()}"
+            if not folder.exists():
+                folder.write_rows(empty_frame(spark, rows.schema))
+            (content,) = folder.files()
+            files[path].take_content_of(content)
 
-    def __init__(self, lake: Lake, layer: str, name: str, key: str):
-        self.key = key
-        self.table = Table(lake, layer, name)
-        self._survivors = Table(lake, layer, f"{name}_erasure_survivors")
-        self._pending = self._survivors.home / "pending.json"
-
-    def run(self, keys: DataFrame) -> ErasureReport:
-        """Remove every row whose key occurs in `keys`. Rows with a null key always stay."""
-        if self.table.is_log:
-            raise ValueError(f"{self.table.name} is a stream's log, and cannot be rewritten")
-        self._finish_pending()
-        doomed, stored = keys.select(self.key).distinct(), self.table.read()
-        rows_before, partition = stored.count(), self._partition()
-        hits = lookup(stored, doomed, self.key, "left_semi")
-        erased, found = hits.agg(F.count_distinct(self.key), F.collect_set(partition)).first()
-        if found:
-            affected = stored.where(partition.isin([F.lit(values) for values in found]))
-            self._survivors.declare(stored.schema)
-            self._survivors.overwrite(lookup(affected, doomed, self.key, "left_anti"))
-            self._pending.replace_json({"partitions": found})
-            self._finish_pending()
-        return ErasureReport(rows_before, self.table.read().count(), erased)
-
-    def _finish_pending(self) -> None:
-        partitions = (self._pending.read_json() or {}).get("partitions")
-        if not partitions:
-            return
-        survivors = self._survivors.read()
-        if self.table.partition_by:
-            self.table.replace_partitions(survivors, [value for (value,) in partitions])
-        else:
-            self.table.overwrite(survivors)
-        self._pending.replace_json({"partitions": []})
-        self._survivors.overwrite(empty_frame(self.table.spark, survivors.schema))
-
-    def _partition(self) -> Column:
-        """A row's partition values as text, in an array so that null compares like any value."""
-        return F.array(*self.table.partition_by).cast("array<string>")
+        run_each(spark, swap, files)

@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempolake.lake import Lake
-from tempolake.maintenance.erasure import Erasure
+from tempolake.gold.tables import WEEKLY_KPIS
+from tempolake.lake import Lake, Table
+from tempolake.maintenance.erasure import erase_keys
+from tempolake.maintenance.lake_erasure import erase_from_lake
 from tempolake.model import CONTACTS, LANDING, LOAD, PLAYS, USER_DELETES, USERS, Feed
+from tempolake.operators.stacking import row_counts
 from tempolake.parallel import run_each
+from tempolake.plans.reconcile import stored_layers
+from tempolake.plans.refresh import PLANS, LakePlan
+from tempolake.plans.replay import refresh_after_each_delivery
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
 
@@ -21,10 +27,10 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
 
     def store_and_erase(feed: Feed) -> tuple:
-        erasure, rows = Erasure(lake, "source", feed.name, USERS.key), data.read(feed)
-        erasure.table.declare(rows.schema, [LOAD] if LOAD in rows.columns else [])
-        erasure.table.append(rows)
-        done = erasure.run(data.read(USER_DELETES))
+        table, rows = Table(lake, "source", feed.name), data.read(feed)
+        table.declare(rows.schema, [LOAD] if LOAD in rows.columns else [])
+        table.append(rows)
+        done = erase_keys(table, USERS.key, data.read(USER_DELETES))
         return feed.name, done.rows_before, done.rows_erased, done.rows_after, done.keys_erased
 
     return literal_frame(
@@ -33,3 +39,23 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name STRING, rows_before BIGINT, rows_erased BIGINT, rows_after BIGINT, "
         "users_erased BIGINT",
     )
+
+
+def user_erasure_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase each delivery's deleted accounts from a running lake, and report layer by layer."""
+    data, lake, tables = Dataset(spark, data_dir), Lake.scratch(spark), (USERS, PLAYS)
+    plan, log = LakePlan([PLANS[table] for table in tables], [WEEKLY_KPIS]), []
+    for load_no in refresh_after_each_delivery(data, lake, plan, *tables, USER_DELETES):
+        erased = erase_from_lake(lake, plan, USERS.key, data.delivered_in(USER_DELETES, load_no))
+        layers = {
+            name: (layer, table.name, rows)
+            for table in tables
+            for layer, (name, rows) in stored_layers(lake, PLANS[table], table.schema).items()
+        }
+        left = row_counts({name: rows for name, (*_, rows) in layers.items()}).collect()
+        log += [(load_no, *layers[name][:2], erased[name], rows) for name, rows in left]
+    return literal_frame(
+        spark,
+        log,
+        "load_no INT, layer STRING, table_name STRING, rows_erased BIGINT, rows_after BIGINT",
+    )

@@ -20,7 +20,11 @@ START_AT = "__START_AT"
 END_AT = "__END_AT"
 DELETED = "_deleted"
 ABSORBED = "_absorbed"
+# The columns that, when true, keep a merged change out of the table proper.
+HIDING_FLAGS = (DELETED, ABSORBED)
 ENDED_BY_DELETE = "ended_by_delete"
+# Numbers the deliveries of a source that doesn't. One of these may hold rival rows of a key.
+ARRIVAL = "_arrival"
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class ChangeSpec:
     keys: the columns that identify an entity. Null counts as one key.
     sequence_by: the column that puts an entity's changes in order.
     tie_break: among changes with the same sequence value, the highest in these columns wins.
-        Without any, all remaining columns decide.
+        Without any, or after `_arrival`, all remaining columns decide.
     untracked: columns that a history updates in place. When this is None, every change opens a
         version, even one that changes nothing.
     """
@@ -94,11 +98,6 @@ def versions(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     return first_per_key(_sequenced(changes, spec), identity, order)
 
 
-def hiding_flags(columns: Sequence[str]) -> list[str]:
-    """Those of the columns that, when true, keep a merged change out of the table proper."""
-    return [name for name in (DELETED, ABSORBED) if name in columns]
-
-
 def with_previous(changes: DataFrame, spec: ChangeSpec, columns: Sequence[str]) -> DataFrame:
     """Each version but a key's first, with the one before it in the struct column `previous`."""
     previous = F.lag(F.struct(*columns)).over(_in_sequence(spec))
@@ -172,7 +171,8 @@ def _precedence(changes: DataFrame, spec: ChangeSpec) -> list[Column]:
     """The order among changes with the same key and sequence value, deletes first."""
     deletes = [F.col(DELETED)] if DELETED in changes.columns else []
     ties = [F.col(name) for name in spec.tie_break]
-    ties = ties or _comparable(changes, {*spec.keys, spec.sequence_by, DELETED})
+    if not set(spec.tie_break) - {ARRIVAL}:
+        ties += _comparable(changes, {*spec.keys, spec.sequence_by, DELETED, ARRIVAL})
     return [column.desc() for column in deletes + ties]
 
 
@@ -196,6 +196,6 @@ def _mark_runs(timeline: DataFrame, state: Column, in_order: WindowSpec) -> Data
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    for flag in hiding_flags(rows.columns):
+    for flag in set(HIDING_FLAGS) & set(rows.columns):
         rows = rows.where(~F.col(flag)).drop(flag)
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """The rows of all parts, with each part's name in a first column called `label`."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
     return reduce(DataFrame.unionByName, labelled)

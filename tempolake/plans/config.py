@@ -1,43 +1,57 @@
 """Describing a lake's tables, and joins between them, in JSON.
 
-A plan has a list `tables` and, optionally, the names of the `reports` to refresh and the switch
-`count_once`. Each table has these fields, of which only the first three are required:
+A plan has a list `tables` and, optionally, the names of the `reports` to refresh and the switches
+`count_once` and `check_reports`. Each table has these fields, of which the first two are required:
 
-    table, change_column, keys      what to copy, by which column, and what identifies a row
-    schema, split_column            where it is in a database, and how to divide the read
+    table, change_column            what to copy, and by which column
+    keys                            what identifies a row; without any, rows are only staged
+    schema, split_column, readers   where it is in a database, and how to divide the read
     from_date, lookback_hours       a backfill, or an overlap behind the mark
-    delivery_column                 a column that numbers deliveries, if there is one
-    unique_by, clean                silver's deduplication, and the name of a cleaning step
+    delivery_column                 a column that numbers deliveries; else the lake numbers them
+    unique_by                       silver's deduplication
+    clean, steps                    the name of a built-in cleaning, and steps that follow it
     columns, rescue                 the expected columns as DDL, and whether silver keeps to them
     target, history, untracked      the gold table, and whether and how it keeps versions
     rules                           names and SQL conditions that staged rows must meet
+    deletes                         a table of delete notices
+
+A step either has a `column` and the SQL `expression` to add or replace it by, or a list of columns
+to `drop`. Each sees the results of those before it.
+
+`deletes` has the notices' `table`, the `change_column` to copy them by and, optionally, their
+`schema` and the column that dates each delete, `deleted_at`. The notices carry the table's keys.
 
 A join is a list of entries with a `table`, an `alias`, its `columns` and, after the first, a
 `condition`.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tempolake.gold.change_flow import FlowSpec
+from tempolake.gold.change_flow import DeleteFeed, FlowSpec
 from tempolake.gold.tables import REPORTS
 from tempolake.ingest.incremental import IngestSpec
 from tempolake.operators.expectations import Rules
 from tempolake.operators.joins import JoinStep
-from tempolake.operators.scd import ChangeSpec
-from tempolake.plans.refresh import LakePlan, TablePlan
+from tempolake.operators.scd import ARRIVAL, ChangeSpec
+from tempolake.plans.refresh import FeedPlan, LakePlan, TablePlan
 from tempolake.silver.stream import SilverSpec
 from tempolake.silver.tables import clean_tracks, upper_names
 
 CLEANING_STEPS = {"clean_tracks": clean_tracks, "upper_names": upper_names}
 
+Cleaning = Callable[[DataFrame], DataFrame]
+
 
 def plan_from_json(text: str) -> LakePlan:
     """The plan that a JSON document describes. Unknown fields and names are errors."""
-    return _lake_plan(**json.loads(text))
+    return lake_plan(**json.loads(text))
 
 
 def join_steps_from_json(text: str, read_table: Callable[[str], DataFrame]) -> list[JoinStep]:
@@ -45,33 +59,43 @@ def join_steps_from_json(text: str, read_table: Callable[[str], DataFrame]) -> l
     return [JoinStep(**entry | {"table": read_table(entry["table"])}) for entry in json.loads(text)]
 
 
-def _lake_plan(
-    *, tables: Sequence[dict], reports: Sequence[str] = (), count_once: bool = False
+def lake_plan(
+    *,
+    tables: Sequence[Mapping[str, Any]],
+    reports: Sequence[str] = (),
+    count_once: bool = False,
+    check_reports: bool = False,
 ) -> LakePlan:
+    """The plan with the fields of a JSON document."""
     by_name = {report.name: report for report in REPORTS}
     plans = [_table_plan(**entry) for entry in tables]
-    return LakePlan(plans, [by_name[name] for name in reports], count_once)
+    return LakePlan(plans, [by_name[name] for name in reports], count_once, check_reports)
 
 
 def _table_plan(
     *,
     table: str,
     change_column: str,
-    keys: Sequence[str],
+    keys: Sequence[str] = (),
     schema: str | None = None,
     split_column: str | None = None,
+    readers: int | None = None,
     from_date: str | None = None,
     lookback_hours: float = 0,
     delivery_column: str | None = None,
     unique_by: Sequence[str] = (),
     clean: str | None = None,
+    steps: Sequence[Mapping[str, Any]] = (),
     columns: str | None = None,
     rescue: bool = False,
     target: str | None = None,
     history: bool = False,
     untracked: Sequence[str] | None = None,
     rules: Rules | None = None,
+    deletes: Mapping[str, str] | None = None,
 ) -> TablePlan:
+    if (history or deletes) and not keys:
+        raise ValueError(f"{table} needs keys to keep a history or to obey deletes")
     delivery = (delivery_column,) if delivery_column else ()
     ingest = IngestSpec(
         table,
@@ -81,10 +105,39 @@ def _table_plan(
         delivery_columns=delivery,
         schema=schema,
         split_column=split_column,
+        readers=readers,
+    )
+    cleanings = [CLEANING_STEPS[clean]] if clean else []
+    cleanings += [_cleaning_step(**step) for step in steps]
+    silver = SilverSpec(
+        table,
+        clean=partial(reduce, lambda rows, step: step(rows), cleanings) if cleanings else None,
+        unique_by=tuple(unique_by),
+        first_by=delivery,
+        declared=columns,
+        rescue=rescue,
+        number_arrivals=bool(keys) and not delivery,
     )
-    cleaning = CLEANING_STEPS[clean] if clean else None
-    silver = SilverSpec(table, cleaning, tuple(unique_by), delivery, columns, rescue)
     in_place = None if untracked is None else tuple(untracked)
-    changes = ChangeSpec(tuple(keys), change_column, tie_break=delivery, untracked=in_place)
-    gold = FlowSpec(table, target or table.lower(), changes, history, rules or {})
-    return TablePlan(ingest, silver, gold)
+    changes = ChangeSpec(tuple(keys), change_column, delivery or (ARRIVAL,), in_place)
+    notices, delete_feed = _notices(**deletes) if deletes else (None, None)
+    name = target or table.lower()
+    gold = FlowSpec(table, name, changes if keys else None, history, rules or {}, delete_feed)
+    return TablePlan(ingest, silver, gold, notices)
+
+
+def _cleaning_step(
+    *, column: str | None = None, expression: str | None = None, drop: Sequence[str] | None = None
+) -> Cleaning:
+    if column and expression and drop is None:
+        return lambda rows: rows.withColumn(column, F.expr(expression))
+    if isinstance(drop, list | tuple) and not (column or expression):
+        return lambda rows: rows.drop(*drop)
+    raise ValueError("a step has either a column and an expression, or a list of columns to drop")
+
+
+def _notices(
+    *, table: str, change_column: str, schema: str | None = None, deleted_at: str = "deleted_at"
+) -> tuple[FeedPlan, DeleteFeed]:
+    plan = FeedPlan(IngestSpec(table, change_column, schema=schema), SilverSpec(table))
+    return plan, DeleteFeed(table, deleted_at)

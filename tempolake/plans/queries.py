@@ -1,25 +1,43 @@
 """The whole chain over a folder of delivered tables, run after each delivery in a scratch lake."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempolake.gold.change_flow import open_flow
 from tempolake.gold.reports import Report
 from tempolake.gold.tables import WEEKLY_KPIS
 from tempolake.lake import Lake
-from tempolake.model import EMPTY_LOAD, PLAYS, STAR, USERS, StarTable
+from tempolake.model import (
+    EMPTY_LOAD,
+    LANDING,
+    LOAD,
+    PLAY_DELETES,
+    PLAYS,
+    STAR,
+    USER_DELETES,
+    USERS,
+    StarTable,
+)
+from tempolake.operators.differences import INSERT, OPERATION, differences
 from tempolake.operators.numbering import with_position
+from tempolake.operators.scd import END_AT, START_AT
 from tempolake.operators.stacking import stack
+from tempolake.parallel import run_each
+from tempolake.plans.config import plan_from_json
 from tempolake.plans.reconcile import count_layers, stranded_rows
 from tempolake.plans.refresh import PLANS, LakePlan, refresh_lake
-from tempolake.sources.changes import FrameSource
+from tempolake.plans.replay import refresh_after_each_delivery, source_after
+from tempolake.scratch import materialize
 from tempolake.sources.dataset import Dataset
 
 
 def source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry users and plays from the source to the weekly summary, numbered as it is served."""
-    lake = _refresh_after_each_delivery(Dataset(spark, data_dir), (USERS, PLAYS), [WEEKLY_KPIS])
+    lake = _refreshed_lake(Dataset(spark, data_dir), (USERS, PLAYS), [WEEKLY_KPIS])
     numbered = with_position(WEEKLY_KPIS.read(lake), [*WEEKLY_KPIS.served_by, "year"], "position")
     return numbered.withColumn("position", F.col("position").cast("int")).orderBy("position")
 
@@ -27,7 +45,7 @@ def source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry all five tables from the source to gold, and count their rows in every layer."""
     data = Dataset(spark, data_dir)
-    lake = _refresh_after_each_delivery(data, STAR, [])
+    lake = _refreshed_lake(data, STAR, [])
     counts = {table.name: count_layers(lake, PLANS[table], data.read(table)) for table in STAR}
     return stack(counts, "table_name")
 
@@ -35,7 +53,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_missing_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry all five tables to gold, and list the keys whose newest row got stuck, and where."""
     data = Dataset(spark, data_dir)
-    lake = _refresh_after_each_delivery(data, STAR, [])
+    lake = _refreshed_lake(data, STAR, [])
     stranded = {
         table.name: stranded_rows(lake, PLANS[table], data.read(table)).toDF("key", "last_layer")
         for table in STAR
@@ -43,12 +61,59 @@ def rows_missing_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(stranded, "table_name")
 
 
-def _refresh_after_each_delivery(
-    data: Dataset, tables: Sequence[StarTable], reports: Sequence[Report]
-) -> Lake:
-    lake = Lake.scratch(data.spark)
-    plan = LakePlan([PLANS[table] for table in tables], reports)
-    for load_no in data.load_numbers(*tables) or [EMPTY_LOAD]:
-        sources = {PLANS[t].ingest: FrameSource(data.through(t, load_no)) for t in tables}
-        refresh_lake(lake, sources.get, plan)
+def refresh_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry deleted accounts and voided plays through all layers, and show each served summary."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    feeds = USERS, PLAYS, USER_DELETES, PLAY_DELETES
+    refreshes = refresh_after_each_delivery(data, lake, _stored_plan("with_deletes"), *feeds)
+    served = {load_no: materialize(WEEKLY_KPIS.read(lake)) for load_no in refreshes}
+    return stack(served or {EMPTY_LOAD: WEEKLY_KPIS.read(lake)}, LOAD)
+
+
+def onboard_feed_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy, reshape and stage the landing feed, which nothing but a JSON plan describes."""
+    data, lake, plan = Dataset(spark, data_dir), Lake.scratch(spark), _stored_plan("landing_feed")
+    list(refresh_after_each_delivery(data, lake, plan, LANDING))
+    return open_flow(lake, plan.table(LANDING.name).gold).read()
+
+
+def backfill_to_gold(
+    spark: SparkSession, data_dir: str, from_date: str = "2025-11-01 00:00:00"
+) -> DataFrame:
+    """Backfill all five tables of a running lake, and list the gold rows added or replaced by it.
+
+    Silver cleans nothing here, so that every corrected value shows.
+    """
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    uncleaned = [replace(own, silver=replace(own.silver, clean=None)) for own in PLANS.values()]
+    plan = LakePlan(uncleaned)
+    last_load = max(refresh_after_each_delivery(data, lake, plan, *STAR), default=EMPTY_LOAD)
+
+    def gold_rows(table: StarTable) -> DataFrame:
+        return open_flow(lake, PLANS[table].gold).read().drop(START_AT, END_AT)
+
+    def effects(table: StarTable, before: DataFrame) -> DataFrame:
+        has_versions = PLANS[table].gold.keep_history
+        identity = [table.key, table.change_column] if has_versions else [table.key]
+        return differences(before, gold_rows(table), identity).select(
+            F.col(table.key).alias("key_id"),
+            F.col(table.change_column).cast("timestamp_ntz").alias("changed_at"),
+            F.when(F.col(OPERATION) == INSERT, "added").otherwise("replaced").alias("effect"),
+        )
+
+    before = run_each(spark, lambda table: materialize(gold_rows(table)), STAR)
+    from_dates = {table.name: from_date for table in STAR}
+    refresh_lake(lake, source_after(data, last_load, *STAR), plan, from_dates)
+    changed = {table.name: effects(table, old) for table, old in zip(STAR, before)}
+    return stack(changed, "table_name")
+
+
+def _stored_plan(name: str) -> LakePlan:
+    document = resources.files(__package__) / "json" / f"{name}.json"
+    return plan_from_json(document.read_text(encoding="utf-8"))
+
+
+def _refreshed_lake(data: Dataset, tables: Sequence[StarTable], reports: Sequence[Report]) -> Lake:
+    lake, plan = Lake.scratch(data.spark), LakePlan([PLANS[table] for table in tables], reports)
+    list(refresh_after_each_delivery(data, lake, plan, *tables))
     return lake

@@ -4,11 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tempolake.gold.change_flow import ChangeFlow
+from tempolake.gold.change_flow import open_flow
 from tempolake.ingest.bronze import Bronze
 from tempolake.lake import Lake
 from tempolake.operators import scd
+from tempolake.operators.ranking import first_per_key
 from tempolake.operators.stacking import stack
 from tempolake.plans.refresh import TablePlan
 from tempolake.silver.stream import SilverStream
@@ -27,14 +29,19 @@ def stranded_rows(lake: Lake, plan: TablePlan, source: DataFrame) -> DataFrame:
     """The keys whose newest source row gold lacks, with the `last_layer` that the row reached.
 
     Equal counts can hide an update that was dropped, so this compares values. A row stranded in
-    the source was passed over by the mark, one in bronze was deduplicated, and one in silver broke
-    a rule. All layers meet in a single aggregation, and not in one join each.
+    the source was passed over by the mark or has no change time, one in bronze was deduplicated,
+    and one in silver broke a rule. A key that has only undated rows is judged by its last one. All
+    layers meet in a single aggregation, and not in one join each.
     """
     changes, clean = plan.gold.changes, plan.silver.clean
-    layers = _layers(lake, plan, scd.current_rows(source, changes))
+    if changes is None:
+        raise ValueError(f"{plan.ingest.table} has no keys to be compared by")
+    delivery = [name for name in changes.tie_break if name in source.columns]
+    newest_first = [F.desc_nulls_last(name) for name in (changes.sequence_by, *delivery)]
+    layers = _layers(lake, plan, first_per_key(source, changes.keys, newest_first))
     if clean:
         layers |= {name: clean(layers[name]) for name in ("source", "bronze")}
-    content = source.drop(*changes.tie_break).columns
+    content = layers["source"].drop(*delivery).columns
     sightings = [
         rows.select(*content, F.lit(depth).alias("_depth"))
         for depth, rows in enumerate(layers.values())
@@ -48,12 +55,19 @@ def stranded_rows(lake: Lake, plan: TablePlan, source: DataFrame) -> DataFrame:
     )
 
 
-def _layers(lake: Lake, plan: TablePlan, source: DataFrame) -> dict[str, DataFrame]:
-    flow = ChangeFlow(lake, plan.gold)
+def stored_layers(
+    lake: Lake, plan: TablePlan, columns: StructType
+) -> dict[str, tuple[str, DataFrame]]:
+    """For each layer of a table whose source has these columns, its name there and its rows."""
+    flow, name, target = open_flow(lake, plan.gold), plan.ingest.table, plan.gold.target
     return {
-        "source": source,
-        "bronze": Bronze(lake, plan.ingest.table).read(source.schema),
-        "silver": SilverStream(lake, plan.silver).read(),
-        "staging": flow.staging.table.read(),
-        "gold": flow.read(),
+        "bronze": (f"bronze.{name}", Bronze(lake, name).read(columns)),
+        "silver": (f"silver.{plan.silver.table}", SilverStream(lake, plan.silver).read()),
+        "staging": (f"gold.{target}_staging", flow.staged()),
+        "gold": (f"gold.{target}", flow.read()),
     }
+
+
+def _layers(lake: Lake, plan: TablePlan, source: DataFrame) -> dict[str, DataFrame]:
+    stored = stored_layers(lake, plan, source.schema)
+    return {"source": source} | {layer: rows for layer, (_, rows) in stored.items()}

@@ -1,30 +1,45 @@
 """One refresh of the whole lake."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tempolake.gold.change_flow import ChangeFlow, FlowSpec
+from tempolake.gold.change_flow import FlowSpec, open_flow
 from tempolake.gold.reports import Report
-from tempolake.gold.tables import GOLD, REPORTS, refresh_reports
+from tempolake.gold.tables import GOLD, REPORTS, refresh_report
+from tempolake.ingest.bronze import Bronze
 from tempolake.ingest.incremental import Ingestion, IngestRun, IngestSpec
 from tempolake.ingest.tables import INGESTION
 from tempolake.lake import Lake, Table
 from tempolake.model import STAR
-from tempolake.parallel import run_each
+from tempolake.operators.stacking import stack
+from tempolake.parallel import run_each, run_together
+from tempolake.plans.run_log import SKIPPED, Alert, RunLog, Step, attempt, log_alert
 from tempolake.silver.stream import SilverSpec, SilverStream
 from tempolake.silver.tables import SILVER
 from tempolake.sources.changes import ChangeSource
 
+SourceOpener = Callable[[IngestSpec], ChangeSource]
+
 
 @dataclass(frozen=True)
-class TablePlan:
-    """One table's way through the layers."""
+class FeedPlan:
+    """One source table's way to silver."""
 
     ingest: IngestSpec
     silver: SilverSpec
+
+
+@dataclass(frozen=True)
+class TablePlan(FeedPlan):
+    """One table's way through the layers, and that of the `notices` which its gold flow obeys."""
+
     gold: FlowSpec
+    notices: FeedPlan | None = None
 
 
 @dataclass(frozen=True)
@@ -32,12 +47,14 @@ class LakePlan:
     """The tables of a lake, and the reports that are built on them.
 
     count_once: build the reports on the gold targets and not on staging, so that a corrected play
-        or a user with several versions isn't counted again.
+        or a user with several versions isn't counted again, and a deleted one not at all.
+    check_reports: serve a rebuilt report only if it passes its check against those inputs.
     """
 
     tables: Sequence[TablePlan]
     reports: Sequence[Report] = ()
     count_once: bool = False
+    check_reports: bool = False
 
     def __post_init__(self) -> None:
         targets = [flow.target for flow in self.flows]
@@ -54,9 +71,21 @@ class LakePlan:
             raise LookupError(f"no table {name} among {', '.join(by_name)}")
         return by_name[name]
 
+    def backfilling(self, from_dates: Mapping[str, str]) -> LakePlan:
+        """This plan, with the named tables copied again from a date, whatever their marks."""
+        tables = {table.ingest.table: table for table in self.tables}
+        for name, from_date in from_dates.items():
+            table = self.table(name)
+            tables[name] = replace(table, ingest=replace(table.ingest, from_date=from_date))
+        return replace(self, tables=tuple(tables.values()))
+
+    @property
+    def feeds(self) -> list[FeedPlan]:
+        return [feed for table in self.tables for feed in _feeds_of(table)]
+
     @property
     def silver(self) -> list[SilverSpec]:
-        return [table.silver for table in self.tables]
+        return [feed.silver for feed in self.feeds]
 
     @property
     def flows(self) -> list[FlowSpec]:
@@ -64,29 +93,45 @@ class LakePlan:
 
 
 PLANS = {table: TablePlan(INGESTION[table], SILVER[table], GOLD[table]) for table in STAR}
-STAR_PLAN = LakePlan(tuple(PLANS.values()), REPORTS)
+STAR_PLAN = LakePlan(tuple(PLANS.values()), REPORTS, check_reports=True)
 
 
 def refresh_lake(
-    lake: Lake, open_source: Callable[[IngestSpec], ChangeSource], plan: LakePlan = STAR_PLAN
+    lake: Lake,
+    open_source: SourceOpener,
+    plan: LakePlan = STAR_PLAN,
+    from_dates: Mapping[str, str] | None = None,
+    alert: Callable[[Alert], None] = log_alert,
 ) -> list[IngestRun]:
     """Carry each table's new rows to gold, the tables side by side, then replace the reports.
 
-    Every layer resumes from its own stored state, so after a failure this is simply run again.
-    The reports are replaced only if all tables came through.
+    `from_dates` names tables to backfill. One table's failure doesn't stop the others, but the
+    reports are replaced only if all came through. The outcome goes to the run log and to `alert`,
+    and any failures are then raised together. Every layer resumes from its own stored state, so
+    after a failure this is simply run again.
     """
-
-    def carry(table: TablePlan) -> IngestRun:
-        run = Ingestion(lake, table.ingest).run(open_source(table.ingest))
-        silver = SilverStream(lake, table.silver)
-        if table.silver.declared or silver.bronze.extracts():
-            silver.refresh()
-            ChangeFlow(lake, table.gold).refresh()
-        return run
-
-    runs = run_each(lake.spark, carry, plan.tables)
-    refresh_reports(lake, plan.flows, plan.reports, plan.count_once)
-    return runs
+    plan, spark = plan.backfilling(from_dates or {}), lake.spark
+    carried = run_each(spark, partial(_carry, lake, open_source), plan.tables)
+    steps, rows = [step for _, own in carried for step in own], {}
+    came_through = not any(step.failure for step in steps)
+
+    def rebuild(report: Report) -> list[Step]:
+        if not came_through:
+            return [Step(report.name, "report", SKIPPED)]
+        job = partial(refresh_report, lake, plan.flows, report, plan.count_once, plan.check_reports)
+        return attempt(report.name, {"report": job})
+
+    def count() -> list[Step]:
+        counting = attempt(lake.name, {"counts": lambda: rows.update(_stored_rows(lake, plan))})
+        return [step for step in counting if step.failure]
+
+    for own in run_together(spark, count, *(partial(rebuild, report) for report in plan.reports)):
+        steps += own
+    outcome = RunLog(lake).record(steps, rows)
+    alert(outcome)
+    if failures := [step.failure for step in steps if step.failure]:
+        raise ExceptionGroup(outcome.message, failures)
+    return [run for runs, _ in carried for run in runs]
 
 
 def read_table(lake: Lake, plan: LakePlan, name: str) -> DataFrame:
@@ -94,5 +139,40 @@ def read_table(lake: Lake, plan: LakePlan, name: str) -> DataFrame:
     layer, _, table = name.partition(".")
     for flow in plan.flows:
         if (layer, table) == ("gold", flow.target):
-            return ChangeFlow(lake, flow).read()
+            return open_flow(lake, flow).read()
     return Table(lake, layer, table).read()
+
+
+def _feeds_of(table: TablePlan) -> list[FeedPlan]:
+    return [table, table.notices] if table.notices else [table]
+
+
+def _carry(
+    lake: Lake, open_source: SourceOpener, table: TablePlan
+) -> tuple[list[IngestRun], list[Step]]:
+    feeds, runs = _feeds_of(table), []
+
+    def copy() -> None:
+        runs.extend(Ingestion(lake, feed.ingest).run(open_source(feed.ingest)) for feed in feeds)
+
+    def clean() -> None:
+        for feed, run in zip(feeds, runs, strict=True):
+            declared = feed.silver.declared or run.columns
+            SilverStream(lake, replace(feed.silver, declared=declared)).refresh()
+
+    layers = {"bronze": copy, "silver": clean, "gold": open_flow(lake, table.gold).refresh}
+    return runs, attempt(table.ingest.table, layers)
+
+
+def _stored_rows(lake: Lake, plan: LakePlan) -> dict[tuple[str, str], int]:
+    """The rows of each table and layer. One job counts them, reading little more than footers."""
+    tallies, places = {}, {}
+    for table in plan.tables:
+        name, silver = table.ingest.table, Table(lake, "silver", table.silver.table)
+        stored = {"bronze": Bronze(lake, name), "silver": silver}
+        for layer, rows in (stored | {"gold": open_flow(lake, table.gold).target}).items():
+            places[f"{layer}.{name}"] = name, layer
+            if rows.exists():
+                tallies[f"{layer}.{name}"] = rows.tally()
+    counts = dict(stack(tallies, "place").groupBy("place").sum("rows").collect()) if tallies else {}
+    return {place: counts.get(label, 0) for label, place in places.items()}

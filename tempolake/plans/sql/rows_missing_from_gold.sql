@@ -19,18 +19,19 @@ WITH source AS (
         to_json((user_id, track_id, date_key, listen_duration, device_type))
     FROM fact_stream
 ),
-dated AS (
+versions AS (
     SELECT *, concat_ws('|', table_name, key, changed, content) AS version,
         table_name IN ('dim_user', 'dim_artist') AS first_row_only
     FROM source
-    WHERE changed IS NOT NULL
 ),
 newest AS (
-    FROM dated
-    QUALIFY row_number() OVER (PARTITION BY table_name, key ORDER BY changed DESC, load_no DESC) = 1
+    FROM versions
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, key ORDER BY changed DESC NULLS LAST, load_no DESC) = 1
 ),
 bronze AS (
-    FROM dated
+    FROM versions
+    WHERE changed IS NOT NULL
     QUALIFY coalesce(changed > max(changed) OVER (
         PARTITION BY table_name ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), true)

@@ -1,37 +1,37 @@
 """A table's memory of the columns that its bronze files have brought so far."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
-from tempolake.ingest.bronze import Bronze
+from tempolake.ingest.bronze import Bronze, Delivery
 from tempolake.lake import Location
 from tempolake.lake.schemas import merge_schemas
 
 
 @dataclass(frozen=True)
 class StoredSchema:
-    """The merged schema, and the layouts of the extracts that went into it."""
+    """The merged schema, and the layouts of the deliveries that went into it."""
 
-    schema: StructType
-    layouts: list[str]
+    schema: StructType = field(default_factory=StructType)
+    layouts: list[str] = field(default_factory=list)
 
+    def absorb(self, bronze: Bronze, deliveries: Sequence[Delivery]) -> "StoredSchema":
+        """Merge in the columns of some deliveries. One file is read per layout not yet known."""
+        schema, layouts = self.schema, list(self.layouts)
+        for layout, alike in bronze.by_layout(deliveries).items():
+            if layout not in layouts:
+                schema = merge_schemas(schema, bronze.infer_schema(alike[0]))
+                layouts.append(layout)
+        return StoredSchema(schema, layouts)
 
-def evolve(document: Location, bronze: Bronze) -> StoredSchema:
-    """Merge any new layouts of bronze into the schema kept in `document`, and return the result."""
+
+def evolve(document: Location, bronze: Bronze, deliveries: Sequence[Delivery]) -> StructType:
+    """Merge any new layouts into the schema kept in `document`, and return that schema."""
     saved = document.read_json() or {"schema": StructType().jsonValue(), "layouts": []}
     before = StoredSchema(StructType.fromJson(saved["schema"]), saved["layouts"])
-    after = absorb(bronze, before)
+    after = before.absorb(bronze, deliveries)
     if after != before:
         document.replace_json({"schema": after.schema.jsonValue(), "layouts": after.layouts})
-    return after
-
-
-def absorb(bronze: Bronze, known: StoredSchema | None = None) -> StoredSchema:
-    """Merge the schemas of bronze's extracts. One footer is read per layout not yet known."""
-    schema, layouts = (known.schema, list(known.layouts)) if known else (StructType(), [])
-    for extract in bronze.extracts():
-        if extract.layout not in layouts:
-            schema = merge_schemas(schema, bronze.infer_schema(extract))
-            layouts.append(extract.layout)
-    return StoredSchema(schema, layouts)
+    return after.schema

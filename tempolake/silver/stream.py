@@ -1,6 +1,6 @@
 """The stream that carries one table from bronze to silver."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tempolake.ingest.bronze import Bronze, extract_name, fingerprint, has_layout
+from tempolake.ingest.bronze import Bronze, Delivery, in_order_of_arrival
 from tempolake.lake import BatchLog, Lake, Location
+from tempolake.lake.erased_keys import without_erased
+from tempolake.lake.table import CHECKPOINT
 from tempolake.operators.conform import RESCUED_DATA, convert_or_rescue
+from tempolake.operators.joins import lookup
+from tempolake.operators.scd import ARRIVAL
 from tempolake.parallel import run_each
-from tempolake.silver.stored_schema import absorb, evolve
-from tempolake.sources.literal import empty_frame
+from tempolake.silver.stored_schema import StoredSchema, evolve
+from tempolake.sources.literal import empty_frame, literal_frame
 from tempolake.streaming.dedup import first_seen
-from tempolake.streaming.runner import start_appending, start_batches
+from tempolake.streaming.runner import start_batches
 
-NEW_LAYOUT = "restart the stream to take in the new columns of "
-
-_EXTRACT = "_extract"
+_FILE = "_file"
+_TRACE = ("source_folder", "source_file")
+_DELIVERIES_PER_BATCH = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -31,10 +35,13 @@ class SilverSpec:
     table: the name of the bronze folder and of the silver table.
     clean: a row-by-row transformation. It must pass on the columns that it doesn't know.
     unique_by: if given, only the first row ever seen with the same values in these columns is kept.
-    first_by: which row counts as first among those of one extract.
-    declared: the expected columns, as DDL. They stand in until the first extract arrives.
+    first_by: which row counts as first among those of one delivery.
+    declared: the expected columns, as DDL. They stand in until the first delivery arrives.
     rescue: keep to the declared columns for good, and put whatever doesn't fit them into
         `_rescued_data`. By default the table grows with every new column instead.
+    folder: a folder to watch in place of the table's own in bronze.
+    trace_files: record each row's `source_folder`, below the watched one, and its `source_file`.
+    number_arrivals: record in `_arrival` a number that rises from each delivery to the next.
     """
 
     table: str
@@ -43,28 +50,33 @@ class SilverSpec:
     first_by: tuple[str, ...] = ()
     declared: str | None = None
     rescue: bool = False
+    folder: str | None = None
+    trace_files: bool = False
+    number_arrivals: bool = False
 
 
 @dataclass(frozen=True)
 class SilverBatch:
-    """One batch of a stream. Only a stream that keeps running notes which extracts it read."""
+    """One batch of a stream, with the names of the deliveries that it read."""
 
     batch_id: int
     finished_at: datetime
     rows_appended: int
-    first_extract: str | None = None
-    last_extract: str | None = None
+    deliveries: frozenset[str]
 
 
 class SilverStream:
-    """Reads each bronze extract of a table once and appends its rows to the silver table.
+    """Reads each Parquet file that lands in a table's bronze folder once, and appends it to silver.
 
-    Stored schema and progress lie in the table's own folder, so no two tables can share them.
+    Spark's file source finds the new files and remembers them. Each batch then reads its own with
+    the columns and types that they really have, so neither stops the stream or is lost. Stored
+    schema and progress lie in the table's own folder, so no two tables can share them.
     """
 
     def __init__(self, lake: Lake, spec: SilverSpec):
+        self.lake = lake
         self.spec = spec
-        self.bronze = Bronze(lake, spec.table)
+        self.bronze = Bronze(lake, spec.table, spec.folder)
         self.table = BatchLog(lake, "silver", spec.table)
 
     @property
@@ -73,88 +85,96 @@ class SilverStream:
 
     @property
     def checkpoint(self) -> Location:
-        return self.table.folder / "checkpoint"
+        return self.table.folder / CHECKPOINT
 
     def read(self) -> DataFrame:
         """The silver table, which is empty before the first run."""
-        return self.table.read() if self.table.exists() else self._without_rows()
+        if not self.table.exists():
+            return empty_frame(self.lake.spark, self.expected_schema())
+        return self.table.read()
 
     def refresh(self) -> int:
-        """Process the extracts not seen before, stop, and return the number of rows appended."""
+        """Process the files not seen before, stop, and return the number of rows appended."""
         query = self.start()
         query.awaitTermination()
+        if not self.table.exists():
+            self.table.declare(self.expected_schema())
+        self.table.refresh_catalog()
         return sum(batch.rows_appended for batch in self.batches(query))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream, which with `every` keeps running on that trigger."""
-        spec, table = self.spec, self.table
-        files = self.bronze.stream(self._declared()) if spec.rescue else self._evolving_arrivals()
-        arrivals = files.withColumn(_EXTRACT, extract_name())
-        if every:
-            arrivals = arrivals.observe("read", F.min(_EXTRACT), F.max(_EXTRACT))
-
-        if spec.rescue:
-            table.declare(self.expected_schema())
-            names = arrivals.select(_EXTRACT)
-            return start_batches(names, self.checkpoint, self._append_rescued, every)
-        rows = self._cleaned(arrivals)
-        if spec.unique_by:
-            table.declare(rows.drop(_EXTRACT).schema)
-            return start_batches(rows, self.checkpoint, self._append, every)
-        counted = rows.drop(_EXTRACT).observe("appended", F.count("*").alias("rows"))
-        return start_appending(counted, self.checkpoint, table, every)
+        return start_batches(self.bronze.new_files(), self.checkpoint, self._append, every)
 
     def batches(self, query: StreamingQuery, after: int = -1) -> Iterator[SilverBatch]:
         """The recent batches of a query from `start` whose number is above `after`."""
         for progress in query.recentProgress:
-            batch_id, metrics = progress.batchId, progress.observedMetrics
+            batch_id = progress.batchId
             if batch_id > after and "addBatch" in progress.durationMs:
                 took = timedelta(milliseconds=progress.durationMs["triggerExecution"])
                 finished_at = datetime.fromisoformat(progress.timestamp) + took
-                appended = metrics.get("appended") or self.table.observed(batch_id)
-                yield SilverBatch(batch_id, finished_at, appended["rows"], *metrics.get("read", ()))
+                notes = self.table.notes(batch_id)
+                read = frozenset(notes.get("deliveries", ()))
+                yield SilverBatch(batch_id, finished_at, notes.get("rows", 0), read)
+
+    def deliveries_read(self) -> set[str]:
+        """The names of the deliveries whose rows are in the table."""
+        table = self.table
+        return {name for batch in table.batch_ids() for name in table.notes(batch)["deliveries"]}
 
     def expected_schema(self) -> StructType:
         """The columns that the table would have if it were built from its bronze files now."""
-        return self._without_rows().schema
-
-    def _without_rows(self) -> DataFrame:
-        schema = self._declared() if self.spec.rescue else absorb(self.bronze).schema
-        return self._cleaned(empty_frame(self.table.spark, schema or self._declared()))
-
-    def _evolving_arrivals(self) -> DataFrame:
-        """New bronze rows under the stored schema, which is first brought up to date.
-
-        A stream's schema is fixed once it runs. An extract with yet another layout stops it, so
-        that the next start picks up the new columns and none is silently lost.
-        """
-        stored = evolve(self.stored_schema, self.bronze)
-        schema = stored.schema or self._declared()
-        readable = has_layout(stored.layouts or [fingerprint(schema)])
-        message = F.concat(F.lit(NEW_LAYOUT), extract_name())
-        return self.bronze.stream(schema).where(F.assert_true(readable, message).isNull())
-
-    def _append_rescued(self, names: DataFrame, batch_id: int) -> None:
-        """Read the batch's extracts layout by layout, since even a column's type may differ."""
-        arrived = {name for (name,) in names.distinct().collect()}
-        by_layout = {}
-        for extract in self.bronze.extracts():
-            if extract.name in arrived:
-                by_layout.setdefault(extract.layout, []).append(extract)
-        parts = [
-            self._cleaned(self.bronze.read(self.bronze.infer_schema(extracts[0]), extracts))
-            for extracts in by_layout.values()
-        ]
-        named = (part.withColumn(_EXTRACT, extract_name()) for part in parts)
-        self._append(reduce(DataFrame.unionByName, named), batch_id)
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        found = () if self.spec.rescue else self.bronze.deliveries()
+        schema = StoredSchema().absorb(self.bronze, found).schema or self._declared()
+        rows = self._cleaned(empty_frame(self.lake.spark, schema)).withColumn(_FILE, F.lit(""))
+        return self._final(self._with_origins(rows, {}, {})).schema
+
+    def _append(self, files: DataFrame, batch_id: int) -> None:
+        paths = {row.file_path: row.path for row in files.collect()}
+        deliveries = {each.name: each for each in map(self.bronze.delivery_at, paths.values())}
+        if not deliveries:
+            return
+        rows = self._read(list(deliveries.values()))
+        in_order, first = in_order_of_arrival(deliveries.values()), batch_id * _DELIVERIES_PER_BATCH
+        numbers = {delivery.name: number for number, delivery in enumerate(in_order, first)}
+        rows = without_erased(self.lake, self._with_origins(rows, paths, numbers))
         if self.spec.unique_by:
-            order = [_EXTRACT, *self.spec.first_by]
-            batch = first_seen(batch, batch_id, self.table, self.spec.unique_by, order)
+            order = [ARRIVAL, *self.spec.first_by]
+            rows = first_seen(rows, batch_id, self.table, self.spec.unique_by, order)
         appended = Observation()
-        counted = batch.drop(_EXTRACT).observe(appended, F.count("*").alias("rows"))
-        self.table.append_batch(batch_id, counted, appended)
+        counted = self._final(rows).observe(appended, F.count("*").alias("rows"))
+        self.table.store_batch(batch_id, counted, appended, {"deliveries": list(numbers)})
+
+    def _read(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """The cleaned rows and their files. For a rescue, each layout keeps its own types."""
+        bronze = self.bronze
+        if self.spec.rescue:
+            groups = bronze.by_layout(deliveries).values()
+            parts = [bronze.read(bronze.infer_schema(alike[0]), alike) for alike in groups]
+        else:
+            parts = [bronze.read(evolve(self.stored_schema, bronze, deliveries), deliveries)]
+        file = F.col("_metadata.file_path")
+        cleaned = [self._cleaned(part).withColumn(_FILE, file) for part in parts]
+        return reduce(DataFrame.unionByName, cleaned)
+
+    def _with_origins(
+        self, rows: DataFrame, paths: Mapping[str, str], numbers: Mapping[str, int]
+    ) -> DataFrame:
+        """Add the number of each row's delivery and, if files are traced, its folder and file."""
+        spec = self.spec
+        is_numbered = len(numbers) > 1 and (spec.unique_by or spec.number_arrivals)
+        if not (is_numbered or spec.trace_files):
+            return rows.withColumn(ARRIVAL, F.lit(min(numbers.values(), default=0)).cast("long"))
+        origins = []
+        for file, path in paths.items():
+            folder, _, name = path.removeprefix(f"{self.bronze.folder.uri}/").rpartition("/")
+            origins.append((file, numbers[self.bronze.delivery_at(path).name], folder, name))
+        ddl = f"{_FILE} STRING, {ARRIVAL} BIGINT, {_TRACE[0]} STRING, {_TRACE[1]} STRING"
+        known = literal_frame(self.lake.spark, origins, ddl)
+        return lookup(rows, known if spec.trace_files else known.drop(*_TRACE), _FILE, "left")
+
+    def _final(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_FILE) if self.spec.number_arrivals else rows.drop(_FILE, ARRIVAL)
 
     def _cleaned(self, rows: DataFrame) -> DataFrame:
         if self.spec.rescue:
@@ -165,7 +185,7 @@ class SilverStream:
 
     def _declared(self) -> StructType:
         if self.spec.declared is None:
-            raise ValueError(f"{self.spec.table} needs a declared schema or a first extract")
+            raise ValueError(f"{self.spec.table} needs a declared schema or a first delivery")
         return StructType.fromDDL(self.spec.declared)
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 class ChangeSource(Protocol):
     """A table that keeps growing while it is read."""
 
+    def everything(self, column: str) -> DataFrame:
+        """All rows, also those where the change `column` is null."""
+
     def changes(self, column: str, after: str | None) -> DataFrame:
         """The rows whose `column` is strictly above `after`, or without that, isn't null.
 
@@ -26,6 +29,9 @@ class FrameSource:
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
+    def everything(self, column: str) -> DataFrame:
+        return self.rows
+
     def changes(self, column: str, after: str | None) -> DataFrame:
         if after is None:
             return self.rows.where(F.col(column).isNotNull())

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tempolake.lake import BatchLog
-from tempolake.operators.joins import fits_broadcast, null_safe_join
+from tempolake.operators.joins import fits_broadcast
+from tempolake.operators.narrowing import narrowed
 from tempolake.operators.ranking import first_per_key, first_unseen
 
 
@@ -18,11 +17,14 @@ def first_seen(
 
     The table of kept rows is itself the memory of seen keys. Spark's streaming `dropDuplicates`
     would hold every key a second time in its state store, send all copies of a key to one task,
-    and pick an arbitrary survivor when a run catches up on several deliveries.
+    and pick an arbitrary survivor when a run catches up on several deliveries. Of a large table,
+    only the keys that the batch may repeat are shuffled.
     """
     if not kept.exists():
         return first_per_key(batch, keys, order)
-    seen = _narrowed(kept.before(batch_id).select(*keys), batch.select(*keys))
+    seen = kept.before(batch_id).select(*keys)
+    if not fits_broadcast(seen):
+        seen = narrowed(seen, batch.select(*keys))
     return first_unseen(batch, seen, keys, order)
 
 
@@ -31,20 +33,3 @@ def append_first_seen(
 ) -> DataFrame:
     """Store the batch's `first_seen` rows in `kept`, and return them."""
     return kept.append_batch(batch_id, first_seen(batch, batch_id, kept, keys, order))
-
-
-def _narrowed(seen: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Leave out seen keys that cannot be among the arriving ones, before they are shuffled.
-
-    Few arriving keys are broadcast. Many are reduced to their lowest and highest, which lets the
-    scan skip the batches of older ids.
-    """
-    if fits_broadcast(seen):
-        return seen
-    if fits_broadcast(arriving):
-        return null_safe_join(seen, arriving.distinct(), seen.columns, "left_semi")
-    key = arriving.schema[0]
-    if not isinstance(key.dataType, IntegralType):
-        return seen
-    lowest, highest = arriving.agg(F.min(key.name), F.max(key.name)).first()
-    return seen.where(F.col(key.name).between(lowest, highest) | F.col(key.name).isNull())

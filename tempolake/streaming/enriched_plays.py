@@ -33,10 +33,10 @@ class EnrichedPlays(LiveTable):
         super().refresh()
 
     def arrivals(self, plays: DataFrame) -> DataFrame:
+        return plays.select("stream_id", LOAD, "user_id")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         users = self._users.read().select(
             "user_id", "country", "subscription_type", F.col("updated_at").alias("user_version_at")
         )
-        return lookup(plays.select("stream_id", LOAD, "user_id"), users, "user_id", "left")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_batch(batch_id, batch)
+        self.table.store_batch(batch_id, lookup(batch, users, "user_id", "left"))

@@ -1,65 +1,66 @@
 """Plays and listening time per hour and device."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempolake.functions.calendar import epoch_seconds, hour_start
+from tempolake.functions.calendar import hour_start
 from tempolake.lake import BatchLog, KeyedTable, Lake
-from tempolake.operators.ranking import first_per_key
+from tempolake.model import LOAD
+from tempolake.operators.joins import lookup
 from tempolake.streaming.live_table import LiveTable
 
 _KEYS = ["hour_start", "device_type"]
-# The state has one row per open hour and device, however many plays there are.
-_STATE_PARTITIONS = 16
-_SECONDS_BEFORE_1970 = int((date(1970, 1, 1) - date.min).total_seconds())
+_PARTS_OF_MEAN = ["seconds", "timed_streams"]
 
 
 class HourlyDevices(LiveTable):
-    """A windowed streaming aggregation, whose updates are upserted into a stored table.
+    """Adds each batch's plays to stored totals, unless they come too late.
 
-    An hour closes once it lies `lateness` behind the newest play of earlier batches. Its state is
-    then released, and plays that still arrive for it are ignored.
+    An hour is closed to a load once it lies `lateness` behind the newest play of all lower loads.
+    Each load's newest play is stored for that. Spark's own watermark moves from batch to batch
+    instead, so it would let the result depend on when runs stop and how many loads they catch up.
     """
 
     columns = (
         "hour_start TIMESTAMP_NTZ, device_type STRING, total_streams BIGINT, "
-        "avg_listen_duration DOUBLE"
+        "avg_listen_duration DOUBLE, seconds BIGINT, timed_streams BIGINT"
     )
-    output_mode = "update"
 
     def __init__(self, lake: Lake, lateness: timedelta = timedelta(hours=24)):
-        table = KeyedTable(lake, "gold", "hourly_devices", _KEYS, _newest_update)
+        table = KeyedTable(lake, "gold", "hourly_devices", _KEYS, _add_up, hidden=_PARTS_OF_MEAN)
         self.lateness = lateness
-        self._updates = BatchLog(lake, "gold", "hourly_devices_updates")
-        super().__init__(lake.with_shuffles_of(_STATE_PARTITIONS), table, [self._updates])
+        self._loads = BatchLog(lake, "gold", "hourly_devices_loads")
+        super().__init__(lake, table, [self._loads])
 
     def arrivals(self, plays: DataFrame) -> DataFrame:
-        played_at = F.col("stream_timestamp")
-        # A watermark needs a zoned timestamp after 1970. Counting seconds from year 1 gives one
-        # that has the same hours in every session time zone.
-        event_time = F.timestamp_seconds(epoch_seconds(played_at) + _SECONDS_BEFORE_1970)
-        return (
-            plays.where(played_at.isNotNull())
-            .withColumns({"event_time": event_time, "hour_start": hour_start(played_at)})
-            .withWatermark("event_time", f"{int(self.lateness.total_seconds())} seconds")
-            .groupBy(F.window("event_time", "1 hour"), *_KEYS)
-            .agg(
+        needed = plays.select(LOAD, "stream_timestamp", "device_type", "listen_duration")
+        return needed.dropna(subset="stream_timestamp")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        played_at, heard = F.col("stream_timestamp"), F.col("listen_duration")
+        per_load = self._loads.append_batch(
+            batch_id,
+            batch.groupBy(LOAD, hour_start(played_at).alias("hour_start"), "device_type").agg(
                 F.count("*").alias("total_streams"),
-                F.avg("listen_duration").alias("avg_listen_duration"),
-            )
-            .drop("window")
+                F.sum(heard).alias("seconds"),
+                F.count(heard).alias("timed_streams"),
+                F.max(played_at).alias("newest"),
+            ),
         )
+        horizon, hour_end = F.col("horizon"), F.col("hour_start") + F.lit(timedelta(hours=1))
+        in_time = horizon.isNull() | (hour_end > horizon)
+        self.table.merge(batch_id, lookup(per_load, self._horizons(), LOAD, "left_semi", in_time))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._updates.has_batch(batch_id):
-            # Spark saves the aggregation's state only as the batch is read, also on a repeat.
-            batch.write.format("noop").mode("append").save()
-        updates = self._updates.append_batch(batch_id, batch)
-        self.table.merge(batch_id, updates, self._updates.read)
+    def _horizons(self) -> DataFrame:
+        """One row per load so far, with the moment at or before which its hours must not end."""
+        lower_loads = Window.orderBy(LOAD).rowsBetween(Window.unboundedPreceding, -1)
+        horizon = F.max(F.max("newest")).over(lower_loads) - F.lit(self.lateness)
+        return self._loads.files().groupBy(LOAD).agg(horizon.alias("horizon"))
 
 
-def _newest_update(updates: DataFrame) -> DataFrame:
-    """Counts only grow, so a group's newest update is the one with the most plays."""
-    return first_per_key(updates, _KEYS, [F.desc("total_streams")])
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("total_streams", *_PARTS_OF_MEAN)]
+    mean = F.try_divide(*map(F.sum, _PARTS_OF_MEAN)).alias("avg_listen_duration")
+    return counts.groupBy(_KEYS).agg(*sums, mean)

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tempolake.lake import Lake, Table
-from tempolake.model import PLAYS, Feed
+from tempolake.lake import BatchLog, Lake, Table
+from tempolake.model import LOAD, PLAYS
+from tempolake.streaming.dedup import append_first_seen
 from tempolake.streaming.runner import resume_point, run_batches
 
 
@@ -18,33 +20,58 @@ class LiveTable(ABC):
     """
 
     columns: str
-    feeds: Sequence[Feed] = (PLAYS,)
-    output_mode = "append"
 
     def __init__(self, lake: Lake, table: Table, state: Sequence[Table] = ()):
         self.lake = lake
         self.table = table
         self._state = state
 
+    def sources(self) -> list[Table]:
+        """The tables to follow, once any that the job keeps itself are up to date."""
+        return [Table(self.lake, "silver", PLAYS.name)]
+
     @abstractmethod
     def arrivals(self, *streams: DataFrame) -> DataFrame:
-        """The stream that feeds the table, given the silver stream of each of its `feeds`."""
+        """The stream that feeds the table, given that of each of its `sources`."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of `arrivals`. Taking it in again must give the same table."""
 
-    def declare(self) -> None:
-        """Create the table if it is missing."""
-        self.table.declare(StructType.fromDDL(self.columns))
-
     def refresh(self) -> None:
         """Process what has arrived since the last run, and stop."""
-        sources = [Table(self.lake, "silver", feed.name) for feed in self.feeds]
+        sources = self.sources()
         checkpoint = resume_point(sources, [self.table, *self._state])
-        self.declare()
+        self.table.declare(StructType.fromDDL(self.columns))
         arrivals = self.arrivals(*(source.stream() for source in sources))
-        run_batches(arrivals, checkpoint, self.apply, self.output_mode)
+        run_batches(arrivals, checkpoint, self.apply)
+        self.table.refresh_catalog()
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class FirstPlays(LiveTable):
+    """The first delivery of each play, which all tables that ignore corrections follow."""
+
+    columns = (
+        "stream_id BIGINT, user_id BIGINT, track_id BIGINT, listen_duration INT, "
+        "stream_timestamp TIMESTAMP_NTZ, load_no INT, batch_id BIGINT"
+    )
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake, BatchLog(lake, "gold", "first_plays"))
+
+    @classmethod
+    def up_to_date(cls, lake: Lake) -> BatchLog:
+        """The table, with all plays that silver holds now."""
+        plays = cls(lake)
+        plays.refresh()
+        return plays.table
+
+    def arrivals(self, plays: DataFrame) -> DataFrame:
+        return plays.select(StructType.fromDDL(self.columns).names[:-1])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_first_seen(numbered, batch_id, self.table, [PLAYS.key], [LOAD])

@@ -10,9 +10,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tempolake.ingest.bronze import Extract
+from tempolake.errors import root_cause
+from tempolake.ingest.bronze import Delivery
 from tempolake.lake import Lake, Table
-from tempolake.silver.stream import NEW_LAYOUT, SilverBatch, SilverSpec, SilverStream
+from tempolake.silver.stream import SilverBatch, SilverSpec, SilverStream
 from tempolake.sources.literal import literal_frame
 
 BATCH, SUCCESS, STALL, FAILURE = "batch", "success", "stall", "failure"
@@ -32,7 +33,7 @@ class Event:
 
     logged_at: in UTC.
     backlog_rows: the bronze rows that the stream has yet to read.
-    delay_seconds: how long the oldest extract of a batch waited until its rows were in silver.
+    delay_seconds: how long the oldest delivery of a batch waited until its rows were in silver.
     """
 
     table_name: str
@@ -52,10 +53,7 @@ def log_alert(alert: Event) -> None:
 
 
 class FreshnessMonitor:
-    """Keeps silver streams running inside a `with` block, logging to `ops.silver_freshness`.
-
-    A stream that stops for new columns is restarted. Any other stop is a failure.
-    """
+    """Keeps silver streams running inside a `with` block, logging to `ops.silver_freshness`."""
 
     def __init__(
         self,
@@ -118,10 +116,11 @@ class _Watch:
         self.stall_after = stall_after
         self.state = None
         self._last_batch_id = -1
-        self._read_through = ""
+        self._read: set[str] = set()
+        self._waiting: dict[str, Delivery] = {}
 
     def start(self) -> None:
-        self._newest_at_start = max((extract.name for extract in self._backlog()), default="")
+        self._read = self.stream.deliveries_read()
         self._last_progress = datetime.now(UTC)
         self.query = self.stream.start(self.trigger)
 
@@ -133,11 +132,6 @@ class _Watch:
         running = self.query.isActive
         for batch in self.stream.batches(self.query, after=self._last_batch_id):
             yield self._finish(batch)
-        progress = self.query.lastProgress
-        if progress and "addBatch" not in progress.durationMs:
-            # A trigger found nothing new, so earlier runs have read what was there at the start.
-            self._read_through = max(self._read_through, self._newest_at_start)
-
         state, detail = self._diagnose() if running else self._after_stop()
         if state and state != self.state:
             yield self._event(state, detail=detail)
@@ -145,11 +139,11 @@ class _Watch:
 
     def _finish(self, batch: SilverBatch) -> Event:
         # A repeated batch that an earlier run had already stored reads nothing.
-        first, last = batch.first_extract or "", batch.last_extract or ""
-        read = [extract for extract in self._backlog() if first <= extract.name <= last]
-        self._last_batch_id, self._read_through = batch.batch_id, max(self._read_through, last)
-        self._last_progress, self.state = batch.finished_at, None
-        waited_since = read[0].run_time if read else batch.finished_at
+        read = [delivery for delivery in self._backlog() if delivery.name in batch.deliveries]
+        self._read |= batch.deliveries
+        self._last_batch_id, self._last_progress = batch.batch_id, batch.finished_at
+        self.state = None
+        waited_since = min((delivery.written_at for delivery in read), default=batch.finished_at)
         return self._event(
             BATCH,
             batch_id=batch.batch_id,
@@ -162,25 +156,26 @@ class _Watch:
         backlog = self._backlog()
         if not backlog:
             return SUCCESS, "caught up with bronze"
-        waited = datetime.now(UTC) - max(backlog[0].run_time, self._last_progress)
+        oldest = min(delivery.written_at for delivery in backlog)
+        waited = datetime.now(UTC) - max(oldest, self._last_progress)
         if waited > self.stall_after:
             return STALL, f"rows are waiting, but no batch finished in {waited}"
         return None, None
 
     def _after_stop(self) -> tuple[str | None, str | None]:
-        reason = str(self.query.exception() or "the stream was stopped").splitlines()[0]
-        if NEW_LAYOUT not in reason:
-            return FAILURE, reason
-        self.start()
-        return None, None
+        failure = self.query.exception()
+        return FAILURE, root_cause(failure) if failure else "the stream was stopped"
 
-    def _backlog(self) -> list[Extract]:
-        return [each for each in self.stream.bronze.extracts() if each.name > self._read_through]
+    def _backlog(self) -> list[Delivery]:
+        """What is yet to be read. A waiting delivery is kept, so that it is measured only once."""
+        unread = (each for each in self.stream.bronze.deliveries() if each.name not in self._read)
+        self._waiting = {each.name: self._waiting.get(each.name, each) for each in unread}
+        return list(self._waiting.values())
 
     def _event(self, kind: str, **details) -> Event:
         now = datetime.now(UTC).replace(tzinfo=None)
         return Event(self.name, kind, now, _rows_in(self._backlog()), **details)
 
 
-def _rows_in(extracts: Sequence[Extract]) -> int:
-    return sum(extract.rows for extract in extracts)
+def _rows_in(deliveries: Sequence[Delivery]) -> int:
+    return sum(delivery.rows for delivery in deliveries)

@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.lake import BatchLog, Lake
-from tempolake.model import LOAD, PLAYS, USERS
+from tempolake.lake import BatchLog, Lake, Table
+from tempolake.model import LOAD, USERS
 from tempolake.operators.joins import lookup
-from tempolake.parallel import run_together
+from tempolake.operators.narrowing import narrowed
 from tempolake.sources.changes import bound
 from tempolake.streaming.dedup import append_first_seen
-from tempolake.streaming.live_table import LiveTable
+from tempolake.streaming.live_table import FirstPlays, LiveTable
 
 FOLLOW_UP = timedelta(hours=24)
 
@@ -31,36 +31,46 @@ class PlaysAfterUpdate(LiveTable):
         "user_id BIGINT, updated_at TIMESTAMP_NTZ, subscription_type STRING, stream_id BIGINT, "
         "stream_timestamp TIMESTAMP_NTZ, track_id BIGINT"
     )
-    feeds = (USERS, PLAYS)
 
     def __init__(self, lake: Lake):
         table = BatchLog(lake, "gold", "plays_after_update")
         self._updates = BatchLog(lake, "gold", "plays_after_update_updates")
-        self._plays = BatchLog(lake, "gold", "plays_after_update_plays")
-        super().__init__(lake, table, [self._updates, self._plays])
+        super().__init__(lake, table, [self._updates])
+
+    def sources(self) -> list[Table]:
+        return [Table(self.lake, "silver", USERS.name), FirstPlays.up_to_date(self.lake)]
 
     def arrivals(self, users: DataFrame, plays: DataFrame) -> DataFrame:
         updates = users.select(*_UPDATE, LOAD).dropna(subset=_UPDATE_KEY)
-        return updates.unionByName(plays.select("user_id", *_PLAY, LOAD), allowMissingColumns=True)
+        plays = plays.select("user_id", *_PLAY, "batch_id")
+        return updates.unionByName(plays, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_update = F.col("updated_at").isNotNull()
         updates = batch.where(is_update).select(*_UPDATE, LOAD)
-        plays = batch.where(~is_update).select("user_id", *_PLAY, LOAD)
-        new_updates, new_plays = run_together(
-            self.lake.spark,
-            lambda: append_first_seen(updates, batch_id, self._updates, _UPDATE_KEY, [LOAD]),
-            lambda: append_first_seen(plays, batch_id, self._plays, ["stream_id"], [LOAD]),
-        )
+        new_updates = append_first_seen(updates, batch_id, self._updates, _UPDATE_KEY, [LOAD])
+        new_plays = batch.where(~is_update).select("user_id", *_PLAY)
+
         # Earlier rows can match only from here on, which lets the scans skip the older batches.
-        times = new_updates.select("updated_at").union(new_plays.select("stream_timestamp"))
-        (earliest,) = times.agg(F.min("updated_at").cast("string")).first()
-        since = bound(times, "updated_at", earliest) - F.lit(FOLLOW_UP)
+        moment = F.coalesce("updated_at", "stream_timestamp")
+        earliest, last_read = batch.agg(F.min(moment).cast("string"), F.max("batch_id")).first()
+        since = bound(batch, "updated_at", earliest) - F.lit(FOLLOW_UP)
         old_updates = self._updates.before(batch_id).where(F.col("updated_at") > since)
-        old_plays = self._plays.before(batch_id).where(F.col("stream_timestamp") > since)
+        unread = self.table.last_notes().get("first_unread_plays", 0)
+        old_plays = FirstPlays(self.lake).table.before(unread).select(new_plays.columns)
+        old_plays = _on_days_of(old_plays.where(F.col("stream_timestamp") > since), new_updates)
+
+        matches = _matches(new_plays, old_updates.unionByName(new_updates))
+        progress = {"first_unread_plays": unread if last_read is None else last_read + 1}
+        matches = matches.union(_matches(old_plays, new_updates))
+        self.table.store_batch(batch_id, matches, notes=progress)
+
 
-        of_new_plays = _matches(new_plays, old_updates.unionByName(new_updates))
-        self.table.append_batch(batch_id, of_new_plays.union(_matches(old_plays, new_updates)))
+def _on_days_of(plays: DataFrame, updates: DataFrame) -> DataFrame:
+    """Leave out, before any shuffle, the plays on days that no update of their listener reaches."""
+    reached = F.sequence(F.to_date("updated_at"), F.to_date(F.col("updated_at") + F.lit(FOLLOW_UP)))
+    days = updates.select(F.explode(reached).alias("day"), "user_id")
+    return narrowed(plays.withColumn("day", F.to_date("stream_timestamp")), days).drop("day")
 
 
 def _matches(plays: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ processes what has arrived and stops.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tempolake.lake import Location, Table
 
@@ -33,37 +33,19 @@ def resume_point(sources: Sequence[Table], outputs: Sequence[Table]) -> Location
     return checkpoint
 
 
-def start_appending(
-    rows: DataFrame, checkpoint: Location, table: Table, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream to a named table, exactly once, through Spark's file sink."""
-    table.declare(rows.schema)
-    return _writer(rows, checkpoint, every).format("parquet").toTable(table.name)
-
-
 def start_batches(
-    rows: DataFrame,
-    checkpoint: Location,
-    handle: BatchHandler,
-    every: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, checkpoint: Location, handle: BatchHandler, every: str | None = None
 ) -> StreamingQuery:
     """Give each batch of a stream to `handle`, which must cope with seeing the last one again."""
 
     def handle_only(batch: DataFrame, batch_id: int) -> None:
         handle(batch, batch_id)
 
-    writer = _writer(rows, checkpoint, every).outputMode(output_mode)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", checkpoint.uri).trigger(**trigger)
     return writer.foreachBatch(handle_only).start()
 
 
-def run_batches(
-    rows: DataFrame, checkpoint: Location, handle: BatchHandler, output_mode: str = "append"
-) -> None:
+def run_batches(rows: DataFrame, checkpoint: Location, handle: BatchHandler) -> None:
     """Give `handle` what has arrived since the last run, and wait for it to finish."""
-    start_batches(rows, checkpoint, handle, output_mode=output_mode).awaitTermination()
-
-
-def _writer(rows: DataFrame, checkpoint: Location, every: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint.uri).trigger(**trigger)
+    start_batches(rows, checkpoint, handle).awaitTermination()

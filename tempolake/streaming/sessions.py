@@ -2,61 +2,51 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tempolake.functions.calendar import time_slot
 from tempolake.functions.listening import SESSION_GAP
-from tempolake.lake import BatchLog, Lake, Table
-from tempolake.model import LOAD
+from tempolake.lake import KeyedTable, Lake, Table
+from tempolake.operators.narrowing import matching
 from tempolake.operators.sequences import merge_intervals
-from tempolake.streaming.dedup import append_first_seen
-from tempolake.streaming.live_table import LiveTable
-
-_END_MONTH = "end_month"
+from tempolake.streaming.live_table import FirstPlays, LiveTable
 
 
 class Sessions(LiveTable):
     """Groups the first delivery of each play into sessions, those still open included.
 
     A play may come arbitrarily late, and then extends a stored session or joins two. No watermark
-    could ever close a session, so the sessions are kept in a table and not as streaming state. It
-    is partitioned by the month in which they end, and the months before a batch are left alone.
+    could ever close a session, so the sessions are kept in a table and not as streaming state. A
+    batch reopens only those that lie near a new play of the same listener.
     """
 
     columns = (
         "user_id BIGINT, session_start TIMESTAMP_NTZ, last_play TIMESTAMP_NTZ, plays BIGINT, "
-        "total_listen_duration BIGINT, end_month INT"
+        "total_listen_duration BIGINT"
     )
 
     def __init__(self, lake: Lake):
-        self._plays = BatchLog(lake, "gold", "sessions_plays")
-        super().__init__(lake, Table(lake, "gold", "sessions"), [self._plays])
+        table = KeyedTable(lake, "gold", "sessions", ["user_id", "session_start"], _join_up)
+        super().__init__(lake, table)
 
-    def declare(self) -> None:
-        self.table.declare(StructType.fromDDL(self.columns), [_END_MONTH])
+    def sources(self) -> list[Table]:
+        return [FirstPlays.up_to_date(self.lake)]
 
     def arrivals(self, plays: DataFrame) -> DataFrame:
-        return plays.select("stream_id", "user_id", "stream_timestamp", "listen_duration", LOAD)
+        return _as_sessions(plays)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = _as_sessions(append_first_seen(batch, batch_id, self._plays, ["stream_id"], [LOAD]))
-        (first_month,) = new.agg(_month(F.min("session_start") - F.lit(SESSION_GAP))).first()
-        if first_month is None:
-            return
-        in_reach = F.col(_END_MONTH) >= first_month
-        if self.table.begin_attempt(batch_id):
-            pieces = new.unionByName(self.table.read().where(in_reach).drop(_END_MONTH))
-        else:
-            pieces = _as_sessions(self._plays.read())
-        sessions = _join_up(pieces).withColumn(_END_MONTH, _month(F.col("last_play")))
-        months = [month for month in self.table.partitions() if int(month) >= first_month]
-        self.table.replace_partitions(sessions.where(in_reach), months)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(_END_MONTH)
-
-
-def _month(moment: Column) -> Column:
-    return F.year(moment) * 100 + F.month(moment)
+        played = batch.select(_slot("session_start").alias("slot"), "user_id")
+
+        def near_new_plays(sessions: DataFrame) -> DataFrame:
+            reach = F.sequence(_slot("session_start") - 1, _slot("last_play") + 1)
+            reaching = sessions.withColumn("slot", F.explode(reach))
+            return matching(reaching, played).drop("slot").distinct()
+
+        self.table.revise(batch_id, batch, near_new_plays)
+
+
+def _slot(moment: str) -> Column:
+    return time_slot(F.col(moment), SESSION_GAP)
 
 
 def _as_sessions(plays: DataFrame) -> DataFrame:

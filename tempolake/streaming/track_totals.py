@@ -1,17 +1,15 @@
 """Running totals per track that follow corrections."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.lake import BatchLog, KeyedTable, Lake
+from tempolake.lake import KeyedTable, Lake
+from tempolake.lake.keyed_table import RETIRED
 from tempolake.model import LOAD, PLAYS
 from tempolake.operators import scd
-from tempolake.parallel import run_together
 from tempolake.streaming.live_table import LiveTable
 
-_VERSION = ["stream_timestamp", LOAD]
-_COUNTED = ["track_id", "listen_duration"]
-_PLAY = ["stream_id", *_COUNTED, *_VERSION]
+_PLAY = ["stream_id", "track_id", "listen_duration", "stream_timestamp", LOAD]
 
 
 class TrackTotals(LiveTable):
@@ -26,49 +24,26 @@ class TrackTotals(LiveTable):
     def __init__(self, lake: Lake):
         table = KeyedTable(lake, "gold", "track_totals", ["track_id"], _add_up)
         self._counted = KeyedTable(lake, "gold", "track_totals_counted", ["stream_id"], _newest)
-        self._changes = BatchLog(lake, "gold", "track_totals_changes")
-        super().__init__(lake, table, [self._counted, self._changes])
+        super().__init__(lake, table, [self._counted])
 
     def arrivals(self, plays: DataFrame) -> DataFrame:
         return plays.select(_PLAY).dropna(subset="stream_timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # What a batch replaces is stored before the counted rows change, so a repeat finds it.
-        changes = self._changes.append_batch(batch_id, self._replacements(batch))
-        all_changes = self._changes.read
-        run_together(
-            self.lake.spark,
-            lambda: self._counted.merge(batch_id, changes.select(_PLAY), all_changes),
-            lambda: self.table.merge(batch_id, _amounts(changes), lambda: _amounts(all_changes())),
-        )
-
-    def _replacements(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch that count from now on, each with the row it `replaced`, if any."""
-        self._counted.declare(batch.schema)
-        counted = self._counted.around(batch).select(
-            "stream_id", F.struct(*_VERSION).alias("version"), F.struct(*_COUNTED).alias("replaced")
-        )
-        is_newer = F.col("version").isNull() | (F.struct(*_VERSION) > F.col("version"))
-        return _newest(batch).join(counted, "stream_id", "left").where(is_newer).drop("version")
+        self._counted.merge(batch_id, batch)
+        self.table.merge(batch_id, _amounts(self._counted.last_revision()))
 
 
 def _newest(plays: DataFrame) -> DataFrame:
     return scd.current_rows(plays, PLAYS.changes)
 
 
-def _amounts(changes: DataFrame) -> DataFrame:
+def _amounts(revision: DataFrame) -> DataFrame:
     """What each new row adds to its track, and what each replaced row takes back from its own."""
-    added, taken_back = _amount(F.struct(*_COUNTED), 1), _amount(F.col("replaced"), -1)
-    return changes.select(F.inline(F.array(added, taken_back))).dropna(subset="total_streams")
-
-
-def _amount(play: Column, sign: int) -> Column:
-    streams = F.when(play.isNotNull(), sign).cast("long")
-    seconds = F.coalesce(play["listen_duration"], F.lit(0))
-    return F.struct(
-        play["track_id"].alias("track_id"),
-        streams.alias("total_streams"),
-        (streams * seconds).alias("total_listen_duration"),
+    streams = F.when(F.col(RETIRED), -1).otherwise(1).cast("long")
+    seconds = streams * F.coalesce("listen_duration", F.lit(0))
+    return revision.select(
+        "track_id", streams.alias("total_streams"), seconds.alias("total_listen_duration")
     )
 
 

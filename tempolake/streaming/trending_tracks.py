@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.gold.kpis import chart
-from tempolake.lake import BatchLog, KeyedTable, Lake, Table
-from tempolake.model import LOAD
-from tempolake.streaming.dedup import append_first_seen
-from tempolake.streaming.live_table import LiveTable
+from tempolake.lake import KeyedTable, Lake, Table
+from tempolake.streaming.live_table import FirstPlays, LiveTable
 
 WINDOW_DAYS = 7
 
@@ -22,18 +20,19 @@ class TrendingTracks(LiveTable):
     columns = "window_start DATE, track_id BIGINT, total_streams BIGINT, rank INT"
 
     def __init__(self, lake: Lake):
-        self._plays = BatchLog(lake, "gold", "trending_tracks_plays")
         self._daily = KeyedTable(lake, "gold", "daily_track_plays", ["day", "track_id"], _per_day)
-        super().__init__(lake, Table(lake, "gold", "trending_tracks"), [self._plays, self._daily])
+        super().__init__(lake, Table(lake, "gold", "trending_tracks"), [self._daily])
+
+    def sources(self) -> list[Table]:
+        return [FirstPlays.up_to_date(self.lake)]
 
     def arrivals(self, plays: DataFrame) -> DataFrame:
-        day = F.to_date("stream_timestamp").alias("day")
-        return plays.select("stream_id", "track_id", day, LOAD)
+        day, one = F.to_date("stream_timestamp"), F.lit(1).cast("long")
+        return plays.select(day.alias("day"), "track_id", one.alias("streams")).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        plays = _counted(append_first_seen(batch, batch_id, self._plays, ["stream_id"], [LOAD]))
-        self._daily.merge(batch_id, plays, lambda: _counted(self._plays.read()))
-        first_day, last_day = plays.agg(F.min("day"), F.max("day")).first()
+        self._daily.merge(batch_id, batch)
+        first_day, last_day = batch.agg(F.min("day"), F.max("day")).first()
         if first_day is not None:
             self._rank_again(F.date_sub(F.lit(first_day), WINDOW_DAYS - 1), F.lit(last_day))
 
@@ -55,9 +54,5 @@ class TrendingTracks(LiveTable):
         self.table.replace(kept.unionByName(chart(counts, ["window_start"])))
 
 
-def _counted(plays: DataFrame) -> DataFrame:
-    return plays.select("day", "track_id", F.lit(1).cast("long").alias("streams")).dropna()
-
-
 def _per_day(counts: DataFrame) -> DataFrame:
     return counts.groupBy("day", "track_id").agg(F.sum("streams").alias("streams"))

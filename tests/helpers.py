@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,10 @@ def data_files(location) -> set[Path]:
     return set(local_path(location).rglob("*.parquet"))
 
 
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def local_path(location) -> Path:
     return Path(location.uri.removeprefix("file:"))
 

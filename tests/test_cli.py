@@ -9,7 +9,7 @@ import pytest
 from tempolake.cli import main
 from tempolake.plans.config import plan_from_json
 from tempolake.sources.literal import literal_frame
-from tests.helpers import at, bag, data_files, records
+from tests.helpers import at, bag, data_files, interrupt, records
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 PLAN = EXAMPLES / "database_plan.json"
@@ -104,6 +104,19 @@ def test_listing_and_running_queries(spark, folders, capsys):
     assert "__END_AT" in capsys.readouterr().out
 
 
+def test_the_plan_or_the_command_line_sets_the_number_of_readers(spark, lake, monkeypatch):
+    readers = {}
+
+    def note(spark, connection, schema, table, split_column):
+        interrupt(readers.update({table: connection.max_readers}))
+
+    monkeypatch.setattr("tempolake.cli.JdbcSource", note)
+    source = ["--plan", str(PLAN), "--jdbc-url", "jdbc:made-up", "--readers", "20"]
+    with pytest.raises(ExceptionGroup):
+        main(["ingest", "--lake", lake.root.uri, *source])
+    assert readers == {"listeners": 20, "tracks": 20, "plays": 32}
+
+
 def test_a_misspelt_plan_field_is_an_error():
     entry = '{"table": "t", "change_column": "c", "keys": ["k"], "form_date": "2025-01-01"}'
     with pytest.raises(TypeError, match="form_date"):

@@ -8,13 +8,15 @@ from tempolake.gold import kpis, queries
 from tempolake.gold.change_flow import ChangeFlow, DeleteFeed, FlowSpec
 from tempolake.gold.incremental_kpis import IncrementalWeeklyKpis
 from tempolake.gold.inferred_members import InferredMembers
-from tempolake.lake import BatchLog
-from tempolake.model import PLAYS, USERS
+from tempolake.gold.tables import GOLD
+from tempolake.lake import BatchLog, Lake
+from tempolake.model import PLAY_DELETES, PLAYS, USERS
 from tempolake.operators import scd
+from tempolake.silver.replay import replay_into_silver
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
 from tempolake.streaming.runner import checkpoints_of
-from tests.helpers import at, bag, forget_last_commit, interrupt, reopened
+from tests.helpers import at, bag, data_files, forget_last_commit, interrupt, reopened, rows_in
 
 CHANGES = scd.ChangeSpec(keys=("id",), sequence_by="seq")
 FLOW = FlowSpec("log", "things", CHANGES, keep_history=True, rules={"has_id": "id IS NOT NULL"})
@@ -31,7 +33,7 @@ def test_a_late_change_splits_the_interval_it_falls_in(lake):
     flow.refresh()
     append(lake, 1, [(1, 20, "b"), (1, 20, "b")])
     flow.refresh()
-    forget_last_commit(checkpoints_of(flow.merged) / "v1")
+    forget_last_commit(checkpoints_of(flow.target) / "v1")
     flow.refresh()
 
     expected = [(1, 10, "a", 10, 20), (1, 20, "b", 20, 30), (1, 30, "c", 30, None)]
@@ -45,7 +47,7 @@ def test_a_late_change_splits_the_interval_it_falls_in(lake):
 def test_a_flow_that_fails_after_staging_resumes(lake):
     append(lake, 0, [(1, 10, "a")])
     failing = ChangeFlow(lake, FLOW)
-    failing.merged.replace_partitions = interrupt
+    failing.target.merge = interrupt
     with pytest.raises(StreamingQueryException):
         failing.refresh()
     append(lake, 1, [(1, 20, "b", 7)], f"{COLUMNS}, added INT")
@@ -71,7 +73,7 @@ def test_a_new_process_finds_the_target_even_without_new_rows(lake):
     ChangeFlow(lake, FLOW).refresh()
     flow = ChangeFlow(reopened(lake), FLOW)
     flow.refresh()
-    assert bag(lake.spark.table(flow.name)) == bag([(1, 10, "a", 10, None)])
+    assert bag(lake.spark.table(flow.target.view)) == bag([(1, 10, "a", 10, None)])
 
 
 def test_a_flow_starts_over_when_silver_has_been_rebuilt(lake):
@@ -84,18 +86,14 @@ def test_a_flow_starts_over_when_silver_has_been_rebuilt(lake):
         flow.refresh()
     assert bag(flow.staging.table.read()) == bag([(1, 10, "a"), (2, 10, "b")])
     assert bag(flow.read()) == bag([(1, 10, "a", 10, None), (2, 10, "b", 10, None)])
-    assert len(flow.merged.superseded()) == 1
+    assert len(flow.target.superseded()) == 1
 
 
-@pytest.mark.parametrize("rows_per_range", [15, 1000])
 @pytest.mark.parametrize("keep_history, untracked", [(False, None), (True, ())])
-def test_any_order_of_arrival_gives_what_the_whole_log_does(
-    lake, keep_history, untracked, rows_per_range
-):
-    changes = replace(CHANGES, untracked=untracked)
+def test_any_order_of_arrival_gives_what_the_whole_log_does(any_session, keep_history, untracked):
+    lake, changes = Lake.scratch(any_session), replace(CHANGES, untracked=untracked)
     spec = FlowSpec("log", "things", changes, keep_history, deletes=DeleteFeed("notices", "gone"))
     flow, generator = ChangeFlow(lake, spec), random.Random(5)
-    flow.merged.rows_per_range = rows_per_range
 
     def draw(count, *pools):
         return [tuple(map(generator.choice, pools)) for _ in range(count)]
@@ -109,7 +107,25 @@ def test_any_order_of_arrival_gives_what_the_whole_log_does(
     at_once = scd.history if keep_history else scd.current_rows
     whole_log = scd.with_deletes(log, notices, changes, "gone")
     assert bag(flow.read()) == bag(at_once(whole_log, changes))
-    assert (len(flow.merged.data.children()) > 1) == (rows_per_range == 15)
+
+
+def test_waiting_loads_are_counted_apart(lake):
+    flow, columns = ChangeFlow(lake, FLOW), f"{COLUMNS}, load_no INT"
+    append(lake, 0, [(1, 10, "a", 1), (None, 10, "a", 1)], columns)
+    append(lake, 1, [(2, 10, "a", 2)], columns)
+    flow.refresh()
+    expected = [(0, 1, "has_id", 1, 1, 1), (0, 2, "has_id", 1, 0, 0)]
+    assert bag(flow.staging.metrics()) == bag(expected)
+
+
+def test_the_last_load_writes_little_more_than_its_own_rows_to_the_fact(spark, lake, folders):
+    data, feeds = Dataset(spark, folders["medium"]), (PLAYS, PLAY_DELETES)
+    flow = ChangeFlow(lake, replace(GOLD[PLAYS], deletes=DeleteFeed(PLAY_DELETES.name)))
+    for load_no in replay_into_silver(data, lake, *feeds):
+        before = data_files(flow.target.home)
+        flow.refresh()
+    delivered = sum(data.delivered_in(feed, load_no).count() for feed in feeds)
+    assert rows_in(data_files(flow.target.home) - before) < 1.1 * delivered
 
 
 def test_incremental_kpis_equal_a_full_recomputation_despite_repeats(spark, lake, folders):

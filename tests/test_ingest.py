@@ -6,9 +6,11 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from tempolake.ingest import queries
 from tempolake.ingest.bronze import Bronze
 from tempolake.ingest.incremental import Ingestion, IngestSpec, extract_from_database, ingest_tables
-from tempolake.ingest.queries import source_table_load
+from tempolake.ingest.reconcile import lookback_yield
+from tempolake.ingest.snapshots import SnapshotCapture
 from tempolake.ingest.typed_copy import typed_copy
 from tempolake.model import LANDING, PLAYS
 from tempolake.sources.changes import FrameSource
@@ -142,8 +144,8 @@ def test_a_typed_copy_accounts_for_every_row(spark, lake, folders):
 
 
 def test_loading_the_source_tables_again_replaces_them(spark, lake, folders):
-    first = bag(source_table_load(spark, folders["odd"], lake))
-    assert bag(source_table_load(spark, folders["odd"], lake)) == first
+    first = bag(queries.source_table_load(spark, folders["odd"], lake))
+    assert bag(queries.source_table_load(spark, folders["odd"], lake)) == first
 
 
 @pytest.mark.parametrize("split_column", ["id", None])
@@ -173,3 +175,46 @@ def test_readers_get_equal_shares_although_the_ids_cluster(spark):
     read = JdbcSource(spark, connection, None, "ids", split_column="id").changes("changed", None)
     assert bag(read.select("id")) == bag((key,) for key in ids)
     assert largest_task_share(read) < 0.4
+
+
+def test_a_text_column_divides_a_read_too(spark):
+    ids = ["", "7", "it's", "é", *(f"order-{number:04}" for number in range(900))]
+    connection = embedded_database()
+    rows = literal_frame(spark, [(key, NOON) for key in ids], "id STRING, changed TIMESTAMP_NTZ")
+    rows.write.option("createTableColumnTypes", "id VARCHAR(20)").jdbc(connection.url, '"ids"')
+    read = JdbcSource(spark, connection, None, "ids", split_column="id").changes("changed", None)
+    assert bag(read.select("id")) == bag((key,) for key in ids)
+    assert largest_task_share(read) < 0.5
+
+
+def test_a_lookback_gains_neither_repeats_nor_unchanged_copies(spark):
+    first = [(1, NOON, 1), (2, NOON - HOUR, 1)]
+    second = [(key, NOON - HOUR, 2) for key in (2, 3, 3)] + [(4, NOON - 9 * HOUR, 2)]
+    changes = literal_frame(spark, first + second, f"{COLUMNS}, load_no INT")
+    assert bag(lookback_yield(changes, "changed", [1, 2])) == bag([(1, 2, 0, 1), (2, 2, 1, 2)])
+
+
+def test_the_rows_said_to_be_caught_are_those_that_a_lookback_gains(spark, folders):
+    plain, overlapping = (
+        query(spark, folders["small"]).drop("load_no").distinct().count()
+        for query in (queries.ingest_table, queries.ingest_lookback)
+    )
+    (sized,) = queries.lookback_sizing(spark, folders["small"], [72]).collect()
+    assert sized.caught_rows == overlapping - plain > 0
+
+
+def test_a_stopped_capture_loses_no_change_and_repeats_none(spark, lake):
+    def snapshot(*rows):
+        return literal_frame(spark, rows, "id INT, name STRING")
+
+    capture, stopping = (SnapshotCapture(lake, "people", ["id"]) for _ in range(2))
+    capture.capture(snapshot((1, "a"), (1, "a"), (2, "b")))
+    merge = stopping._state.merge
+    stopping._state.merge = lambda number, rows: interrupt() if number == 2 else merge(number, rows)
+    with pytest.raises(Interrupted):
+        stopping.capture(snapshot((1, None)))
+    for _ in range(2):
+        capture.capture(snapshot((1, None), (2, "back")))
+    assert bag(capture.changes.read().where("load_no > 1")) == bag(
+        [(2, 1, "update", None), (2, 2, "delete", "b"), (3, 2, "insert", "back")]
+    )

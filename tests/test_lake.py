@@ -3,12 +3,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.lake import BatchLog, Draft, KeyedTable, Lake, Table
-from tempolake.lake.key_ranges import KeyRanges
+from tempolake.lake import BatchLog, Draft, KeyedTable, Lake, Table, keyed_table
 from tempolake.lake.schemas import SchemaConflict
+from tempolake.operators.narrowing import matching, narrowed
 from tempolake.scratch import scratch_folder
 from tempolake.sources.literal import literal_frame
-from tests.helpers import Interrupted, bag, data_files, interrupt, local_path, reopened
+from tests.helpers import Interrupted, bag, data_files, interrupt, local_path, reopened, rows_in
 
 
 class Balances:
@@ -17,11 +17,11 @@ class Balances:
     def __init__(self, lake):
         self.spark = lake.spark
         self.log = BatchLog(lake, "gold", "movements")
-        self.table = KeyedTable(lake, "gold", "balances", ["id"], self.add, rows_per_range=10)
+        self.table = KeyedTable(lake, "gold", "balances", ["id"], self.add)
 
     def apply(self, batch_id, rows):
         batch = literal_frame(self.spark, rows, "id BIGINT, amount BIGINT")
-        self.table.merge(batch_id, self.log.append_batch(batch_id, batch), self.log.read)
+        self.table.merge(batch_id, self.log.append_batch(batch_id, batch))
 
     @staticmethod
     def add(rows):
@@ -38,15 +38,29 @@ def balances(lake):
     return table
 
 
-def test_a_merge_rewrites_only_the_ranges_that_it_touches(balances):
+@pytest.mark.parametrize("session, most_broadcast", [("spark", 1000), ("at_scale", 0)])
+def test_a_merge_writes_only_the_keys_it_touches(request, monkeypatch, session, most_broadcast):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_RETIRED", most_broadcast)
+    balances = Balances(Lake.scratch(request.getfixturevalue(session)))
+    balances.apply(0, [(key, 1) for key in [*range(40), None]])
+    balances.apply(1, [(0, 1), (None, 1)])
     before = data_files(balances.table.data)
-    balances.apply(1, [(39, 1), (90, 5)])
-    assert len({file.parent for file in before}) >= 4
-    assert len({file.parent for file in before - data_files(balances.table.data)}) == 1
-    assert balances.read() == dict.fromkeys(range(39), 1) | {39: 2, 90: 5}
+    balances.apply(2, [(0, 1), (39, 1), (90, 5), (None, 1)])
+    after = data_files(balances.table.data)
+    assert before < after and rows_in(after - before) == 4 + 3
+    expected = dict.fromkeys(range(39), 1) | {0: 3, 39: 2, 90: 5, None: 3}
+    assert bag(balances.table.read()) == bag(expected.items())
 
 
-def test_a_range_that_loses_all_its_rows_is_emptied(balances):
+def test_a_table_of_mostly_retired_rows_sheds_them(balances, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MIN_FOLDED_ROWS", 0)
+    for batch_id in (1, 2, 3, 3):
+        balances.apply(batch_id, [(key, 1) for key in range(40)])
+    assert bag(balances.table.read()) == bag((key, 4) for key in range(40))
+    assert rows_in(data_files(balances.table.data)) == 3 * 40
+
+
+def test_a_key_that_loses_all_its_rows_is_gone(balances):
     balances.apply(1, [(key, -1) for key in range(1, 40)] + [(None, 3)])
     assert balances.read() == {0: 1, None: 3}
 
@@ -57,17 +71,12 @@ def test_a_repeated_batch_changes_nothing(balances):
         assert balances.read() == dict.fromkeys(range(40), 1) | {3: 2}
 
 
-def test_ranges_lost_in_an_interrupted_merge_are_rebuilt(balances, monkeypatch):
-    replace_partitions = balances.table.replace_partitions
-
-    def lose_most_ranges(rows, values):
-        replace_partitions(rows.where("id < 5"), values)
-        raise Interrupted
-
+def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(balances, monkeypatch):
     everyone = [(key, 1) for key in range(40)]
-    with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(balances.table, "replace_partitions", lose_most_ranges)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        patch.setattr(balances.table, "combine", lambda rows: rows.where("1 / id > 0"))
         balances.apply(1, everyone)
+    assert balances.read() == dict.fromkeys(range(40), 1)
     balances.apply(1, everyone)
     assert balances.read() == dict.fromkeys(range(40), 2)
 
@@ -79,7 +88,7 @@ def test_tables_are_found_again_without_their_catalog(balances, lake):
     assert lake.spark.table(f"{later.name}_gold.MOVEMENTS").count() == 41
 
 
-def test_a_session_sees_partitions_that_another_process_has_added(balances, lake):
+def test_a_session_sees_rows_that_another_process_has_added(balances, lake):
     Balances(reopened(lake)).apply(1, [(900, 1)])
     balances.apply(2, [(900, 1)])
     assert balances.read()[900] == 2
@@ -127,24 +136,13 @@ def test_a_foreign_table_of_the_same_name_is_left_alone(spark, lake):
     assert spark.table(table.name).count() == 3
 
 
-def test_key_ranges_are_ordered_few_and_finest_at_the_newest_keys(spark):
-    newest = 10**15
-    ranges = KeyRanges.fit(spark.range(newest - 10_000, newest), rows_per_range=100)
-    scattered = [sign * 3**power for power in range(40) for sign in (1, -1)] + [2**63 - 1]
-    keys = sorted([*scattered, *range(newest, newest + 1000)])
-    rows = literal_frame(spark, [(key,) for key in keys], "id BIGINT")
-    number = dict(rows.select("id", ranges.number(rows.schema["id"])).collect())
-    assert [number[key] for key in keys] == sorted(number.values())
-    assert number[newest + 999] - number[newest] in (9, 10, 11)
-    assert max(map(abs, number.values())) < 1000
-
-
-def test_neither_a_hot_key_nor_strays_cut_a_small_table_into_pieces(spark):
-    strays = [sign * 10**17 * n for n in range(1, 50) for sign in (1, -1)]
-    keys = [*range(1000), *[500] * 5000, *strays]
-    rows = literal_frame(spark, [(key,) for key in keys], "id BIGINT")
-    ranges = KeyRanges.fit(rows, rows_per_range=2000)
-    assert rows.select(ranges.number(rows.schema["id"])).distinct().count() == 3
+@pytest.mark.parametrize("key", ["id", "'key ' || id", "date_add(DATE '1900-01-01', int(id))"])
+def test_resent_keys_are_found_without_shuffling_the_stored_ones(at_scale, key):
+    stored = at_scale.range(100_000).selectExpr("int(nullif(id, 7)) AS id")
+    resent = at_scale.range(0, 100_000, 100).union(at_scale.sql("SELECT NULL"))
+    wanted = resent.union(at_scale.range(100_000, 130_000))
+    stored, wanted = (rows.selectExpr(f"{key} AS key") for rows in (stored, wanted))
+    assert matching(stored, wanted).count() == 1001 <= narrowed(stored, wanted).count() < 1010
 
 
 def test_an_unpublished_draft_leaves_nothing(spark, lake):

@@ -47,7 +47,7 @@ def test_silver_and_staging_hold_each_row_once(lake, ids, dying):
 
     staging = Staging(lake, "events", {"even": "id % 2 = 0"})
     assert staging.append(dying(silver.read()), 0).count() == ROWS // 2
-    staging.record_counts(0)
+    staging.record_counts(dying(silver.read()), 0)
     assert bag(staging.metrics().select("passed", "failed")) == bag([(ROWS // 2, ROWS // 2)])
 
 
@@ -56,10 +56,13 @@ def test_a_file_that_a_lost_task_left_in_silver_is_never_read(lake, ids):
     silver.bronze.publish(ids)
     silver.refresh()
     file = min(data_files(silver.table.data))
-    file.with_name("part-left-behind.parquet").write_bytes(file.read_bytes())
+    attempt = file.parent / "_temporary" / "0" / "_temporary" / "attempt_0"
+    attempt.mkdir(parents=True)
+    (attempt / "part-left-behind.parquet").write_bytes(file.read_bytes())
     staging.refresh(silver.table)
     assert bag(silver.read()) == bag(staging.table.read()) == EVERY_ID
 
 
-def test_a_salted_join_keeps_each_row_once(ids, dying):
-    assert bag(dying(lookup(dying(ids), ids, "id", "left"))) == EVERY_ID
+def test_a_join_with_a_hot_key_keeps_each_row_once(ids, dying):
+    facts = dying(ids).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    assert bag(dying(lookup(facts, ids.toDF("key"), "key", "left")).drop("key")) == EVERY_ID

@@ -1,15 +1,15 @@
-import pyarrow.parquet as pq
 import pytest
 
-from tempolake.lake import BatchLog, Table
+from tempolake.gold.staging import Staging
+from tempolake.lake import BatchLog, Location, Table
 from tempolake.maintenance import compaction
-from tempolake.maintenance.erasure import Erasure, ErasureReport
+from tempolake.maintenance.erasure import ErasureReport, erase_keys
 from tempolake.maintenance.queries import PERSONAL_DATA, user_erasure
 from tempolake.model import DATES, PLAYS, TRACKS, USERS
 from tempolake.quality.quarantine import Quarantine, with_faults
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
-from tests.helpers import Interrupted, bag, data_files, interrupt, largest_task_share, records
+from tests.helpers import Interrupted, bag, data_files, largest_task_share, records, rows_in
 
 # Erasing user 1 leaves part 1 alone, thins out part 2, and empties parts 3 and null.
 KEPT = [(2, 1), (None, 1), (2, 2), (None, 2)]
@@ -17,12 +17,12 @@ ERASED = [(1, 2), (1, 2), (1, 3), (1, None)]
 
 
 @pytest.fixture
-def erasure(spark, lake):
-    job = Erasure(lake, "source", "events", "user_id")
+def events(spark, lake):
+    table = Table(lake, "source", "events")
     rows = literal_frame(spark, KEPT + ERASED, "user_id INT, part INT")
-    job.table.declare(rows.schema, ["part"])
-    job.table.append(rows)
-    return job
+    table.declare(rows.schema, ["part"])
+    table.append(rows.coalesce(1))
+    return table
 
 
 @pytest.fixture
@@ -38,26 +38,31 @@ def fragmented(spark, lake, folders):
     return table
 
 
-def test_erased_rows_are_in_no_file_and_other_partitions_are_untouched(lake, erasure, notices):
-    untouched = data_files(erasure.table.data / "part=1")
-    assert erasure.run(notices) == ErasureReport(rows_before=8, rows_after=4, keys_erased=1)
-    assert erasure.run(notices).rows_erased == 0
-    assert bag(erasure.table.read()) == bag(KEPT)
-    assert data_files(erasure.table.data / "part=1") == untouched
-    assert sum(pq.read_metadata(file).num_rows for file in data_files(lake.root)) == len(KEPT)
+def test_erased_rows_are_in_no_file_and_other_files_are_untouched(lake, events, notices):
+    files, (untouched,) = data_files(lake.root), data_files(events.data / "part=1")
+    written = untouched.stat().st_mtime_ns
+    report = erase_keys(events, "user_id", notices)
+    assert report == ErasureReport(rows_before=8, rows_after=4, keys_erased=1)
+    assert erase_keys(events, "user_id", notices).rows_erased == 0
+    assert bag(events.read()) == bag(KEPT)
+    assert data_files(lake.root) == files and untouched.stat().st_mtime_ns == written
+    assert rows_in(files) == len(KEPT)
 
 
-def test_an_erasure_that_stops_midway_loses_no_other_row(erasure, notices, monkeypatch):
-    replace_partitions = erasure.table.replace_partitions
+def test_an_erasure_that_stops_midway_loses_no_other_row(events, notices, monkeypatch):
+    take_content_of = Location.take_content_of
 
-    def lose_the_partitions(rows, values):
-        interrupt(replace_partitions(rows.limit(0), values))
+    def stop_at_one_file(file, content):
+        if "part=3" in file.uri:
+            raise Interrupted
+        take_content_of(file, content)
 
-    with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(erasure.table, "replace_partitions", lose_the_partitions)
-        erasure.run(notices)
-    erasure.run(notices)
-    assert bag(erasure.table.read()) == bag(KEPT)
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setattr(Location, "take_content_of", stop_at_one_file)
+        erase_keys(events, "user_id", notices)
+    assert bag(events.read()) == bag([*KEPT, (1, 3)])
+    erase_keys(events, "user_id", notices)
+    assert bag(events.read()) == bag(KEPT)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
@@ -97,12 +102,16 @@ def test_a_busy_date_is_written_by_many_tasks_even_if_its_rows_are_copies(spark)
     assert largest_task_share(compaction.group_into_files(rows, "day", 200)) < 0.25
 
 
-def test_the_log_of_a_stream_is_never_rewritten(spark, lake, notices):
-    BatchLog(lake, "silver", "log").append_batch(0, notices)
-    with pytest.raises(ValueError, match="stream"):
-        Erasure(lake, "silver", "log", "user_id").run(notices)
+def test_a_followed_log_can_be_erased_from_but_keeps_its_files(spark, lake, notices):
+    log, staging = BatchLog(lake, "silver", "log"), Staging(lake, "log", {})
+    log.append_batch(0, literal_frame(spark, [(1,), (2,)], "user_id INT").coalesce(1))
+    staging.refresh(log)
+    log.append_batch(1, literal_frame(spark, [(1,), (3,)], "user_id INT").coalesce(1))
+    erase_keys(log, "user_id", notices)
+    staging.refresh(log)
+    assert bag(staging.table.read()) == bag([(1,), (2,), (3,)])
     with pytest.raises(ValueError, match="stream"):
-        compaction.compact_plays(Table(lake, "silver", "log"))
+        compaction.compact_plays(log)
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, lake, folders):

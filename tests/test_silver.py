@@ -1,7 +1,9 @@
 import json
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tempolake.lake import BatchLog, Lake
 from tempolake.silver import queries
@@ -10,13 +12,22 @@ from tempolake.silver.stored_schema import evolve
 from tempolake.silver.stream import SilverSpec, SilverStream, refresh_silver
 from tempolake.sources.literal import literal_frame
 from tempolake.streaming.dedup import append_first_seen
-from tests.helpers import at, bag, data_files, forget_last_commit, records, reopened
+from tests.helpers import at, bag, data_files, forget_last_commit, local_path, records, reopened
 
 
 def deliver(stream, rows, columns="id INT, name STRING"):
     stream.bronze.publish(literal_frame(stream.table.spark, rows, columns))
 
 
+def drop_file(stream, path, modified_at=None, **columns):
+    """Put a Parquet file into a stream's folder, as another writer would."""
+    file = local_path(stream.bronze.folder) / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), file)
+    if modified_at:
+        os.utime(file, (modified_at, modified_at))
+
+
 def test_seen_keys_are_remembered_across_restarts(lake):
     spec = SilverSpec("people", unique_by=("id",))
     stream = SilverStream(lake, spec)
@@ -71,17 +82,56 @@ def test_new_columns_join_the_table_and_stay(lake):
     assert other.read().columns == ["id", "name"]
 
 
-def test_a_running_stream_stops_for_new_columns_and_loses_none(lake):
+def test_a_running_stream_takes_in_new_columns(lake):
     stream = SilverStream(lake, SilverSpec("people"))
     deliver(stream, [(1, "a")])
     query = stream.start(every="100 milliseconds")
+    query.processAllAvailable()
     deliver(stream, [(2, "b", 7)], "id INT, name STRING, age INT")
-    with pytest.raises(StreamingQueryException, match="new columns"):
-        query.awaitTermination(120)
-    stream.refresh()
+    query.processAllAvailable()
+    query.stop()
     assert bag(stream.read()) == bag([(1, "a", None), (2, "b", 7)])
 
 
+@pytest.mark.parametrize(
+    "options", [{}, {"unique_by": ("id",)}, {"declared": "id INT, name STRING", "rescue": True}]
+)
+def test_files_of_other_writers_reach_silver_exactly_once(lake, options):
+    stream = SilverStream(lake, SilverSpec("people", trace_files=True, **options))
+    deliver(stream, [(1, "own")])
+    drop_file(stream, "plain.parquet", id=[2, 3], name=["b", "c"])
+    drop_file(stream, "day=1/a b/100% [odd]+{name}*", name=["d"], id=[4], age=[7])
+    drop_file(stream, "no rows.parquet", id=pa.array([], pa.int32()))
+    assert stream.refresh() == 4
+    forget_last_commit(stream.checkpoint)
+    drop_file(stream, "day=1/ancient.pq", modified_at=86_400, id=[5])
+    deliver(stream, [(6, "own")])
+    stream.refresh()
+    assert stream.refresh() == 0
+
+    stored = stream.read().select("id", "name", "source_folder", "source_file")
+    assert bag(stored.where("name = 'own'").select("id")) == bag([(1,), (6,)])
+    assert bag(stored.where("name IS DISTINCT FROM 'own'")) == bag(
+        [
+            (2, "b", "", "plain.parquet"),
+            (3, "c", "", "plain.parquet"),
+            (4, "d", "day=1/a b", "100% [odd]+{name}*"),
+            (5, None, "day=1", "ancient.pq"),
+        ]
+    )
+    extra = "_rescued_data" if "rescue" in options else "age"
+    assert bag(stream.read().select(extra).dropna()) in (bag([(7,)]), bag([('{"age":7}',)]))
+
+
+def test_of_waiting_files_the_oldest_counts_as_first(lake):
+    stream = SilverStream(lake, SilverSpec("people", unique_by=("id",)))
+    deliver(stream, [(1, "newest"), (2, "only")])
+    drop_file(stream, "a.parquet", modified_at=2000, id=[1], name=["newer"])
+    drop_file(stream, "z.parquet", modified_at=1000, id=[1], name=["oldest"])
+    stream.refresh()
+    assert bag(stream.read()) == bag([(1, "oldest"), (2, "only")])
+
+
 def test_a_column_whose_type_drifts_is_rescued(lake):
     stream = SilverStream(lake, SilverSpec("feed", declared="id INT, name STRING", rescue=True))
     deliver(stream, [(1, "a")])
@@ -125,7 +175,7 @@ def test_only_a_polluted_table_is_rebuilt(lake):
     specs = [people.spec, bands.spec]
     deliver(people, [(1, "a")])
     deliver(bands, [(1, "jazz"), (2, "rock")], "id INT, genre STRING")
-    evolve(bands.stored_schema, people.bronze)
+    evolve(bands.stored_schema, people.bronze, people.bronze.deliveries())
     refresh_silver(lake, specs)
     files, healthy = data_files(lake.root), data_files(people.table.home)
 

@@ -17,7 +17,6 @@ from tempolake.streaming.enriched_plays import EnrichedPlays
 from tempolake.streaming.hourly_devices import HourlyDevices
 from tempolake.streaming.monitor import FreshnessMonitor
 from tempolake.streaming.plays_after_update import PlaysAfterUpdate
-from tempolake.streaming.runner import checkpoints_of
 from tempolake.streaming.sessions import Sessions
 from tempolake.streaming.track_totals import TrackTotals
 from tempolake.streaming.trending_tracks import TrendingTracks
@@ -29,9 +28,11 @@ from tests.helpers import (
     forget_last_commit,
     interrupt,
     reopened,
+    rows_in,
     run_sql,
     sql_of,
 )
+from tests.test_silver import drop_file
 
 LIVE_TABLES = {
     EnrichedPlays: queries.stream_enrich_plays,
@@ -73,34 +74,60 @@ def test_interruptions_count_nothing_twice(after_interruptions, folders, job):
     assert_same_table(after_interruptions[job].result(), expected)
 
 
-def deliver_plays(table, load_no, *times):
-    """Append one listener's plays at the given times to silver, and refresh a live table."""
-    plays = [(100 * load_no + n, 1, 1, 1, 10, "Phone", at(t), load_no) for n, t in enumerate(times)]
-    rows = literal_frame(table.lake.spark, plays, PLAYS.ddl)
-    BatchLog(table.lake, "silver", PLAYS.name).append_batch(load_no, rows)
-    table.refresh()
-
-
-def test_a_session_moves_on_to_the_next_month_and_earlier_months_stay_untouched(lake):
-    sessions = Sessions(lake)
-    deliver_plays(sessions, 1, "2025-11-05 08:00", "2025-12-31 23:45", "2026-01-01 00:45")
-    november = data_files(sessions.table.partitions()["202511"])
-    deliver_plays(sessions, 2, "2026-01-01 00:15")
-    assert data_files(sessions.table.partitions()["202511"]) == november
+def deliver_plays(lake, load_no, *times, user_id=1):
+    """Append one listener's plays at the given times to silver."""
+    plays = [
+        (100 * load_no + nth, user_id, 1, 1, 10, "Phone", at(time), load_no)
+        for nth, time in enumerate(times)
+    ]
+    rows = literal_frame(lake.spark, plays, PLAYS.ddl)
+    BatchLog(lake, "silver", PLAYS.name).append_batch(load_no, rows)
+
+
+def test_a_late_play_joins_two_sessions_and_all_others_stay_untouched(any_session):
+    sessions = Sessions(lake := Lake.scratch(any_session))
+    deliver_plays(lake, 1, "2025-12-31 23:45", "2026-01-01 00:45", "2026-01-05 08:00")
+    deliver_plays(lake, 2, "2026-01-01 00:15", user_id=2)
+    sessions.refresh()
+    before = data_files(sessions.table.data)
+    deliver_plays(lake, 3, "2026-01-01 00:15")
+    sessions.refresh()
+    after = data_files(sessions.table.data)
+    assert before < after and rows_in(after - before) == 1 + 2
     assert bag(sessions.read().select("session_start", "plays")) == bag(
-        [(at("2025-11-05 08:00"), 1), (at("2025-12-31 23:45"), 3)]
+        [(at("2025-12-31 23:45"), 3), (at("2026-01-01 00:15"), 1), (at("2026-01-05 08:00"), 1)]
     )
 
 
-def test_an_hour_closes_a_day_after_its_end_and_its_state_needs_few_partitions(spark):
-    session = spark.newSession()
+def test_the_last_load_writes_under_twice_its_own_rows_to_the_totals(spark, lake, folders):
+    data = Dataset(spark, folders["medium"])
+    for load_no in replay_into_silver(data, lake, PLAYS):
+        before = data_files(lake.root / "gold")
+        TrackTotals(lake).refresh()
+    written = rows_in(data_files(lake.root / "gold") - before)
+    assert written < 2 * data.delivered_in(PLAYS, load_no).count()
+
+
+@pytest.mark.parametrize("after_first_load", [HourlyDevices.refresh, stop_before_commit, id])
+def test_an_hour_closes_a_day_after_its_end_whenever_runs_happen(lake, after_first_load):
+    deliver_plays(lake, 1, "2026-01-02 10:00")
+    after_first_load(HourlyDevices(lake))
+    deliver_plays(lake, 2, "2026-01-01 09:59:59", "2026-01-01 10:00")
+    hours = HourlyDevices(lake)
+    hours.refresh()
+    open_hours = [(at("2026-01-01 10:00"), 1), (at("2026-01-02 10:00"), 1)]
+    assert bag(hours.read().select("hour_start", "total_streams")) == bag(open_hours)
+
+
+def test_settings_made_at_run_time_reach_a_stream_of_many_partitions(spark):
+    session, seen = spark.newSession(), []
     session.conf.set("spark.sql.shuffle.partitions", 2000)
+    session.conf.set("made.up.setting", "kept")
     hours = HourlyDevices(Lake.scratch(session))
-    deliver_plays(hours, 1, "2026-01-02 10:00")
-    deliver_plays(hours, 2, "2026-01-01 09:59:59", "2026-01-01 10:00")
-    open_hours = [(at("2026-01-01 10:00"),), (at("2026-01-02 10:00"),)]
-    assert bag(hours.read().select("hour_start")) == bag(open_hours)
-    assert len((checkpoints_of(hours.table) / "v1" / "state" / "0").children()) == 16
+    hours.apply = lambda batch, _: seen.append(batch.sparkSession.conf.get("made.up.setting"))
+    deliver_plays(hours.lake, 1, "2026-01-02 10:00")
+    hours.refresh()
+    assert seen == ["kept"]
 
 
 def test_the_monitor_accounts_for_every_delivered_row(spark, folders):
@@ -115,7 +142,7 @@ def test_the_monitor_accounts_for_every_delivered_row(spark, folders):
     assert not spark.streams.active
 
 
-def test_the_monitor_resumes_and_restarts_a_stream_for_new_columns(spark, lake):
+def test_the_monitor_resumes_and_logs_new_columns_and_foreign_files(spark, lake):
     stream = SilverStream(lake, SilverSpec("feed"))
     stream.bronze.publish(spark.range(1))
     stream.refresh()
@@ -123,8 +150,10 @@ def test_the_monitor_resumes_and_restarts_a_stream_for_new_columns(spark, lake):
         monitor.watch(until_caught_up=True)
         stream.bronze.publish(spark.range(1, 2).withColumn("added", F.lit("new")))
         monitor.watch(until_caught_up=True)
-    assert bag(stream.read()) == bag([(0, None), (1, "new")])
-    assert bag(monitor.log().where("event = 'batch'").select("rows_read")) == bag([(1,)])
+        drop_file(stream, "partner/plain.parquet", id=[2, 3])
+        monitor.watch(until_caught_up=True)
+    assert bag(stream.read()) == bag([(0, None), (1, "new"), (2, None), (3, None)])
+    assert bag(monitor.log().where("event = 'batch'").select("rows_read")) == bag([(1,), (2,)])
 
 
 def test_a_resumed_monitor_reports_only_what_its_own_batches_read(spark, lake):
