@@ -53,7 +53,8 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column)
     Each range of a distributed sort sums its own rows. Only one total per range is collected and
     broadcast, to shift those sums into place.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     shifts, passed = [], dict.fromkeys(amounts, 0)
     for part in sorted(ranged.groupBy("_part").agg(*sums).collect()):

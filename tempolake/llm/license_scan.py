@@ -127,7 +127,8 @@ class NoticeScanner:
         for start, end, nth, edits in found:
             word, position = word + spaced.count(" ", position, start), start
             last, notice = word + spaced.count(" ", start, end), self._notices[nth]
-            matches.append((notice.label, notice.phrase, edits, word, spans[word][0], spans[last][1]))
+            span = spans[word][0], spans[last][1]
+            matches.append((notice.label, notice.phrase, edits, word, *span))
         return len(words), matches
 
     def _verified(self, spaced: str) -> Iterator[tuple[int, int, int, int]]:

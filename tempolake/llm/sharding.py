@@ -143,7 +143,7 @@ class _Layout:
                 return high, starts[high]
 
     def _fill_greedily(self, capacities: Iterable[int], shards: int) -> dict[int, list[int]]:
-        """Fill the shards from the last to the first. A capacity suffices if that reaches byte 0."""
+        """Fill the shards from last to first. A capacity suffices if that reaches byte 0."""
         starts = {capacity: [self.total] for capacity in capacities}
         for _ in range(shards):
             groups = self.groups_at(own[0] - capacity - 1 for capacity, own in starts.items())

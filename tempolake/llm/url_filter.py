@@ -90,9 +90,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
     The host has A to Z in lower case. Both are empty for null and for a URL without `://`.
     """
-    host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
-    )
+    url = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
 
 
@@ -159,7 +158,9 @@ def _loss(examples: DataFrame, count: int, penalty: float, weights: Vector) -> t
     return loss, gradient
 
 
-def _minimize(loss_at: Callable[[Vector], tuple[float, Vector]], point: Vector, steps: int) -> Vector:
+def _minimize(
+    loss_at: Callable[[Vector], tuple[float, Vector]], point: Vector, steps: int
+) -> Vector:
     """L-BFGS. A step that doesn't lower the loss is tried again at half the length."""
     (loss, gradient), history, length = loss_at(point), [], 1.0
     for _ in range(steps if any(gradient) else 0):

@@ -49,7 +49,7 @@ def test_running_hashes_find_the_tiles_of_a_plain_search(pattern, text, min_matc
 
 
 @pytest.mark.parametrize("session, slots", [("spark", 1 << 21), ("at_scale", 1)])
-def test_leaks_equal_tiling_every_pair_even_with_a_full_filter(request, monkeypatch, session, slots):
+def test_leaks_equal_tiling_every_pair_with_any_filter(request, monkeypatch, session, slots):
     monkeypatch.setattr(decontamination, "MAX_FILTER_SLOTS", slots)
     spark, random = request.getfixturevalue(session), Random(11)
     stock_phrase = words(random, 9)

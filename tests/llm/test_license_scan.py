@@ -55,7 +55,8 @@ def test_base_places_equal_a_plain_search(spark, folders, tmp_path):
     texts += [None, "", "...", "MIT_License mit license,MIT\n\n * LICENSE", "émit license"]
     texts += ["permit license", "apache licenses", "Lesser General Public License; Apache-License"]
     texts += [prose(Random(7), 30_000) + " MIT License"]
-    documents(spark, enumerate(texts), "labels", "base").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, enumerate(texts), "labels", "base")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     expected = []
     for doc_id, own in enumerate(map(split, texts)):
@@ -66,7 +67,8 @@ def test_base_places_equal_a_plain_search(spark, folders, tmp_path):
             if phrase.startswith(word) and own[at : at + phrase.count(" ") + 1] == phrase.split()
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(own), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted(set(places.values())))
+        expected.append((doc_id, len(own), len(places), *ends, labels))
     rows = queries.license_notices(spark, str(tmp_path)).collect()
     assert bag(row[:6] for row in rows) == bag(expected)
     for row in rows:

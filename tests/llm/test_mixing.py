@@ -22,7 +22,7 @@ def reshared_targets(sizes):
     while weights:
         left = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
         shares = {source: left * own / sum(weights.values()) for source, own in weights.items()}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        full = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
         targets |= full or shares
         weights = {source: own for source, own in weights.items() if source not in targets}
     return targets

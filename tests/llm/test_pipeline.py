@@ -20,7 +20,8 @@ def folder(spark, folders, tmp_path_factory):
     tables = {name: queries.read_table(spark, folders["medium"], name) for name in TABLES}
     docs = tables["documents"]
     odd = [(1000, None, None, None, None), (1001, "", "en", None, 0), (None, "Of the.", "", "", 1)]
-    docs = docs.union(literal_frame(spark, odd, docs.schema.toDDL())).union(docs.where("doc_id < 3"))
+    repeated = docs.where("doc_id < 3")
+    docs = docs.union(literal_frame(spark, odd, docs.schema.toDDL())).union(repeated)
     tables["documents"] = docs.selectExpr("*", "'x' AS score", "'x' AS size", "'x' AS copies")
     for name, rows in tables.items():
         rows.write.parquet(f"{target}/{name}.parquet")

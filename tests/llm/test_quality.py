@@ -37,9 +37,9 @@ def test_held_out_labels_are_predicted_and_the_scores_are_calibrated(spark, fold
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert row.predicted == (row.score >= 0.7)
-    labelled = [(scored[r["doc_id"]], r["quality"]) for r in records(folders["medium"], "FROM labels")]
-    tested = np.array([(row.score, row.predicted, label) for row, label in labelled if row.held_out])
-    scores, predicted, labels = tested.T
+    known = {row["doc_id"]: row["quality"] for row in records(folders["medium"], "FROM labels")}
+    tested = [(*scored[doc_id][2:], known[doc_id]) for doc_id in known if scored[doc_id].held_out]
+    scores, predicted, labels = np.array(tested).T
     assert (predicted == labels).mean() > 0.94
     assert ((scores - labels) ** 2).mean() < 0.25 * labels.var()
 

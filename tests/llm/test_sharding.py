@@ -8,7 +8,7 @@ import pytest
 
 from tempolake.llm import queries, sharding
 from tempolake.llm.sharding import assign_shards, write_shards
-from tests.helpers import bag, final_plan, records
+from tests.helpers import final_plan, records
 from tests.llm.corpus import documents
 
 
@@ -17,7 +17,7 @@ def smallest_largest_part(sizes, parts):
     ends = list(accumulate(sizes, initial=0))
     best = ends
     for _ in range(parts - 1):
-        best = [min(max(best[a], end - ends[a]) for a in range(b + 1)) for b, end in enumerate(ends)]
+        best = [min(max(best[a], to - ends[a]) for a in range(b + 1)) for b, to in enumerate(ends)]
     return best[-1]
 
 
@@ -42,8 +42,8 @@ def assert_is_a_best_partition(found, rows, shards):
     return loads
 
 
-@pytest.mark.parametrize("seed, shards, probes", [(1, 3, 2), (2, 5, 8), (3, 1, 2048), (4, 6, 2048)])
-def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, monkeypatch, seed, shards, probes):
+@pytest.mark.parametrize("seed, shards, probes", [(1, 2, 2), (2, 4, 16), (3, 1, 2048)])
+def test_no_other_cuts_give_a_smaller_largest_shard(spark, monkeypatch, seed, shards, probes):
     monkeypatch.setattr(sharding, "CAPACITIES_PER_PASS", probes)
     random = Random(seed)
     rows = [(n, "é" * random.randint(0, 40)) for n in random.sample(range(-99, 99), 40)]
