@@ -51,7 +51,7 @@ _DOCUMENT_WEIGHT = 64
 _PROFILES = """doc_id BIGINT, size INT, fingerprint STRING,
     repeated ARRAY<BIGINT>, holders ARRAY<BIGINT>"""
 _PREFIXES = """doc_id BIGINT, size INT, fingerprint STRING, prefix ARRAY<BIGINT>,
-    n_rare INT, list_lengths BIGINT"""
+    n_rare INT, extra_cost_of_subsets BIGINT"""
 _LINKS = "source BIGINT, target BIGINT, similarity DOUBLE"
 
 
@@ -175,7 +175,7 @@ class JaccardJoin:
             "fingerprint": [local.fingerprint(shingles) for shingles in sets],
             "prefix": list_column(np.concatenate(prefixes), bounds_of(lengths)),
             "n_rare": [len(own) - np.count_nonzero(own) for own in counts],
-            "list_lengths": [own.sum() for own in counts],
+            "extra_cost_of_subsets": [local.extra_cost_of_subsets(own) for own in counts],
         }
 
     def _least_overlap(self, size: Column) -> Column:
@@ -193,15 +193,9 @@ class JaccardJoin:
         return _quotient(overlap * (ratio.numerator + ratio.denominator), ratio.numerator) - size
 
     def _cheapest_boundary(self, prefixes: DataFrame) -> int:
-        """The boundary with the fewest postings and meetings, were shingles independent."""
-        length, listed = F.size("prefix"), F.col("list_lengths").cast("double")
-        by_subsets = length * (length - 1) / 2 + listed * listed / (2 * max(prefixes.count(), 1))
-        extra_costs = sorted(
-            prefixes.where(F.col("size") < MAX_BOUNDARY)
-            .groupBy("size")
-            .agg(F.sum(by_subsets - length - listed))
-            .collect()
-        )
+        """The boundary under which posting and scanning cost the least, over all sets."""
+        per_size = prefixes.where(F.col("size") < MAX_BOUNDARY).groupBy("size")
+        extra_costs = sorted(per_size.sum("extra_cost_of_subsets").collect())
         totals = accumulate((extra for _, extra in extra_costs), initial=0)
         return min(zip(totals, [0, *(size + 1 for size, _ in extra_costs)]))[1]
 

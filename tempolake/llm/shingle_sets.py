@@ -61,6 +61,16 @@ class ShingleOrder:
         return looked_at[chosen], counts[chosen]
 
 
+def extra_cost_of_subsets(counts: np.ndarray) -> int:
+    """How many more entries a prefix with these counts meets by its pairs than by its shingles.
+
+    The shingles of a text are far from independent: most sets that hold one also hold its
+    neighbours. So a pair's list is taken to be as long as that of its rarer shingle.
+    """
+    later_shingles = np.arange(len(counts))[::-1]
+    return int(np.maximum(counts, 1) @ (later_shingles - 1))
+
+
 def similar_sets(
     sets: Sequence[np.ndarray], probes: int, threshold: Fraction, spanning: bool
 ) -> Iterator[tuple[int, int, float]]:
