@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tempolake.llm.frames import ids_and_texts
 from tempolake.llm.workers import supply_executors
 from tempolake.operators.ranking import first_per_key, top_k_per_group
+from tempolake.scratch import materialize
 
 BLOCK_BYTES = 256
 COMPRESSION_LEVEL = 3
@@ -102,14 +103,18 @@ def _sample(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
 ) -> tuple[list[Example], dict[int, int]]:
     """The bounded sample, class by class, and the number of labelled documents in each class."""
-    known = (
+    known = materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = top_k_per_group(known, ["label"], draw, max_examples)
+    class_sizes = dict(known.groupBy("label").count().collect())
+    # Only about as many ids as are wanted reach the task that ranks a class.
+    class_size = F.when(F.col("label") == 1, class_sizes.get(1, 0)).otherwise(class_sizes.get(0, 0))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53)
+    likely = known.where(draw * class_size < max_examples)
+    drawn = top_k_per_group(likely, ["label"], [draw, "doc_id"], max_examples)
     texts = (
         docs.join(F.broadcast(drawn), "doc_id")
         .withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
@@ -118,8 +123,7 @@ def _sample(
     filled = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("rank"))
     fitting = first_per_key(texts, ["doc_id"], ["text"]).withColumn("filled", filled)
     rows = fitting.where(F.col("filled") <= max_bytes).select("label", "rank", "text").collect()
-    examples = [(bytes(text), label) for label, _, text in sorted(rows)]
-    return examples, dict(known.groupBy("label").count().collect())
+    return [(bytes(text), label) for label, _, text in sorted(rows)], class_sizes
 
 
 def _blocks(text: bytes) -> list[bytes]:
