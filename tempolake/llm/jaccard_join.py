@@ -151,7 +151,8 @@ class JaccardJoin:
         def profile(batch: pa.RecordBatch) -> Columns:
             sets = local.shingle_sets(batch["text"], self.shingle_words)
             fingerprints = [local.fingerprint(shingles) for shingles in sets]
-            repeated, holders = local.repeated_shingles(list(dict(zip(fingerprints, sets)).values()))
+            distinct_sets = dict(zip(fingerprints, sets)).values()
+            repeated, holders = local.repeated_shingles(list(distinct_sets))
             in_first_row = bounds_of([len(repeated)] + [0] * (len(batch) - 1))
             return {
                 "doc_id": batch["doc_id"],
@@ -187,7 +188,7 @@ class JaccardJoin:
         return F.least(2 + _quotient(size, SHINGLES_PER_MEETING), self._least_overlap(size))
 
     def _reach(self, position: Column, meetings: Column) -> Column:
-        """The size of the largest partner whose first `meetings` shared shingles can lie this late."""
+        """The largest partner with which the first `meetings` shared shingles can lie so late."""
         size, ratio = F.col("size").cast("long"), self._ratio
         overlap = F.least(size, size - position + meetings - 1)
         return _quotient(overlap * (ratio.numerator + ratio.denominator), ratio.numerator) - size

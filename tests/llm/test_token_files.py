@@ -19,7 +19,8 @@ from tempolake.llm.tokenizing import TextEncoder
 from tests.helpers import bag, records
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [*"aZ9'.,|<> \n\t\r\x00\x1c\x85\xa0\u2003\u3000éñ中😀", "'s", "'ll", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aZ9'.,|<> \n\t\r\x00\x1c\x85\xa0\u2003\u3000éñ中😀"]
+FRAGMENTS += ["'s", "'ll", "<|endoftext|>", "the"]
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=6)
 
 
