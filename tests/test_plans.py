@@ -159,6 +159,7 @@ def test_a_failed_refresh_is_logged_and_the_next_catches_up(service, tmp_path):
 def test_a_snapshot_is_captured_from_the_command_line(lake, tmp_path):
     service = Service(lake, tmp_path)
     service.add(voided=[(3, MONDAY)])
-    command = ["capture", "voided", "--snapshot", f"{tmp_path}/voided.parquet", "--keys", "stream_id"]
+    snapshot = f"{tmp_path}/voided.parquet"
+    command = ["capture", "voided", "--snapshot", snapshot, "--keys", "stream_id"]
     assert bag(service.ask(*command)) == bag([(1, 3, "insert", MONDAY)])
     assert service.ask(*command).count() == 0
