@@ -9,13 +9,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tempolake.llm import queries, simple8b
+from tempolake.llm import queries, simple8b, token_files
 from tempolake.llm.simple8b import PackedIds
 from tempolake.llm.token_files import read_token_files, write_token_files
 from tempolake.llm.tokenizing import TextEncoder
+from tempolake.scratch import materialize
 from tests.helpers import bag, records
 from tests.llm.corpus import documents, prose
 
@@ -100,6 +103,24 @@ def test_odd_rows_and_the_file_of_a_lost_task(spark, tmp_path, ids_of):
         write_token_files(documents(spark, rows), str(folder), vocabulary())
 
 
+def test_a_task_that_dies_after_writing_its_file_doubles_nothing(spark, tmp_path, monkeypatch):
+    @F.udf("boolean")
+    def survives(_):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return True
+
+    def store_at_second_attempt(segments):
+        return materialize(segments.where(survives("file")))
+
+    monkeypatch.setattr(token_files, "materialize", store_at_second_attempt)
+    rows = [(doc_id, "some words") for doc_id in range(50)]
+    write_token_files(documents(spark, rows), str(tmp_path), vocabulary())
+    assert len(list(tmp_path.glob("*.s8b"))) == 2
+    stored = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert bag(stored) == bag((doc_id, 3 * doc_id) for doc_id in range(50))
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary())
     assert read_token_files(spark, str(tmp_path)).collect() == []
