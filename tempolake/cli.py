@@ -80,8 +80,9 @@ def _silver(options: Namespace) -> None:
 
 def _gold(options: Namespace) -> None:
     """Merge new silver rows into gold, and replace the reports."""
-    plan = _plan(options)
-    refresh_gold(_lake(options), plan.flows, plan.reports, plan.count_once, plan.check_reports)
+    lake, plan = _lake(options), _plan(options)
+    switches = plan.count_once, plan.check_reports, options.force
+    refresh_gold(lake, plan.flows, plan.reports, *switches)
 
 
 def _live(options: Namespace) -> None:
@@ -191,7 +192,8 @@ def _parser() -> ArgumentParser:
     capture.add_argument("--snapshot", required=True, help="Parquet files with the whole table")
     capture.add_argument("--keys", required=True, nargs="+", help="the columns that identify a row")
     add("silver", _silver, lake, plan)
-    add("gold", _gold, lake, plan)
+    gold = add("gold", _gold, lake, plan)
+    gold.add_argument("--force", action="store_true", help="rebuild reports even without new rows")
     add("live", _live, lake).add_argument("table", choices=list(LIVE_TABLES))
     add("serve", _serve, lake, output).add_argument("report", choices=list(_REPORTS))
     history = add("history", _history, lake, plan, output)

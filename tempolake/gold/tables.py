@@ -81,11 +81,12 @@ def refresh_gold(
     reports: Sequence[Report] = REPORTS,
     count_once: bool = False,
     checked: bool = False,
+    force: bool = False,
 ) -> None:
     """Apply what is new in silver to the flows, side by side, then replace the reports."""
     run_each(lake.spark, lambda spec: open_flow(lake, spec).refresh(), flows)
-    rebuild = partial(refresh_report, lake, flows, count_once=count_once, checked=checked)
-    run_each(lake.spark, rebuild, reports)
+    how = {"count_once": count_once, "checked": checked, "force": force}
+    run_each(lake.spark, partial(refresh_report, lake, flows, **how), reports)
 
 
 def refresh_report(
