@@ -7,6 +7,7 @@ import pytest
 
 from tempolake.llm import jaccard_join, queries
 from tempolake.llm.jaccard_join import JaccardJoin
+from tempolake.parallel import run_each
 from tests.helpers import assert_same_table, bag, run_sql, sql_of
 from tests.llm.corpus import documents, edited, words
 
@@ -51,28 +52,35 @@ def mixed_corpus(seed):
     return list(zip(random.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
 
-CASES = [
-    ("spark", JaccardJoin()),
-    ("at_scale", JaccardJoin(4, 0.85, boundary=30, block_shingles=1500)),
-    ("spark", JaccardJoin(1, 0.5, boundary=10**6, block_shingles=3000)),
-    ("spark", JaccardJoin(2, 0.7, boundary=0, block_shingles=1)),
-]
+@pytest.fixture
+def cases(spark, at_scale):
+    """Settings from all sets small to all large, and from tiny blocks to undivided families."""
+    return [
+        (spark, JaccardJoin()),
+        (at_scale, JaccardJoin(4, 0.85, boundary=30, block_shingles=1500)),
+        (spark, JaccardJoin(1, 0.5, boundary=10**6, block_shingles=3000)),
+        (spark, JaccardJoin(2, 0.7, boundary=0, block_shingles=1)),
+    ]
+
+
+def test_components_equal_those_of_all_pairs(spark, cases):
+    def check(session, join):
+        rows = mixed_corpus(join.shingle_words)
+        found = join.components(documents(session, rows))
+        assert bag(found) == bag(components_of_all_pairs(rows, join)), join
 
+    run_each(spark, lambda case: check(*case), cases)
 
-@pytest.mark.parametrize("session, join", CASES)
-def test_components_equal_those_of_all_pairs(request, session, join):
-    rows = mixed_corpus(join.shingle_words)
-    found = join.components(documents(request.getfixturevalue(session), rows))
-    assert bag(found) == bag(components_of_all_pairs(rows, join))
 
+def test_no_link_is_lost_in_lanes_or_under_a_poor_order(spark, cases, monkeypatch):
+    def check(session, join):
+        rows = mixed_corpus(10 + join.shingle_words)
+        found = join.pairs(documents(session, rows))
+        assert bag(found) == bag(links_of_all_pairs(rows, join)), join
 
-@pytest.mark.parametrize("session, join", CASES)
-def test_no_link_is_lost_in_lanes_or_under_a_poor_order(request, monkeypatch, session, join):
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_LANE", 10)
     monkeypatch.setattr(jaccard_join, "MAX_COMMON_SHINGLES", 50)
-    rows = mixed_corpus(10 + join.shingle_words)
-    found = join.pairs(documents(request.getfixturevalue(session), rows))
-    assert bag(found) == bag(links_of_all_pairs(rows, join))
+    run_each(spark, lambda case: check(*case), cases)
 
 
 def test_the_sample_corpus(spark, folders):
