@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tempolake.lake import BatchLog
-from tempolake.operators.joins import fits_broadcast
 from tempolake.operators.narrowing import narrowed
 from tempolake.operators.ranking import first_per_key, first_unseen
 
@@ -17,14 +16,12 @@ def first_seen(
 
     The table of kept rows is itself the memory of seen keys. Spark's streaming `dropDuplicates`
     would hold every key a second time in its state store, send all copies of a key to one task,
-    and pick an arbitrary survivor when a run catches up on several deliveries. Of a large table,
-    only the keys that the batch may repeat are shuffled.
+    and pick an arbitrary survivor when a run catches up on several deliveries. Only the stored keys
+    that the batch may repeat are shuffled.
     """
     if not kept.exists():
         return first_per_key(batch, keys, order)
-    seen = kept.before(batch_id).select(*keys)
-    if not fits_broadcast(seen):
-        seen = narrowed(seen, batch.select(*keys))
+    seen = narrowed(kept.before(batch_id).select(*keys), batch.select(*keys))
     return first_unseen(batch, seen, keys, order)
 
 
