@@ -12,14 +12,15 @@ from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tempolake.llm.words import TextBytes
 
-# A worker forgets its pieces when they take this much memory, their share of the table included.
-MEMORY_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 120
+# When a worker's pieces and their ids take this much, it keeps only the half that it met first.
+MEMORY_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
 
 def _byte_class(members) -> bytes:
@@ -44,8 +45,7 @@ class TextEncoder:
         self._piecewise = _splits_at_words(settings)
         reserved = "".join(token["content"] for token in settings["added_tokens"])
         self._marks = _byte_class({ord(mark) for mark in punctuation if mark not in reserved})
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts. Null has no ids."""
@@ -54,8 +54,7 @@ class TextEncoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined.data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        distinct = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids = TextBytes.of(distinct.take(pieces.indices))
+        ids = TextBytes.of(self._ids_of(pieces.dictionary).take(pieces.indices))
         bounds = ids.offsets[np.searchsorted(cuts, joined.offsets)] // 4
         return np.frombuffer(ids.data, np.uint32), bounds
 
@@ -73,19 +72,24 @@ class TextEncoder:
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [nth for nth, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _TEXTS_PER_CALL):
-            chosen = missing[start : start + _TEXTS_PER_CALL]
-            texts = [pieces[nth].decode(errors="replace") for nth in chosen]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for nth, encoding in zip(chosen, encodings):
-                found[nth] = self._known[pieces[nth]] = array("I", encoding.ids).tobytes()
-                self._known_bytes += len(pieces[nth]) + len(found[nth]) + _BYTES_PER_ENTRY
-        return found
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. Only those not met before are encoded."""
+        met = self._known.filter(pc.is_in(self._known["piece"], distinct))
+        unmet = distinct.filter(pc.invert(pc.is_in(distinct, met["piece"])))
+        new = pa.table([unmet, self._encoded(unmet.to_pylist())], schema=_KNOWN)
+        self._known = pa.concat_tables([self._known, new])
+        while self._known.nbytes > MEMORY_BYTES:
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        found = pa.concat_tables([met, new])
+        return found["ids"].combine_chunks().take(pc.index_in(distinct, found["piece"]))
+
+    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
+        texts, ids = [piece.decode(errors="replace") for piece in pieces], []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return ids
 
 
 @lru_cache(maxsize=1)

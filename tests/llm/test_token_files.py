@@ -14,7 +14,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tempolake.llm import queries, simple8b, token_files
+from tempolake.llm import queries, simple8b, token_files, tokenizing
 from tempolake.llm.simple8b import PackedIds
 from tempolake.llm.token_files import read_token_files, write_token_files
 from tempolake.llm.tokenizing import TextEncoder
@@ -63,7 +63,8 @@ def test_large_ids_escape_and_do_not_widen_their_word():
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_in_pieces_equals_encoding_whole_texts(name):
+def test_encoding_in_pieces_equals_encoding_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 3000)
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encoder = TextEncoder(Path(vocabulary(name)).read_text(encoding="utf-8"))
 
