@@ -118,16 +118,20 @@ def judge_urls(
 
 
 def _features(host: Column, path: Column, buckets: int) -> Column:
-    """The distinct buckets of a URL's n-grams. Those of host and path are hashed apart."""
+    """The distinct buckets of a URL's n-grams. Those of host and path are hashed apart.
 
-    def hashed(part: str, text: Column) -> Column:
-        framed = F.concat(F.lit("^"), F.lower(text), F.lit("$"))
-        grams = [F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS]
-        return F.transform(
-            F.concat(*grams), lambda gram: 1 + F.pmod(F.hash(F.lit(part), gram), F.lit(buckets - 1))
-        )
+    No n-gram reaches across a dot of the host or a slash of the path. It would make the last letter
+    of a name count several times over, together with whatever common part follows.
+    """
+
+    def hashed(text: Column, divider: str) -> Column:
+        mark = F.lit(divider)
+        framed = F.concat(mark, F.lower(text), mark)
+        patterns = [F.lit(f"(?s)(?=(.[^{divider}]{{{n - 2}}}.))") for n in GRAM_LENGTHS]
+        grams = F.concat(*(F.regexp_extract_all(framed, pattern) for pattern in patterns))
+        return F.transform(grams, lambda gram: 1 + F.pmod(F.hash(mark, gram), F.lit(buckets - 1)))
 
-    return F.array_distinct(F.concat(F.array(F.lit(0)), hashed("host", host), hashed("path", path)))
+    return F.array_distinct(F.concat(F.array(F.lit(0)), hashed(host, "."), hashed(path, "/")))
 
 
 def _probability(features: Column, weights: Sequence[float]) -> Column:
