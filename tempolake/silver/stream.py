@@ -98,7 +98,7 @@ class SilverStream:
         query = self.start()
         query.awaitTermination()
         if not self.table.exists():
-            self.table.declare(self.expected_schema())
+            self.table.declare(self._schema_from(evolve(self.stored_schema, self.bronze, ())))
         self.table.refresh_catalog()
         return sum(batch.rows_appended for batch in self.batches(query))
 
@@ -125,9 +125,12 @@ class SilverStream:
     def expected_schema(self) -> StructType:
         """The columns that the table would have if it were built from its bronze files now."""
         found = () if self.spec.rescue else self.bronze.deliveries()
-        schema = StoredSchema().absorb(self.bronze, found).schema or self._declared()
-        rows = self._cleaned(empty_frame(self.lake.spark, schema)).withColumn(_FILE, F.lit(""))
-        return self._final(self._with_origins(rows, {}, {})).schema
+        return self._schema_from(StoredSchema().absorb(self.bronze, found).schema)
+
+    def _schema_from(self, arriving: StructType) -> StructType:
+        """The table's columns, given those that arrive. If none do, the declared ones stand in."""
+        rows = self._cleaned(empty_frame(self.lake.spark, arriving or self._declared()))
+        return self._final(self._with_origins(rows.withColumn(_FILE, F.lit("")), {}, {})).schema
 
     def _append(self, files: DataFrame, batch_id: int) -> None:
         paths = {row.file_path: row.path for row in files.collect()}
