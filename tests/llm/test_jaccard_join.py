@@ -8,7 +8,7 @@ import pytest
 from tempolake.llm import jaccard_join, queries
 from tempolake.llm.jaccard_join import JaccardJoin
 from tempolake.parallel import run_each
-from tests.helpers import assert_same_table, bag, run_sql, sql_of
+from tests.helpers import Interrupted, assert_same_table, bag, run_sql, sql_of
 from tests.llm.corpus import documents, edited, words
 
 
@@ -104,6 +104,23 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
     assert sum(verified) < 3 * len(rows)
 
 
+def test_sets_count_as_small_where_that_spares_long_lists(spark, monkeypatch):
+    random, line, boundaries = Random(15), " ".join(words(Random(16), 28)), []
+
+    def note_and_stop(join, prefixes, boundary):
+        boundaries.append(boundary)
+        raise Interrupted
+
+    monkeypatch.setattr(JaccardJoin, "_postings", note_and_stop)
+    # Five words of their own leave these sets two shingles of the shared line in their prefixes.
+    sharing = [(n, f"{line} {' '.join(words(random, 5))}") for n in range(200)]
+    unrelated = [(n, " ".join(words(random, 33))) for n in range(200)]
+    for rows in (sharing, unrelated):
+        with pytest.raises(Interrupted):
+            JaccardJoin().pairs(documents(spark, rows))
+    assert boundaries == [30, 0]
+
+
 def test_odd_rows(spark):
     random = Random(14)
     long_text = words(random, 200_000)
