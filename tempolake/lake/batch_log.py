@@ -58,9 +58,6 @@ class BatchLog(Table):
     def last_batch(self) -> int | None:
         return max(self.batch_ids(), default=None)
 
-    def has_batch(self, batch_id: int) -> bool:
-        return self._batch_folder(batch_id).exists()
-
     def notes(self, batch_id: int) -> dict[str, Any]:
         """What was kept with a batch."""
         return (self._batch_folder(batch_id) / _NOTES).read_json() or {}

@@ -8,6 +8,7 @@ from tempolake.gold import kpis, queries
 from tempolake.gold.change_flow import ChangeFlow, DeleteFeed, FlowSpec
 from tempolake.gold.incremental_kpis import IncrementalWeeklyKpis
 from tempolake.gold.inferred_members import InferredMembers
+from tempolake.gold.reports import Check, Report, ReportRejected
 from tempolake.gold.tables import GOLD
 from tempolake.lake import BatchLog, Lake
 from tempolake.model import PLAY_DELETES, PLAYS, USERS
@@ -150,6 +151,18 @@ def test_a_placeholder_is_stored_and_then_filled_in(spark, lake):
     assert apply(2, [(1, "changed"), (2, "b")], [(2, 13)]) == bag([known, (2, "b", 1, 2)])
 
 
+def test_a_partial_or_empty_report_never_replaces_the_served_one(spark, lake):
+    has_all_rows = Check("count(*)", expected=lambda rows: rows)
+    report = Report("copy", lambda rows: rows, inputs=("rows",), check=has_all_rows)
+    report.publish(lake, {"rows": spark.range(2)})
+    for fault in (lambda rows: rows.where("id > 0"), lambda rows: rows.limit(0)):
+        with pytest.raises(ReportRejected, match="not 5"):
+            replace(report, compute=fault).publish(lake, {"rows": spark.range(5)})
+    assert bag(report.read(lake)) == bag([(0,), (1,)])
+    verdicts = [(1, 2, 2, 2, "published"), (2, 5, 4, 4, "mismatch"), (3, 5, 0, 0, "empty")]
+    assert bag(report.verdicts(lake)) == bag(verdicts)
+
+
 def test_the_trailing_period_starts_at_midnight(spark):
     times = [(at("2024-01-30 23:00"),), (at("2024-01-02 00:00"),), (at("2024-01-01 23:59"),)]
     rows = literal_frame(spark, [*times, (None,)], "time TIMESTAMP_NTZ")
