@@ -34,7 +34,7 @@ from tempolake.lake.location import Location
 from tempolake.llm.frames import ids_and_texts, with_totals_before
 from tempolake.llm.simple8b import PackedIds
 from tempolake.llm.tokenizing import shared_encoder
-from tempolake.llm.workers import arrow_schema, slices, supply_executors
+from tempolake.llm.workers import arrow_schema, sliced, supply_executors
 from tempolake.scratch import materialize
 
 MANIFEST = "manifest"
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, and the tokenizer's own threads would take those of other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        pieces = (piece for batch in batches for piece in slices(batch))
+        pieces = sliced(batches)
         segments = (_encode_segment(piece, definition.value, end_id) for piece in pieces)
         yield pa.RecordBatch.from_pylist(_write_file(uri, segments), schema)
 

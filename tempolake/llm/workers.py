@@ -35,14 +35,21 @@ def map_slices(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch):
-                yield pa.RecordBatch.from_pydict(transform(piece), schema)
+        for piece in sliced(batches):
+            yield pa.RecordBatch.from_pydict(transform(piece), schema)
 
     return rows.mapInArrow(run, ddl)
 
 
-def slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slices of all batches. Workers outlive tasks, so they hand freed memory back."""
+    for batch in batches:
+        yield from _slices(batch)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     """A batch in runs of whole rows of about `SLICE_BYTES`, by its `text` or its `text_bytes`."""
     if "text" in batch.schema.names:
         sizes = pc.binary_length(batch["text"])
