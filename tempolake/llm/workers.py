@@ -20,6 +20,7 @@ from tempolake.scratch import scratch_folder
 
 # The arrays made from a text take some ten times its size, so batches are cut to this much text.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -57,7 +58,8 @@ def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         sizes = batch["text_bytes"]
     else:
         return [batch]
-    filled = np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_BYTES
+    sizes = sizes.fill_null(0).to_numpy()
+    filled = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
     return [batch.slice(start, end - start) for start, end in pairwise(cuts) if end > start]
 
@@ -72,7 +74,13 @@ def list_column(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, by the shared folder."""
+    """Send the library's source to the executors, once per application, by the shared folder.
+
+    An executor holds each batch several times outside its heap on the way to a worker. So unless
+    the session has a limit of its own, its batches are limited to the size of a slice.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     context = spark.sparkContext
     with _supplying:
         if context.applicationId in _supplied_applications:
