@@ -8,6 +8,7 @@ many hot keys, because it goes by compressed size and their rows compress very w
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -42,12 +43,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The keys, null included, that each hold more rows than an even share of a shuffle."""
+    """The keys, null included, that each hold more rows than an even share of a shuffle.
+
+    Hot keys stay out of the shuffle, so the share is of the rows that the hotter keys leave.
+    """
     most = min(_shuffle_partitions(rows), MAX_HOT_KEYS)
     sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(16 * most))
     total, keyed, frequent = rows.agg(F.count("*"), F.count(key), sketch).collect()[0]
-    counts = dict(map(tuple, frequent or ())) | {None: total - keyed}
-    return [value for value, count in counts.items() if count > max(total / most, 1)]
+    counts = Counter(dict(map(tuple, frequent or ())) | {None: total - keyed})
+    hot, shuffled = [], total
+    for value, count in counts.most_common():
+        if count <= max(shuffled / most, 1):
+            break
+        hot.append(value)
+        shuffled -= count
+    return hot
 
 
 def lookup(

@@ -53,6 +53,12 @@ def test_a_hot_key_is_spread_over_tasks_and_no_row_changes(cluster, join, hot_ke
     assert "explode" not in final_plan(spread)
 
 
+def test_a_dominant_key_does_not_hide_the_next_hot_one(cluster):
+    row = F.col("id")
+    key = F.when(row < 90_000, -1).when(row < 90_400, -2).otherwise(row).alias("key")
+    assert joins.hot_keys(cluster.range(100_000).select(key), F.col("key")) == [-1, -2]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_hot_rows_too_many_to_broadcast_are_copied_to_lanes(at_scale, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_HOT_ROWS", 0)
