@@ -1,7 +1,7 @@
 """Iterative graph algorithms on tables of edges with columns `source` and `target`.
 
-Every iteration is written to the shared folder, so plans stay short and a lost executor costs at
-most the iteration in progress.
+Their state is written to the shared folder as they go, so plans stay short and a lost executor
+costs at most the few iterations since then.
 """
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +11,7 @@ from tempolake.operators.joins import lookup
 from tempolake.scratch import materialize
 
 EDGES_PER_TASK = 2_000_000
+ITERATIONS_PER_WRITE = 5
 
 
 def pagerank(
@@ -39,15 +40,22 @@ def pagerank(
         .sortWithinPartitions("node", "lane")
         .persist()
     )
+    cached = []
     try:
-        for _ in range(iterations if node_count else 0):
-            total = Observation()
-            inflow = _inflow(scores, links).observe(total, F.sum("inflow").alias("inflow"))
-            inflow = materialize(inflow)
-            even_share = (1 - damping * total.get["inflow"]) / node_count
+        for left in reversed(range(iterations if node_count else 0)):
+            inflow = _inflow(nodes, scores, links)
+            if left % ITERATIONS_PER_WRITE:
+                cached.append(inflow.persist())
+            else:
+                inflow = materialize(inflow)
+                while cached:
+                    cached.pop().unpersist()
+            ((total,),) = inflow.agg(F.sum("inflow")).collect()
+            even_share = (1 - damping * total) / node_count
             scores = inflow.withColumn("score", even_share + damping * F.col("inflow"))
     finally:
-        links.unpersist()
+        for rows in (*reversed(cached), links):
+            rows.unpersist()
     return scores.select("node", "score")
 
 
@@ -60,14 +68,14 @@ def _out_totals(edges: DataFrame, edges_per_lane: int) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), lanes.alias("lanes"))
 
 
-def _inflow(scores: DataFrame, links: DataFrame) -> DataFrame:
+def _inflow(nodes: DataFrame, scores: DataFrame, links: DataFrame) -> DataFrame:
     """What every node receives along its incoming edges."""
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     flows = links.join(scores.select("node", "score", lane), ["node", "lane"]).select(
         F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
     )
     return (
-        scores.select("node", "lanes", F.lit(0.0).alias("inflow"))
+        nodes.select("node", "lanes", F.lit(0.0).alias("inflow"))
         .unionByName(flows, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.max("lanes").alias("lanes"), F.sum("inflow").alias("inflow"))

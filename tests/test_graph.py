@@ -6,7 +6,9 @@ from itertools import pairwise
 import pytest
 
 from tempolake.analytics.queries import track_influence
+from tempolake.operators import graph
 from tempolake.operators.graph import connected_components, pagerank
+from tempolake.scratch import materialize
 from tempolake.sources.literal import literal_frame
 from tests.helpers import bag, upserted_plays
 
@@ -49,6 +51,22 @@ def test_pagerank_with_a_salted_hub_and_dead_ends(spark):
     assert scores == pytest.approx(pagerank_by_hand(weights, 3), rel=1e-10)
 
 
+def test_pagerank_writes_every_fifth_iteration_and_outlives_its_cache(spark, monkeypatch):
+    written = []
+
+    def lose_cache_and_write(rows):
+        written.append(rows.columns)
+        spark.catalog.clearCache()
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", lose_cache_and_write)
+    weights = {(0, 1): 1, (1, 2): 3, (1, 0): 1, (3, 1): 2}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    scores = pagerank(literal_frame(spark, rows, "source INT, target INT, weight INT"), 7)
+    assert dict(scores.collect()) == pytest.approx(pagerank_by_hand(weights, 7), rel=1e-10)
+    assert sum("inflow" in columns for columns in written) == 2
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(3).sample(range(300), 300)
     hub, cycle = range(1000, 1050), [2002, 2000, 2001, 2002, 2002]
