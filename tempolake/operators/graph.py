@@ -95,7 +95,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links.distinct())
     while True:
         progress = Observation()
-        step = _small_star(_large_star(links))
+        # The small-star step reads its input up to five times, so that is computed once.
+        step = _small_star(materialize(_large_star(links)))
         step = step.observe(progress, F.count_if("moved").alias("moved"))
         links = materialize(step).drop("moved")
         if not progress.get["moved"]:
