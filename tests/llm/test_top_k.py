@@ -6,6 +6,7 @@ import pytest
 
 from tempolake.llm import queries
 from tempolake.llm.top_k import EUCLIDEAN, INNER_PRODUCT, ExactSearch
+from tempolake.llm.workers import BATCH_BYTES_SETTING
 from tempolake.sources.literal import literal_frame
 from tests.helpers import assert_same_table, bag, run_sql, sql_of
 
@@ -53,6 +54,15 @@ def test_the_bounds_spare_most_exact_scores(monkeypatch, metric):
     assert sum(scored) < 0.03 * 50 * len(walks)
 
 
+def test_a_block_may_be_larger_than_a_batch(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1000)
+    rows = list(enumerate(np.random.default_rng(10).integers(-9, 10, (300, 16)).tolist()))
+    table = literal_frame(session, rows, "vec_id BIGINT, embedding ARRAY<BIGINT>")
+    found = ExactSearch().top_k(table.where("vec_id < 20"), table, 5)
+    assert bag(found) == bag(all_pairs_top(rows[:20], rows, 5))
+
+
 def test_the_sample_embeddings(spark, folders):
     query = queries.highest_inner_products
     expected = run_sql(folders["medium"], sql_of(query))
