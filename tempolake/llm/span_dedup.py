@@ -1,8 +1,16 @@
-"""Removing repeated passages from a corpus, by sliding spans of sentences.
+"""Removing repeated passages from a corpus, by sliding spans of sentences and windows of words.
 
-Every run of a few consecutive sentences is hashed. The first place of each span stays: that in the
-lowest `doc_id`, and there the earliest. Each sentence that any later place covers is cut out.
-Only 64-bit hashes and ids are shuffled to find those places, and the texts once to be rewritten.
+Every run of a few consecutive sentences is hashed, and so is the window that starts at every word.
+The first place of each stays: that in the lowest `doc_id`, and there the earliest. Each word that
+any later place covers is cut out.
+
+A hash per word would outweigh the texts, so windows are first compared in bulk. The anchor of a
+window is the least hash of the short runs in it, and neighbours with one anchor form a stretch.
+Equal windows have equal anchors. So a stretch has no repeat if no other document has its anchor,
+and is all repeat if it equals an earlier one. Only the others are compared window by window.
+
+Hashes and ids are shuffled to find the places, and the texts to be rewritten. Texts with stretches
+of that last kind are shuffled once more, or all texts if those are too many to broadcast their ids.
 """
 
 from __future__ import annotations
@@ -14,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.llm.frames import ids_and_texts, scratch_tables
+from tempolake.llm.frames import Store, filter_by_ids, ids_and_texts, scratch_tables
 from tempolake.llm.words import NON_SPACE, TextBytes, Words, bounds_of, ranges, run_hashes
 from tempolake.llm.workers import Columns, list_column, map_slices
 from tempolake.operators.joins import lookup
@@ -23,6 +31,8 @@ from tempolake.scratch import materialize
 # Marks that end a sentence, and those that may follow them.
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
+_SPANS = "doc_id BIGINT, spans ARRAY<BIGINT>"
+_SPANS_AND_STRETCHES = f"{_SPANS}, stretches ARRAY<BIGINT>, anchors ARRAY<BIGINT>"
 _RESULT = """doc_id BIGINT, text STRING, n_sentences BIGINT, n_removed_sentences BIGINT,
     n_removed_words BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"""
 
@@ -33,20 +43,22 @@ class SpanDeduplicator:
 
     A span has `sentences` sentences. It takes in more while it has under `min_words` words, since
     short runs repeat by chance, and makes do with fewer once it has `enough_words`. One span starts
-    and one ends at every sentence, so a repeated passage that holds any span is covered whole.
+    and one ends at every sentence, so a repeated run of sentences that holds any span is covered
+    whole. So is every repeat of `window_words` words or more, wherever its sentences end.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 40
+    window_words: int = 51
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, what is left of `text`, and what was taken out.
 
-        That is `n_sentences`, `n_removed_sentences`, `n_removed_words`, and in `removed` the
-        `start` and `end` of each cut in the UTF-8 bytes of the original. A sentence ends with a
-        line or with a word that ends in `.`, `!` or `?`. Spans are equal if their words are,
-        whatever the spacing or the case of A to Z.
+        That is `n_sentences`, `n_removed_sentences` (those cut whole), `n_removed_words`, and in
+        `removed` the `start` and `end` of each cut in the UTF-8 bytes of the original. A sentence
+        ends with a line or with a word that ends in `.`, `!` or `?`. Spans and windows are equal if
+        their words are, whatever the spacing or the case of A to Z.
 
         A null text stays null, a text too short for a span stays whole, and a later copy of a
         longer text comes back empty. Rows that share an id are not compared with each other, and
@@ -54,7 +66,12 @@ class SpanDeduplicator:
         """
         docs = ids_and_texts(docs)
         with scratch_tables(docs.sparkSession) as store:
-            spans = store(map_slices(docs, self._list_spans, "doc_id BIGINT, spans ARRAY<BIGINT>"))
+            listed = store(map_slices(docs, self._list_spans, _SPANS_AND_STRETCHES))
+            stretches = store(_match_stretches(listed, store))
+            unsure = store(_per_document(stretches.where("NOT repeated"), "unsure"))
+            holders = filter_by_ids(docs, unsure).join(unsure, "doc_id")
+            windows = store(map_slices(holders, self._list_windows, _SPANS))
+            spans = listed.select("doc_id", "spans").union(windows)
             places = spans.select("doc_id", F.explode("spans").alias("span"))
             shared = store(
                 places.groupBy("span")
@@ -63,37 +80,81 @@ class SpanDeduplicator:
                 .drop("holders")
             )
             later = lookup(places, shared, "span", condition=F.col("doc_id") > F.col("first_id"))
-            seen = materialize(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen")))
+            repeated = stretches.where("repeated").select("doc_id", "span")
+            seen = materialize(_per_document(later.drop("first_id").unionByName(repeated), "seen"))
         return map_slices(docs.join(seen, "doc_id", "left"), self._rewrite, _RESULT)
 
     def _list_spans(self, batch: pa.RecordBatch) -> Columns:
-        spans = self._spans(_Sentences.of(TextBytes.of(batch["text"], b"\n")))
-        first = ~spans.repeats_within_text()
-        counts = np.bincount(spans.texts[first], minlength=len(batch))
-        hashes = list_column(spans.hashes[first], bounds_of(counts))
+        sentences = _Sentences.of(TextBytes.of(batch["text"], b"\n"))
+        spans = self._spans(sentences)
+        stretches, anchors = self._stretches(sentences.words)
+        first = ~stretches.repeats_within_text()
+        return {
+            "doc_id": batch["doc_id"],
+            "spans": spans.per_text(spans.hashes, ~spans.repeats_within_text(), len(batch)),
+            "stretches": stretches.per_text(stretches.hashes, first, len(batch)),
+            "anchors": stretches.per_text(anchors, first, len(batch)),
+        }
+
+    def _list_windows(self, batch: pa.RecordBatch) -> Columns:
+        words = Words.of(batch["text"], NON_SPACE)
+        stretches, _ = self._stretches(words)
+        unsure = stretches.listed_in(batch["unsure"])
+        counts = stretches.ends - stretches.starts - self.window_words + 1
+        starts = ranges(stretches.starts[unsure], counts[unsure])
+        windows = _Spans.of(words, starts, starts + self.window_words)
+        hashes = windows.per_text(windows.hashes, ~windows.repeats_within_text(), len(batch))
         return {"doc_id": batch["doc_id"], "spans": hashes}
 
     def _rewrite(self, batch: pa.RecordBatch) -> Columns:
         texts = TextBytes.of(batch["text"], b"\n")
         sentences = _Sentences.of(texts)
-        spans = self._spans(sentences)
-        doomed = spans.repeats_within_text() | spans.listed_in(batch["seen"])
-        covered = np.zeros(len(sentences.texts), bool)
-        covered[ranges(spans.starts[doomed], (spans.ends - spans.starts)[doomed])] = True
+        covered = self._repeated_words(sentences, batch["seen"])
 
-        cuts = sentences.byte_ranges(covered, texts.offsets)
+        cuts = _byte_ranges(sentences.words, covered, texts.offsets)
         left = batch["text"].cast(pa.binary()).to_pylist()
         left = [_cut(text, own) if own else text for text, own in zip(left, cuts)]
-        owners, lengths = sentences.texts[covered], np.diff(sentences.first_words)[covered]
+        cut_before = bounds_of(covered)
+        gone = np.diff(cut_before[sentences.first_words]) == np.diff(sentences.first_words)
         return {
             "doc_id": batch["doc_id"],
             "text": pa.array(left, pa.binary()).view(pa.string()),
             "n_sentences": np.diff(sentences.bounds),
-            "n_removed_sentences": np.bincount(owners, minlength=len(batch)),
-            "n_removed_words": np.bincount(owners, lengths, len(batch)).astype(np.int64),
+            "n_removed_sentences": np.bincount(sentences.texts[gone], minlength=len(batch)),
+            "n_removed_words": np.diff(cut_before[sentences.words.bounds]),
             "removed": cuts,
         }
 
+    def _repeated_words(self, sentences: _Sentences, seen: pa.ListArray) -> np.ndarray:
+        """Whether each word lies in a later place of a span, a stretch or a window."""
+        words = sentences.words
+        starts = self._window_starts(words)
+        windows = _Spans.of(words, starts, starts + self.window_words)
+        stretches, _ = self._stretches(words)
+        opened = np.zeros(len(words.hashes) + 1, np.int64)
+        for spans in (self._spans(sentences), stretches, windows):
+            doomed = spans.repeats_within_text() | spans.listed_in(seen)
+            opened += np.bincount(spans.starts[doomed], minlength=len(opened))
+            opened -= np.bincount(spans.ends[doomed], minlength=len(opened))
+        return np.cumsum(opened[:-1]) > 0
+
+    def _window_starts(self, words: Words) -> np.ndarray:
+        counts = np.maximum(np.diff(words.bounds) - self.window_words + 1, 0)
+        return ranges(words.bounds[:-1], counts)
+
+    def _stretches(self, words: Words) -> tuple[_Spans, np.ndarray]:
+        """The words of each run of neighbouring windows that have one anchor, and that anchor."""
+        # Shorter anchors are shared by chance and longer ones are more. No result depends on it.
+        anchor_words = max(self.window_words // 4, 1)
+        starts = self._window_starts(words)
+        runs, _ = words.windows(anchor_words)
+        anchors = _sliding_minima(runs, self.window_words - anchor_words + 1)[starts]
+        continued = np.zeros(len(starts) + 1, bool)
+        continued[1:-1] = anchors[1:] == anchors[:-1]
+        continued[np.searchsorted(starts, words.bounds)] = False
+        firsts, lasts = ~continued[:-1], ~continued[1:]
+        return _Spans.of(words, starts[firsts], starts[lasts] + self.window_words), anchors[firsts]
+
     def _spans(self, sentences: _Sentences) -> _Spans:
         """The shortest sufficient run that starts at each sentence, and that which ends at it."""
         words_before = sentences.first_words
@@ -114,9 +175,35 @@ class SpanDeduplicator:
         starts = np.concatenate([nth[forward], starts[backward]])
         ends = np.concatenate([ends[forward], nth[backward] + 1])
         order = np.argsort(starts, kind="stable")
-        starts, ends = starts[order], ends[order]
-        hashes = run_hashes(sentences.words.hashes, words_before[starts], words_before[ends])
-        return _Spans(sentences.texts[starts], starts, ends, hashes.view(np.int64))
+        return _Spans.of(sentences.words, words_before[starts[order]], words_before[ends[order]])
+
+
+def _match_stretches(listed: DataFrame, store: Store) -> DataFrame:
+    """The stretches that are `repeated` whole, and those whose windows have to be compared.
+
+    The first stretch of an anchor is among the latter if any other differs from it. Its windows
+    then stand for those of its later copies.
+    """
+    pairs = F.inline(F.arrays_zip("anchors", "stretches")).alias("anchor", "span")
+    places = listed.where("doc_id IS NOT NULL").select("doc_id", pairs)
+    shared = store(
+        places.groupBy("anchor")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.min_by("span", "doc_id").alias("first_span"),
+            (F.min("span") != F.max("span")).alias("varies"),
+        )
+        .where("last_id > first_id")
+        .drop("last_id")
+    )
+    repeated = (F.col("doc_id") > F.col("first_id")) & (F.col("span") == F.col("first_span"))
+    matched = lookup(places, shared, "anchor", condition=repeated | F.col("varies"))
+    return matched.select("doc_id", "span", repeated.alias("repeated"))
+
+
+def _per_document(places: DataFrame, name: str) -> DataFrame:
+    return places.groupBy("doc_id").agg(F.collect_set("span").alias(name))
 
 
 @dataclass(frozen=True)
@@ -140,30 +227,26 @@ class _Sentences:
         owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         return cls(words, first_words, owners, bounds)
 
-    def byte_ranges(self, chosen: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int]]]:
-        """Per text, where each unbroken run of chosen sentences starts and ends in it."""
-        continued = np.zeros(len(chosen) + 1, bool)
-        continued[1:-1] = chosen[1:] & chosen[:-1] & (self.texts[1:] == self.texts[:-1])
-        firsts = np.flatnonzero(chosen & ~continued[:-1])
-        lasts = np.flatnonzero(chosen & ~continued[1:])
-        owners = self.texts[firsts]
-        starts = self.words.starts[self.first_words[firsts]] - offsets[owners]
-        ends = self.words.ends[self.first_words[lasts + 1] - 1] - offsets[owners]
-        found = [[] for _ in offsets[1:]]
-        for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
-            found[owner].append((start, end))
-        return found
-
 
 @dataclass(frozen=True)
 class _Spans:
-    """Runs of sentences in reading order: their text, first sentence, end and hash."""
+    """Runs of words in reading order: their text, first word, end and hash."""
 
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
 
+    @classmethod
+    def of(cls, words: Words, starts: np.ndarray, ends: np.ndarray) -> _Spans:
+        texts = np.searchsorted(words.bounds, starts, "right") - 1
+        return cls(texts, starts, ends, run_hashes(words.hashes, starts, ends).view(np.int64))
+
+    def per_text(self, values: np.ndarray, chosen: np.ndarray, n_texts: int) -> pa.ListArray:
+        """For each text, the list of the values of its chosen spans."""
+        counts = np.bincount(self.texts[chosen], minlength=n_texts)
+        return list_column(values[chosen], bounds_of(counts))
+
     def repeats_within_text(self) -> np.ndarray:
         repeats = np.ones(len(self.hashes), bool)
         repeats[np.unique(self.hashes + self.texts, return_index=True)[1]] = False
@@ -175,6 +258,33 @@ class _Spans:
         return np.isin(self.hashes + self.texts, lists.flatten().to_numpy() + owners)
 
 
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the `width` values from each value on, where so many are left."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def _byte_ranges(
+    words: Words, chosen: np.ndarray, offsets: np.ndarray
+) -> list[list[tuple[int, int]]]:
+    """Per text, where each unbroken run of chosen words starts and ends in it."""
+    continued = np.zeros(len(chosen) + 1, bool)
+    continued[1:-1] = chosen[1:] & chosen[:-1]
+    continued[words.bounds] = False
+    firsts = np.flatnonzero(chosen & ~continued[:-1])
+    lasts = np.flatnonzero(chosen & ~continued[1:])
+    owners = np.searchsorted(words.bounds, firsts, "right") - 1
+    starts, ends = words.starts[firsts] - offsets[owners], words.ends[lasts] - offsets[owners]
+    found = [[] for _ in offsets[1:]]
+    for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
+        found[owner].append((start, end))
+    return found
+
+
 def _cut(text: bytes, cuts: list[tuple[int, int]]) -> bytes:
     """The text without the cuts. Of the gaps around one, that with more line breaks stays."""
     starts, ends = zip(*cuts)

@@ -6,7 +6,7 @@ import pytest
 from tempolake.llm import queries
 from tempolake.llm.span_dedup import SpanDeduplicator
 from tests.helpers import bag, records
-from tests.llm.corpus import documents, prose, words
+from tests.llm.corpus import documents, edited, prose, words
 
 
 def sentences_of(text):
@@ -20,15 +20,27 @@ def sentences_of(text):
     return [sentence for sentence in sentences if sentence]
 
 
+def repeated_words(rows, length):
+    """Per document, the positions in any run of `length` words that an earlier place has."""
+    seen, repeated = set(), {}
+    for doc_id, text in sorted(rows):
+        own, repeated[doc_id] = (text or "").encode().lower().split(), set()
+        for at in range(len(own) - length + 1):
+            content = b" ".join(own[at : at + length])
+            repeated[doc_id].update(range(at, at + length) if content in seen else ())
+            seen.add(content)
+    return repeated
+
+
 def kept_words(rows, settings):
-    """Walk through the corpus in order, remembering every span."""
+    """Walk through the corpus in order, remembering every span and every window."""
 
     def suffices(run):
         count = sum(map(len, run))
         long_enough = len(run) >= settings.sentences and count >= settings.min_words
         return long_enough or count >= settings.enough_words
 
-    seen, kept = set(), {}
+    seen, kept, repeated = set(), {}, repeated_words(rows, settings.window_words)
     for doc_id, text in sorted(rows):
         own, spans, removed = sentences_of(text), set(), set()
         for at in range(len(own)):
@@ -40,7 +52,10 @@ def kept_words(rows, settings):
             content = b" ".join(word for sentence in own[start:end] for word in sentence).lower()
             removed.update(range(start, end) if content in seen else ())
             seen.add(content)
-        kept[doc_id] = [word for at, each in enumerate(own) if at not in removed for word in each]
+        placed = enumerate((at, word) for at, each in enumerate(own) for word in each)
+        kept[doc_id] = [
+            word for nth, (at, word) in placed if at not in removed and nth not in repeated[doc_id]
+        ]
     return kept
 
 
@@ -70,6 +85,53 @@ def test_removals_equal_a_walk_through_the_corpus(any_session, settings):
     assert_matches_a_walk(settings.remove_repeats(documents(any_session, rows)), rows, settings)
 
 
+@pytest.mark.parametrize("stop", ["", "."])
+def test_passages_that_ignore_sentence_ends_are_cut_to_the_word(any_session, stop):
+    random, rows, expected = Random(5), [], {}
+    for nth, length in enumerate([50, 51, 52, 60, 77, 300] * 5):
+        passage = words(random, length)
+        passage[length // 2] += stop
+        for copy in range(3):
+            doc_id = 3 * nth + copy
+            before = [*words(random, random.randrange(60)), f"before{doc_id}"]
+            after = [f"after{doc_id}", *words(random, random.randrange(60))]
+            rows.append((doc_id, " ".join(before + passage + after)))
+            left = [] if copy and length > 50 else passage
+            expected[doc_id] = " ".join(before + left + after), length - len(left)
+    found = SpanDeduplicator().remove_repeats(documents(any_session, rows[::-1])).collect()
+    assert {row.doc_id: (row.text, row.n_removed_words) for row in found} == expected
+
+
+@pytest.mark.parametrize("length", [51, 3])
+def test_overlapping_and_edited_excerpts_equal_a_search_of_all_windows(any_session, length):
+    random, settings = Random(6), SpanDeduplicator(window_words=length)
+    sources = [words(random, 400), prose(random, 12, longest=70).split(), words(random, 7) * 40]
+
+    def excerpt():
+        source = random.choice(sources)
+        start = random.randrange(len(source))
+        return edited(random, source[start : start + random.randint(45, 160)], random.randrange(3))
+
+    texts = [" ".join(excerpt() + words(random, 3) + excerpt()) for _ in range(60)]
+    rows = list(zip(random.sample(range(-50, 500), 80), texts + texts[:20]))
+    assert_matches_a_walk(settings.remove_repeats(documents(any_session, rows)), rows, settings)
+
+
+def test_cuts_inside_sentences_with_shared_and_missing_ids(spark):
+    own = words(Random(7), 51)
+    passage = f"{' '.join(own[:24])}. {' '.join(own[24:27])}. {' '.join(own[27:])}"
+    cases = [
+        (1, f"a {passage} b", f"a {passage} b", 0, 0),
+        (1, f"c {passage} d", f"c {passage} d", 0, 0),
+        (2, f"e {passage} f", "e f", 1, 51),
+        (2, f"g {passage.replace(' ', '  ').replace('a', 'A')}", "g", 2, 51),
+        (None, f"h {passage} i {passage} j", f"h {passage} i j", 1, 51),
+    ]
+    result = SpanDeduplicator().remove_repeats(documents(spark, [case[:2] for case in cases]))
+    result = result.select("doc_id", "text", "n_removed_sentences", "n_removed_words")
+    assert bag(result) == bag((doc_id, *left) for doc_id, _, *left in cases)
+
+
 def test_the_sample_corpus(spark, folders):
     rows = [(row["doc_id"], row["text"]) for row in records(folders["medium"], "FROM documents")]
     result = queries.texts_without_repeats(spark, folders["medium"])
