@@ -6,6 +6,9 @@ for a listener is its recent popularity plus its chance of following one of the
 The top of each ranking is exact, though listeners are never paired with the whole catalog, nor with
 all successors of a hit. Successors and popular tracks are walked in falling order, deeper in each
 pass. A listener is done once what lies further down could not lift any track into their top.
+
+The first pass works on blocks of listeners. Those that it leaves undecided, and those with too many
+tracks for one task, go through joins that spread even a single listener over the cluster.
 """
 
 from datetime import date
@@ -15,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.analytics.transitions import listening_events, track_transitions
+from tempolake.learning.shortlists import ROUNDING, UNITS, shortlists
 from tempolake.operators.joins import join_dimension, lookup
+from tempolake.operators.narrowing import narrowed
 from tempolake.operators.numbering import count_up, with_position
+from tempolake.operators.partitioning import dealt_by
 from tempolake.operators.ranking import top_k_per_group
 from tempolake.parallel import run_together
 from tempolake.scratch import materialize
@@ -26,11 +32,11 @@ COUNT_DISCOUNT = 0.75
 PRIOR_DEPARTURES = 10
 # A listener counts half towards a track's popularity this many days after last playing it.
 HALF_LIFE_DAYS = 7
-# How many successors of each track the first pass takes, and by what factor later ones go deeper.
+# How deep the first pass goes, and by what factor later ones go deeper.
 FIRST_DEPTH, DEPTH_GROWTH = 32, 16
+# A pass follows the transitions whose chance is at least this, divided by its depth.
+LEAST_CHANCE = 1 / 16
 
-# Pulls are added in this many units to 1. Bounds allow for far more than rounding can cost them.
-_UNITS, _ROUNDING = 1e17, 1e-9
 _PAIR = ["user_id", "next_track_id"]
 
 
@@ -40,30 +46,46 @@ def recommend(plays: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     heard, chances = run_together(
         plays.sparkSession, lambda: _heard(training, cutoff), lambda: _follow_chances(training)
     )
-    popular, passes, depth = materialize(_popularity_ranking(heard)), [], FIRST_DEPTH
-    chances = materialize(lookup(chances, popular.drop("position"), "next_track_id"))
-    while not (passes and heard.isEmpty()):
-        scored, undecided = _score_to_depth(heard, chances, popular, size, depth)
+    popular, depth = materialize(_popularity_ranking(heard)), FIRST_DEPTH
+    scored, undecided = _score_in_blocks(heard, chances, popular, size, depth)
+    passes = [scored]
+    while not undecided.isEmpty():
+        heard, depth = materialize(lookup(heard, undecided, "user_id")), depth * DEPTH_GROWTH
+        reached = narrowed(chances, heard.select("track_id"))
+        scored, undecided = _score_to_depth(_with_shares(heard), reached, popular, size, depth)
         passes.append(scored)
-        heard = materialize(lookup(heard, undecided, "user_id", "left_semi"))
-        depth *= DEPTH_GROWTH
-    scored = reduce(DataFrame.union, passes).withColumnRenamed("next_track_id", "track_id")
-    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "track_id"], size)
-    return best.select("user_id", "rank", "track_id", "score")
+    order = [F.desc("score"), "track_id"]
+    best = (top_k_per_group(scored, ["user_id"], order, size) for scored in passes)
+    return reduce(DataFrame.union, best).select("user_id", "rank", "track_id", "score")
+
+
+def _score_in_blocks(
+    heard: DataFrame, chances: DataFrame, popular: DataFrame, size: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """Like `_score_to_depth`, without a row for every listener and successor."""
+    is_deep, transition = _is_deep(depth), ["track_id", "next_track_id"]
+    listed, undecided = shortlists(heard, chances, is_deep, popular, size, size + 2 * depth)
+    contenders, routes = (n or 0 for n in listed.agg(F.count("*"), F.sum("routes")).first())
+    sources = F.inline(F.arrays_zip("tracks", "shares")).alias("track_id", "share")
+    both_sides = routes + chances.count()
+    asked = dealt_by(listed.select(*_PAIR, sources), both_sides, *transition)
+    deep = dealt_by(chances.where(is_deep), both_sides, *transition)
+    further = asked.join(deep.hint("shuffle_hash"), transition).select(*_PAIR, _pull())
+    known = lookup(listed.select(*_PAIR, "pull"), popular.drop("position"), "next_track_id")
+    parts = known.unionByName(further, allowMissingColumns=True)
+    return _added_up(dealt_by(parts, contenders, "user_id")), undecided
 
 
 def _score_to_depth(
     heard: DataFrame, chances: DataFrame, popular: DataFrame, size: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:
     """Exact scores of all that may be in the top of the listeners now decided, and the others."""
-    ranked = top_k_per_group(chances, ["track_id"], [F.desc("chance")], depth + 1)
-    edges = materialize(ranked.where(f"rank > {depth}").selectExpr("track_id", "chance AS edge"))
-    chances = lookup(chances, edges, "track_id", "left")
-    is_deep = F.coalesce(F.col("chance") <= F.col("edge"), F.lit(False))
+    is_deep, edge = _is_deep(depth), F.max("chance").alias("edge")
+    edges = materialize(chances.where(is_deep).groupBy("track_id").agg(edge))
     heard = materialize(lookup(heard, edges, "track_id", "left"))
     listeners = heard.groupBy("user_id").agg(
         (F.count("*") + size + depth).alias("positions"),
-        (F.sum(F.col("share") * F.col("edge")) + _ROUNDING).alias("slack"),
+        (F.sum(F.col("share") * F.col("edge")) + ROUNDING).alias("slack"),
     )
     listeners = materialize(listeners.fillna({"slack": 0.0}))
     known = materialize(_scores_so_far(heard, chances.where(~is_deep), popular, listeners))
@@ -89,18 +111,19 @@ def _scores_so_far(
     heard: DataFrame, chances: DataFrame, popular: DataFrame, listeners: DataFrame
 ) -> DataFrame:
     """Lower bounds for the unheard tracks that are popular or follow a heard one by `chances`."""
-    followers = lookup(heard.drop("edge"), chances.drop("edge"), "track_id")
+    followers = lookup(heard.drop("edge"), chances, "track_id")
     leading = lookup(count_up(listeners, F.col("positions"), "position"), popular, "position")
     own = heard.selectExpr("user_id", "track_id AS next_track_id", "true AS is_heard")
-    return (
-        followers.select(*_PAIR, "popularity", _pull())
-        .union(leading.select(*_PAIR, "popularity", F.lit(0)))
+    pulls = materialize(
+        followers.select(*_PAIR, _pull())
+        .union(leading.select(*_PAIR, F.lit(0)))
         .unionByName(own, allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(*_totals(), F.count("is_heard").alias("heard"))
+        .agg(F.sum("pull").alias("pull"), F.count("is_heard").alias("heard"))
         .where("heard = 0")
-        .select(*_PAIR, "popularity", "pull", _score())
     )
+    known = lookup(pulls, popular.drop("position"), "next_track_id")
+    return known.select(*_PAIR, "popularity", "pull", _score())
 
 
 def _completed(contenders: DataFrame, heard: DataFrame, deep_chances: DataFrame) -> DataFrame:
@@ -109,26 +132,31 @@ def _completed(contenders: DataFrame, heard: DataFrame, deep_chances: DataFrame)
     deep = deep_chances.select("track_id", "next_track_id", "chance").toDF("start", "end", "chance")
     same = (F.col("track_id") == F.col("start")) & (F.col("next_track_id") == F.col("end"))
     further = join_dimension(routes, deep, same).select(*_PAIR, _pull())
-    return (
-        contenders.drop("score")
-        .unionByName(further, allowMissingColumns=True)
-        .groupBy(_PAIR)
-        .agg(*_totals())
-        .select(*_PAIR, _score())
-    )
+    return _added_up(contenders.drop("score").unionByName(further, allowMissingColumns=True))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """The `score` of each listener and track, from rows that each hold a part of it."""
+    totals = [F.max("popularity").alias("popularity"), F.sum("pull").alias("pull")]
+    scored = parts.groupBy(_PAIR).agg(*totals).select(*_PAIR, _score())
+    return scored.withColumnRenamed("next_track_id", "track_id")
 
 
 def _heard(training: DataFrame, cutoff: date) -> DataFrame:
-    """Each listener's tracks, with their `share` of the listener's plays and their `freshness`."""
+    """Each listener's tracks, with their number of `plays` and their `freshness`."""
     age = F.datediff(F.lit(cutoff), F.max(F.to_date("stream_timestamp")))
-    heard = materialize(
+    return materialize(
         training.groupBy("user_id", "track_id").agg(
             F.count("*").alias("plays"), F.pow(0.5, age / HALF_LIFE_DAYS).alias("freshness")
         )
     )
+
+
+def _with_shares(heard: DataFrame) -> DataFrame:
+    """Each listener's tracks, with their `share` of the listener's plays."""
     totals = heard.groupBy("user_id").agg(F.sum("plays").alias("all_plays"))
-    shares = lookup(heard, totals, "user_id").withColumn("share", F.expr("plays / all_plays"))
-    return materialize(shares.drop("plays", "all_plays"))
+    share = F.expr("plays / all_plays").alias("share")
+    return lookup(heard, totals, "user_id").select("user_id", "track_id", share)
 
 
 def _popularity_ranking(heard: DataFrame) -> DataFrame:
@@ -150,14 +178,14 @@ def _follow_chances(training: DataFrame) -> DataFrame:
     return materialize(chances.drop("count", "departures"))
 
 
-def _pull() -> Column:
-    """What one heard track gives a successor, in whole units, which add up alike in any order."""
-    return (F.col("share") * F.col("chance") * _UNITS).cast("long").alias("pull")
+def _is_deep(depth: int) -> Column:
+    return F.col("chance") < LEAST_CHANCE / depth
 
 
-def _totals() -> list[Column]:
-    return [F.max("popularity").alias("popularity"), F.sum("pull").alias("pull")]
+def _pull() -> Column:
+    """What one heard track gives a successor, in whole units, which add up alike in any order."""
+    return (F.col("share") * F.col("chance") * UNITS).cast("long").alias("pull")
 
 
 def _score() -> Column:
-    return (F.col("popularity") + F.col("pull") / _UNITS).alias("score")
+    return (F.col("popularity") + F.col("pull") / UNITS).alias("score")
