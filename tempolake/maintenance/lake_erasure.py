@@ -14,6 +14,7 @@ from tempolake.lake.erased_keys import carrying, remember_erased
 from tempolake.maintenance.erasure import erase_from_files, erase_from_table
 from tempolake.parallel import run_each
 from tempolake.plans.refresh import LakePlan
+from tempolake.scratch import materialize
 
 
 def erase_from_lake(lake: Lake, plan: LakePlan, key: str, ids: DataFrame) -> Counter[str]:
@@ -53,7 +54,7 @@ def _fall_back(flow: ChangeFlow, ids: DataFrame) -> int:
     target, (key,) = flow.target, ids.columns
     if key not in target.schema.names or target.last_batch() is None:
         return 0
-    doomed = carrying(target.read(), ids).select(target.keys)
+    doomed = materialize(carrying(target.read(), ids).select(target.keys))
     count = doomed.count()
     if count and key not in target.keys:
         target.rebuild(doomed, carrying(flow.staging.table.files(), ids, "left_anti"))

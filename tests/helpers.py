@@ -1,9 +1,12 @@
 """Comparing results, and building small inputs."""
 
 import math
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from importlib import resources
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -101,6 +104,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_sent(rows: DataFrame, by: str) -> float:
+    """About how many rows are sent by "Shuffle" or by "Broadcast" to compute these."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(map(float, re.findall(rf"{by}QueryStage.*rowCount=([0-9.E+]+)", plan.getvalue())))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of their last stage produces."""
     per_task = Counter(task for *_, task in rows.select("*", F.spark_partition_id()).collect())
