@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tempolake.gold.kpis import chart
 from tempolake.lake import KeyedTable, Lake, Table
+from tempolake.operators.partitioning import dealt_by
 from tempolake.streaming.live_table import FirstPlays, LiveTable
 
 WINDOW_DAYS = 7
@@ -40,11 +41,10 @@ class TrendingTracks(LiveTable):
         reached = F.col("window_start").between(first_start, last_start)
         covered = F.col("day").between(first_start, F.date_add(last_start, WINDOW_DAYS - 1))
         starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
+        copies = WINDOW_DAYS * self._daily.files().where(covered).count()
         counts = (
-            self._daily.read()
-            .where(covered)
             # A track has one row per day, so it is shuffled before it is copied to its windows.
-            .repartition("track_id")
+            dealt_by(self._daily.read().where(covered), copies, "track_id")
             .withColumn("window_start", F.explode(starts))
             .where(reached)
             .groupBy("window_start", "track_id")
