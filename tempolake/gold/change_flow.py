@@ -9,7 +9,10 @@ from tempolake.gold.staging import Staging
 from tempolake.lake import BatchLog, KeyedTable, Lake, Table
 from tempolake.operators import scd
 from tempolake.operators.expectations import Rules, expect_or_drop
+from tempolake.operators.joins import fits_broadcast
+from tempolake.operators.ranking import first_unseen
 from tempolake.parallel import run_together
+from tempolake.scratch import materialize
 from tempolake.streaming.runner import resume_point, run_batches
 
 
@@ -110,11 +113,37 @@ class ChangeFlow(StagedFlow):
         undated = F.col(self.spec.changes.sequence_by).isNull()
         run_together(
             self.lake.spark,
-            lambda: self.target.merge(batch_id, staged.where(~undated)),
+            lambda: self._merge(batch_id, staged.where(~undated)),
             lambda: self.unsequenced.store_batch(batch_id, staged.where(undated)),
             lambda: self.staging.record_counts(batch, batch_id),
         )
 
+    def _merge(self, batch_id: int, changes: DataFrame) -> None:
+        """Merge a batch. A large one first loses the rows that the target has already."""
+        is_first = self.target.last_batch() is None
+        if not (is_first or fits_broadcast(changes) or self.target.has_merged(batch_id)):
+            changes = self._without_repeats(changes)
+        self.target.merge(batch_id, changes)
+
+    def _without_repeats(self, changes: DataFrame) -> DataFrame:
+        """Drop the copies of stored rows from a batch that lies mostly in the past.
+
+        A backfill consists largely of those, and merging them would only retire each stored row
+        and write it again. Rows with a number of arrival are never exact copies.
+        """
+        stored, sequence = self.target.files(), F.col(self.spec.changes.sequence_by)
+        comparable = not any("map<" in kind or "variant" in kind for _, kind in changes.dtypes)
+        alike = set(changes.dtypes) <= set(stored.dtypes)
+        if scd.ARRIVAL in changes.columns or not (comparable and alike):
+            return changes
+        latest = F.broadcast(stored.agg(F.max(sequence).alias("_latest")))
+        in_past = F.count_if(sequence <= F.col("_latest"))
+        if not changes.crossJoin(latest).agg(2 * in_past > F.count("*")).first()[0]:
+            return changes
+        earliest = F.broadcast(changes.agg(F.min(sequence).alias("_earliest")))
+        overlap = self.target.in_force().join(earliest, sequence >= F.col("_earliest"), "left_semi")
+        return materialize(first_unseen(changes, overlap, changes.columns, []), packed=True)
+
     def _combine(self, changes: DataFrame) -> DataFrame:
         merge = scd.bounded_changes if self.spec.keep_history else scd.newest_changes
         return expect_or_drop(merge(changes, self.spec.changes), self.staging.rules)

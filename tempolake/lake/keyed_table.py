@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -10,12 +10,15 @@ from tempolake.lake.batch_log import BatchLog
 from tempolake.lake.location import Draft, Location
 from tempolake.lake.schemas import merge_schemas
 from tempolake.lake.table import Lake
+from tempolake.operators.bloom import BloomFilter
 from tempolake.operators.joins import null_safe_join
 from tempolake.operators.narrowing import matching
 
 REVISION, RETIRED = "_revision", "_retired"
 # Retired rows are counted as they are written. Up to this many, readers broadcast their keys.
 MAX_BROADCAST_RETIRED = 1_000_000
+# Beyond that they broadcast a filter of the keys, while at most this share of the rows is retired.
+MAX_FILTERED_SHARE = 0.25
 # A table is rewritten by itself once most of its rows are retired, if they are at least this many.
 MIN_FOLDED_ROWS = 100_000
 
@@ -105,14 +108,17 @@ class KeyedTable(BatchLog):
 
     def in_force(self, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows that aren't retired, hidden ones included, or what `pick` keeps of them."""
+        if pick is None:
+            super().refresh_catalog()
+            return self.spark.sql(self._query(self.schema.names, "true"))
         stored = self.files()
         rows, retired = stored.where(~F.col(RETIRED)), stored.where(RETIRED)
         identity = [*self.keys, REVISION]
         if self._totals()["retired"] <= MAX_BROADCAST_RETIRED:
             retired = F.broadcast(retired.select(identity))
         else:
-            retired = (pick(retired) if pick else retired).select(identity)
-        return null_safe_join(pick(rows) if pick else rows, retired, identity, "left_anti")
+            retired = pick(retired).select(identity)
+        return null_safe_join(pick(rows), retired, identity, "left_anti")
 
     def rows_to_keep(self) -> DataFrame:
         return self.in_force()
@@ -163,12 +169,29 @@ class KeyedTable(BatchLog):
         return f"NOT ({' OR '.join(flags) or 'false'})"
 
     def _view_query(self) -> str:
-        shown = [f"`{name}`" for name in self.schema.names if name.lower() not in self._hidden]
+        shown = [name for name in self.schema.names if name.lower() not in self._hidden]
+        return self._query(shown, self._is_shown())
+
+    def _query(self, columns: Sequence[str], condition: str) -> str:
+        """SQL for some columns of the rows in force that meet a condition.
+
+        If the retired keys are too many to broadcast, but a small part of the table, only the rows
+        that pass a filter of those keys are shuffled to meet them.
+        """
+        totals, selected = self._totals(), ", ".join(f"`{name}`" for name in columns)
         identity = [f"`{name}`" for name in (*self.keys, REVISION)]
-        hint = "/*+ BROADCAST(gone) */" * (self._totals()["retired"] <= MAX_BROADCAST_RETIRED)
+        own = f"(SELECT * FROM {self.name} WHERE NOT {RETIRED} AND {condition}) AS own"
+        gone = f"(SELECT {', '.join(identity)} FROM {self.name} WHERE {RETIRED}) AS gone"
+        same = " AND ".join(f"own.{name} <=> gone.{name}" for name in identity)
+        unless_gone = f"LEFT ANTI JOIN {gone} ON {same}"
+        if totals["retired"] <= MAX_BROADCAST_RETIRED:
+            return f"SELECT /*+ BROADCAST(gone) */ {selected} FROM {own} {unless_gone}"
+        if totals["retired"] > totals["added"] * MAX_FILTERED_SHARE:
+            return f"SELECT /*+ MERGE(gone) */ {selected} FROM {own} {unless_gone}"
+        bloom, hint = BloomFilter(identity, totals["retired"]), "/*+ BROADCAST(slots) */"
+        slots = f"(SELECT {bloom.slot}, {bloom.bits} FROM {gone} GROUP BY ALL) AS slots"
+        doubtful = f"(SELECT {hint} * FROM {own} LEFT SEMI JOIN {slots} ON {bloom.passes}) AS own"
         return (
-            f"SELECT {hint} {', '.join(shown)} FROM {self.name} AS own LEFT ANTI JOIN "
-            f"(SELECT {', '.join(identity)} FROM {self.name} WHERE {RETIRED}) AS gone "
-            f"ON {' AND '.join(f'own.{name} <=> gone.{name}' for name in identity)} "
-            f"WHERE NOT {RETIRED} AND {self._is_shown()}"
+            f"SELECT {hint} {selected} FROM {own} LEFT ANTI JOIN {slots} ON {bloom.passes} "
+            f"UNION ALL SELECT /*+ MERGE(gone) */ {selected} FROM {doubtful} {unless_gone}"
         )

@@ -101,7 +101,7 @@ def backfill_to_gold(
             F.when(F.col(OPERATION) == INSERT, "added").otherwise("replaced").alias("effect"),
         )
 
-    before = run_each(spark, lambda table: materialize(gold_rows(table)), STAR)
+    before = run_each(spark, lambda table: materialize(gold_rows(table), packed=True), STAR)
     from_dates = {table.name: from_date for table in STAR}
     refresh_lake(lake, source_after(data, last_load, *STAR), plan, from_dates)
     changed = {table.name: effects(table, old) for table, old in zip(STAR, before)}

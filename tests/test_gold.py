@@ -10,14 +10,23 @@ from tempolake.gold.incremental_kpis import IncrementalWeeklyKpis
 from tempolake.gold.inferred_members import InferredMembers
 from tempolake.gold.reports import Check, Report, ReportRejected
 from tempolake.gold.tables import GOLD
-from tempolake.lake import BatchLog, Lake
+from tempolake.lake import BatchLog, Lake, keyed_table
 from tempolake.model import PLAY_DELETES, PLAYS, USERS
 from tempolake.operators import scd
 from tempolake.silver.replay import replay_into_silver
 from tempolake.sources.dataset import Dataset
 from tempolake.sources.literal import literal_frame
 from tempolake.streaming.runner import checkpoints_of
-from tests.helpers import at, bag, data_files, forget_last_commit, interrupt, reopened, rows_in
+from tests.helpers import (
+    at,
+    bag,
+    data_files,
+    forget_last_commit,
+    interrupt,
+    reopened,
+    rows_in,
+    rows_sent,
+)
 
 CHANGES = scd.ChangeSpec(keys=("id",), sequence_by="seq")
 FLOW = FlowSpec("log", "things", CHANGES, keep_history=True, rules={"has_id": "id IS NOT NULL"})
@@ -181,3 +190,19 @@ def test_reports_are_served_in_order_with_nulls_first(spark, folders, query, ord
     served = query(spark, folders["odd"]).collect()
     keys = [[(row[name] is not None, row[name]) for name in order] for row in served]
     assert keys == sorted(keys)
+
+
+def test_a_backfill_writes_and_its_readers_shuffle_only_what_changed(at_scale, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_RETIRED", 0)
+    flow = ChangeFlow(Lake.scratch(at_scale), FlowSpec("log", "things", CHANGES))
+    same, changed = [(key, 10, None) for key in range(1, 200)], [(0, 20, "b"), (None, 20, "b")]
+    first = [*same, (0, 10, "a"), (None, 10, "a")]
+    append(flow.lake, 0, first)
+    flow.refresh()
+    before = data_files(flow.target.data)
+    append(flow.lake, 1, [*first, *changed, (900, 5, "recovered")])
+    flow.refresh()
+
+    assert bag(flow.read()) == bag([*same, *changed, (900, 5, "recovered")])
+    assert rows_in(data_files(flow.target.data) - before) == 3 + 2
+    assert 0 < rows_sent(flow.read(), "Shuffle") < 20
