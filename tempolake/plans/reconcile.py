@@ -1,5 +1,6 @@
 """Holding a table's layers against its source."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,11 @@ from tempolake.gold.change_flow import open_flow
 from tempolake.ingest.bronze import Bronze
 from tempolake.lake import Lake
 from tempolake.operators import scd
+from tempolake.operators.narrowing import narrowed
 from tempolake.operators.ranking import first_per_key
 from tempolake.operators.stacking import stack
 from tempolake.plans.refresh import TablePlan
+from tempolake.scratch import materialize
 from tempolake.silver.stream import SilverStream
 
 
@@ -30,8 +33,10 @@ def stranded_rows(lake: Lake, plan: TablePlan, source: DataFrame) -> DataFrame:
 
     Equal counts can hide an update that was dropped, so this compares values. A row stranded in
     the source was passed over by the mark or has no change time, one in bronze was deduplicated,
-    and one in silver broke a rule. A key that has only undated rows is judged by its last one. All
-    layers meet in a single aggregation, and not in one join each.
+    and one in silver broke a rule. A key that has only undated rows is judged by its last one.
+
+    Only the source and gold are shuffled whole. The rows that they don't share are then looked for
+    in all layers, which meet in a single aggregation.
     """
     changes, clean = plan.gold.changes, plan.silver.clean
     if changes is None:
@@ -42,12 +47,14 @@ def stranded_rows(lake: Lake, plan: TablePlan, source: DataFrame) -> DataFrame:
     if clean:
         layers |= {name: clean(layers[name]) for name in ("source", "bronze")}
     content = layers["source"].drop(*delivery).columns
-    sightings = [
+    newest = layers["source"].select(content)
+    sought = materialize(_not_matched(newest, layers["gold"], changes.keys))
+    in_source, *stored = (
         rows.select(*content, F.lit(depth).alias("_depth"))
-        for depth, rows in enumerate(layers.values())
-    ]
+        for depth, rows in enumerate((layers | {"source": sought}).values())
+    )
     return (
-        reduce(DataFrame.union, sightings)
+        in_source.union(narrowed(reduce(DataFrame.union, stored), sought.select(*changes.keys)))
         .groupBy(*content)
         .agg(F.min("_depth").alias("_first"), F.max("_depth").alias("_last"))
         .where((F.col("_first") == 0) & (F.col("_last") < len(layers) - 1))
@@ -68,6 +75,21 @@ def stored_layers(
     }
 
 
+def _not_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `others` lack, and any that a join can't judge: with a null key, or a map."""
+    if any("map<" in kind for _, kind in rows.dtypes):
+        return rows
+    common = rows.union(others.select(rows.columns)).schema
+    whole = F.struct(*(F.col(each.name).cast(each.dataType).alias(each.name) for each in common))
+    renamed = {key: f"_other_{key}" for key in keys}
+    others = others.select(*(F.col(key).alias(renamed[key]) for key in keys), whole.alias("_other"))
+    # As an equality this would become a key of the join, and rows that are already dealt out by
+    # their keys would be shuffled again.
+    is_equal = whole.between(F.col("_other"), F.col("_other"))
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return rows.join(others.hint("merge"), [*same_keys, is_equal], "left_anti")
+
+
 def _layers(lake: Lake, plan: TablePlan, source: DataFrame) -> dict[str, DataFrame]:
     stored = stored_layers(lake, plan, source.schema)
     return {"source": source} | {layer: rows for layer, (_, rows) in stored.items()}
