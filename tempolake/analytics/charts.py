@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tempolake.functions.calendar import week_start
 from tempolake.gold.kpis import chart
 from tempolake.operators.joins import lookup
+from tempolake.operators.partitioning import dealt_by
 from tempolake.scratch import materialize
 
 
@@ -18,19 +19,23 @@ def track_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
 def top_artists_by_country(
     plays: DataFrame, users: DataFrame, tracks: DataFrame, artists: DataFrame
 ) -> DataFrame:
-    """The most played artists in each listener country, with their numbers of listeners."""
-    per_listener = (
-        lookup(plays, tracks.select("track_id", "artist_id"), "track_id")
-        .groupBy("user_id", "artist_id")
-        .count()
-    )
+    """The most played artists in each listener country, with their numbers of listeners.
+
+    Both counts have nearly as many groups as there are plays, so their tasks are sized by rows.
+    """
+    plays = materialize(plays.select("user_id", "track_id").dropna())
+    size, countries = plays.count(), users.select("user_id", "country")
+    known = tracks.select("track_id", "artist_id").join(artists, "artist_id", "left_semi")
+    credited = lookup(plays, materialize(known), "track_id").drop("track_id")
+    listener, entry = ("user_id", "artist_id"), ("country", "artist_id")
+    per_listener = materialize(dealt_by(credited, size, *listener).groupBy(*listener).count())
     counts = (
-        lookup(per_listener, users.select("user_id", "country"), "user_id")
-        .groupBy("country", "artist_id")
+        dealt_by(lookup(per_listener, countries, "user_id"), per_listener.count(), *entry)
+        .groupBy(*entry)
         .agg(F.sum("count").alias("total_streams"), F.count("*").alias("listeners"))
     )
-    named = counts.join(artists.select("artist_id", "artist_name"), "artist_id")
-    return chart(named, ["country"], "artist_id").select(
+    top = chart(counts, ["country"], "artist_id")
+    return top.join(artists.select("artist_id", "artist_name"), "artist_id").select(
         "country", "artist_id", "artist_name", "total_streams", "listeners", "rank"
     )
 
