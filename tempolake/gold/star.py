@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.operators.joins import JoinStep, star_join
+from tempolake.operators.joins import JoinStep, star_join, stored_for_joins
 from tempolake.operators.scd import END_AT, START_AT, join_as_of
 
 
@@ -25,6 +25,7 @@ def wide_plays(
     play_columns = ["p.stream_id", "p.stream_timestamp", "p.listen_duration"]
     user_columns = ["u.country AS user_country", "u.subscription_type"]
     artist_columns = ["a.artist_id", "a.artist_name", "a.genre"]
+    plays = stored_for_joins(plays, users, tracks, artists, dates)
     return star_join(
         [
             JoinStep(plays, "p", play_columns),
@@ -42,11 +43,10 @@ def plays_with_versions(
     """Each play with the versions of its listener and track that were in force when it began."""
     users = _versions(user_history, "user_id", "user_version_at", "country", "subscription_type")
     tracks = _versions(track_history, "track_id", "track_version_at", "artist_id", "duration_sec")
-    return (
-        plays.select("stream_id", "stream_timestamp", "user_id", "track_id")
-        .transform(join_as_of, users, "user_id", "stream_timestamp")
-        .transform(join_as_of, tracks, "track_id", "stream_timestamp")
-    )
+    plays = plays.select("stream_id", "stream_timestamp", "user_id", "track_id")
+    plays = stored_for_joins(plays, users, tracks)
+    with_users = join_as_of(plays, users, "user_id", "stream_timestamp")
+    return join_as_of(with_users, tracks, "track_id", "stream_timestamp", origin=plays)
 
 
 def _versions(history: DataFrame, key: str, dated_as: str, *attributes: str) -> DataFrame:

@@ -51,6 +51,13 @@ def join_terms(left: DataFrame, right: DataFrame, condition: Column) -> JoinTerm
     )
 
 
+def needs_only(part: DataFrame, left: DataFrame, right: DataFrame, condition: Column) -> bool:
+    """Whether all columns that a condition takes from the left side come from its input `part`."""
+    join = left.join(right, condition)._jdf.queryExecution().analyzed()
+    taken = join.condition().get().references().intersect(join.left().outputSet())
+    return taken.subsetOf(part._jdf.queryExecution().analyzed().outputSet())
+
+
 def _comparisons(expression) -> Iterator[tuple]:
     kind = expression.nodeName()
     if kind == "And":

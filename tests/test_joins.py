@@ -4,6 +4,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from tempolake.gold.star import plays_with_names, plays_with_versions
 from tempolake.operators import joins
 from tempolake.operators.joins import JoinStep
 from tempolake.operators.ranking import first_per_key
@@ -137,3 +138,25 @@ def test_star_join_takes_ranges_and_earlier_aliases(any_session):
     assert bag(joins.star_join(steps)) == bag([(5, "SMALL"), (50, None)])
     with pytest.raises(ValueError, match="needs a condition"):
         joins.star_join([steps[0], JoinStep(bands, "b")])
+
+
+@pytest.mark.parametrize("chain", [plays_with_names, plays_with_versions])
+def test_no_join_of_a_chain_runs_just_to_count_hot_keys(at_scale, monkeypatch, chain):
+    hot_keys, plans = joins.hot_keys, []
+
+    def recorded(rows, key):
+        plans.append(final_plan(rows))
+        return hot_keys(rows, key)
+
+    monkeypatch.setattr(joins, "hot_keys", recorded)
+    ids, always = at_scale.range(90), ["0 AS __START_AT", "int(NULL) AS __END_AT"]
+    play = ["id AS stream_id", "id AS stream_timestamp", "30 AS listen_duration"]
+    user = ["'a' AS user_name", "'b' AS country", "'c' AS subscription_type"]
+    track = ["'d' AS track_name", "1 AS artist_id", "60 AS duration_sec"]
+    joined = chain(
+        ids.selectExpr(*play, "id % 3 AS user_id", "least(id, 50) AS track_id"),
+        ids.selectExpr("id AS user_id", *user, *always),
+        ids.selectExpr("id AS track_id", *track, *always),
+    )
+    assert joined.dropna().count() == 90
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
