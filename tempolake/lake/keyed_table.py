@@ -11,7 +11,6 @@ from tempolake.lake.location import Draft, Location
 from tempolake.lake.schemas import merge_schemas
 from tempolake.lake.table import Lake
 from tempolake.operators.bloom import BloomFilter
-from tempolake.operators.joins import null_safe_join
 from tempolake.operators.narrowing import matching
 
 REVISION, RETIRED = "_revision", "_retired"
@@ -111,14 +110,10 @@ class KeyedTable(BatchLog):
         if pick is None:
             super().refresh_catalog()
             return self.spark.sql(self._query(self.schema.names, "true"))
-        stored = self.files()
-        rows, retired = stored.where(~F.col(RETIRED)), stored.where(RETIRED)
-        identity = [*self.keys, REVISION]
-        if self._totals()["retired"] <= MAX_BROADCAST_RETIRED:
-            retired = F.broadcast(retired.select(identity))
-        else:
-            retired = pick(retired).select(identity)
-        return null_safe_join(pick(rows), retired, identity, "left_anti")
+        # A row and its retired copy are picked together, so no other retired key is needed.
+        with_copy = Window.partitionBy(*self.keys, REVISION)
+        picked = pick(self.files()).withColumn(RETIRED, F.max(RETIRED).over(with_copy))
+        return picked.where(~F.col(RETIRED))
 
     def rows_to_keep(self) -> DataFrame:
         return self.in_force()
