@@ -1,6 +1,7 @@
 """Upserts that cost what their batch costs, on an append-only Parquet table and a view."""
 
 from collections.abc import Callable, Sequence
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ MAX_FILTERED_SHARE = 0.25
 MIN_FOLDED_ROWS = 100_000
 
 _MARKS = StructType().add(REVISION, LongType()).add(RETIRED, BooleanType())
+# Spark replaces a view by dropping and creating it, so other threads must not look in between.
+_VIEW_LOCK = RLock()
 
 
 class KeyedTable(BatchLog):
@@ -59,14 +62,16 @@ class KeyedTable(BatchLog):
 
     def read(self) -> DataFrame:
         """The rows of the view."""
-        self.refresh_catalog()
-        return self.spark.table(self.view)
+        with _VIEW_LOCK:
+            self.refresh_catalog()
+            return self.spark.table(self.view)
 
     def refresh_catalog(self) -> None:
         super().refresh_catalog()
         wanted = self._registered_as, self._view_query()
         if wanted != self._viewed_as:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {wanted[1]}")
+            with _VIEW_LOCK:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {wanted[1]}")
             self._viewed_as = wanted
 
     def tally(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tempolake.lake import BatchLog, Draft, KeyedTable, Lake, Table, keyed_table
 from tempolake.lake.schemas import SchemaConflict
 from tempolake.operators.narrowing import matching, narrowed
+from tempolake.parallel import run_each
 from tempolake.scratch import scratch_folder
 from tempolake.sources.literal import literal_frame
 from tests.helpers import Interrupted, bag, data_files, interrupt, local_path, reopened, rows_in
@@ -94,6 +95,11 @@ def test_a_session_sees_rows_that_another_process_has_added(balances, lake):
     assert balances.read()[900] == 2
 
 
+def test_threads_can_open_the_same_view_at_once(balances, lake):
+    opened = run_each(lake.spark, lambda _: Balances(lake).table.read().columns, range(32))
+    assert opened == [["id", "amount"]] * 32
+
+
 def test_a_table_widens_but_refuses_conflicting_types(spark, lake):
     log = BatchLog(lake, "silver", "grows")
     log.append_batch(0, literal_frame(spark, [(1, {"a": 1})], "n INT, s STRUCT<a: INT>"))
