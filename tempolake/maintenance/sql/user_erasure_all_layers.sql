@@ -9,10 +9,10 @@ source AS (
     UNION ALL SELECT 'fact_stream', stream_id, user_id, stream_timestamp, load_no FROM fact_stream
 ),
 copied AS (
-    FROM source
-    WHERE changed IS NOT NULL
-    QUALIFY coalesce(changed > max(changed) OVER (
-        PARTITION BY table_name ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    FROM source c
+    WHERE c.changed IS NOT NULL AND coalesce(c.changed > (
+        SELECT max(e.changed) FROM source e
+        WHERE e.table_name = c.table_name AND e.load_no < c.load_no
     ), true)
 ),
 bronze AS (

@@ -20,10 +20,10 @@ WITH source AS (
     FROM fact_stream
 ),
 bronze AS (
-    SELECT *, false AS backfilled FROM source
-    WHERE changed_at IS NOT NULL
-    QUALIFY coalesce(changed_at > max(changed_at) OVER (
-        PARTITION BY table_name ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    SELECT *, false AS backfilled FROM source c
+    WHERE c.changed_at IS NOT NULL AND coalesce(c.changed_at > (
+        SELECT max(e.changed_at) FROM source e
+        WHERE e.table_name = c.table_name AND e.load_no < c.load_no
     ), true)
     UNION ALL
     SELECT *, true FROM source WHERE changed_at > TIMESTAMP '2025-11-01'

@@ -30,10 +30,10 @@ newest AS (
         PARTITION BY table_name, key ORDER BY changed DESC NULLS LAST, load_no DESC) = 1
 ),
 bronze AS (
-    FROM versions
-    WHERE changed IS NOT NULL
-    QUALIFY coalesce(changed > max(changed) OVER (
-        PARTITION BY table_name ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    FROM versions c
+    WHERE c.changed IS NOT NULL AND coalesce(c.changed > (
+        SELECT max(e.changed) FROM versions e
+        WHERE e.table_name = c.table_name AND e.load_no < c.load_no
     ), true)
 ),
 silver AS (
